@@ -99,12 +99,16 @@ def percent_half_up(c, dp: int, scale: int = 4) -> Column:
 
 
 def pct_change_half_up(price, prior, dp: int, scale: int = 2) -> Column:
-    """100 × (price − prior) / prior from exact decimals, rounded half away from zero."""
-    p = _col(price).cast(f"decimal(20,{scale})")
-    q = _col(prior).cast(f"decimal(20,{scale})")
-    return F.when(
-        q > 0, F.round(F.try_divide((p - q) * F.lit(100), q), dp).cast("double")
-    )
+    """100 × (price − prior) / prior on exact decimals, rounded half away from zero.
+
+    NULL unless prior > 0. Computed as an integer quotient so that no decimal
+    division rounds before the final rounding.
+    """
+    p = (_col(price).cast(f"decimal(20,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
+    q = (_col(prior).cast(f"decimal(20,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
+    num = (p - q) * F.lit(10 ** (dp + 2)).cast("decimal(38,0)")
+    rounded = _half_up_quotient(num, q)
+    return F.when(q > 0, rounded.cast("double") / F.lit(float(10**dp)))
 
 
 def norm_term(weight: float, value: Column, maximum: Column) -> Column:

@@ -32,6 +32,7 @@ class DerivedTables:
         limits: ExportLimits = ExportLimits(),
         settings: EngineSettings = EngineSettings(),
         listing_week_panel: DataFrame | None = None,
+        materialize: bool = True,
     ):
         self.sources = sources
         self.panel_rules = panel_rules
@@ -40,6 +41,10 @@ class DerivedTables:
         self.limits = limits
         self.settings = settings
         self._given_panel = listing_week_panel
+        self.materialize = materialize
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(df, name) if self.materialize else df
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, fmt: str = "parquet", **kwargs) -> "DerivedTables":
@@ -53,11 +58,11 @@ class DerivedTables:
             self.sources.observations, self.sources.identities, self.sources.projects,
             self.panel_rules, self.cut_rules, self.settings,
         )
-        return stage(built, "listing_week_panel", partition_by=[panel.WEEK])
+        return self._stage(built, "listing_week_panel")
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return stage(events.week_calendar(self.panel), "week_calendar")
+        return self._stage(events.week_calendar(self.panel), "week_calendar")
 
     @cached_property
     def disappeared(self) -> DataFrame:
@@ -73,27 +78,27 @@ class DerivedTables:
 
     @cached_property
     def _gone_staged(self) -> DataFrame:
-        return stage(self.disappeared, "disappeared_listings")
+        return self._stage(self.disappeared, "disappeared_listings")
 
     @cached_property
     def _clusters_staged(self) -> DataFrame:
-        return stage(self.clusters, "duplicate_clusters")
+        return self._stage(self.clusters, "duplicate_clusters")
 
     @cached_property
     def projects(self) -> DataFrame:
-        return stage(rollups.project_week_metrics(
+        return self._stage(rollups.project_week_metrics(
             self.panel, self._gone_staged, self._clusters_staged, PROJECT_WEIGHTS, self.settings),
             "project_week_metrics")
 
     @cached_property
     def districts(self) -> DataFrame:
-        return stage(rollups.district_week_metrics(
+        return self._stage(rollups.district_week_metrics(
             self.panel, self._gone_staged, self._clusters_staged, AREA_WEIGHTS, self.settings,
             self.panel_rules), "district_week_metrics")
 
     @cached_property
     def regions(self) -> DataFrame:
-        return stage(rollups.region_week_metrics(
+        return self._stage(rollups.region_week_metrics(
             self.panel, self._gone_staged, self._clusters_staged, AREA_WEIGHTS, self.settings),
             "region_week_metrics")
 
@@ -107,7 +112,7 @@ class DerivedTables:
 
     @cached_property
     def top_projects(self) -> DataFrame:
-        return stage(extracts.top_projects(self.projects, self.limits.top_projects), "top_projects")
+        return self._stage(extracts.top_projects(self.projects, self.limits.top_projects), "top_projects")
 
     @cached_property
     def top_project_trends(self) -> DataFrame:
