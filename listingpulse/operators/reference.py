@@ -233,3 +233,159 @@ FROM listing_week_panel p
 LEFT JOIN (SELECT listing_id, listing_type, count(*) AS n FROM disappeared_listings GROUP BY ALL) g
     ON g.listing_id = p.listing_id AND g.listing_type IS NOT DISTINCT FROM p.listing_type
 GROUP BY p.listing_id, p.listing_type""")
+
+
+def _signal_ctes(prefix: str, source: str, key: str, grain: list[str], confidence: str) -> str:
+    """CTEs ``{prefix}_signals``: rank, percentile and movement of one rollup level."""
+    g = ", ".join(f"{c} ASC NULLS FIRST" for c in grain)
+    sl = "snapshot_week_id, listing_type, property_segment"
+    return f""",
+{prefix}_in AS (SELECT *, {key} AS k FROM {source}),
+{prefix}_pos AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY {sl} ORDER BY coalesce(pressure_score, 0) DESC,
+                           coalesce(active_listings, 0) DESC, {g}) AS pos,
+        row_number() OVER (PARTITION BY {sl} ORDER BY coalesce(pressure_score, 0) ASC,
+                           coalesce(active_listings, 0) DESC, {g}) - 1 AS apos,
+        count(*) OVER (PARTITION BY {sl}) AS n
+    FROM {prefix}_in WHERE k IS NOT NULL AND k <> ''),
+{prefix}_ranked AS (
+    SELECT *, CAST(max(pos) OVER (PARTITION BY {sl}, k) AS INTEGER) AS pressure_rank,
+        max(apos) OVER (PARTITION BY {sl}, k) / greatest(1, n - 1) AS pressure_percentile
+    FROM {prefix}_pos),
+{prefix}_last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {sl}, k ORDER BY pos DESC) AS lr
+                   FROM {prefix}_ranked) WHERE lr = 1),
+{prefix}_prev_week AS (
+    SELECT a.snapshot_week_id, a.listing_type, a.property_segment, a.k, max(b.snapshot_week_id) AS pw
+    FROM {prefix}_last a LEFT JOIN {prefix}_last b
+      ON b.listing_type = a.listing_type AND b.property_segment = a.property_segment AND b.k = a.k
+     AND b.snapshot_week_id < a.snapshot_week_id
+    GROUP BY ALL),
+{prefix}_signals AS (
+    SELECT r.*, p.pressure_rank AS prev_pressure_rank,
+        CAST(p.pressure_rank - r.pressure_rank AS INTEGER) AS rank_move,
+        CASE WHEN p.k IS NOT NULL THEN coalesce(r.pressure_score, 0) - coalesce(p.pressure_score, 0) END AS pressure_delta,
+        CASE WHEN p.k IS NOT NULL THEN coalesce(r.active_listings, 0) - coalesce(p.active_listings, 0) END AS active_delta,
+        CASE WHEN p.k IS NOT NULL THEN coalesce(r.price_cut_rate, 0) - coalesce(p.price_cut_rate, 0) END AS cut_rate_delta,
+        CASE WHEN p.k IS NOT NULL THEN coalesce(r.stale_60d_share, 0) - coalesce(p.stale_60d_share, 0) END AS stale_delta,
+        CASE WHEN p.k IS NOT NULL THEN coalesce(r.duplicate_candidate_listings, 0)
+                                       - coalesce(p.duplicate_candidate_listings, 0) END AS duplicate_delta,
+        {confidence} AS confidence
+    FROM {prefix}_ranked r
+    JOIN {prefix}_prev_week w USING (snapshot_week_id, listing_type, property_segment, k)
+    LEFT JOIN {prefix}_last p ON p.listing_type = r.listing_type AND p.property_segment = r.property_segment
+                             AND p.k = r.k AND p.snapshot_week_id = w.pw)"""
+
+
+_SIGNAL_OUT = ("active_listings, pressure_score, pressure_rank, pressure_percentile, prev_pressure_rank, rank_move, "
+               "pressure_delta, active_delta, cut_rate_delta, stale_delta, duplicate_delta, confidence, "
+               "CASE WHEN pressure_delta IS NULL THEN 'new' WHEN pressure_delta > 0 THEN 'up' "
+               "WHEN pressure_delta < 0 THEN 'down' ELSE 'flat' END AS direction")
+
+_REGION_GRAIN = ["snapshot_week_id", "listing_type", "property_segment", "region_text"]
+_DISTRICT_GRAIN = ["snapshot_week_id", "listing_type", "property_segment", "district_code", "district_text"]
+_PROJECT_GRAIN = [c.strip() for c in PROJECT_GRAIN.split(",")]
+_AREA_CONF = ("CASE WHEN coalesce(active_listings, 0) >= {h} THEN 'High' "
+              "WHEN coalesce(active_listings, 0) >= {m} THEN 'Medium' ELSE 'Low' END")
+_PROJECT_CONF = ("CASE WHEN project_group_type = 'actual_project' AND coalesce(active_listings, 0) >= 12 THEN 'High' "
+                 "WHEN coalesce(project_group_type, '') <> 'listing_title' AND coalesce(active_listings, 0) >= 6 "
+                 "THEN 'Medium' ELSE 'Low' END")
+_DISTRICT_KEY = "CASE WHEN district_code IS NULL OR district_code = '' THEN district_text ELSE district_code END"
+
+_REGION_SIGNALS = _signal_ctes("rg", "region_week_metrics", "region_text", _REGION_GRAIN,
+                               _AREA_CONF.format(h=200, m=75).replace("active_listings", "r.active_listings"))
+_DISTRICT_SIGNALS = _signal_ctes("ds", "district_week_metrics", _DISTRICT_KEY, _DISTRICT_GRAIN,
+                                 _AREA_CONF.format(h=40, m=15).replace("active_listings", "r.active_listings"))
+_PROJECT_SIGNALS = _signal_ctes(
+    "pj", "project_week_metrics", "project_uid", _PROJECT_GRAIN,
+    _PROJECT_CONF.replace("active_listings", "r.active_listings").replace("project_group_type", "r.project_group_type"))
+
+REGION_SIGNALS_SQL = _with(_REGION_SIGNALS + f"\nSELECT {', '.join(_REGION_GRAIN)}, {_SIGNAL_OUT} FROM rg_signals")
+DISTRICT_SIGNALS_SQL = _with(_DISTRICT_SIGNALS + f"\nSELECT {', '.join(_DISTRICT_GRAIN)}, {_SIGNAL_OUT} FROM ds_signals")
+PROJECT_SIGNALS_SQL = _with(_PROJECT_SIGNALS + f"\nSELECT {', '.join(_PROJECT_GRAIN)}, {_SIGNAL_OUT} FROM pj_signals")
+
+PROJECT_DISTRICT_GAP_SQL = _with(_PROJECT_SIGNALS + f"""
+, gap_candidates AS (
+    SELECT p.snapshot_week_id, p.listing_type, p.property_segment, p.project_uid, p.project_name,
+        p.project_group_type, p.district_code, p.district_text, p.region_text,
+        p.pressure_score AS ps, d.pressure_score AS dscore,
+        row_number() OVER (PARTITION BY {', '.join('p.' + c for c in _PROJECT_GRAIN)}
+            ORDER BY d.pressure_score DESC, d.active_listings DESC, d.district_code ASC NULLS FIRST,
+                     d.district_text ASC NULLS FIRST) AS r
+    FROM pj_signals p JOIN district_week_metrics d
+      ON d.snapshot_week_id = p.snapshot_week_id AND d.listing_type = p.listing_type
+     AND d.property_segment = p.property_segment
+     AND (d.district_code IS NOT DISTINCT FROM p.district_code OR d.district_text = p.district_text))
+SELECT {', '.join('p.' + c for c in _PROJECT_GRAIN)}, coalesce(p.pressure_score, 0) - g.dscore AS district_gap
+FROM pj_signals p LEFT JOIN gap_candidates g
+  ON g.r = 1 AND {' AND '.join(f'g.{c} IS NOT DISTINCT FROM p.{c}' for c in _PROJECT_GRAIN)}""")
+
+MARKET_PULSE_SQL = _with(_DISTRICT_SIGNALS + """
+SELECT m.snapshot_week_id, m.listing_type, m.property_segment, m.active_listings, m.price_cut_rate,
+    m.stale_60d_share,
+    m.active_listings - lag(m.active_listings) OVER w AS active_delta,
+    m.price_cut_rate - lag(m.price_cut_rate) OVER w AS cut_rate_delta,
+    m.stale_60d_share - lag(m.stale_60d_share) OVER w AS stale_delta,
+    coalesce(c.rising, 0) AS rising_districts, coalesce(c.high, 0) AS high_pressure_districts
+FROM market_week_metrics m
+LEFT JOIN (SELECT snapshot_week_id, listing_type, property_segment,
+                  count(*) FILTER (WHERE pressure_delta >= 5) AS rising,
+                  count(*) FILTER (WHERE pressure_percentile >= 0.9) AS high
+           FROM ds_signals GROUP BY ALL) c
+  ON c.snapshot_week_id = m.snapshot_week_id AND c.listing_type IS NOT DISTINCT FROM m.listing_type
+ AND c.property_segment = m.property_segment
+WINDOW w AS (PARTITION BY m.listing_type, m.property_segment ORDER BY m.snapshot_week_id)""")
+
+_TIE = "pressure_rank ASC, " + ", ".join(f"{c} ASC NULLS FIRST" for c in _DISTRICT_GRAIN)
+DISTRICT_MOVERS_SQL = _with(_DISTRICT_SIGNALS + f"""
+SELECT * FROM (
+    SELECT snapshot_week_id, listing_type, property_segment, 'deteriorating' AS list,
+        CAST(row_number() OVER (PARTITION BY snapshot_week_id, listing_type, property_segment
+                                ORDER BY pressure_delta DESC, {_TIE}) AS INTEGER) AS position,
+        district_code, district_text, pressure_score, pressure_delta
+    FROM ds_signals WHERE pressure_delta IS NOT NULL
+    UNION ALL
+    SELECT snapshot_week_id, listing_type, property_segment, 'top_pressure',
+        CAST(row_number() OVER (PARTITION BY snapshot_week_id, listing_type, property_segment ORDER BY {_TIE}) AS INTEGER),
+        district_code, district_text, pressure_score, pressure_delta
+    FROM ds_signals
+    UNION ALL
+    SELECT snapshot_week_id, listing_type, property_segment, 'easing',
+        CAST(row_number() OVER (PARTITION BY snapshot_week_id, listing_type, property_segment
+                                ORDER BY pressure_delta ASC, {_TIE}) AS INTEGER),
+        district_code, district_text, pressure_score, pressure_delta
+    FROM ds_signals WHERE pressure_delta IS NOT NULL)
+WHERE (list = 'top_pressure' AND position <= 10) OR (list <> 'top_pressure' AND position <= 5)""")
+
+_WATCH_POP = _signal_ctes(
+    "wt", "(" + TOP_PROJECTS_SQL.split(DERIVED_TABLES_SQL, 1)[1].strip() + ")", "project_uid", _PROJECT_GRAIN,
+    _PROJECT_CONF.replace("active_listings", "r.active_listings").replace("project_group_type", "r.project_group_type"))
+_WATCH_TIE = "pressure_rank ASC, " + ", ".join(f"{c} ASC NULLS FIRST" for c in _PROJECT_GRAIN)
+_WATCH_COLS = ("snapshot_week_id, listing_type, property_segment, position, project_uid, project_name, district_text, "
+               "active_listings, pressure_score, pressure_rank, pressure_percentile, prev_pressure_rank, rank_move, "
+               "pressure_delta, confidence")
+
+
+def _watch_sql(qualifies: str, order: str) -> str:
+    return _with(_WATCH_POP + f"""
+SELECT {_WATCH_COLS} FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_week_id, listing_type, property_segment
+                                      ORDER BY {order}, {_WATCH_TIE}) AS INTEGER) AS position
+    FROM (SELECT *, count(*) FILTER (WHERE active_listings >= 3)
+                        OVER (PARTITION BY snapshot_week_id, listing_type, property_segment) AS cands
+          FROM wt_signals)
+    WHERE active_listings >= 3 AND ({qualifies}))
+WHERE position <= 15""")
+
+
+WATCH_NEW_STRESS_SQL = _watch_sql(
+    "pressure_percentile >= 0.85 AND (prev_pressure_rank IS NULL OR rank_move >= 10 OR pressure_delta >= 8)",
+    "coalesce(pressure_delta, 0) DESC")
+WATCH_PERSISTENT_SQL = _watch_sql(
+    "pressure_percentile >= 0.9 AND prev_pressure_rank IS NOT NULL AND prev_pressure_rank <= greatest(10, 0.1 * cands)",
+    "coalesce(pressure_score, 0) DESC")
+WATCH_DETERIORATION_SQL = _watch_sql("pressure_delta IS NOT NULL", "coalesce(pressure_delta, 0) DESC")
+WATCH_EASING_SQL = _watch_sql("pressure_delta IS NOT NULL", "coalesce(pressure_delta, 0) ASC")
+WATCH_LOW_CONFIDENCE_SQL = _watch_sql(
+    "confidence = 'Low' AND (pressure_percentile >= 0.9 OR pressure_delta >= 8)", "coalesce(pressure_score, 0) DESC")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import duckdb
 
@@ -26,7 +27,7 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "is_integer") and not isinstance(v, int):  # Decimal
+    if isinstance(v, Decimal):
         return round(float(v), 6)
     return v
 
