@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingpulse.config import ExportLimits, WatchRules
-from listingpulse.operators import events, extracts, panel, reports, rollups, signals
+from listingpulse.operators import audit, events, extracts, panel, reports, rollups, signals
 from listingpulse.operators.panel import WEEK
+from listingpulse.plans import build
 from listingpulse.plans.tables import DerivedTables
 from listingpulse.sources.readers import load_report, read_sources
+from listingpulse.sources.sinks import default_output_root, new_build_id, write_table
+from listingpulse.streaming import ingest
 
 DEFAULT_TYPE = "SALE"
 DEFAULT_SEGMENT = "PRIVATE_NON_LANDED"
@@ -332,3 +335,38 @@ def price_cut_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 def dashboard_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dashboard_slice(_tables(spark, source_dir).districts)
+
+
+# ---------------------------------------------------------------- pipeline, audit, streams
+
+def build_derived_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.build_derived_tables(spark, source_dir)
+
+
+def refresh_and_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.refresh_and_export(spark, source_dir)
+
+
+def export_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = default_output_root(spark)
+    folder, _ = build._build(spark, source_dir, root, "parquet", build._utc_now)
+    return build.export_bundle(spark, build.tables_in(spark, folder), root)
+
+
+def export_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.refresh_and_export(spark, source_dir)
+
+
+def observation_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    dropped = audit.observation_drop_audit(s.observations, s.identities)
+    folder = f"{default_output_root(spark)}/quarantine/{new_build_id(build._utc_now())}"
+    return write_table(dropped, folder, "observation_drop_audit")
+
+
+def stream_snapshot_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.stream_snapshot_ingest(spark, source_dir)
+
+
+def stream_week_listing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.stream_week_listing_counts(spark, source_dir)

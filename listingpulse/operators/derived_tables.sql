@@ -28,9 +28,9 @@ latest_observation AS (
             PARTITION BY snapshot_week_id, listing_id
             ORDER BY coalesce(scraped_at, snapshot_date) DESC NULLS LAST, run_id DESC NULLS LAST,
                      scraped_at DESC NULLS LAST, price_value DESC NULLS LAST,
-                     price_per_area_value DESC NULLS LAST, listing_type ASC NULLS FIRST,
-                     agent_id ASC NULLS FIRST, agency_id ASC NULLS FIRST,
-                     agent_license ASC NULLS FIRST, snapshot_date ASC NULLS FIRST) AS rn
+                     price_per_area_value DESC NULLS LAST, listing_type DESC NULLS LAST,
+                     agent_id DESC NULLS LAST, agency_id DESC NULLS LAST,
+                     agent_license DESC NULLS LAST, snapshot_date DESC NULLS LAST) AS rn
         FROM kept) WHERE rn = 1
 ),
 ident AS (

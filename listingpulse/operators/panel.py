@@ -46,18 +46,20 @@ PANEL_COLUMNS = [
 ]
 
 # Latest scrape first: greatest coalesce(scraped_at, snapshot_date), then greatest
-# run_id (both as text, NULL lowest); the payload makes the order total.
+# run_id (both as text, NULL lowest). The remaining fields, also greatest first,
+# make the order total; it is the order of ``OBSERVATION_RANK_FIELDS`` compared
+# as a struct, which the streaming ingest uses.
+OBSERVATION_RANK_FIELDS = [
+    F.coalesce(F.col("scraped_at"), F.col("snapshot_date")).alias("_latest_text"),
+    F.col("run_id"), F.col("scraped_at"), F.col("price_value"), F.col("price_per_area_value"),
+    F.col("listing_type"), F.col("agent_id"), F.col("agency_id"), F.col("agent_license"),
+    F.col("snapshot_date"),
+]
 OBSERVATION_ORDER = [
     F.coalesce(F.col("scraped_at"), F.col("snapshot_date")).desc_nulls_last(),
-    F.col("run_id").desc_nulls_last(),
-    F.col("scraped_at").desc_nulls_last(),
-    F.col("price_value").desc_nulls_last(),
-    F.col("price_per_area_value").desc_nulls_last(),
-    F.col("listing_type").asc_nulls_first(),
-    F.col("agent_id").asc_nulls_first(),
-    F.col("agency_id").asc_nulls_first(),
-    F.col("agent_license").asc_nulls_first(),
-    F.col("snapshot_date").asc_nulls_first(),
+    *[F.col(c).desc_nulls_last() for c in (
+        "run_id", "scraped_at", "price_value", "price_per_area_value", "listing_type", "agent_id",
+        "agency_id", "agent_license", "snapshot_date")],
 ]
 
 # Latest description first: greatest coalesce(last_seen_at, first_seen_at) as text.
@@ -73,13 +75,16 @@ def regular_week(rules: PanelRules = PanelRules()) -> Column:
     return F.col(WEEK).rlike(rules.week_pattern)
 
 
-def eligible_week_condition(observations: DataFrame, rules: PanelRules = PanelRules()) -> Column:
+def eligible_week_condition(observations: DataFrame, rules: PanelRules = PanelRules(),
+                            labels: DataFrame | None = None) -> Column:
     """Predicate keeping eligible weeks: regular labels, or every label if none is.
 
-    Whether any label is regular is a scalar subquery over the week column, so the
-    main scan filters with a plain predicate and needs no join.
+    Whether any label is regular is a scalar subquery over the week column (of
+    ``labels`` when given, else of the observations), so the main scan filters
+    with a plain predicate and needs no join.
     """
-    any_regular = observations.agg(
+    source = observations if labels is None else labels
+    any_regular = source.agg(
         F.coalesce(F.max(regular_week(rules).cast("int")), F.lit(0)).alias("any_regular")
     ).scalar()
     return F.col(WEEK).isNotNull() & (regular_week(rules) | (any_regular == 0))
@@ -94,10 +99,11 @@ def eligible_weeks(observations: DataFrame, rules: PanelRules = PanelRules()) ->
     )
 
 
-def priced_eligible(observations: DataFrame, rules: PanelRules = PanelRules()) -> DataFrame:
+def priced_eligible(observations: DataFrame, rules: PanelRules = PanelRules(),
+                    labels: DataFrame | None = None) -> DataFrame:
     """Observations of eligible weeks with a price: the dedup's input."""
     return observations.where(
-        eligible_week_condition(observations, rules) & F.col("price_value").isNotNull()
+        eligible_week_condition(observations, rules, labels) & F.col("price_value").isNotNull()
     )
 
 
@@ -232,6 +238,7 @@ def observations_with_identity_wide(
     projects: DataFrame | None,
     rules: PanelRules = PanelRules(),
     settings: EngineSettings = EngineSettings(),
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Kept observations with history, joined to the latest identity and the lookup.
 
@@ -239,7 +246,7 @@ def observations_with_identity_wide(
     and name (``lookup_type``, ``lookup_name``), ``prior_*`` and ``_seen_rank``.
     """
     obs = (
-        priced_eligible(observations, rules)
+        priced_eligible(observations, rules, labels)
         .select(*OBSERVATION_OUTPUT)
         .where(F.col("listing_id").isNotNull())
         .repartition("listing_id")
@@ -330,7 +337,12 @@ def listing_week_panel(
     panel_rules: PanelRules = PanelRules(),
     cut: CutRules = CutRules(),
     settings: EngineSettings = EngineSettings(),
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """The listing-by-week panel: one row per (week, listing_id), 36 columns."""
-    wide = observations_with_identity_wide(observations, identities, projects, panel_rules, settings)
+    """The listing-by-week panel: one row per (week, listing_id), 36 columns.
+
+    ``labels`` (a ``snapshot_week_id`` column) decides week eligibility when the
+    observations are already reduced, as in the incremental upsert.
+    """
+    wide = observations_with_identity_wide(observations, identities, projects, panel_rules, settings, labels)
     return panel_from_wide(wide, panel_rules, cut)

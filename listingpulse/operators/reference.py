@@ -389,3 +389,49 @@ WATCH_DETERIORATION_SQL = _watch_sql("pressure_delta IS NOT NULL", "coalesce(pre
 WATCH_EASING_SQL = _watch_sql("pressure_delta IS NOT NULL", "coalesce(pressure_delta, 0) ASC")
 WATCH_LOW_CONFIDENCE_SQL = _watch_sql(
     "confidence = 'Low' AND (pressure_percentile >= 0.9 OR pressure_delta >= 8)", "coalesce(pressure_score, 0) DESC")
+
+OBSERVATION_DROP_AUDIT_SQL = _with("""
+, audit_rows AS (
+    SELECT o.*, o.snapshot_week_id IN (SELECT snapshot_week_id FROM eligible_weeks) AS eligible,
+        row_number() OVER (
+            PARTITION BY o.snapshot_week_id, o.listing_id,
+                         (o.snapshot_week_id IN (SELECT snapshot_week_id FROM eligible_weeks) AND o.price_value IS NOT NULL)
+            ORDER BY coalesce(scraped_at, snapshot_date) DESC NULLS LAST, run_id DESC NULLS LAST,
+                     scraped_at DESC NULLS LAST, price_value DESC NULLS LAST,
+                     price_per_area_value DESC NULLS LAST, listing_type DESC NULLS LAST,
+                     agent_id DESC NULLS LAST, agency_id DESC NULLS LAST,
+                     agent_license DESC NULLS LAST, snapshot_date DESC NULLS LAST) AS rn
+    FROM obs o)
+SELECT run_id, snapshot_week_id, snapshot_date, listing_id, listing_type, price_value, scraped_at, drop_reason
+FROM (
+    SELECT *, CASE WHEN NOT coalesce(eligible, false) THEN 'ineligible_week'
+                   WHEN price_value IS NULL THEN 'null_price'
+                   WHEN rn > 1 THEN 'superseded_scrape'
+                   WHEN listing_id IS NULL OR listing_id NOT IN (
+                        SELECT listing_id FROM listing_identity WHERE listing_id IS NOT NULL) THEN 'no_identity'
+              END AS drop_reason
+    FROM audit_rows)
+WHERE drop_reason IS NOT NULL""")
+
+STREAM_WEEK_LISTING_COUNTS_SQL = """
+SELECT snapshot_week_id, listing_type, count(*) AS scrapes,
+    count(DISTINCT CASE WHEN price_value IS NOT NULL THEN listing_id END) AS priced_listings,
+    count(*) FILTER (WHERE price_value IS NULL) AS null_price_rows
+FROM search_snapshot
+WHERE regexp_full_match(snapshot_week_id, 'sg-week-[0-9]{4}-[0-9]{2}-[0-9]{2}')
+GROUP BY ALL"""
+
+WEEKLY_PANEL_UPSERT_SQL = LISTING_WEEK_PANEL_SQL
+STREAM_SNAPSHOT_INGEST_SQL = _with("""
+SELECT snapshot_week_id, snapshot_date, listing_id, listing_type, run_id, scraped_at, price_value,
+    price_per_area_value, agent_id, agency_id, agent_license
+FROM (SELECT *, row_number() OVER (
+            PARTITION BY snapshot_week_id, listing_id
+            ORDER BY coalesce(scraped_at, snapshot_date) DESC NULLS LAST, run_id DESC NULLS LAST,
+                     scraped_at DESC NULLS LAST, price_value DESC NULLS LAST,
+                     price_per_area_value DESC NULLS LAST, listing_type DESC NULLS LAST,
+                     agent_id DESC NULLS LAST, agency_id DESC NULLS LAST,
+                     agent_license DESC NULLS LAST, snapshot_date DESC NULLS LAST) AS rn
+      FROM obs
+      WHERE regexp_full_match(snapshot_week_id, 'sg-week-[0-9]{4}-[0-9]{2}-[0-9]{2}') AND price_value IS NOT NULL)
+WHERE rn = 1""")

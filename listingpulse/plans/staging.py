@@ -38,7 +38,7 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     # Partition columns come back last; restore the original column order.
     return back.select(*df.columns)
 

@@ -9,6 +9,7 @@ instead of re-running the dedup and joins.
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,7 @@ class DerivedTables:
         settings: EngineSettings = EngineSettings(),
         listing_week_panel: DataFrame | None = None,
         materialize: bool = True,
+        stager: Callable[[DataFrame, str], DataFrame] | None = None,
     ):
         self.sources = sources
         self.panel_rules = panel_rules
@@ -42,9 +44,11 @@ class DerivedTables:
         self.settings = settings
         self._given_panel = listing_week_panel
         self.materialize = materialize
+        self.stager = stager or stage
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        return stage(df, name) if self.materialize else df
+        """Materialises a table that later plans read more than once."""
+        return self.stager(df, name) if self.materialize else df
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, fmt: str = "parquet", **kwargs) -> "DerivedTables":
@@ -77,34 +81,34 @@ class DerivedTables:
         return events.duplicate_clusters(self.panel, self.cluster_rules, self.settings)
 
     @cached_property
-    def _gone_staged(self) -> DataFrame:
+    def staged_disappeared(self) -> DataFrame:
         return self._stage(self.disappeared, "disappeared_listings")
 
     @cached_property
-    def _clusters_staged(self) -> DataFrame:
+    def staged_clusters(self) -> DataFrame:
         return self._stage(self.clusters, "duplicate_clusters")
 
     @cached_property
     def projects(self) -> DataFrame:
         return self._stage(rollups.project_week_metrics(
-            self.panel, self._gone_staged, self._clusters_staged, PROJECT_WEIGHTS, self.settings),
+            self.panel, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings),
             "project_week_metrics")
 
     @cached_property
     def districts(self) -> DataFrame:
         return self._stage(rollups.district_week_metrics(
-            self.panel, self._gone_staged, self._clusters_staged, AREA_WEIGHTS, self.settings,
+            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
             self.panel_rules), "district_week_metrics")
 
     @cached_property
     def regions(self) -> DataFrame:
         return self._stage(rollups.region_week_metrics(
-            self.panel, self._gone_staged, self._clusters_staged, AREA_WEIGHTS, self.settings),
+            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings),
             "region_week_metrics")
 
     @cached_property
     def markets(self) -> DataFrame:
-        return rollups.market_week_metrics(self.panel, self._gone_staged, self._clusters_staged, self.settings)
+        return rollups.market_week_metrics(self.panel, self.staged_disappeared, self.staged_clusters, self.settings)
 
     @cached_property
     def agents(self) -> DataFrame:
