@@ -4,38 +4,33 @@ Dates are stored as text: ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS`` or
 ``YYYY-MM-DDTHH:MM:SSZ``, all read as UTC. Anything else (``2025-10``,
 ``unknown``) is unparseable. Seconds since the epoch are computed with integer
 arithmetic from the calendar day and the clock time, so the session time zone and
-daylight saving play no part.
+daylight saving play no part. Helpers return Spark SQL text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from listingpulse.functions.numeric import int_div
-
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-ISO_TEXT = rf"\A{_DATE}(?: {_CLOCK}|T{_CLOCK}Z)?\z"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+ISO_TEXT = rf"\\A{_DATE}(?: {_CLOCK}|T{_CLOCK}Z)?\\z"
 
 SECONDS_PER_DAY = 86400
 
 
-def epoch_seconds(text: Column) -> Column:
+def epoch_seconds_sql(text: str) -> str:
     """UTC seconds since 1970-01-01 of an ISO date text, NULL when unparseable."""
-    ok = text.rlike(ISO_TEXT)
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    has_clock = F.length(text) > 10
-    hh = F.substring(text, 12, 2).cast("int")
-    mm = F.substring(text, 15, 2).cast("int")
-    ss = F.substring(text, 18, 2).cast("int")
-    clock_ok = (hh < 24) & (mm < 60) & (ss < 60)
-    clock = F.when(has_clock, hh * 3600 + mm * 60 + ss).otherwise(F.lit(0))
-    seconds = F.unix_date(day).cast("long") * SECONDS_PER_DAY + clock.cast("long")
-    return F.when(ok & day.isNotNull() & (~has_clock | clock_ok), seconds)
-
-
-def elapsed_days(start_text: Column, end_text: Column) -> Column:
+    t = f"({text})"
+    day = f"try_to_date(substring({t}, 1, 10), 'yyyy-MM-dd')"
+    hh = f"CAST(substring({t}, 12, 2) AS INT)"
+    mm = f"CAST(substring({t}, 15, 2) AS INT)"
+    ss = f"CAST(substring({t}, 18, 2) AS INT)"
+    clock = (f"(CASE WHEN length({t}) > 10 THEN "
+             f"CASE WHEN {hh} < 24 AND {mm} < 60 AND {ss} < 60 THEN {hh} * 3600 + {mm} * 60 + {ss} END "
+             f"ELSE 0 END)")
+    return (f"(CASE WHEN {t} RLIKE '{ISO_TEXT}' THEN "
+            f"CAST(unix_date({day}) AS BIGINT) * {SECONDS_PER_DAY} + CAST({clock} AS BIGINT) END)")
+
+
+def elapsed_days_sql(start_text: str, end_text: str) -> str:
     """Whole days from start to end, truncated toward zero; may be negative."""
-    delta = epoch_seconds(end_text) - epoch_seconds(start_text)
-    return int_div(delta, F.lit(SECONDS_PER_DAY)).cast("long")
+    return (f"CAST((({epoch_seconds_sql(end_text)}) - ({epoch_seconds_sql(start_text)})) "
+            f"div {SECONDS_PER_DAY} AS BIGINT)")

@@ -1,10 +1,14 @@
-"""Exact rounding and summation as Column expressions.
+"""Exact rounding and summation as Spark SQL expressions.
 
 Rates, shares and means are published rounded half away from zero on their exact
 value. Rounding a double (``round(57 / 800, 4)``) can land on the wrong side of a
 tie, and summing doubles gives results that depend on partitioning. These helpers
 keep the arithmetic in integers and decimals inside the JVM, so the results are
 the same for every partitioning and engine.
+
+Each helper returns SQL text over column names or other SQL snippets; the
+``Column`` forms wrap it with ``F.expr``. Building expressions as text keeps a
+whole projection to one parse on the JVM.
 """
 
 from __future__ import annotations
@@ -13,116 +17,113 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+def _int(n: int) -> str:
+    return f"CAST({n} AS DECIMAL(38,0))"
 
-def int_div(numerator: Column, denominator: Column) -> Column:
-    """Integer quotient truncated toward zero (SQL ``div``), as a long."""
-    return F.call_function("div", numerator, denominator)
 
+def half_up_quotient_sql(num: str, den: str) -> str:
+    """round(num / den) half away from zero, for integral num and positive den, as a long."""
+    return (f"(CASE WHEN ({num}) < 0 THEN -1 ELSE 1 END) * "
+            f"((2 * abs({num}) + ({den})) div (2 * ({den})))")
 
-def _half_up_quotient(num: Column, den: Column) -> Column:
-    """round(num / den) half away from zero, for integral num and positive den."""
-    two = F.lit(2)
-    up = int_div(two * F.abs(num) + den, two * den)
-    return F.when(num < 0, -up).otherwise(up)
 
+def ratio_half_up_sql(num: str, den: str, dp: int) -> str:
+    """Exact ``num / den`` of two counts rounded to ``dp`` decimals; NULL when den is 0."""
+    n = f"(CAST({num} AS DECIMAL(38,0)) * {_int(10**dp)})"
+    d = f"CAST({den} AS DECIMAL(38,0))"
+    return f"(CASE WHEN {d} > 0 THEN CAST({half_up_quotient_sql(n, d)} AS DOUBLE) / 1E{dp} END)"
 
-def ratio_half_up(numerator, denominator, dp: int) -> Column:
-    """Exact ``numerator / denominator`` of two counts, rounded to ``dp`` decimals.
 
-    NULL when the denominator is 0 or NULL.
-    """
-    num = _col(numerator).cast("decimal(38,0)") * F.lit(10**dp).cast("decimal(38,0)")
-    den = _col(denominator).cast("decimal(38,0)")
-    q = _half_up_quotient(num, den)
-    return F.when(den > 0, (q.cast("double") / F.lit(float(10**dp))))
+def ratio_half_up(num: str, den: str, dp: int) -> Column:
+    return F.expr(ratio_half_up_sql(num, den, dp))
 
 
-def exact_sum(c, scale: int = 2) -> Column:
+def exact_sum_sql(c: str, scale: int = 2) -> str:
     """Aggregate: exact sum of a double column whose values carry ``scale`` decimals."""
-    return F.sum(_col(c).cast(f"decimal(26,{scale})"))
+    return f"sum(CAST({c} AS DECIMAL(26,{scale})))"
+
 
+def exact_sum(c: str, scale: int = 2) -> Column:
+    return F.expr(exact_sum_sql(c, scale))
 
-def exact_sum_of_squares(c, scale: int = 2) -> Column:
-    """Aggregate: exact sum of squared values, each value taken at ``scale`` decimals."""
-    units = (_col(c).cast(f"decimal(26,{scale})") * F.lit(10**scale)).cast("decimal(26,0)")
-    return F.sum(units * units)
 
+def exact_sum_of_squares(c: str, scale: int = 2) -> Column:
+    """Aggregate: exact sum of squared values, in units of ``10**-scale`` squared."""
+    units = f"CAST(CAST({c} AS DECIMAL(26,{scale})) * {10**scale} AS DECIMAL(26,0))"
+    return F.expr(f"sum({units} * {units})")
 
-def mean_half_up(total: Column, count: Column, scale: int, dp: int) -> Column:
+
+def mean_half_up_sql(total: str, count: str, scale: int, dp: int) -> str:
     """Mean ``total / count`` rounded half away from zero to ``dp`` decimals.
 
-    ``total`` is an exact decimal sum with ``scale`` decimals (see ``exact_sum``);
-    NULL when ``count`` is 0.
+    ``total`` is an exact decimal sum with ``scale`` decimals; NULL when count is 0.
     """
-    units = (total * F.lit(10**scale)).cast("decimal(38,0)")
+    units = f"CAST({total} * {_int(10**scale)} AS DECIMAL(38,0))"
     if dp >= scale:
-        num = units * F.lit(10 ** (dp - scale)).cast("decimal(38,0)")
-        den = count.cast("decimal(38,0)")
+        num, den = f"({units} * {_int(10 ** (dp - scale))})", f"CAST({count} AS DECIMAL(38,0))"
     else:
-        num = units
-        den = count.cast("decimal(38,0)") * F.lit(10 ** (scale - dp)).cast("decimal(38,0)")
-    q = _half_up_quotient(num, den)
-    return F.when(count > 0, q.cast("double") / F.lit(float(10**dp)))
+        num, den = units, f"(CAST({count} AS DECIMAL(38,0)) * {_int(10 ** (scale - dp))})"
+    return f"(CASE WHEN {count} > 0 THEN CAST({half_up_quotient_sql(num, den)} AS DOUBLE) / 1E{dp} END)"
+
+
+def mean_half_up(total: str, count: str, scale: int, dp: int) -> Column:
+    return F.expr(mean_half_up_sql(total, count, scale, dp))
 
 
-def population_variance_half_up(
-    total: Column, total_sq_units: Column, count: Column, scale: int, dp: int
-) -> Column:
+def population_variance_half_up_sql(total: str, total_sq_units: str, count: str, scale: int, dp: int) -> str:
     """Population variance from exact sums, rounded half away from zero.
 
-    ``total`` is the decimal sum of the values and ``total_sq_units`` the sum of
-    their squares in units of ``10**-scale``. Uses n·Σx² − (Σx)², which is exact
-    in integers; NULL with fewer than two values.
+    Uses n·Σx² − (Σx)², exact in integers; NULL with fewer than two values.
     """
-    units = (total * F.lit(10**scale)).cast("decimal(38,0)")
-    n = count.cast("decimal(38,0)")
-    num = n * total_sq_units - units * units  # variance · n² · 10^(2·scale)
-    den = n * n * F.lit(10 ** (2 * scale - dp)).cast("decimal(38,0)") if 2 * scale >= dp else None
-    if den is None:
-        num = num * F.lit(10 ** (dp - 2 * scale)).cast("decimal(38,0)")
-        den = n * n
-    q = _half_up_quotient(num, den)
-    return F.when(count > 1, q.cast("double") / F.lit(float(10**dp)))
+    units = f"CAST({total} * {_int(10**scale)} AS DECIMAL(38,0))"
+    n = f"CAST({count} AS DECIMAL(38,0))"
+    num = f"({n} * {total_sq_units} - {units} * {units})"
+    if 2 * scale >= dp:
+        den = f"({n} * {n} * {_int(10 ** (2 * scale - dp))})"
+    else:
+        num, den = f"({num} * {_int(10 ** (dp - 2 * scale))})", f"({n} * {n})"
+    return f"(CASE WHEN {count} > 1 THEN CAST({half_up_quotient_sql(num, den)} AS DOUBLE) / 1E{dp} END)"
 
 
-def round_half_up(c, dp: int) -> Column:
-    """Round a double half away from zero on its shortest decimal representation."""
-    return F.round(_col(c).cast("decimal(38,12)"), dp).cast("double")
+def population_variance_half_up(total: str, total_sq_units: str, count: str, scale: int, dp: int) -> Column:
+    return F.expr(population_variance_half_up_sql(total, total_sq_units, count, scale, dp))
 
 
-def percent_half_up(c, dp: int, scale: int = 4) -> Column:
+def percent_half_up_sql(c: str, dp: int, scale: int = 4) -> str:
     """100 × a rate that carries ``scale`` decimals, rounded half away from zero."""
-    return F.round(_col(c).cast(f"decimal(20,{scale})") * F.lit(100), dp).cast("double")
+    return f"CAST(round(CAST({c} AS DECIMAL(20,{scale})) * 100, {dp}) AS DOUBLE)"
+
 
+def percent_half_up(c: str, dp: int, scale: int = 4) -> Column:
+    return F.expr(percent_half_up_sql(c, dp, scale))
 
-def pct_change_half_up(price, prior, dp: int, scale: int = 2) -> Column:
+
+def pct_change_half_up_sql(price: str, prior: str, dp: int, scale: int = 2) -> str:
     """100 × (price − prior) / prior on exact decimals, rounded half away from zero.
 
-    NULL unless prior > 0. Computed as an integer quotient so that no decimal
-    division rounds before the final rounding.
+    NULL unless prior > 0; an integer quotient, so nothing rounds before the end.
     """
-    p = (_col(price).cast(f"decimal(20,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
-    q = (_col(prior).cast(f"decimal(20,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
-    num = (p - q) * F.lit(10 ** (dp + 2)).cast("decimal(38,0)")
-    rounded = _half_up_quotient(num, q)
-    return F.when(q > 0, rounded.cast("double") / F.lit(float(10**dp)))
+    p = f"CAST(CAST({price} AS DECIMAL(20,{scale})) * {10**scale} AS DECIMAL(38,0))"
+    q = f"CAST(CAST({prior} AS DECIMAL(20,{scale})) * {10**scale} AS DECIMAL(38,0))"
+    num = f"(({p} - {q}) * {_int(10 ** (dp + 2))})"
+    return f"(CASE WHEN {q} > 0 THEN CAST({half_up_quotient_sql(num, q)} AS DOUBLE) / 1E{dp} END)"
+
 
+def pct_change_half_up(price: str, prior: str, dp: int, scale: int = 2) -> Column:
+    return F.expr(pct_change_half_up_sql(price, prior, dp, scale))
 
-def norm_term(weight: float, value: Column, maximum: Column) -> Column:
-    """``weight · value / maximum`` as an exact decimal, 0 when the maximum is 0."""
-    # Operand precisions are chosen so the quotient keeps 18 decimals.
-    w = F.lit(weight).cast("decimal(12,4)")
-    num = (w * F.coalesce(value, F.lit(0)).cast("decimal(18,6)")).cast("decimal(20,6)")
-    den = maximum.cast("decimal(18,6)")
-    return F.when(den > 0, (num / den).cast("decimal(30,12)")).otherwise(
-        F.lit(0).cast("decimal(30,12)")
-    )
+
+def norm_term_sql(weight: float, value: str, maximum: str) -> str:
+    """``weight · value / maximum`` as an exact decimal, 0 when the maximum is 0.
+
+    Operand precisions are chosen so the quotient keeps 18 decimals.
+    """
+    num = f"CAST(CAST({weight} AS DECIMAL(12,4)) * CAST(coalesce({value}, 0) AS DECIMAL(18,6)) AS DECIMAL(20,6))"
+    den = f"CAST({maximum} AS DECIMAL(18,6))"
+    return f"(CASE WHEN {den} > 0 THEN CAST({num} / {den} AS DECIMAL(30,12)) ELSE CAST(0 AS DECIMAL(30,12)) END)"
 
 
-def weighted_term(weight: float, value: Column) -> Column:
+def weighted_term_sql(weight: float, value: str) -> str:
     """``weight · value`` as an exact decimal (the value is a rounded rate)."""
-    w = F.lit(weight).cast("decimal(12,4)")
-    return (w * F.coalesce(value, F.lit(0.0)).cast("decimal(20,6)")).cast("decimal(30,12)")
+    return (f"CAST(CAST({weight} AS DECIMAL(12,4)) * CAST(coalesce({value}, 0D) AS DECIMAL(20,6)) "
+            f"AS DECIMAL(30,12))")

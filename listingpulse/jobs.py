@@ -72,9 +72,9 @@ def observations_with_identity(spark: SparkSession, source_dir: str) -> DataFram
 
 def property_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     ident = panel.latest_identity(read_sources(spark, source_dir).identities)
-    return ident.select(
-        "listing_id", F.col("latest_property_type_code").alias("property_type_code"),
-        panel.property_segment(F.col("latest_property_type_code")).alias("property_segment"),
+    return ident.selectExpr(
+        "listing_id", "latest_property_type_code AS property_type_code",
+        f"{panel.property_segment_sql('latest_property_type_code')} AS property_segment",
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingpulse.config import ClusterRules, CutRules, EngineSettings
-from listingpulse.functions.numeric import exact_sum, mean_half_up
-from listingpulse.operators.panel import WEEK, cut_quality_flag
+from listingpulse.functions.numeric import exact_sum_sql, mean_half_up_sql
+from listingpulse.operators.panel import WEEK, cut_quality_flag_sql
 from listingpulse.plans.staging import broadcast_if_small
 
 MARKET = ["listing_type", "property_segment"]
@@ -52,35 +52,34 @@ def disappeared_listings(
     Dated to the week of absence with the last-seen attributes. A NULL type never
     matches, so such a row disappears whenever a next week exists.
     """
-    w = Window.partitionBy("listing_id", "listing_type").orderBy(WEEK)
-    seen = panel.withColumn("_next_seen", F.lead(WEEK).over(w))
-    nxt = calendar.alias("n")
-    cal = calendar.alias("c").join(
-        nxt, F.col("c.next_snapshot_week_id") == F.col(f"n.{WEEK}"), "inner"
-    ).select(
-        F.col(f"c.{WEEK}").alias("_week"),
-        F.col("c.next_snapshot_week_id").alias("_next_week"),
-        F.col("n.snapshot_date").alias("_next_date"),
+    seen = panel.selectExpr(
+        *[c for c in _DISAPPEARED_SOURCE],
+        f"lead({WEEK}) OVER (PARTITION BY listing_id, listing_type ORDER BY {WEEK}) AS _next_seen",
     )
+    cal = calendar.alias("c").join(
+        calendar.alias("n"), F.col("c.next_snapshot_week_id") == F.col(f"n.{WEEK}"), "inner"
+    ).selectExpr(f"c.{WEEK} AS _week", "c.next_snapshot_week_id AS _next_week", "n.snapshot_date AS _next_date")
     cal = broadcast_if_small(cal, settings.max_broadcast_rows)
     gone = seen.join(cal, seen[WEEK] == cal["_week"], "inner").where(
-        F.col("listing_type").isNull()
-        | F.col("_next_seen").isNull()
-        | (F.col("_next_seen") != F.col("_next_week"))
-    )
-    return gone.select(
-        F.col("_next_week").alias(WEEK),
-        F.col("_next_date").alias("snapshot_date"),
+        "listing_type IS NULL OR _next_seen IS NULL OR _next_seen <> _next_week")
+    return gone.selectExpr(
+        f"_next_week AS {WEEK}", "_next_date AS snapshot_date",
         "listing_id", "listing_type", "property_segment", "project_uid", "project_name",
         "project_group_type", "postal_code", "district_code", "district_text", "region_text",
-        "bedrooms", "floor_area_sqft",
-        F.col("price_value").alias("last_price_value"),
-        F.col("price_per_area_value").alias("last_price_per_area_value"),
-        "agent_id", "agency_id",
-        F.col("age_days").alias("last_observed_age_days"),
+        "bedrooms", "floor_area_sqft", "price_value AS last_price_value",
+        "price_per_area_value AS last_price_per_area_value", "agent_id", "agency_id",
+        "age_days AS last_observed_age_days",
     )
 
 
+_DISAPPEARED_SOURCE = [
+    WEEK, "listing_id", "listing_type", "property_segment", "project_uid", "project_name",
+    "project_group_type", "postal_code", "district_code", "district_text", "region_text",
+    "bedrooms", "floor_area_sqft", "price_value", "price_per_area_value", "agent_id", "agency_id",
+    "age_days",
+]
+
+
 PRICE_CUT_COLUMNS = [
     "snapshot_week_id", "snapshot_date", "listing_id", "listing_type", "property_segment",
     "project_uid", "project_name", "project_group_type", "postal_code", "district_text",
@@ -92,8 +91,8 @@ PRICE_CUT_COLUMNS = [
 
 def price_cut_events(panel: DataFrame, rules: CutRules = CutRules()) -> DataFrame:
     """Every raw price cut with the first artefact rule it certainly meets."""
-    cuts = panel.where(F.col("is_price_cut") == 1).withColumn("quality_flag", cut_quality_flag(rules))
-    return cuts.select(*PRICE_CUT_COLUMNS)
+    exprs = {"quality_flag": f"{cut_quality_flag_sql(rules)} AS quality_flag"}
+    return panel.where("is_price_cut = 1").selectExpr(*[exprs.get(c, c) for c in PRICE_CUT_COLUMNS])
 
 
 CLUSTER_GRAIN = [
@@ -109,9 +108,9 @@ CLUSTER_COLUMNS = [
 ]
 
 
-def _bucket(value, step: int):
+def _bucket_sql(value: str, step: int) -> str:
     """Nearest multiple of ``step``, halves rounded away from zero."""
-    return (F.round(value / F.lit(float(step)), 0) * F.lit(step)).cast("long")
+    return f"CAST(round({value} / {float(step)}D, 0) * {step} AS BIGINT)"
 
 
 def duplicate_clusters(
@@ -125,39 +124,27 @@ def duplicate_clusters(
     and both the id list and the first member are read from that array.
     """
     base = panel.where(
-        F.col("project_uid").isNotNull() & F.col("bedrooms").isNotNull()
-        & F.col("floor_area_sqft").isNotNull() & F.col("price_value").isNotNull()
-    ).select(
+        "project_uid IS NOT NULL AND bedrooms IS NOT NULL AND floor_area_sqft IS NOT NULL "
+        "AND price_value IS NOT NULL"
+    ).selectExpr(
         WEEK, "listing_type", "property_segment", "project_uid", "bedrooms", "agent_id",
-        _bucket(F.col("floor_area_sqft"), rules.area_step).alias("area_bucket_sqft"),
-        _bucket(F.col("price_value"), rules.price_step).alias("price_bucket"),
+        f"{_bucket_sql('floor_area_sqft', rules.area_step)} AS area_bucket_sqft",
+        f"{_bucket_sql('price_value', rules.price_step)} AS price_bucket",
         "price_value", "price_per_area_value",
-        F.struct(
-            "listing_id", "snapshot_date", "project_name", "project_group_type",
-            "postal_code", "district_text", "region_text", "agency_id",
-        ).alias("_member"),
+        "struct(listing_id, snapshot_date, project_name, project_group_type, postal_code, district_text, "
+        "region_text, agency_id) AS _member",
     )
     grouped = base.groupBy(*CLUSTER_GRAIN).agg(
-        F.count(F.lit(1)).alias("candidate_listing_count"),
-        F.min("price_value").alias("min_price_value"),
-        F.max("price_value").alias("max_price_value"),
-        exact_sum("price_per_area_value", settings.value_scale).alias("_psf_sum"),
-        F.count("price_per_area_value").alias("_psf_n"),
-        F.sort_array(F.collect_list("_member")).alias("_members"),
-    ).where(F.col("candidate_listing_count") >= rules.min_size)
-    first = F.col("_members")[0]
-    return grouped.select(
-        WEEK,
-        first["snapshot_date"].alias("snapshot_date"),
-        "listing_type", "property_segment", "project_uid",
-        first["project_name"].alias("project_name"),
-        first["project_group_type"].alias("project_group_type"),
-        first["postal_code"].alias("postal_code"),
-        first["district_text"].alias("district_text"),
-        first["region_text"].alias("region_text"),
-        "bedrooms", "area_bucket_sqft", "price_bucket", "agent_id",
-        first["agency_id"].alias("agency_id"),
-        "candidate_listing_count", "min_price_value", "max_price_value",
-        mean_half_up(F.col("_psf_sum"), F.col("_psf_n"), settings.value_scale, 2).alias("avg_psf"),
-        F.array_join(F.transform("_members", lambda m: m["listing_id"].cast("string")), ",").alias("listing_ids"),
-    )
+        F.expr("count(1) AS candidate_listing_count"),
+        F.expr("min(price_value) AS min_price_value"),
+        F.expr("max(price_value) AS max_price_value"),
+        F.expr(f"{exact_sum_sql('price_per_area_value', settings.value_scale)} AS _psf_sum"),
+        F.expr("count(price_per_area_value) AS _psf_n"),
+        F.expr("sort_array(collect_list(_member)) AS _members"),
+    ).where(f"candidate_listing_count >= {rules.min_size}")
+    first = {c: f"_members[0].{c} AS {c}" for c in (
+        "snapshot_date", "project_name", "project_group_type", "postal_code", "district_text",
+        "region_text", "agency_id")}
+    first["avg_psf"] = f"{mean_half_up_sql('_psf_sum', '_psf_n', settings.value_scale, 2)} AS avg_psf"
+    first["listing_ids"] = "array_join(transform(_members, m -> CAST(m.listing_id AS STRING)), ',') AS listing_ids"
+    return grouped.selectExpr(*[first.get(c, c) for c in CLUSTER_COLUMNS])

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingpulse.config import CutRules, EngineSettings, PanelRules
-from listingpulse.functions.dates import elapsed_days
-from listingpulse.functions.text import blank_to_null, label_or_default, trim_spaces
+from listingpulse.functions.dates import elapsed_days_sql
+from listingpulse.functions.text import blank_to_null_sql, label_or_default_sql, quote, trim_spaces_sql
 from listingpulse.operators.dedup import first_per_group, latest_per_key
 from listingpulse.plans.staging import broadcast_if_small
 
@@ -139,7 +139,7 @@ def project_lookup(identities: DataFrame, projects: DataFrame | None = None) ->
                 F.lit(None).cast("long").alias("source_project_id"),
             )
         )
-    preferred = (F.col("project_uid_type") == "project_id") & (trim_spaces(F.col("project_name")) != "")
+    preferred = F.expr(f"project_uid_type = 'project_id' AND {trim_spaces_sql('project_name')} <> ''")
     order = [
         F.when(preferred, 0).otherwise(1).asc(),
         F.col("project_name").asc_nulls_last(),
@@ -153,71 +153,66 @@ def project_lookup(identities: DataFrame, projects: DataFrame | None = None) ->
 
 # ---------------------------------------------------------------- column rules
 
-def property_segment(code: Column, rules: PanelRules = PanelRules()) -> Column:
+def property_segment_sql(code: str, rules: PanelRules = PanelRules()) -> str:
     """Market segment of a property type code; anything unlisted is OTHER."""
-    expr = None
-    for segment, codes in rules.segments.items():
-        cond = code.isin(*codes)
-        expr = F.when(cond, F.lit(segment)) if expr is None else expr.when(cond, F.lit(segment))
-    return expr.otherwise(F.lit(rules.other_segment))
-
-
-def resolved_project(
-    listing_id: Column, identity_uid: Column, lookup_type: Column, lookup_name: Column,
-    postal_code: Column, title: Column, rules: PanelRules = PanelRules(),
-) -> Column:
-    """Struct (uid, name, group type): named project, else postal group, else the listing."""
-    name = trim_spaces(lookup_name)
-    postal = trim_spaces(postal_code)
-    named = (lookup_type == "project_id") & (name != "")
-    by_postal = postal != ""
-    return (
-        F.when(named, F.struct(identity_uid.alias("uid"), name.alias("name"),
-                               F.lit("actual_project").alias("kind")))
-        .when(by_postal, F.struct(F.concat(F.lit("postal:"), postal).alias("uid"),
-                                  F.concat(F.lit("Postal "), postal).alias("name"),
-                                  F.lit("postal_code").alias("kind")))
-        .otherwise(F.struct(F.concat(F.lit("listing:"), listing_id.cast("string")).alias("uid"),
-                            label_or_default(title, rules.unknown_title).alias("name"),
-                            F.lit("listing_title").alias("kind")))
+    arms = " ".join(
+        f"WHEN {code} IN ({', '.join(quote(c) for c in codes)}) THEN {quote(segment)}"
+        for segment, codes in rules.segments.items()
     )
+    return f"(CASE {arms} ELSE {quote(rules.other_segment)} END)"
+
+
+def resolved_project_sql(rules: PanelRules = PanelRules()) -> dict[str, str]:
+    """(uid, name, group type): named project, else postal group, else the listing.
+
+    Over the wide join's columns ``listing_id``, ``project_uid`` (identity),
+    ``lookup_type``, ``lookup_name``, ``postal_code`` and ``title``.
+    """
+    name = trim_spaces_sql("lookup_name")
+    postal = trim_spaces_sql("postal_code")
+    named = f"(lookup_type = 'project_id' AND {name} <> '')"
+    by_postal = f"({postal} <> '')"
+    return {
+        "project_uid": f"CASE WHEN {named} THEN project_uid WHEN {by_postal} THEN concat('postal:', {postal}) "
+                       f"ELSE concat('listing:', CAST(listing_id AS STRING)) END",
+        "project_name": f"CASE WHEN {named} THEN {name} WHEN {by_postal} THEN concat('Postal ', {postal}) "
+                        f"ELSE {label_or_default_sql('title', rules.unknown_title)} END",
+        "project_group_type": f"CASE WHEN {named} THEN 'actual_project' WHEN {by_postal} THEN 'postal_code' "
+                              f"ELSE 'listing_title' END",
+    }
 
 
-def cut_rules(rules: CutRules = CutRules()) -> dict[str, Column]:
+def cut_rules_sql(rules: CutRules = CutRules()) -> dict[str, str]:
     """The four artefact predicates over a panel row (three-valued, NULL when unknown)."""
-    pct = F.col("price_change_pct")
-    price, prior = F.col("price_value"), F.col("prior_price_value")
-    psf, prior_psf = F.col("price_per_area_value"), F.col("prior_price_per_area_value")
-    rent = F.col("listing_type") == rules.rent_type
-    lo, hi = rules.tenfold_ratio_low, rules.tenfold_ratio_high
-    beds, area = F.col("bedrooms"), F.col("floor_area_sqft")
+    lo, hi, rent = rules.tenfold_ratio_low, rules.tenfold_ratio_high, quote(rules.rent_type)
     return {
-        "tenfold_price": (pct <= rules.tenfold_max_pct) & (prior > 0) & (price > 0)
-        & F.try_divide(prior, price).between(lo, hi),
-        "tenfold_psf": (pct <= rules.tenfold_max_pct) & (prior_psf > 0) & (psf > 0)
-        & F.try_divide(prior_psf, psf).between(lo, hi),
-        "rent_outlier": rent & (prior >= rules.rent_outlier) & (price < rules.rent_outlier),
-        "room_rent": rent & ((beds == 0) | beds.isNull()) & ((area <= rules.room_max_area) | area.isNull())
-        & (pct <= rules.room_max_pct),
+        "tenfold_price": f"(price_change_pct <= {rules.tenfold_max_pct}D AND prior_price_value > 0 "
+                         f"AND price_value > 0 AND try_divide(prior_price_value, price_value) "
+                         f"BETWEEN {lo}D AND {hi}D)",
+        "tenfold_psf": f"(price_change_pct <= {rules.tenfold_max_pct}D AND prior_price_per_area_value > 0 "
+                       f"AND price_per_area_value > 0 "
+                       f"AND try_divide(prior_price_per_area_value, price_per_area_value) BETWEEN {lo}D AND {hi}D)",
+        "rent_outlier": f"(listing_type = {rent} AND prior_price_value >= {rules.rent_outlier}D "
+                        f"AND price_value < {rules.rent_outlier}D)",
+        "room_rent": f"(listing_type = {rent} AND (bedrooms = 0 OR bedrooms IS NULL) "
+                     f"AND (floor_area_sqft <= {rules.room_max_area}D OR floor_area_sqft IS NULL) "
+                     f"AND price_change_pct <= {rules.room_max_pct}D)",
     }
 
 
-def clean_cut_flag(rules: CutRules = CutRules()) -> Column:
+def clean_cut_flag_sql(rules: CutRules = CutRules()) -> str:
     """1 for a cut that no artefact rule may explain; an unknown rule counts as possible."""
-    r = cut_rules(rules)
-    suspicious = r["tenfold_price"] | r["tenfold_psf"] | r["rent_outlier"] | r["room_rent"]
-    return F.when((F.col("is_price_cut") == 1) & ~suspicious, 1).otherwise(0)
+    r = cut_rules_sql(rules)
+    suspicious = " OR ".join(r.values())
+    return f"CAST(CASE WHEN is_price_cut = 1 AND NOT ({suspicious}) THEN 1 ELSE 0 END AS INT)"
 
 
-def cut_quality_flag(rules: CutRules = CutRules()) -> Column:
+def cut_quality_flag_sql(rules: CutRules = CutRules()) -> str:
     """Name of the first artefact rule that certainly holds, else ``ok``."""
-    r = cut_rules(rules)
-    return (
-        F.when(r["tenfold_price"] | r["tenfold_psf"], "likely_extra_digit_or_parser_correction")
-        .when(r["rent_outlier"], "likely_parser_outlier_correction")
-        .when(r["room_rent"], "possible_room_rent_basis_change")
-        .otherwise("ok")
-    )
+    r = cut_rules_sql(rules)
+    return (f"CASE WHEN {r['tenfold_price']} OR {r['tenfold_psf']} THEN 'likely_extra_digit_or_parser_correction' "
+            f"WHEN {r['rent_outlier']} THEN 'likely_parser_outlier_correction' "
+            f"WHEN {r['room_rent']} THEN 'possible_room_rent_basis_change' ELSE 'ok' END")
 
 
 # ---------------------------------------------------------------- panel
@@ -284,50 +279,38 @@ def observations_with_identity(
 def panel_from_wide(
     wide: DataFrame, panel_rules: PanelRules = PanelRules(), cut: CutRules = CutRules()
 ) -> DataFrame:
-    """Derives every panel column from the wide join."""
+    """Derives every panel column from the wide join, in two projections."""
     stale_60, stale_90 = panel_rules.stale_days
-    project = resolved_project(
-        F.col("listing_id"), F.col("project_uid"), F.col("lookup_type"), F.col("lookup_name"),
-        F.col("postal_code"), F.col("title"), panel_rules,
-    )
-    age = elapsed_days(
-        F.coalesce(F.col("first_seen_at"), F.col("scraped_at")),
-        F.coalesce(F.col("snapshot_date"), F.col("scraped_at")),
-    )
-    prior = F.col("prior_price_value")
-    df = (
-        wide.withColumn("_project", project)
-        .withColumn("age_days", age)
-        .withColumn("price_change_abs", F.col("price_value") - prior)
-        .withColumn("price_change_pct",
-                    F.when(prior > 0, (F.col("price_value") - prior) / prior))
-        .withColumn("is_price_cut",
-                    F.when(prior.isNotNull() & (F.col("price_value") < prior), 1).otherwise(0))
-    )
-    df = df.withColumn("is_clean_price_cut", clean_cut_flag(cut))
-    return df.select(
+    project = resolved_project_sql(panel_rules)
+    age = elapsed_days_sql("coalesce(first_seen_at, scraped_at)", "coalesce(snapshot_date, scraped_at)")
+    base = wide.selectExpr(
         WEEK, "snapshot_date", "listing_id", "listing_type",
-        F.col("latest_property_type_code").alias("property_type_code"),
-        F.col("latest_property_type_text").alias("property_type_text"),
-        property_segment(F.col("latest_property_type_code"), panel_rules).alias("property_segment"),
-        F.col("_project.uid").alias("project_uid"),
-        F.col("_project.name").alias("project_name"),
-        F.col("_project.kind").alias("project_group_type"),
-        blank_to_null(F.col("postal_code")).alias("postal_code"),
-        "full_address",
-        "district_code",
-        label_or_default(F.col("district_text"), panel_rules.unknown_district).alias("district_text"),
+        "latest_property_type_code AS property_type_code",
+        "latest_property_type_text AS property_type_text",
+        f"{property_segment_sql('latest_property_type_code', panel_rules)} AS property_segment",
+        *[f"{expr} AS {name}" for name, expr in project.items()],
+        f"{blank_to_null_sql('postal_code')} AS postal_code",
+        "full_address", "district_code",
+        f"{label_or_default_sql('district_text', panel_rules.unknown_district)} AS district_text",
         "region_code",
-        label_or_default(F.col("region_text"), panel_rules.unknown_region).alias("region_text"),
+        f"{label_or_default_sql('region_text', panel_rules.unknown_region)} AS region_text",
         "bedrooms", "bathrooms", "floor_area_sqft", "price_value", "price_per_area_value",
         "agent_id", "agency_id", "agent_license", "first_seen_at", "last_seen_at",
-        "age_days", "prior_price_value", "prior_price_per_area_value", "price_change_abs",
-        "price_change_pct", F.col("is_price_cut").cast("int").alias("is_price_cut"),
-        F.col("is_clean_price_cut").cast("int").alias("is_clean_price_cut"),
-        F.when(F.col("_seen_rank") == 1, 1).otherwise(0).cast("int").alias("is_new_this_week"),
-        F.when(F.col("age_days") >= stale_60, 1).otherwise(0).cast("int").alias("is_stale_60d"),
-        F.when(F.col("age_days") >= stale_90, 1).otherwise(0).cast("int").alias("is_stale_90d"),
+        f"{age} AS age_days", "prior_price_value", "prior_price_per_area_value",
+        "price_value - prior_price_value AS price_change_abs",
+        "CASE WHEN prior_price_value > 0 THEN (price_value - prior_price_value) / prior_price_value END"
+        " AS price_change_pct",
+        "CAST(CASE WHEN prior_price_value IS NOT NULL AND price_value < prior_price_value THEN 1 ELSE 0 END"
+        " AS INT) AS is_price_cut",
+        "_seen_rank",
     )
+    flags = {
+        "is_clean_price_cut": clean_cut_flag_sql(cut),
+        "is_new_this_week": "CAST(CASE WHEN _seen_rank = 1 THEN 1 ELSE 0 END AS INT)",
+        "is_stale_60d": f"CAST(CASE WHEN age_days >= {stale_60} THEN 1 ELSE 0 END AS INT)",
+        "is_stale_90d": f"CAST(CASE WHEN age_days >= {stale_90} THEN 1 ELSE 0 END AS INT)",
+    }
+    return base.selectExpr(*[flags.get(c, c) + (f" AS {c}" if c in flags else "") for c in PANEL_COLUMNS])
 
 
 def listing_week_panel(

@@ -195,7 +195,7 @@ def headline_totals(districts: DataFrame) -> DataFrame:
     g = mask_first_week(g, ["new_listings", "disappeared_listings", "price_cut_listings"], first)
     return g.select(
         WEEK, "active_listings", "new_listings", "disappeared_listings", "price_cut_listings",
-        mean_half_up(F.col("_score_sum"), F.col("_score_n"), 2, 2).alias("avg_district_pressure"),
+        mean_half_up("_score_sum", "_score_n", 2, 2).alias("avg_district_pressure"),
     ).orderBy(WEEK)
 
 
@@ -221,7 +221,7 @@ def price_cut_quality_summary(cuts: DataFrame) -> DataFrame:
     totals = g.groupBy(*SLICE).agg(F.sum("cut_events").alias("_slice_cuts"))
     g = null_safe_join(g, totals, SLICE, "left", null_safe=("listing_type",))
     return g.select(*SLICE, "quality_flag", "cut_events", "listings",
-                    ratio_half_up(F.col("cut_events"), F.col("_slice_cuts"), 4).alias("share_of_week_cuts"))
+                    ratio_half_up("cut_events", "_slice_cuts", 4).alias("share_of_week_cuts"))
 
 
 def dashboard_slice(districts: DataFrame, week: str | Column | None = None,

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from listingpulse.config import AREA_WEIGHTS, PROJECT_WEIGHTS, EngineSettings, PanelRules, ScoreWeights
 from listingpulse.functions.numeric import (
-    exact_sum, exact_sum_of_squares, mean_half_up, norm_term, population_variance_half_up,
-    ratio_half_up, weighted_term,
+    exact_sum_of_squares, exact_sum_sql, mean_half_up_sql, norm_term_sql, population_variance_half_up_sql,
+    ratio_half_up_sql, weighted_term_sql,
 )
+from listingpulse.functions.text import quote
 from listingpulse.operators.events import SLICE
 from listingpulse.operators.panel import WEEK
-from listingpulse.plans.staging import broadcast_if_small, stage
 
 PROJECT_KEYS = [
     "snapshot_week_id", "listing_type", "property_segment", "project_uid", "project_name",
@@ -44,49 +44,52 @@ CORE = [
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left",
                    null_safe: tuple = ()) -> DataFrame:
-    """Join on ``keys``; columns listed in ``null_safe`` match NULL to NULL."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    conds = [
-        left[k].eqNullSafe(renamed[f"_r_{k}"]) if k in null_safe else left[k] == renamed[f"_r_{k}"]
-        for k in keys
-    ]
-    cond = reduce(lambda a, b: a & b, conds)
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    """Join on ``keys``; columns listed in ``null_safe`` match NULL to NULL.
+
+    The right side's keys are renamed in one projection and the condition is one
+    SQL expression, so Spark plans a hash or sort-merge join on all keys.
+    """
+    renamed = right.selectExpr(*[f"`{c}` AS `_r_{c}`" if c in keys else f"`{c}`" for c in right.columns])
+    cond = " AND ".join(f"`{k}` {'<=>' if k in null_safe else '='} `_r_{k}`" for k in keys)
+    return left.join(renamed, F.expr(cond), how).drop(*[f"_r_{k}" for k in keys])
 
 
 # ---------------------------------------------------------------- shared aggregates
 
 def inventory_aggs(scale: int) -> list[Column]:
     """Aggregates every level shares (finished by ``inventory_columns``)."""
-    return [
-        F.min("snapshot_date").alias("snapshot_date"),
-        F.count(F.lit(1)).alias("active_listings"),
-        F.sum("is_new_this_week").cast("long").alias("new_listings"),
-        F.sum("is_clean_price_cut").cast("long").alias("price_cut_listings"),
-        F.sum("is_stale_60d").cast("long").alias("_stale60"),
-        F.sum("is_stale_90d").cast("long").alias("_stale90"),
-        exact_sum("price_value", scale).alias("_price_sum"),
-        F.count("price_value").alias("_price_n"),
-        exact_sum("price_per_area_value", scale).alias("_psf_sum"),
-        F.count("price_per_area_value").alias("_psf_n"),
-    ]
-
-
-def inventory_columns(scale: int) -> dict[str, Column]:
-    """Rates to 4 dp and means to 2 dp, rounded half away from zero on exact values."""
-    n = F.col("active_listings")
+    return [F.expr(e) for e in (
+        "min(snapshot_date) AS snapshot_date",
+        "count(1) AS active_listings",
+        "CAST(sum(is_new_this_week) AS BIGINT) AS new_listings",
+        "CAST(sum(is_clean_price_cut) AS BIGINT) AS price_cut_listings",
+        "CAST(sum(is_stale_60d) AS BIGINT) AS _stale60",
+        "CAST(sum(is_stale_90d) AS BIGINT) AS _stale90",
+        f"{exact_sum_sql('price_value', scale)} AS _price_sum",
+        "count(price_value) AS _price_n",
+        f"{exact_sum_sql('price_per_area_value', scale)} AS _psf_sum",
+        "count(price_per_area_value) AS _psf_n",
+    )]
+
+
+def inventory_columns(scale: int) -> dict[str, str]:
+    """Rates to 4 dp and means to 2 dp, rounded half away from zero on exact values (SQL)."""
     return {
-        "price_cut_rate": ratio_half_up(F.col("price_cut_listings"), n, 4),
-        "stale_60d_share": ratio_half_up(F.col("_stale60"), n, 4),
-        "stale_90d_share": ratio_half_up(F.col("_stale90"), n, 4),
-        "avg_price": mean_half_up(F.col("_price_sum"), F.col("_price_n"), scale, 2),
-        "avg_psf": mean_half_up(F.col("_psf_sum"), F.col("_psf_n"), scale, 2),
+        "price_cut_rate": ratio_half_up_sql("price_cut_listings", "active_listings", 4),
+        "stale_60d_share": ratio_half_up_sql("_stale60", "active_listings", 4),
+        "stale_90d_share": ratio_half_up_sql("_stale90", "active_listings", 4),
+        "avg_price": mean_half_up_sql("_price_sum", "_price_n", scale, 2),
+        "avg_psf": mean_half_up_sql("_psf_sum", "_psf_n", scale, 2),
     }
 
 
-def postal_label(lo: Column, hi: Column) -> Column:
-    """The single distinct postal code, ``multiple`` when several, NULL when none."""
-    return F.when(lo.isNull(), F.lit(None).cast("string")).when(lo == hi, lo).otherwise(F.lit("multiple"))
+def finish(df: DataFrame, columns: list[str], exprs: dict[str, str]) -> DataFrame:
+    """Projects ``columns``, computing those listed in ``exprs`` from their SQL."""
+    return df.selectExpr(*[f"{exprs[c]} AS {c}" if c in exprs else c for c in columns])
+
+
+POSTAL_LABEL = ("CASE WHEN _postal_lo IS NULL THEN CAST(NULL AS STRING) "
+                "WHEN _postal_lo = _postal_hi THEN _postal_lo ELSE 'multiple' END")
 
 
 def _event_counts(
@@ -94,49 +97,55 @@ def _event_counts(
     gone_keys: list[str], gone_null_safe: tuple,
     dup_keys: list[str], with_cluster_count: bool,
 ) -> DataFrame:
-    g = gone.groupBy(*gone_keys).agg(F.count(F.lit(1)).alias("_gone"))
-    dup_aggs = [F.sum("candidate_listing_count").cast("long").alias("_dup_listings")]
+    """Joins pre-aggregated disappearance and cluster counts; missing counts are 0."""
+    g = gone.groupBy(*gone_keys).agg(F.expr("count(1) AS _gone"))
+    dup_aggs = [F.expr("CAST(sum(candidate_listing_count) AS BIGINT) AS _dup_listings")]
     if with_cluster_count:
-        dup_aggs.insert(0, F.count(F.lit(1)).alias("_dup_clusters"))
+        dup_aggs.insert(0, F.expr("count(1) AS _dup_clusters"))
     d = clusters.groupBy(*dup_keys).agg(*dup_aggs)
     out = null_safe_join(metrics, g, gone_keys, "left", gone_null_safe)
     out = null_safe_join(out, d, dup_keys, "left")
-    out = out.withColumn("disappeared_listings", F.coalesce(F.col("_gone"), F.lit(0)).cast("long"))
-    out = out.withColumn("duplicate_candidate_listings",
-                         F.coalesce(F.col("_dup_listings"), F.lit(0)).cast("long"))
+    counts = {
+        "disappeared_listings": "CAST(coalesce(_gone, 0) AS BIGINT)",
+        "duplicate_candidate_listings": "CAST(coalesce(_dup_listings, 0) AS BIGINT)",
+    }
     if with_cluster_count:
-        out = out.withColumn("duplicate_cluster_count",
-                             F.coalesce(F.col("_dup_clusters"), F.lit(0)).cast("long"))
-    return out
+        counts["duplicate_cluster_count"] = "CAST(coalesce(_dup_clusters, 0) AS BIGINT)"
+    keep = [c for c in out.columns if c not in ("_gone", "_dup_listings", "_dup_clusters")]
+    return out.selectExpr(*keep, *[f"{e} AS {c}" for c, e in counts.items()])
 
 
 def pressure_score(
     metrics: DataFrame, weights: ScoreWeights, settings: EngineSettings = EngineSettings(),
-    share_column: str | None = None,
+    share_column: str | None = None, slice_bound: int | None = None,
 ) -> DataFrame:
     """Adds the 0-100 ``pressure_score`` (2 dp) from rounded rates and slice maxima.
 
-    ``norm(x) = x / max(x)`` over the slice, 0 when that max is 0. The rollup is
-    materialised first; the per-slice maxima (one row per week and market) are
-    broadcast after a size check, so no window gathers a whole slice in one task.
+    ``norm(x) = x / max(x)`` over the slice, 0 when that max is 0. The maxima
+    are one row per slice, taken by a partial aggregate of the rollup (whose
+    shuffle Spark reuses); they are broadcast when ``slice_bound`` (an upper
+    bound on the number of slices) is within the broadcast limit, else joined by
+    shuffle. No window gathers a whole slice in one task.
     """
-    metrics = stage(metrics, "rollup")
     maxima = metrics.groupBy(*SLICE).agg(
-        F.max("active_listings").alias("_max_active"),
-        F.max("price_cut_rate").alias("_max_rate"),
-        F.max("duplicate_candidate_listings").alias("_max_dup"),
+        F.expr("max(active_listings) AS _max_active"),
+        F.expr("max(price_cut_rate) AS _max_rate"),
+        F.expr("max(duplicate_candidate_listings) AS _max_dup"),
     )
-    maxima = broadcast_if_small(maxima, settings.max_broadcast_rows)
+    if slice_bound is not None and slice_bound <= settings.max_broadcast_rows:
+        maxima = F.broadcast(maxima)
     scored = null_safe_join(metrics, maxima, SLICE, "inner", null_safe=("listing_type",))
-    share = F.col(share_column) if share_column else F.lit(0.0)
-    total = (
-        norm_term(weights.active, F.col("active_listings"), F.col("_max_active"))
-        + norm_term(weights.cut_rate, F.col("price_cut_rate"), F.col("_max_rate"))
-        + weighted_term(weights.stale, F.col("stale_60d_share"))
-        + weighted_term(weights.top_agent, share)
-        + norm_term(weights.duplicates, F.col("duplicate_candidate_listings"), F.col("_max_dup"))
+    total = " + ".join([
+        norm_term_sql(weights.active, "active_listings", "_max_active"),
+        norm_term_sql(weights.cut_rate, "price_cut_rate", "_max_rate"),
+        weighted_term_sql(weights.stale, "stale_60d_share"),
+        weighted_term_sql(weights.top_agent, share_column or "0D"),
+        norm_term_sql(weights.duplicates, "duplicate_candidate_listings", "_max_dup"),
+    ])
+    return scored.selectExpr(
+        *[c for c in scored.columns if not c.startswith("_max_")],
+        f"CAST(round(CAST({total} AS DECIMAL(30,12)), 2) AS DOUBLE) AS pressure_score",
     )
-    return scored.withColumn("pressure_score", F.round(total.cast("decimal(30,12)"), 2).cast("double"))
 
 
 # ---------------------------------------------------------------- level pieces
@@ -147,14 +156,12 @@ def top_agent_share(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFra
     Two partial aggregates: rows per (group, agent), then max and total per group.
     NULL agents count only in the denominator; 0 when the group has no agent.
     """
-    per_agent = panel.groupBy(*keys, "agent_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_agent = panel.groupBy(*keys, "agent_id").agg(F.expr("count(1) AS _n"))
     per_group = per_agent.groupBy(*keys).agg(
-        F.max(F.when(F.col("agent_id").isNotNull(), F.col("_n"))).alias("_top"),
-        F.sum("_n").alias("_total"),
-    )
-    return per_group.select(
-        *keys, ratio_half_up(F.coalesce(F.col("_top"), F.lit(0)), F.col("_total"), 4).alias("top_agent_share")
+        F.expr("max(CASE WHEN agent_id IS NOT NULL THEN _n END) AS _top"),
+        F.expr("sum(_n) AS _total"),
     )
+    return per_group.selectExpr(*keys, f"{ratio_half_up_sql('coalesce(_top, 0)', '_total', 4)} AS top_agent_share")
 
 
 def psf_variance(panel: DataFrame, keys: list[str] = PROJECT_KEYS,
@@ -162,12 +169,12 @@ def psf_variance(panel: DataFrame, keys: list[str] = PROJECT_KEYS,
     """Population variance of psf per group, 2 dp; NULL with fewer than two values."""
     s = settings.value_scale
     g = panel.groupBy(*keys).agg(
-        exact_sum("price_per_area_value", s).alias("_psf_sum"),
+        F.expr(f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum"),
         exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"),
-        F.count("price_per_area_value").alias("_psf_n"),
+        F.expr("count(price_per_area_value) AS _psf_n"),
     )
-    return g.select(*keys, population_variance_half_up(
-        F.col("_psf_sum"), F.col("_psf_sq"), F.col("_psf_n"), s, 2).alias("psf_variance"))
+    return g.selectExpr(*keys, f"{population_variance_half_up_sql('_psf_sum', '_psf_sq', '_psf_n', s, 2)}"
+                               " AS psf_variance")
 
 
 PROJECT_COLUMNS = [
@@ -178,26 +185,35 @@ PROJECT_COLUMNS = [
 ]
 
 
+def _grouped(panel: DataFrame, keys: list[str], scale: int, extra: list[Column], columns: list[str],
+             more: dict[str, str] | None = None) -> DataFrame:
+    """Inventory aggregates plus ``extra`` per group, finished into ``columns``."""
+    g = panel.groupBy(*keys).agg(*inventory_aggs(scale), *extra)
+    exprs = {**inventory_columns(scale), **(more or {})}
+    helpers = ["_stale60", "_stale90", "_price_sum", "_price_n", "_psf_sum", "_psf_n"]
+    keep = [c for c in g.columns if c not in exprs and c not in helpers]
+    return g.selectExpr(*keep, *[f"{e} AS {c}" for c, e in exprs.items() if c in columns or c.startswith("_")])
+
+
 def project_week_metrics(
     panel: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = PROJECT_WEIGHTS, settings: EngineSettings = EngineSettings(),
+    slice_bound: int | None = None,
 ) -> DataFrame:
     """Project groups per slice: inventory, lifecycle, concentration, duplicates, score."""
     s = settings.value_scale
-    rows = panel.where(F.col("listing_type").isNotNull())
-    g = rows.groupBy(*PROJECT_KEYS).agg(
-        *inventory_aggs(s),
-        F.min("postal_code").alias("_postal_lo"),
-        F.max("postal_code").alias("_postal_hi"),
+    rows = panel.where("listing_type IS NOT NULL")
+    g = _grouped(rows, PROJECT_KEYS, s, [
+        F.expr("min(postal_code) AS _postal_lo"),
+        F.expr("max(postal_code) AS _postal_hi"),
         exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"),
-        F.countDistinct("agent_id").alias("distinct_agents"),
-        F.countDistinct("agency_id").alias("distinct_agencies"),
-    )
-    g = g.withColumns(inventory_columns(s)).withColumns({
-        "postal_code": postal_label(F.col("_postal_lo"), F.col("_postal_hi")),
-        "psf_variance": population_variance_half_up(
-            F.col("_psf_sum"), F.col("_psf_sq"), F.col("_psf_n"), s, 2),
+        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
+        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
+    ], PROJECT_COLUMNS, {
+        "postal_code": POSTAL_LABEL,
+        "psf_variance": population_variance_half_up_sql("_psf_sum", "_psf_sq", "_psf_n", s, 2),
     })
+    g = g.drop("_postal_lo", "_postal_hi", "_psf_sq")
     g = null_safe_join(g, top_agent_share(rows), PROJECT_KEYS, "left",
                        null_safe=("project_name", "district_code"))
     g = _event_counts(
@@ -208,7 +224,8 @@ def project_week_metrics(
         dup_keys=["snapshot_week_id", "listing_type", "property_segment", "project_uid"],
         with_cluster_count=True,
     )
-    return pressure_score(g, weights, settings, share_column="top_agent_share").select(*PROJECT_COLUMNS)
+    return pressure_score(g, weights, settings, share_column="top_agent_share",
+                          slice_bound=slice_bound).select(*PROJECT_COLUMNS)
 
 
 DISTRICT_COLUMNS = [
@@ -221,19 +238,18 @@ DISTRICT_COLUMNS = [
 def district_week_metrics(
     panel: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
-    rules: PanelRules = PanelRules(),
+    rules: PanelRules = PanelRules(), slice_bound: int | None = None,
 ) -> DataFrame:
     """Districts per slice, with the greatest known region text as the district's region."""
     s = settings.value_scale
-    rows = panel.where(F.col("listing_type").isNotNull())
-    known_region = F.when(F.col("region_text") != rules.unknown_region, F.col("region_text"))
-    g = rows.groupBy(*DISTRICT_KEYS).agg(
-        *inventory_aggs(s),
-        F.coalesce(F.max(known_region), F.lit(rules.unknown_region)).alias("region_text"),
-        F.countDistinct("project_uid").alias("distinct_projects"),
-        F.countDistinct("agent_id").alias("distinct_agents"),
-        F.countDistinct("agency_id").alias("distinct_agencies"),
-    ).withColumns(inventory_columns(s))
+    unknown = quote(rules.unknown_region)
+    g = _grouped(panel.where("listing_type IS NOT NULL"), DISTRICT_KEYS, s, [
+        F.expr(f"coalesce(max(CASE WHEN region_text <> {unknown} THEN region_text END), {unknown})"
+               " AS region_text"),
+        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
+        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
+        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
+    ], DISTRICT_COLUMNS)
     g = _event_counts(
         g, gone, clusters,
         gone_keys=["snapshot_week_id", "listing_type", "property_segment", "district_code"],
@@ -241,7 +257,7 @@ def district_week_metrics(
         dup_keys=["snapshot_week_id", "listing_type", "property_segment", "district_text"],
         with_cluster_count=False,
     )
-    return pressure_score(g, weights, settings).select(*DISTRICT_COLUMNS)
+    return pressure_score(g, weights, settings, slice_bound=slice_bound).select(*DISTRICT_COLUMNS)
 
 
 REGION_COLUMNS = [
@@ -254,23 +270,18 @@ REGION_COLUMNS = [
 def region_week_metrics(
     panel: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
+    slice_bound: int | None = None,
 ) -> DataFrame:
     """Regions per slice; region texts differing in case stay different regions."""
-    s = settings.value_scale
-    rows = panel.where(F.col("listing_type").isNotNull())
-    g = rows.groupBy(*REGION_KEYS).agg(
-        *inventory_aggs(s),
-        F.countDistinct("district_text").alias("distinct_districts"),
-        F.countDistinct("project_uid").alias("distinct_projects"),
-        F.countDistinct("agent_id").alias("distinct_agents"),
-        F.countDistinct("agency_id").alias("distinct_agencies"),
-    ).withColumns(inventory_columns(s))
-    g = _event_counts(
-        g, gone, clusters,
-        gone_keys=REGION_KEYS, gone_null_safe=(),
-        dup_keys=REGION_KEYS, with_cluster_count=False,
-    )
-    return pressure_score(g, weights, settings).select(*REGION_COLUMNS)
+    g = _grouped(panel.where("listing_type IS NOT NULL"), REGION_KEYS, settings.value_scale, [
+        F.expr("count(DISTINCT district_text) AS distinct_districts"),
+        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
+        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
+        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
+    ], REGION_COLUMNS)
+    g = _event_counts(g, gone, clusters, gone_keys=REGION_KEYS, gone_null_safe=(),
+                      dup_keys=REGION_KEYS, with_cluster_count=False)
+    return pressure_score(g, weights, settings, slice_bound=slice_bound).select(*REGION_COLUMNS)
 
 
 MARKET_COLUMNS = [
@@ -285,19 +296,14 @@ def market_week_metrics(
     settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
     """Each slice per week, NULL listing type included (its event counts stay 0); no score."""
-    s = settings.value_scale
-    g = panel.groupBy(*MARKET_KEYS).agg(
-        *inventory_aggs(s),
-        F.countDistinct("project_uid").alias("distinct_projects"),
-        F.countDistinct("district_text").alias("distinct_districts"),
-        F.countDistinct("agent_id").alias("distinct_agents"),
-        F.countDistinct("agency_id").alias("distinct_agencies"),
-    ).withColumns(inventory_columns(s))
-    g = _event_counts(
-        g, gone, clusters,
-        gone_keys=MARKET_KEYS, gone_null_safe=(),
-        dup_keys=MARKET_KEYS, with_cluster_count=True,
-    )
+    g = _grouped(panel, MARKET_KEYS, settings.value_scale, [
+        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
+        F.expr("count(DISTINCT district_text) AS distinct_districts"),
+        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
+        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
+    ], MARKET_COLUMNS)
+    g = _event_counts(g, gone, clusters, gone_keys=MARKET_KEYS, gone_null_safe=(),
+                      dup_keys=MARKET_KEYS, with_cluster_count=True)
     return g.select(*MARKET_COLUMNS)
 
 
@@ -308,19 +314,18 @@ AGENT_COLUMNS = [*AGENT_KEYS[:1], "snapshot_date", *AGENT_KEYS[1:], "active_list
 def agent_project_week_metrics(panel: DataFrame, settings: EngineSettings = EngineSettings()) -> DataFrame:
     """Per agent and project group per slice: listings, clean cuts, mean psf, stale share."""
     s = settings.value_scale
-    g = panel.where(F.col("agent_id").isNotNull()).groupBy(*AGENT_KEYS).agg(
-        F.min("snapshot_date").alias("snapshot_date"),
-        F.count(F.lit(1)).alias("active_listings"),
-        F.sum("is_clean_price_cut").cast("long").alias("price_cut_listings"),
-        exact_sum("price_per_area_value", s).alias("_psf_sum"),
-        F.count("price_per_area_value").alias("_psf_n"),
-        F.sum("is_stale_60d").cast("long").alias("_stale60"),
-    )
-    return g.select(
-        *AGENT_KEYS[:1], "snapshot_date", *AGENT_KEYS[1:], "active_listings", "price_cut_listings",
-        mean_half_up(F.col("_psf_sum"), F.col("_psf_n"), s, 2).alias("avg_psf"),
-        ratio_half_up(F.col("_stale60"), F.col("active_listings"), 4).alias("stale_60d_share"),
-    )
+    g = panel.where("agent_id IS NOT NULL").groupBy(*AGENT_KEYS).agg(*[F.expr(e) for e in (
+        "min(snapshot_date) AS snapshot_date",
+        "count(1) AS active_listings",
+        "CAST(sum(is_clean_price_cut) AS BIGINT) AS price_cut_listings",
+        f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum",
+        "count(price_per_area_value) AS _psf_n",
+        "CAST(sum(is_stale_60d) AS BIGINT) AS _stale60",
+    )])
+    return finish(g, AGENT_COLUMNS, {
+        "avg_psf": mean_half_up_sql("_psf_sum", "_psf_n", s, 2),
+        "stale_60d_share": ratio_half_up_sql("_stale60", "active_listings", 4),
+    })
 
 
 def approx_slice_distinct_counts(panel: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -331,7 +336,7 @@ def approx_slice_distinct_counts(panel: DataFrame, relative_error: float = 0.01)
     within 5 %. ``listing_rows`` is exact.
     """
     return panel.groupBy(*SLICE).agg(
-        F.count(F.lit(1)).alias("listing_rows"),
+        F.expr("count(1) AS listing_rows"),
         F.approx_count_distinct("project_uid", relative_error).alias("approx_distinct_projects"),
         F.approx_count_distinct("district_text", relative_error).alias("approx_distinct_districts"),
         F.approx_count_distinct("agent_id", relative_error).alias("approx_distinct_agents"),

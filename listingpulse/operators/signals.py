@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingpulse.config import EngineSettings, ReasonRules, WatchRules
-from listingpulse.functions.numeric import percent_half_up
-from listingpulse.functions.text import format_count, format_one_decimal, is_blank
+from listingpulse.functions.numeric import percent_half_up_sql
+from listingpulse.functions.text import format_count_sql, format_one_decimal_sql, is_blank_sql, quote
 from listingpulse.operators.events import MARKET, SLICE
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import DISTRICT_KEYS, PROJECT_KEYS, REGION_KEYS, null_safe_join
@@ -25,39 +25,30 @@ from listingpulse.plans.staging import broadcast_if_small
 
 @dataclass(frozen=True)
 class SignalLevel:
-    """An entity level: its key, its grain (tie-break order) and its confidence rule."""
+    """An entity level: its key, its grain (tie-break order) and its confidence rule (SQL)."""
 
     name: str
-    key: Callable[[], Column]
+    key: str
     grain: tuple
-    confidence: Callable[[], Column]
+    confidence: str
 
 
-def _graded(high: Column, medium: Column) -> Column:
-    return F.when(high, "High").when(medium, "Medium").otherwise("Low")
+_ACTIVE = "coalesce(active_listings, 0)"
 
 
-def _active() -> Column:
-    return F.coalesce(F.col("active_listings"), F.lit(0))
+def _graded(high: str, medium: str) -> str:
+    return f"CASE WHEN {high} THEN 'High' WHEN {medium} THEN 'Medium' ELSE 'Low' END"
 
 
-REGION = SignalLevel(
-    "region", lambda: F.col("region_text"), tuple(REGION_KEYS),
-    lambda: _graded(_active() >= 200, _active() >= 75),
-)
+REGION = SignalLevel("region", "region_text", tuple(REGION_KEYS),
+                     _graded(f"{_ACTIVE} >= 200", f"{_ACTIVE} >= 75"))
 DISTRICT = SignalLevel(
-    "district",
-    lambda: F.when(is_blank(F.col("district_code")), F.col("district_text")).otherwise(F.col("district_code")),
-    tuple(DISTRICT_KEYS),
-    lambda: _graded(_active() >= 40, _active() >= 15),
-)
+    "district", f"CASE WHEN {is_blank_sql('district_code')} THEN district_text ELSE district_code END",
+    tuple(DISTRICT_KEYS), _graded(f"{_ACTIVE} >= 40", f"{_ACTIVE} >= 15"))
 PROJECT = SignalLevel(
-    "project", lambda: F.col("project_uid"), tuple(PROJECT_KEYS),
-    lambda: _graded(
-        (F.col("project_group_type") == "actual_project") & (_active() >= 12),
-        (F.coalesce(F.col("project_group_type"), F.lit("")) != "listing_title") & (_active() >= 6),
-    ),
-)
+    "project", "project_uid", tuple(PROJECT_KEYS),
+    _graded(f"project_group_type = 'actual_project' AND {_ACTIVE} >= 12",
+            f"coalesce(project_group_type, '') <> 'listing_title' AND {_ACTIVE} >= 6"))
 
 SIGNAL_COLUMNS = [
     "active_listings", "pressure_score", "pressure_rank", "pressure_percentile",
@@ -65,6 +56,8 @@ SIGNAL_COLUMNS = [
     "stale_delta", "duplicate_delta", "confidence", "direction",
 ]
 
+_SLICE_SQL = ", ".join(SLICE)
+
 
 def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
@@ -77,50 +70,50 @@ def rank_signals(metrics: DataFrame, level: SignalLevel) -> DataFrame:
     0-based position by score asc with the same tie order, over max(1, n − 1). A
     key with several rows in a week takes its largest position on all of them.
     The previous row is the key's last row (in rank order) in its latest earlier
-    week of the same market.
+    week of the same market. Windows run per slice or per entity over the rollup,
+    never over listings.
     """
-    grain = [F.col(c).asc_nulls_first() for c in level.grain]
-    df = metrics.withColumn("_key", level.key()).where(~is_blank(F.col("_key")))
-    by_slice = Window.partitionBy(*SLICE)
-    desc = Window.partitionBy(*SLICE).orderBy(_zero("pressure_score").desc(), _zero("active_listings").desc(), *grain)
-    asc = Window.partitionBy(*SLICE).orderBy(_zero("pressure_score").asc(), _zero("active_listings").desc(), *grain)
-    per_key = Window.partitionBy(*SLICE, "_key")
-    df = (
-        df.withColumn("_pos", F.row_number().over(desc))
-        .withColumn("_apos", F.row_number().over(asc) - 1)
-        .withColumn("_n", F.count(F.lit(1)).over(by_slice))
-        .withColumn("pressure_rank", F.max("_pos").over(per_key).cast("int"))
-        .withColumn("pressure_percentile",
-                    F.max("_apos").over(per_key) / F.greatest(F.lit(1), F.col("_n") - 1))
+    grain = ", ".join(f"{c} ASC NULLS FIRST" for c in level.grain)
+    score, active = "coalesce(pressure_score, 0)", _ACTIVE
+    cols = metrics.columns
+    ranked = metrics.selectExpr(*cols, f"{level.key} AS _key").where(f"NOT {is_blank_sql('_key')}").selectExpr(
+        *cols, "_key",
+        f"row_number() OVER (PARTITION BY {_SLICE_SQL} ORDER BY {score} DESC, {active} DESC, {grain}) AS _pos",
+        f"row_number() OVER (PARTITION BY {_SLICE_SQL} ORDER BY {score} ASC, {active} DESC, {grain}) - 1 AS _apos",
+        f"count(1) OVER (PARTITION BY {_SLICE_SQL}) AS _n",
+    ).selectExpr(
+        *cols, "_key", "_pos",
+        f"CAST(max(_pos) OVER (PARTITION BY {_SLICE_SQL}, _key) AS INT) AS pressure_rank",
+        f"max(_apos) OVER (PARTITION BY {_SLICE_SQL}, _key) / greatest(1, _n - 1) AS pressure_percentile",
     )
-    last_in_week = Window.partitionBy(*SLICE, "_key").orderBy(F.col("_pos").desc())
-    history = Window.partitionBy(*MARKET, "_key").orderBy(WEEK)
-    prev = (
-        df.withColumn("_last", F.row_number().over(last_in_week)).where("_last = 1")
-        .select(
-            *SLICE, "_key",
-            F.lag("pressure_rank").over(history).alias("prev_pressure_rank"),
-            F.lag(_zero("pressure_score")).over(history).alias("_prev_score"),
-            F.lag(_zero("active_listings")).over(history).alias("_prev_active"),
-            F.lag(_zero("price_cut_rate")).over(history).alias("_prev_rate"),
-            F.lag(_zero("stale_60d_share")).over(history).alias("_prev_stale"),
-            F.lag(_zero("duplicate_candidate_listings")).over(history).alias("_prev_dup"),
-        )
+    history = "OVER (PARTITION BY listing_type, property_segment, _key ORDER BY snapshot_week_id)"
+    prev = ranked.selectExpr(
+        *SLICE, "_key", "pressure_rank", f"{score} AS _s", f"{active} AS _a",
+        "coalesce(price_cut_rate, 0) AS _r", "coalesce(stale_60d_share, 0) AS _t",
+        "coalesce(duplicate_candidate_listings, 0) AS _d",
+        f"row_number() OVER (PARTITION BY {_SLICE_SQL}, _key ORDER BY _pos DESC) AS _last",
+    ).where("_last = 1").selectExpr(
+        *SLICE, "_key",
+        f"lag(pressure_rank) {history} AS prev_pressure_rank", f"lag(_s) {history} AS _prev_score",
+        f"lag(_a) {history} AS _prev_active", f"lag(_r) {history} AS _prev_rate",
+        f"lag(_t) {history} AS _prev_stale", f"lag(_d) {history} AS _prev_dup",
+    )
+    joined = null_safe_join(ranked, prev, [*SLICE, "_key"], "inner", null_safe=("listing_type",))
+    seen = "prev_pressure_rank IS NOT NULL"
+    delta = f"CASE WHEN {seen} THEN {score} - _prev_score END"
+    return joined.selectExpr(
+        *cols, "_key", "pressure_rank", "pressure_percentile", "prev_pressure_rank",
+        f"CAST(CASE WHEN {seen} THEN prev_pressure_rank - pressure_rank END AS INT) AS rank_move",
+        f"{delta} AS pressure_delta",
+        f"CAST(CASE WHEN {seen} THEN {active} - _prev_active END AS BIGINT) AS active_delta",
+        f"CASE WHEN {seen} THEN coalesce(price_cut_rate, 0) - _prev_rate END AS cut_rate_delta",
+        f"CASE WHEN {seen} THEN coalesce(stale_60d_share, 0) - _prev_stale END AS stale_delta",
+        f"CAST(CASE WHEN {seen} THEN coalesce(duplicate_candidate_listings, 0) - _prev_dup END AS BIGINT)"
+        " AS duplicate_delta",
+        f"{level.confidence} AS confidence",
+        f"CASE WHEN ({delta}) IS NULL THEN 'new' WHEN ({delta}) > 0 THEN 'up' WHEN ({delta}) < 0 THEN 'down'"
+        " ELSE 'flat' END AS direction",
     )
-    df = null_safe_join(df, prev, [*SLICE, "_key"], "inner", null_safe=("listing_type",))
-    seen = F.col("prev_pressure_rank").isNotNull()
-    delta = F.when(seen, _zero("pressure_score") - F.col("_prev_score"))
-    df = df.withColumns({
-        "rank_move": F.when(seen, F.col("prev_pressure_rank") - F.col("pressure_rank")).cast("int"),
-        "pressure_delta": delta,
-        "active_delta": F.when(seen, _zero("active_listings") - F.col("_prev_active")).cast("long"),
-        "cut_rate_delta": F.when(seen, _zero("price_cut_rate") - F.col("_prev_rate")),
-        "stale_delta": F.when(seen, _zero("stale_60d_share") - F.col("_prev_stale")),
-        "duplicate_delta": F.when(seen, _zero("duplicate_candidate_listings") - F.col("_prev_dup")).cast("long"),
-        "confidence": level.confidence(),
-        "direction": F.when(delta.isNull(), "new").when(delta > 0, "up").when(delta < 0, "down").otherwise("flat"),
-    })
-    return df.drop("_pos", "_apos", "_n", "_prev_score", "_prev_active", "_prev_rate", "_prev_stale", "_prev_dup")
 
 
 def signals_output(signals: DataFrame, level: SignalLevel) -> DataFrame:
@@ -131,34 +124,32 @@ def signals_output(signals: DataFrame, level: SignalLevel) -> DataFrame:
 
 # ---------------------------------------------------------------- reasons
 
-def reason_text(rules: ReasonRules = ReasonRules()) -> Column:
+def reason_text_sql(rules: ReasonRules = ReasonRules()) -> str:
     """At most three reasons joined by ``; `` (see ``signal_reasons``)."""
-    d = F.col("pressure_delta")
-    candidates = F.array(
-        F.when(d >= rules.score_jump, F.concat(F.lit("pressure +"), format_one_decimal(d))),
-        F.when(F.col("rank_move") >= rules.rank_jump, F.concat(F.lit("rank up "), format_count(F.col("rank_move")))),
-        F.when(F.col("cut_rate_delta") >= rules.cut_rate_jump,
-               F.concat(F.lit("cut rate +"), format_one_decimal(F.col("cut_rate_delta") * 100), F.lit(" pp"))),
-        F.when(F.col("stale_delta") >= rules.stale_jump,
-               F.concat(F.lit("stale share +"), format_one_decimal(F.col("stale_delta") * 100), F.lit(" pp"))),
-        F.when(F.col("duplicate_delta") >= rules.duplicate_jump,
-               F.concat(F.lit("duplicates +"), format_count(F.col("duplicate_delta")))),
-        F.when(F.col("pressure_percentile") >= rules.top_percentile,
-               F.concat(F.lit("top "), format_count((F.lit(1.0) - F.col("pressure_percentile")) * 100),
-                        F.lit("% pressure"))),
-    )
-    found = F.array_compact(candidates)
-    fallback = (
-        F.when(_zero("pressure_score") >= rules.high_level, F.lit("high pressure level"))
-        .when(d < 0, F.concat(F.lit("pressure easing -"), format_one_decimal(F.abs(d))))
-        .otherwise(F.lit("monitor for next snapshot"))
-    )
-    return F.when(F.size(found) > 0, F.array_join(F.slice(found, 1, rules.max_reasons), "; ")).otherwise(fallback)
+    d = "pressure_delta"
+    candidates = ", ".join([
+        f"CASE WHEN {d} >= {rules.score_jump}D THEN concat('pressure +', {format_one_decimal_sql(d)}) END",
+        f"CASE WHEN rank_move >= {rules.rank_jump} THEN concat('rank up ', {format_count_sql('rank_move')}) END",
+        f"CASE WHEN cut_rate_delta >= {rules.cut_rate_jump}D THEN concat('cut rate +', "
+        f"{format_one_decimal_sql('cut_rate_delta * 100')}, ' pp') END",
+        f"CASE WHEN stale_delta >= {rules.stale_jump}D THEN concat('stale share +', "
+        f"{format_one_decimal_sql('stale_delta * 100')}, ' pp') END",
+        f"CASE WHEN duplicate_delta >= {rules.duplicate_jump} THEN concat('duplicates +', "
+        f"{format_count_sql('duplicate_delta')}) END",
+        f"CASE WHEN pressure_percentile >= {rules.top_percentile}D THEN concat('top ', "
+        f"{format_count_sql('(1D - pressure_percentile) * 100')}, '% pressure') END",
+    ])
+    found = f"array_compact(array({candidates}))"
+    fallback = (f"CASE WHEN coalesce(pressure_score, 0) >= {rules.high_level}D THEN 'high pressure level' "
+                f"WHEN {d} < 0 THEN concat('pressure easing -', {format_one_decimal_sql(f'abs({d})')}) "
+                f"ELSE 'monitor for next snapshot' END")
+    return (f"CASE WHEN size({found}) > 0 THEN array_join(slice({found}, 1, {rules.max_reasons}), '; ') "
+            f"ELSE {fallback} END")
 
 
 def signal_reasons(district_signals: DataFrame, rules: ReasonRules = ReasonRules()) -> DataFrame:
     """One short explanation per district signal row."""
-    return district_signals.select(*DISTRICT_KEYS, reason_text(rules).alias("reasons"))
+    return district_signals.selectExpr(*DISTRICT_KEYS, f"{reason_text_sql(rules)} AS reasons")
 
 
 # ---------------------------------------------------------------- district gap
@@ -293,8 +284,8 @@ def region_trend_grid(
         F.when(present, _zero("active_listings")).cast("long").alias("active_listings"),
         F.when(present, F.coalesce(F.col("avg_psf"), F.lit(0.0))).alias("avg_psf"),
         F.when(present & (F.col(WEEK) != first_week),
-               percent_half_up(F.coalesce(F.col("price_cut_rate"), F.lit(0.0)), 2)).alias("cut_pct"),
-        F.when(present, percent_half_up(F.coalesce(F.col("stale_60d_share"), F.lit(0.0)), 2)).alias("stale_pct"),
+               F.expr(percent_half_up_sql("coalesce(price_cut_rate, 0D)", 2))).alias("cut_pct"),
+        F.when(present, F.expr(percent_half_up_sql("coalesce(stale_60d_share, 0D)", 2))).alias("stale_pct"),
     )
 
 
@@ -404,6 +395,6 @@ def project_drilldown(
     return one.select(
         *PROJECT_KEYS, "active_listings", "pressure_score", "pressure_rank", "pressure_percentile",
         "prev_pressure_rank", "rank_move", "pressure_delta", "confidence", "direction", "district_gap",
-        reason_text(reasons).alias("reasons"),
+        F.expr(reason_text_sql(reasons)).alias("reasons"),
         (F.row_number().over(last) == 1).alias("is_summary"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from listingpulse.config import (
@@ -46,9 +47,16 @@ class DerivedTables:
         self.materialize = materialize
         self.stager = stager or stage
 
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialises a table that later plans read more than once."""
-        return self.stager(df, name) if self.materialize else df
+    def _stage(self, df: DataFrame, name: str, written_only: bool = False) -> DataFrame:
+        """Materialises a table that later plans read more than once.
+
+        ``written_only`` tables are materialised only when a custom stager writes
+        them anyway (as the build does); otherwise their plans run inline, which
+        is cheaper than a write for tables read once or twice.
+        """
+        if not self.materialize or (written_only and self.stager is stage):
+            return df
+        return self.stager(df, name)
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, fmt: str = "parquet", **kwargs) -> "DerivedTables":
@@ -66,7 +74,15 @@ class DerivedTables:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._stage(events.week_calendar(self.panel), "week_calendar")
+        # One row per week: persisted, not written.
+        return events.week_calendar(self.panel).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def slice_bound(self) -> int:
+        """Upper bound on (week, listing type, segment) slices, from two small aggregates."""
+        weeks = self.calendar.count()
+        types = self.panel.select("listing_type").distinct().count()
+        return weeks * types * (len(self.panel_rules.segments) + 1)
 
     @cached_property
     def disappeared(self) -> DataFrame:
@@ -82,29 +98,29 @@ class DerivedTables:
 
     @cached_property
     def staged_disappeared(self) -> DataFrame:
-        return self._stage(self.disappeared, "disappeared_listings")
+        return self._stage(self.disappeared, "disappeared_listings", written_only=True)
 
     @cached_property
     def staged_clusters(self) -> DataFrame:
-        return self._stage(self.clusters, "duplicate_clusters")
+        return self._stage(self.clusters, "duplicate_clusters", written_only=True)
 
     @cached_property
     def projects(self) -> DataFrame:
         return self._stage(rollups.project_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings),
-            "project_week_metrics")
+            self.panel, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings,
+            self.slice_bound), "project_week_metrics", written_only=True)
 
     @cached_property
     def districts(self) -> DataFrame:
         return self._stage(rollups.district_week_metrics(
             self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
-            self.panel_rules), "district_week_metrics")
+            self.panel_rules, self.slice_bound), "district_week_metrics", written_only=True)
 
     @cached_property
     def regions(self) -> DataFrame:
         return self._stage(rollups.region_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings),
-            "region_week_metrics")
+            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
+            self.slice_bound), "region_week_metrics", written_only=True)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -116,7 +132,8 @@ class DerivedTables:
 
     @cached_property
     def top_projects(self) -> DataFrame:
-        return self._stage(extracts.top_projects(self.projects, self.limits.top_projects), "top_projects")
+        return self._stage(extracts.top_projects(self.projects, self.limits.top_projects), "top_projects",
+                           written_only=True)
 
     @cached_property
     def top_project_trends(self) -> DataFrame:

@@ -48,7 +48,8 @@ def _try_read(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame
 
 
 def _declared(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Selects the declared columns, cast to their declared types, in one projection."""
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def scan_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet"):
