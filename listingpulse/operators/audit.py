@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listingpulse.config import PanelRules
 from listingpulse.operators.dedup import SALT_BUCKETS
-from listingpulse.operators.panel import OBSERVATION_ORDER, WEEK, eligible_week_condition
+from listingpulse.operators.panel import WEEK, eligible_week_condition, observation_order
 
 AUDIT_COLUMNS = ["run_id", "snapshot_week_id", "snapshot_date", "listing_id", "listing_type",
                  "price_value", "scraped_at", "drop_reason"]
@@ -47,7 +47,7 @@ def observation_drop_audit(observations: DataFrame, identities: DataFrame,
     candidates = rows.where(F.col("_eligible") & F.col("price_value").isNotNull())
     others = rows.where(~(F.col("_eligible") & F.col("price_value").isNotNull())).withColumn(
         "_kept", F.lit(False))
-    ranked = flag_first_per_key(candidates, [WEEK, "listing_id"], OBSERVATION_ORDER, "_kept").unionByName(others)
+    ranked = flag_first_per_key(candidates, [WEEK, "listing_id"], observation_order(), "_kept").unionByName(others)
     known = identities.where(F.col("listing_id").isNotNull()).select(
         F.col("listing_id").alias("_known_id")).distinct()
     ranked = ranked.join(known, ranked["listing_id"] == known["_known_id"], "left")

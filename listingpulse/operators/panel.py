@@ -47,25 +47,25 @@ PANEL_COLUMNS = [
 
 # Latest scrape first: greatest coalesce(scraped_at, snapshot_date), then greatest
 # run_id (both as text, NULL lowest). The remaining fields, also greatest first,
-# make the order total; it is the order of ``OBSERVATION_RANK_FIELDS`` compared
+# make the order total; it is the order of ``observation_rank_fields()`` compared
 # as a struct, which the streaming ingest uses.
-OBSERVATION_RANK_FIELDS = [
-    F.coalesce(F.col("scraped_at"), F.col("snapshot_date")).alias("_latest_text"),
-    F.col("run_id"), F.col("scraped_at"), F.col("price_value"), F.col("price_per_area_value"),
-    F.col("listing_type"), F.col("agent_id"), F.col("agency_id"), F.col("agent_license"),
-    F.col("snapshot_date"),
-]
-OBSERVATION_ORDER = [
-    F.coalesce(F.col("scraped_at"), F.col("snapshot_date")).desc_nulls_last(),
-    *[F.col(c).desc_nulls_last() for c in (
-        "run_id", "scraped_at", "price_value", "price_per_area_value", "listing_type", "agent_id",
-        "agency_id", "agent_license", "snapshot_date")],
-]
+_RANK_TIES = ("run_id", "scraped_at", "price_value", "price_per_area_value", "listing_type", "agent_id",
+              "agency_id", "agent_license", "snapshot_date")
 
-# Latest description first: greatest coalesce(last_seen_at, first_seen_at) as text.
-IDENTITY_ORDER = [F.coalesce(F.col("last_seen_at"), F.col("first_seen_at")).desc_nulls_last()] + [
-    F.col(c).asc_nulls_first() for c in IDENTITY_OUTPUT if c != "listing_id"
-]
+
+def observation_rank_fields() -> list[Column]:
+    return [F.expr("coalesce(scraped_at, snapshot_date) AS _latest_text"), *[F.col(c) for c in _RANK_TIES]]
+
+
+def observation_order() -> list[Column]:
+    return [F.expr("coalesce(scraped_at, snapshot_date)").desc_nulls_last(),
+            *[F.col(c).desc_nulls_last() for c in _RANK_TIES]]
+
+def identity_order() -> list[Column]:
+    """Latest description first: greatest coalesce(last_seen_at, first_seen_at) as text."""
+    return [F.expr("coalesce(last_seen_at, first_seen_at)").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in IDENTITY_OUTPUT if c != "listing_id"
+    ]
 
 
 # ---------------------------------------------------------------- weeks
@@ -112,12 +112,12 @@ def priced_eligible(observations: DataFrame, rules: PanelRules = PanelRules(),
 def latest_observation(observations: DataFrame, rules: PanelRules = PanelRules()) -> DataFrame:
     """One row per (week, listing_id), NULL ids grouping together: the latest priced scrape."""
     kept = priced_eligible(observations, rules).select(*OBSERVATION_OUTPUT)
-    return latest_per_key(kept, [WEEK, "listing_id"], OBSERVATION_ORDER)
+    return latest_per_key(kept, [WEEK, "listing_id"], observation_order())
 
 
 def latest_identity(identities: DataFrame) -> DataFrame:
     """One row per listing_id (NULL ids grouping together): the latest description."""
-    return latest_per_key(identities.select(*IDENTITY_OUTPUT), ["listing_id"], IDENTITY_ORDER)
+    return latest_per_key(identities.select(*IDENTITY_OUTPUT), ["listing_id"], identity_order())
 
 
 def project_lookup(identities: DataFrame, projects: DataFrame | None = None) -> DataFrame:
@@ -246,12 +246,12 @@ def observations_with_identity_wide(
         .where(F.col("listing_id").isNotNull())
         .repartition("listing_id")
     )
-    obs = first_per_group(obs, [F.col(WEEK), F.col("listing_id")], OBSERVATION_ORDER)
+    obs = first_per_group(obs, [F.col(WEEK), F.col("listing_id")], observation_order())
     obs = _history(obs)
     ident = first_per_group(
         identities.select(*IDENTITY_OUTPUT).where(F.col("listing_id").isNotNull()),
         [F.col("listing_id")],
-        IDENTITY_ORDER,
+        identity_order(),
     )
     joined = obs.join(ident, "listing_id", "inner")
     lookup = project_lookup(identities, projects).select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listingpulse.config import PanelRules
-from listingpulse.operators.panel import OBSERVATION_OUTPUT, OBSERVATION_RANK_FIELDS, WEEK, regular_week
+from listingpulse.operators.panel import OBSERVATION_OUTPUT, WEEK, observation_rank_fields, regular_week
 from listingpulse.sources.schemas import OBSERVATION_SCHEMA
 from listingpulse.sources.sinks import default_output_root
 
@@ -71,7 +71,7 @@ def ingest_latest_observations(
     """
     rows = stream.where(F.coalesce(regular_week(rules), F.lit(False)) & F.col("price_value").isNotNull())
     payload = [c for c in OBSERVATION_OUTPUT if c not in (WEEK, "listing_id")]
-    ranked = F.struct(*OBSERVATION_RANK_FIELDS, *[F.col(c).alias(f"_v_{c}") for c in payload])
+    ranked = F.struct(*observation_rank_fields(), *[F.col(c).alias(f"_v_{c}") for c in payload])
     latest = rows.groupBy(WEEK, "listing_id").agg(F.max(ranked).alias("_best"))
     out = latest.select(WEEK, "listing_id", *[F.col(f"_best._v_{c}").alias(c) for c in payload])
     writer = out.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{state_root}/table"))
