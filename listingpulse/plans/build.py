@@ -68,7 +68,7 @@ def _build(spark, source_dir, output_root, fmt, clock) -> tuple[str, DataFrame]:
     tables = DerivedTables(sources, stager=write)
     written = {
         "listing_week_panel": tables.panel,
-        "week_calendar": tables.calendar,
+        "week_calendar": write(tables.calendar, "week_calendar"),
         "disappeared_listings": tables.staged_disappeared,
         "duplicate_clusters": tables.staged_clusters,
         "project_week_metrics": tables.projects,

@@ -43,10 +43,10 @@ def utc_text(now: dt.datetime) -> str:
 def default_output_root(spark: SparkSession) -> str:
     """Where jobs write when no output root is given.
 
-    ``listingpulse.output.root`` if set, else a folder under the cluster's shared
+    ``spark.listingpulse.output.root`` if set, else a folder under the cluster's shared
     ``spark.checkpoint.dir``, else under the SQL warehouse directory.
     """
-    explicit = spark.conf.get("listingpulse.output.root", None)
+    explicit = spark.conf.get("spark.listingpulse.output.root", None)
     if explicit:
         return explicit.rstrip("/")
     shared = spark.conf.get("spark.checkpoint.dir", None)

@@ -29,7 +29,7 @@ def spark(scratch) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("listingpulse.output.root", f"{scratch}/output")
+        .config("spark.listingpulse.output.root", f"{scratch}/output")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
