@@ -133,8 +133,11 @@ class EngineSettings:
 
     ``max_broadcast_rows`` bounds every data-derived table that is broadcast;
     bigger tables fall back to a shuffle join. ``value_scale`` is the number of
-    decimals of prices and psf, used to sum them exactly.
+    decimals of prices and psf, used to sum them exactly. Rollups with more than
+    ``window_rank_max_rows`` rows are ranked with a distributed sort instead of
+    one window task per slice.
     """
 
     max_broadcast_rows: int = 2_000_000
     value_scale: int = 2
+    window_rank_max_rows: int = 5_000_000

@@ -183,7 +183,7 @@ def district_signals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def project_signals(spark: SparkSession, source_dir: str) -> DataFrame:
-    sig = signals.rank_signals(_tables(spark, source_dir).projects, signals.PROJECT)
+    sig = _project_signals(_tables(spark, source_dir))
     return signals.signals_output(sig, signals.PROJECT)
 
 
@@ -194,7 +194,7 @@ def signal_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_district_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    sig = signals.rank_signals(t.projects, signals.PROJECT)
+    sig = _project_signals(t)
     return signals.project_district_gap(sig, t.districts)
 
 
@@ -215,7 +215,7 @@ def region_trend_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def search_projects(spark: SparkSession, source_dir: str, query: str = "") -> DataFrame:
     t = _tables(spark, source_dir)
-    sig = signals.rank_signals(t.projects, signals.PROJECT)
+    sig = _project_signals(t)
     return signals.search_projects(sig, query, reports.latest_week_column(t.projects),
                                    DEFAULT_TYPE, DEFAULT_SEGMENT)
 
@@ -223,11 +223,17 @@ def search_projects(spark: SparkSession, source_dir: str, query: str = "") -> Da
 def project_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return signals.project_drilldown(t.top_project_trends, t.districts, featured_project(t.projects),
-                                     DEFAULT_TYPE, DEFAULT_SEGMENT)
+                                     DEFAULT_TYPE, DEFAULT_SEGMENT, slice_bound=t.slice_bound)
+
+
+def _project_signals(t: DerivedTables) -> DataFrame:
+    return signals.rank_signals(t.projects, signals.PROJECT, t.slice_bound)
 
 
 def _watch_population(spark: SparkSession, source_dir: str) -> DataFrame:
-    return signals.rank_signals(_tables(spark, source_dir).top_projects, signals.PROJECT)
+    # At most k rows per slice: ranked with windows.
+    t = _tables(spark, source_dir)
+    return signals.rank_signals(t.top_projects, signals.TOP_PROJECTS, t.slice_bound)
 
 
 def watch_new_stress(spark: SparkSession, source_dir: str) -> DataFrame:

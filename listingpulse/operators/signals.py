@@ -8,9 +8,10 @@ watchlists are per-slice top-k filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +21,23 @@ from listingpulse.functions.text import format_count_sql, format_one_decimal_sql
 from listingpulse.operators.events import MARKET, SLICE
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import DISTRICT_KEYS, PROJECT_KEYS, REGION_KEYS, null_safe_join
-from listingpulse.plans.staging import broadcast_if_small
+from listingpulse.plans.staging import broadcast_if_small, stage
 
 
 @dataclass(frozen=True)
 class SignalLevel:
-    """An entity level: its key, its grain (tie-break order) and its confidence rule (SQL)."""
+    """An entity level: its key, its grain (tie-break order) and its confidence rule (SQL).
+
+    ``distributed`` levels are ranked with a range-partitioned sort instead of a
+    window per slice when the rollup exceeds ``window_rank_max_rows`` rows, so no
+    task ranks a whole slice of a large rollup.
+    """
 
     name: str
     key: str
     grain: tuple
     confidence: str
+    distributed: bool = False
 
 
 _ACTIVE = "coalesce(active_listings, 0)"
@@ -48,7 +55,9 @@ DISTRICT = SignalLevel(
 PROJECT = SignalLevel(
     "project", "project_uid", tuple(PROJECT_KEYS),
     _graded(f"project_group_type = 'actual_project' AND {_ACTIVE} >= 12",
-            f"coalesce(project_group_type, '') <> 'listing_title' AND {_ACTIVE} >= 6"))
+            f"coalesce(project_group_type, '') <> 'listing_title' AND {_ACTIVE} >= 6"),
+    distributed=True)
+TOP_PROJECTS = replace(PROJECT, name="top_project", distributed=False)
 
 SIGNAL_COLUMNS = [
     "active_listings", "pressure_score", "pressure_rank", "pressure_percentile",
@@ -63,7 +72,59 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def rank_signals(metrics: DataFrame, level: SignalLevel) -> DataFrame:
+def _positions_by_window(df: DataFrame, grain: str) -> DataFrame:
+    """``_pos``, ``_apos`` and ``_n`` with windows over each slice (small rollups)."""
+    score, active = "coalesce(pressure_score, 0)", _ACTIVE
+    return df.selectExpr(
+        *df.columns,
+        f"row_number() OVER (PARTITION BY {_SLICE_SQL} ORDER BY {score} DESC, {active} DESC, {grain}) AS _pos",
+        f"row_number() OVER (PARTITION BY {_SLICE_SQL} ORDER BY {score} ASC, {active} DESC, {grain}) - 1 AS _apos",
+        f"count(1) OVER (PARTITION BY {_SLICE_SQL}) AS _n",
+    )
+
+
+def _positions_by_sort(df: DataFrame, level: SignalLevel, slice_bound: int | None,
+                       settings: EngineSettings) -> DataFrame:
+    """``_pos``, ``_apos`` and ``_n`` with one distributed sort (large rollups).
+
+    Rows are range-partitioned on (slice, score desc, active desc, grain) and
+    sorted within partitions, so each partition holds a contiguous run of the
+    order; ``monotonically_increasing_id`` then numbers rows inside a partition.
+    A row's position is that number plus the rows of its slice in earlier
+    partitions, taken from a table of at most partitions × slices rows. The
+    ascending position follows from a histogram of scores per slice (scores have
+    two decimals in [0, 100], so at most 10,001 values per slice):
+    apos = rows below the score + pos − rows above the score − 1.
+    """
+    order = [F.col(c).asc_nulls_first() for c in SLICE] + [
+        F.expr("coalesce(pressure_score, 0)").desc(), F.expr(_ACTIVE).desc(),
+        *[F.col(c).asc_nulls_first() for c in level.grain]]
+    numbered = stage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("_mid", F.monotonically_increasing_id()), f"{level.name}_order")
+    numbered = numbered.selectExpr(*df.columns, "shiftright(_mid, 33) AS _part",
+                                   "_mid & 8589934591 AS _local", "coalesce(pressure_score, 0) AS _score")
+    parts = numbered.groupBy(*SLICE, "_part").agg(F.expr("count(1) AS _cnt"), F.expr("min(_local) AS _first"))
+    parts = parts.selectExpr(
+        *SLICE, "_part", "_first",
+        f"coalesce(sum(_cnt) OVER (PARTITION BY {_SLICE_SQL} ORDER BY _part "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _before")
+    scores = numbered.groupBy(*SLICE, "_score").agg(F.expr("count(1) AS _same")).selectExpr(
+        *SLICE, "_score",
+        f"coalesce(sum(_same) OVER (PARTITION BY {_SLICE_SQL} ORDER BY _score "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _below",
+        f"sum(_same) OVER (PARTITION BY {_SLICE_SQL}) AS _n", "_same")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if slice_bound is not None and slice_bound * max(partitions, 10_001) <= settings.max_broadcast_rows:
+        parts, scores = F.broadcast(parts), F.broadcast(scores)
+    out = null_safe_join(numbered, parts, [*SLICE, "_part"], "inner", null_safe=("listing_type",))
+    out = null_safe_join(out, scores, [*SLICE, "_score"], "inner", null_safe=("listing_type",))
+    pos = "(_local - _first + _before + 1)"
+    return out.selectExpr(*df.columns, f"{pos} AS _pos", "_n",
+                          f"_below + {pos} - (_n - _below - _same) - 1 AS _apos")
+
+
+def rank_signals(metrics: DataFrame, level: SignalLevel, slice_bound: int | None = None,
+                 settings: EngineSettings = EngineSettings()) -> DataFrame:
     """Adds rank, percentile, movement, confidence and direction to a rollup.
 
     Rank: 1-based position by score desc, active desc, grain asc. Percentile:
@@ -76,12 +137,16 @@ def rank_signals(metrics: DataFrame, level: SignalLevel) -> DataFrame:
     grain = ", ".join(f"{c} ASC NULLS FIRST" for c in level.grain)
     score, active = "coalesce(pressure_score, 0)", _ACTIVE
     cols = metrics.columns
-    ranked = metrics.selectExpr(*cols, f"{level.key} AS _key").where(f"NOT {is_blank_sql('_key')}").selectExpr(
-        *cols, "_key",
-        f"row_number() OVER (PARTITION BY {_SLICE_SQL} ORDER BY {score} DESC, {active} DESC, {grain}) AS _pos",
-        f"row_number() OVER (PARTITION BY {_SLICE_SQL} ORDER BY {score} ASC, {active} DESC, {grain}) - 1 AS _apos",
-        f"count(1) OVER (PARTITION BY {_SLICE_SQL}) AS _n",
-    ).selectExpr(
+    keyed = metrics.selectExpr(*cols, f"{level.key} AS _key").where(f"NOT {is_blank_sql('_key')}")
+    large = False
+    if level.distributed:
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+        large = keyed.count() > settings.window_rank_max_rows
+    if large:
+        positioned = _positions_by_sort(keyed, level, slice_bound, settings)
+    else:
+        positioned = _positions_by_window(keyed, grain)
+    ranked = positioned.selectExpr(
         *cols, "_key", "_pos",
         f"CAST(max(_pos) OVER (PARTITION BY {_SLICE_SQL}, _key) AS INT) AS pressure_rank",
         f"max(_apos) OVER (PARTITION BY {_SLICE_SQL}, _key) / greatest(1, _n - 1) AS pressure_percentile",
@@ -377,6 +442,7 @@ def watch_low_confidence(signals: DataFrame, rules: WatchRules = WatchRules()) -
 def project_drilldown(
     trends: DataFrame, districts: DataFrame, project_uid: Column | str, listing_type: str, segment: str,
     reasons: ReasonRules = ReasonRules(), settings: EngineSettings = EngineSettings(),
+    slice_bound: int | None = None,
 ) -> DataFrame:
     """One project's weekly signals within a market, ranked among ``trends``.
 
@@ -385,7 +451,7 @@ def project_drilldown(
     ``is_summary`` marks the project's last week.
     """
     uid = F.lit(project_uid) if isinstance(project_uid, str) else project_uid
-    sig = rank_signals(trends, PROJECT)
+    sig = rank_signals(trends, PROJECT, slice_bound, settings)
     gap = project_district_gap(sig, districts, settings)
     sig = null_safe_join(sig, gap, PROJECT_KEYS, "left", null_safe=("listing_type", "project_name", "district_code"))
     one = sig.where((F.col("project_uid") == uid) & (F.col("listing_type") == listing_type)
