@@ -16,7 +16,7 @@ from listingpulse.config import ExportLimits, WatchRules
 from listingpulse.operators import audit, events, extracts, panel, reports, rollups, signals
 from listingpulse.operators.panel import WEEK
 from listingpulse.plans import build
-from listingpulse.plans.tables import DerivedTables
+from listingpulse.plans.tables import DerivedTables, shared_tables
 from listingpulse.sources.readers import load_report, read_sources
 from listingpulse.sources.sinks import default_output_root, new_build_id, write_table
 from listingpulse.streaming import ingest
@@ -25,8 +25,9 @@ DEFAULT_TYPE = "SALE"
 DEFAULT_SEGMENT = "PRIVATE_NON_LANDED"
 
 
-def _tables(spark: SparkSession, source_dir: str, materialize: bool = True) -> DerivedTables:
-    return DerivedTables(read_sources(spark, source_dir), materialize=materialize)
+def _tables(spark: SparkSession, source_dir: str) -> DerivedTables:
+    """The session's derived tables of ``source_dir``, materialised once and reused."""
+    return shared_tables(spark, source_dir)
 
 
 def featured_project(projects: DataFrame, listing_type: str = DEFAULT_TYPE,
@@ -79,11 +80,11 @@ def property_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _panel_columns(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return _tables(spark, source_dir, materialize=False).panel.select(WEEK, "listing_id", *columns)
+    return _tables(spark, source_dir).panel.select(WEEK, "listing_id", *columns)
 
 
 def listing_week_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir, materialize=False).panel
+    return _tables(spark, source_dir).panel
 
 
 def resolved_project(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def new_listing_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- events
 
 def week_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.week_calendar(_tables(spark, source_dir, materialize=False).panel)
+    return events.week_calendar(_tables(spark, source_dir).panel)
 
 
 def disappeared_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,11 +125,11 @@ def disappeared_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_cut_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir, materialize=False).price_cuts
+    return _tables(spark, source_dir).price_cuts
 
 
 def duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir, materialize=False).clusters
+    return _tables(spark, source_dir).clusters
 
 
 def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,15 +140,15 @@ def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rollups
 
 def project_top_agent_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.top_agent_share(_tables(spark, source_dir, materialize=False).panel)
+    return rollups.top_agent_share(_tables(spark, source_dir).panel)
 
 
 def project_psf_variance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.psf_variance(_tables(spark, source_dir, materialize=False).panel)
+    return rollups.psf_variance(_tables(spark, source_dir).panel)
 
 
 def approx_slice_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.approx_slice_distinct_counts(_tables(spark, source_dir, materialize=False).panel)
+    return rollups.approx_slice_distinct_counts(_tables(spark, source_dir).panel)
 
 
 def project_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def market_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agent_project_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir, materialize=False).agents
+    return _tables(spark, source_dir).agents
 
 
 # ---------------------------------------------------------------- signals
@@ -270,16 +271,16 @@ def top_project_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_price_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extracts.top_price_cuts(_tables(spark, source_dir, materialize=False).price_cuts, LIMITS.top_price_cuts)
+    return extracts.top_price_cuts(_tables(spark, source_dir).price_cuts, LIMITS.top_price_cuts)
 
 
 def top_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extracts.top_duplicate_clusters(_tables(spark, source_dir, materialize=False).clusters,
+    return extracts.top_duplicate_clusters(_tables(spark, source_dir).clusters,
                                            LIMITS.top_duplicates)
 
 
 def top_agents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extracts.top_agents(_tables(spark, source_dir, materialize=False).agents,
+    return extracts.top_agents(_tables(spark, source_dir).agents,
                                LIMITS.top_agents_min_listings, LIMITS.top_agents)
 
 
@@ -336,7 +337,7 @@ def latest_district_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_cut_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_cut_quality_summary(_tables(spark, source_dir, materialize=False).price_cuts)
+    return reports.price_cut_quality_summary(_tables(spark, source_dir).price_cuts)
 
 
 def dashboard_slice(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,9 +75,9 @@ def _build(spark, source_dir, output_root, fmt, clock) -> tuple[str, DataFrame]:
         "district_week_metrics": tables.districts,
         "region_week_metrics": tables.regions,
     }
-    written["market_week_metrics"] = write(tables.markets, "market_week_metrics")
+    written["market_week_metrics"] = tables.markets
     written["price_cut_events"] = write(tables.price_cuts, "price_cut_events")
-    written["agent_project_week_metrics"] = write(tables.agents, "agent_project_week_metrics")
+    written["agent_project_week_metrics"] = tables.agents
     panel = written["listing_week_panel"]
     metadata = panel.agg(
         F.countDistinct(WEEK).alias("snapshot_weeks"),

@@ -36,6 +36,7 @@ class DerivedTables:
         listing_week_panel: DataFrame | None = None,
         materialize: bool = True,
         stager: Callable[[DataFrame, str], DataFrame] | None = None,
+        stage_all: bool = False,
     ):
         self.sources = sources
         self.panel_rules = panel_rules
@@ -46,15 +47,17 @@ class DerivedTables:
         self._given_panel = listing_week_panel
         self.materialize = materialize
         self.stager = stager or stage
+        self.stage_all = stage_all
 
     def _stage(self, df: DataFrame, name: str, written_only: bool = False) -> DataFrame:
         """Materialises a table that later plans read more than once.
 
         ``written_only`` tables are materialised only when a custom stager writes
-        them anyway (as the build does); otherwise their plans run inline, which
-        is cheaper than a write for tables read once or twice.
+        them anyway (as the build does) or when the tables are shared by many jobs
+        (``stage_all``); otherwise their plans run inline, which is cheaper than a
+        write for tables read once or twice.
         """
-        if not self.materialize or (written_only and self.stager is stage):
+        if not self.materialize or (written_only and self.stager is stage and not self.stage_all):
             return df
         return self.stager(df, name)
 
@@ -124,11 +127,14 @@ class DerivedTables:
 
     @cached_property
     def markets(self) -> DataFrame:
-        return rollups.market_week_metrics(self.panel, self.staged_disappeared, self.staged_clusters, self.settings)
+        return self._stage(rollups.market_week_metrics(
+            self.panel, self.staged_disappeared, self.staged_clusters, self.settings),
+            "market_week_metrics", written_only=True)
 
     @cached_property
     def agents(self) -> DataFrame:
-        return rollups.agent_project_week_metrics(self.panel, self.settings)
+        return self._stage(rollups.agent_project_week_metrics(self.panel, self.settings),
+                           "agent_project_week_metrics", written_only=True)
 
     @cached_property
     def top_projects(self) -> DataFrame:
@@ -138,3 +144,32 @@ class DerivedTables:
     @cached_property
     def top_project_trends(self) -> DataFrame:
         return extracts.top_project_trends(self.projects, self.top_projects, self.settings)
+
+
+_SHARED: dict[tuple, DerivedTables] = {}
+
+
+def source_fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Paths, sizes and modification times of the source files under ``root``.
+
+    Listed with the ``binaryFile`` source, which reads no file content when only
+    metadata columns are selected.
+    """
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").load(root.rstrip("/"))
+            .select("path", "length", "modificationTime").collect())
+    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in rows))
+
+
+def shared_tables(spark: SparkSession, root: str) -> DerivedTables:
+    """The derived tables of ``root`` for this session, materialised once.
+
+    Jobs over the same unchanged sources reuse the staged panel and rollups; a
+    change to any source file gives a new fingerprint and a fresh build.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), source_fingerprint(spark, root))
+    tables = _SHARED.get(key)
+    if tables is None:
+        tables = DerivedTables(read_sources(spark, root), stage_all=True)
+        _SHARED[key] = tables
+    return tables
