@@ -18,7 +18,7 @@ from listingpulse.operators.panel import WEEK
 from listingpulse.plans import build
 from listingpulse.plans.tables import DerivedTables, shared_tables
 from listingpulse.sources.readers import load_report, read_sources
-from listingpulse.sources.sinks import default_output_root, new_build_id, write_table
+from listingpulse.sources.sinks import default_output_root, new_build_id, publish_table, write_table
 from listingpulse.streaming import ingest
 
 DEFAULT_TYPE = "SALE"
@@ -83,8 +83,13 @@ def _panel_columns(spark: SparkSession, source_dir: str, *columns: str) -> DataF
     return _tables(spark, source_dir).panel.select(WEEK, "listing_id", *columns)
 
 
+def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes a job's table partitioned by week, replacing its previous version as a whole."""
+    return publish_table(df, default_output_root(spark), name, [WEEK])
+
+
 def listing_week_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir).panel
+    return _publish(spark, _tables(spark, source_dir).panel, "listing_week_panel")
 
 
 def resolved_project(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,23 +157,23 @@ def approx_slice_distinct_counts(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def project_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir).projects
+    return _publish(spark, _tables(spark, source_dir).projects, "project_week_metrics")
 
 
 def district_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir).districts
+    return _publish(spark, _tables(spark, source_dir).districts, "district_week_metrics")
 
 
 def region_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir).regions
+    return _publish(spark, _tables(spark, source_dir).regions, "region_week_metrics")
 
 
 def market_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir).markets
+    return _publish(spark, _tables(spark, source_dir).markets, "market_week_metrics")
 
 
 def agent_project_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tables(spark, source_dir).agents
+    return _publish(spark, _tables(spark, source_dir).agents, "agent_project_week_metrics")
 
 
 # ---------------------------------------------------------------- signals

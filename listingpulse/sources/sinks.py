@@ -125,3 +125,27 @@ def write_json_section(df: DataFrame, folder: str, name: str) -> str:
     path = f"{folder}/{name}"
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Writes ``df`` as a new version of table ``name`` and makes it the current one.
+
+    The version goes to ``<root>/tables/<name>/<version>`` (partitioned as asked)
+    and is committed in ``<root>/tables/<name>/_commits`` only after the write
+    succeeded, so the table is replaced as a whole or not at all.
+    """
+    spark = df.sparkSession
+    now = dt.datetime.now(dt.timezone.utc)
+    version = new_build_id(now)
+    base = f"{root.rstrip('/')}/tables/{name}"
+    folder = f"{base}/{version}"
+    written = write_table(df, folder, "data", partition_by)
+    write_schemas(spark, folder, {"data": written})
+    commit(spark, f"{base}/_commits", version, utc_text(now), folder)
+    return written
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table written by ``publish_table``."""
+    folder = current_output(spark, f"{root.rstrip('/')}/tables/{name}/_commits")
+    return read_folder_table(spark, folder, "data")

@@ -130,3 +130,13 @@ def test_sources_round_trip_through_files(spark, scratch):
     folder = write_sources(src, f"{scratch}/src-{uuid.uuid4().hex[:8]}")
     back = read_sources(spark, folder)
     assert back.projects is None and back.observations.count() == 1 and back.identities.count() == 1
+
+
+def test_published_table_is_replaced_as_a_whole(spark, out):
+    from listingpulse.sources.sinks import publish_table, read_published
+    first = spark.createDataFrame([("w1", 1), ("w2", 2)], "snapshot_week_id string, n int")
+    second = spark.createDataFrame([("w2", 3)], "snapshot_week_id string, n int")
+    publish_table(first, out, "example", ["snapshot_week_id"])
+    assert sorted(tuple(r) for r in read_published(spark, out, "example").collect()) == [("w1", 1), ("w2", 2)]
+    publish_table(second, out, "example", ["snapshot_week_id"])
+    assert [tuple(r) for r in read_published(spark, out, "example").collect()] == [("w2", 3)]
