@@ -94,3 +94,19 @@ def test_distributed_ranking_equals_window_ranking(tables):
     assert "_mid" not in by_sort.columns
     assert not diff_rows([tuple(r) for r in by_sort.select(*columns).collect()],
                          [tuple(r) for r in by_window.collect()])
+
+
+def test_approximate_distinct_counts_within_five_percent(tables):
+    from listingpulse.operators.rollups import approx_slice_distinct_counts
+
+    approx = {tuple(r[:3]): r for r in approx_slice_distinct_counts(tables.panel).collect()}
+    exact = tables.panel.groupBy("snapshot_week_id", "listing_type", "property_segment").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("project_uid").alias("p"),
+        F.countDistinct("district_text").alias("d"), F.countDistinct("agent_id").alias("a"),
+        F.countDistinct("agency_id").alias("g")).collect()
+    for e in exact:
+        a = approx[tuple(e[:3])]
+        assert a.listing_rows == e.rows
+        for got, want in ((a.approx_distinct_projects, e.p), (a.approx_distinct_districts, e.d),
+                          (a.approx_distinct_agents, e.a), (a.approx_distinct_agencies, e.g)):
+            assert (got == 0) if want == 0 else abs(got - want) <= 0.05 * want

@@ -140,3 +140,19 @@ def test_published_table_is_replaced_as_a_whole(spark, out):
     assert sorted(tuple(r) for r in read_published(spark, out, "example").collect()) == [("w1", 1), ("w2", 2)]
     publish_table(second, out, "example", ["snapshot_week_id"])
     assert [tuple(r) for r in read_published(spark, out, "example").collect()] == [("w2", 3)]
+
+
+def test_load_report_lists_sources_and_fails_on_missing_column(spark, small, scratch):
+    from listingpulse.sources.readers import load_report
+    report = {r.source: r for r in load_report(spark, small).collect()}
+    assert report["search_snapshot"].present and report["search_snapshot"].row_count > 0
+    assert report["listing_identity"].missing_columns == []
+    folder = f"{scratch}/narrow-{uuid.uuid4().hex[:8]}"
+    # Made-up rows for the test: an observation file that lacks most columns.
+    spark.createDataFrame([(1, "w1")], "listing_id bigint, snapshot_week_id string").write.parquet(
+        f"{folder}/search_snapshot.parquet")
+    spark.read.parquet(f"{small}/listing_identity.parquet").write.parquet(f"{folder}/listing_identity.parquet")
+    with pytest.raises(MissingSourceError):
+        load_report(spark, folder)
+    with pytest.raises(MissingSourceError):
+        read_sources(spark, folder)
