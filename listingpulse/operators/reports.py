@@ -14,7 +14,7 @@ from listingpulse.config import ExportLimits
 from listingpulse.functions.numeric import mean_half_up, pct_change_half_up, percent_half_up, ratio_half_up
 from listingpulse.operators.events import CLUSTER_GRAIN, SLICE
 from listingpulse.operators.panel import WEEK
-from listingpulse.operators.rollups import AGENT_KEYS, DISTRICT_KEYS, PROJECT_KEYS, null_safe_join
+from listingpulse.operators.rollups import AGENT_KEYS, PROJECT_KEYS, null_safe_join
 
 LIMITS = ExportLimits()
 

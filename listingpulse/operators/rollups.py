@@ -9,9 +9,6 @@ from per-slice maxima that are broadcast after a size check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +19,6 @@ from listingpulse.functions.numeric import (
 )
 from listingpulse.functions.text import quote
 from listingpulse.operators.events import SLICE
-from listingpulse.operators.panel import WEEK
 
 PROJECT_KEYS = [
     "snapshot_week_id", "listing_type", "property_segment", "project_uid", "project_name",

@@ -9,7 +9,6 @@ watchlists are per-slice top-k filters.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listingpulse.config import EngineSettings, ReasonRules, WatchRules
 from listingpulse.functions.numeric import percent_half_up_sql
-from listingpulse.functions.text import format_count_sql, format_one_decimal_sql, is_blank_sql, quote
+from listingpulse.functions.text import format_count_sql, format_one_decimal_sql, is_blank_sql
 from listingpulse.operators.events import MARKET, SLICE
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import DISTRICT_KEYS, PROJECT_KEYS, REGION_KEYS, null_safe_join
