@@ -2,7 +2,7 @@
 
 Reports take a week as text, as a Column (for instance a scalar subquery), or
 None for the latest week; the latest week is then a scalar subquery, so no value
-passes through the driver. Row limits are part of each report's definition.
+passes through the Spark driver. Row limits are part of each report's definition.
 """
 
 from __future__ import annotations
