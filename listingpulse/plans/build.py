@@ -21,7 +21,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from listingpulse.config import ExportLimits
 from listingpulse.operators import extracts
 from listingpulse.operators.panel import WEEK
-from listingpulse.plans.tables import DerivedTables
+from listingpulse.plans.staging import stage
+from listingpulse.plans.tables import DerivedTables, share_tables, shared_tables_if_built
 from listingpulse.sources.readers import read_sources
 from listingpulse.sources.sinks import (
     commit, current_output, default_output_root, new_build_id, read_folder_table, read_table, utc_text,
@@ -65,19 +66,35 @@ def _build(spark, source_dir, output_root, fmt, clock) -> tuple[str, DataFrame]:
         part = None if name in UNPARTITIONED or WEEK not in df.columns else [WEEK]
         return write_table(df, folder, name, part)
 
-    tables = DerivedTables(sources, stager=write)
-    written = {
-        "listing_week_panel": tables.panel,
-        "week_calendar": write(tables.calendar, "week_calendar"),
-        "disappeared_listings": tables.staged_disappeared,
-        "duplicate_clusters": tables.staged_clusters,
-        "project_week_metrics": tables.projects,
-        "district_week_metrics": tables.districts,
-        "region_week_metrics": tables.regions,
-    }
-    written["market_week_metrics"] = tables.markets
-    written["price_cut_events"] = write(tables.price_cuts, "price_cut_events")
-    written["agent_project_week_metrics"] = tables.agents
+    shared = shared_tables_if_built(spark, source_dir) if fmt == "parquet" else None
+    if shared is not None:
+        # The session already materialised these tables from the same source files.
+        written = {
+            "listing_week_panel": write(shared.panel, "listing_week_panel"),
+            "week_calendar": write(shared.calendar, "week_calendar"),
+            "disappeared_listings": write(shared.staged_disappeared, "disappeared_listings"),
+            "duplicate_clusters": write(shared.staged_clusters, "duplicate_clusters"),
+            "project_week_metrics": write(shared.projects, "project_week_metrics"),
+            "district_week_metrics": write(shared.districts, "district_week_metrics"),
+            "region_week_metrics": write(shared.regions, "region_week_metrics"),
+            "market_week_metrics": write(shared.markets, "market_week_metrics"),
+            "price_cut_events": write(shared.price_cuts, "price_cut_events"),
+            "agent_project_week_metrics": write(shared.agents, "agent_project_week_metrics"),
+        }
+    else:
+        tables = DerivedTables(sources, stager=write)
+        written = {
+            "listing_week_panel": tables.panel,
+            "week_calendar": write(tables.calendar, "week_calendar"),
+            "disappeared_listings": tables.staged_disappeared,
+            "duplicate_clusters": tables.staged_clusters,
+            "project_week_metrics": tables.projects,
+            "district_week_metrics": tables.districts,
+            "region_week_metrics": tables.regions,
+            "market_week_metrics": tables.markets,
+            "price_cut_events": write(tables.price_cuts, "price_cut_events"),
+            "agent_project_week_metrics": tables.agents,
+        }
     panel = written["listing_week_panel"]
     metadata = panel.agg(
         F.countDistinct(WEEK).alias("snapshot_weeks"),
@@ -90,6 +107,11 @@ def _build(spark, source_dir, output_root, fmt, clock) -> tuple[str, DataFrame]:
     written["etl_metadata"] = write_table(metadata.coalesce(1), folder, "etl_metadata")
     write_schemas(spark, folder, written)
     commit(spark, f"{root}/_builds", build_id, utc_text(now), folder)
+    if shared is None and fmt == "parquet":
+        # Later jobs reuse the written tables; anything they add is staged, not
+        # written into the committed build.
+        tables.stager, tables.stage_all = stage, True
+        share_tables(spark, source_dir, tables)
     return folder, written["etl_metadata"]
 
 
