@@ -435,3 +435,44 @@ FROM (SELECT *, row_number() OVER (
       FROM obs
       WHERE regexp_full_match(snapshot_week_id, 'sg-week-[0-9]{4}-[0-9]{2}-[0-9]{2}') AND price_value IS NOT NULL)
 WHERE rn = 1""")
+
+# Parameterised jobs with their default parameters: the latest week, market SALE /
+# PRIVATE_NON_LANDED, and the market's biggest project in the latest week.
+_DEFAULT_MARKET = "listing_type = 'SALE' AND property_segment = 'PRIVATE_NON_LANDED'"
+_FEATURED = f"""
+, featured AS (
+    SELECT project_uid FROM project_week_metrics
+    WHERE snapshot_week_id = (SELECT max(snapshot_week_id) FROM project_week_metrics) AND {_DEFAULT_MARKET}
+    ORDER BY active_listings DESC, pressure_score DESC, project_uid ASC NULLS FIRST LIMIT 1)"""
+
+PROJECT_TREND_SQL = _with(_FEATURED + """
+SELECT * FROM project_week_metrics WHERE project_uid = (SELECT project_uid FROM featured)""")
+
+PROJECT_CUT_HISTORY_SQL = _with(_FEATURED + f"""
+SELECT snapshot_week_id, listing_id, listing_type, property_segment, bedrooms, floor_area_sqft,
+    prior_price_value, price_value, {_PCT2} AS price_change_pct, age_days, quality_flag
+FROM price_cut_events
+WHERE project_uid = (SELECT project_uid FROM featured) AND quality_flag = 'ok'
+ORDER BY snapshot_week_id DESC, {_PCT2} ASC NULLS FIRST, listing_id ASC NULLS FIRST
+LIMIT 100""")
+
+REGION_TREND_GRID_SQL = _with(f"""
+, chosen AS (
+    SELECT region_text FROM region_week_metrics
+    WHERE snapshot_week_id = (SELECT max(snapshot_week_id) FROM region_week_metrics) AND {_DEFAULT_MARKET}
+    ORDER BY active_listings DESC, region_text ASC NULLS FIRST LIMIT 10),
+grid AS (SELECT c.snapshot_week_id, r.region_text FROM week_calendar c CROSS JOIN chosen r)
+SELECT g.snapshot_week_id, g.region_text,
+    CASE WHEN m.region_text IS NOT NULL THEN coalesce(m.active_listings, 0) END AS active_listings,
+    CASE WHEN m.region_text IS NOT NULL THEN coalesce(m.avg_psf, 0) END AS avg_psf,
+    CASE WHEN m.region_text IS NOT NULL AND g.snapshot_week_id <> (SELECT min(snapshot_week_id) FROM week_calendar)
+         THEN round(CAST(coalesce(m.price_cut_rate, 0) AS DECIMAL(10,4)) * 100, 2) END AS cut_pct,
+    CASE WHEN m.region_text IS NOT NULL
+         THEN round(CAST(coalesce(m.stale_60d_share, 0) AS DECIMAL(10,4)) * 100, 2) END AS stale_pct
+FROM grid g LEFT JOIN region_week_metrics m
+  ON m.snapshot_week_id = g.snapshot_week_id AND m.region_text = g.region_text AND m.{_DEFAULT_MARKET.replace(' AND ', ' AND m.')}""")
+
+SEARCH_PROJECTS_SQL = _with(_PROJECT_SIGNALS + f"""
+SELECT project_uid, project_name, postal_code, district_text, region_text, pressure_score, pressure_rank
+FROM pj_signals
+WHERE snapshot_week_id = (SELECT max(snapshot_week_id) FROM project_week_metrics) AND {_DEFAULT_MARKET}""")

@@ -328,11 +328,11 @@ def region_trend_grid(
     """
     wk = F.lit(week) if isinstance(week, str) else week
     market = (F.col("listing_type") == listing_type) & (F.col("property_segment") == segment)
-    w = Window.orderBy(F.col("active_listings").desc_nulls_last(), F.col("region_text").asc_nulls_first())
     chosen = (
         regions.where(market & (F.col(WEEK) == wk))
         .select("region_text", "active_listings")
-        .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+        .orderBy(F.col("active_listings").desc_nulls_last(), F.col("region_text").asc_nulls_first())
+        .limit(k)
     )
     names = chosen.agg(F.collect_list("region_text").alias("r")).scalar()
     first_week = calendar.agg(F.min(WEEK)).scalar()

@@ -70,11 +70,15 @@ CASES = {
     "stream_snapshot_ingest": R.STREAM_SNAPSHOT_INGEST_SQL,
     "stream_week_listing_counts": R.STREAM_WEEK_LISTING_COUNTS_SQL,
     "observation_drop_audit": R.OBSERVATION_DROP_AUDIT_SQL,
+    "project_trend": R.PROJECT_TREND_SQL,
+    "project_cut_history": R.PROJECT_CUT_HISTORY_SQL,
+    "region_trend_grid": R.REGION_TREND_GRID_SQL,
+    "search_projects": R.SEARCH_PROJECTS_SQL,
 }
 
 ORDERED = {
     "available_weeks", "market_trend", "project_report", "district_report", "price_cut_report",
-    "project_options", "duplicate_report", "agent_report", "headline_totals",
+    "project_options", "duplicate_report", "agent_report", "headline_totals", "project_cut_history",
 }
 
 
