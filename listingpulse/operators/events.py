@@ -26,7 +26,10 @@ def week_calendar(panel: DataFrame) -> DataFrame:
     The window has no partition key, but it runs over the week list only (one
     row per week after the aggregate), never over listings.
     """
-    weeks = panel.groupBy(WEEK).agg(F.min("snapshot_date").alias("snapshot_date"))
+    # Distinct (week, date) pairs first: a hash aggregate, so only the small
+    # distinct set reaches the sort-based min over text.
+    weeks = panel.select(WEEK, "snapshot_date").distinct().groupBy(WEEK).agg(
+        F.min("snapshot_date").alias("snapshot_date"))
     w = Window.orderBy(WEEK)
     return weeks.select(
         WEEK,

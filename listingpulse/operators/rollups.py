@@ -55,7 +55,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def inventory_aggs(scale: int) -> list[Column]:
     """Aggregates every level shares (finished by ``inventory_columns``)."""
     return [F.expr(e) for e in (
-        "min(snapshot_date) AS snapshot_date",
         "count(1) AS active_listings",
         "CAST(sum(is_new_this_week) AS BIGINT) AS new_listings",
         "CAST(sum(is_clean_price_cut) AS BIGINT) AS price_cut_listings",
@@ -181,10 +180,28 @@ PROJECT_COLUMNS = [
 ]
 
 
+def text_labels(panel: DataFrame, keys: list[str], columns: tuple, aggs: tuple) -> DataFrame:
+    """Min/max-style text labels per group, computed on the distinct (group, text) values.
+
+    The distinct step is a hash aggregate (text may be a grouping key); only the
+    much smaller distinct set goes through the sort-based aggregate that text
+    buffers need.
+    """
+    return panel.select(*keys, *columns).distinct().groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+
+
 def _grouped(panel: DataFrame, keys: list[str], scale: int, extra: list[Column], columns: list[str],
-             more: dict[str, str] | None = None) -> DataFrame:
-    """Inventory aggregates plus ``extra`` per group, finished into ``columns``."""
+             more: dict[str, str] | None = None, text_columns: tuple = (), text_aggs: tuple = ()) -> DataFrame:
+    """Inventory aggregates plus ``extra`` per group, finished into ``columns``.
+
+    Text-valued labels (the first snapshot date and the ``text_aggs``) come from
+    ``text_labels`` and are joined back, so the aggregate over the panel keeps
+    fixed-width buffers and runs as a hash aggregate.
+    """
     g = panel.groupBy(*keys).agg(*inventory_aggs(scale), *extra)
+    labels = text_labels(panel, keys, ("snapshot_date", *text_columns),
+                         ("min(snapshot_date) AS snapshot_date", *text_aggs))
+    g = null_safe_join(g, labels, keys, "inner", null_safe=tuple(keys))
     exprs = {**inventory_columns(scale), **(more or {})}
     helpers = ["_stale60", "_stale90", "_price_sum", "_price_n", "_psf_sum", "_psf_n"]
     keep = [c for c in g.columns if c not in exprs and c not in helpers]
@@ -200,15 +217,14 @@ def project_week_metrics(
     s = settings.value_scale
     rows = panel.where("listing_type IS NOT NULL")
     g = _grouped(rows, PROJECT_KEYS, s, [
-        F.expr("min(postal_code) AS _postal_lo"),
-        F.expr("max(postal_code) AS _postal_hi"),
         exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"),
         F.expr("count(DISTINCT agent_id) AS distinct_agents"),
         F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
     ], PROJECT_COLUMNS, {
         "postal_code": POSTAL_LABEL,
         "psf_variance": population_variance_half_up_sql("_psf_sum", "_psf_sq", "_psf_n", s, 2),
-    })
+    }, text_columns=("postal_code",),
+        text_aggs=("min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi"))
     g = g.drop("_postal_lo", "_postal_hi", "_psf_sq")
     g = null_safe_join(g, top_agent_share(rows), PROJECT_KEYS, "left",
                        null_safe=("project_name", "district_code"))
@@ -240,12 +256,11 @@ def district_week_metrics(
     s = settings.value_scale
     unknown = quote(rules.unknown_region)
     g = _grouped(panel.where("listing_type IS NOT NULL"), DISTRICT_KEYS, s, [
-        F.expr(f"coalesce(max(CASE WHEN region_text <> {unknown} THEN region_text END), {unknown})"
-               " AS region_text"),
         F.expr("count(DISTINCT project_uid) AS distinct_projects"),
         F.expr("count(DISTINCT agent_id) AS distinct_agents"),
         F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
-    ], DISTRICT_COLUMNS)
+    ], DISTRICT_COLUMNS, text_columns=("region_text",), text_aggs=(
+        f"coalesce(max(CASE WHEN region_text <> {unknown} THEN region_text END), {unknown}) AS region_text",))
     g = _event_counts(
         g, gone, clusters,
         gone_keys=["snapshot_week_id", "listing_type", "property_segment", "district_code"],
@@ -310,14 +325,16 @@ AGENT_COLUMNS = [*AGENT_KEYS[:1], "snapshot_date", *AGENT_KEYS[1:], "active_list
 def agent_project_week_metrics(panel: DataFrame, settings: EngineSettings = EngineSettings()) -> DataFrame:
     """Per agent and project group per slice: listings, clean cuts, mean psf, stale share."""
     s = settings.value_scale
-    g = panel.where("agent_id IS NOT NULL").groupBy(*AGENT_KEYS).agg(*[F.expr(e) for e in (
-        "min(snapshot_date) AS snapshot_date",
+    rows = panel.where("agent_id IS NOT NULL")
+    g = rows.groupBy(*AGENT_KEYS).agg(*[F.expr(e) for e in (
         "count(1) AS active_listings",
         "CAST(sum(is_clean_price_cut) AS BIGINT) AS price_cut_listings",
         f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum",
         "count(price_per_area_value) AS _psf_n",
         "CAST(sum(is_stale_60d) AS BIGINT) AS _stale60",
     )])
+    dates = text_labels(rows, AGENT_KEYS, ("snapshot_date",), ("min(snapshot_date) AS snapshot_date",))
+    g = null_safe_join(g, dates, AGENT_KEYS, "inner", null_safe=tuple(AGENT_KEYS))
     return finish(g, AGENT_COLUMNS, {
         "avg_psf": mean_half_up_sql("_psf_sum", "_psf_n", s, 2),
         "stale_60d_share": ratio_half_up_sql("_stale60", "active_listings", 4),
