@@ -139,7 +139,7 @@ def duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.listing_history(t.panel, t.disappeared)
+    return reports.listing_history(t.panel, t.disappeared, t.calendar)
 
 
 # ---------------------------------------------------------------- rollups

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingpulse.config import ExportLimits
+from listingpulse.config import EngineSettings, ExportLimits
 from listingpulse.functions.numeric import mean_half_up, pct_change_half_up, percent_half_up, ratio_half_up
 from listingpulse.operators.events import CLUSTER_GRAIN, SLICE
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import AGENT_KEYS, PROJECT_KEYS, null_safe_join
+from listingpulse.plans.staging import broadcast_if_small
 
 LIMITS = ExportLimits()
 
@@ -236,19 +237,29 @@ def dashboard_slice(districts: DataFrame, week: str | Column | None = None,
                            & matches("property_segment", segment))
 
 
-def listing_history(panel: DataFrame, gone: DataFrame) -> DataFrame:
-    """Each listing's life under one type: weeks seen, disappearances, cuts, first and last price."""
+def listing_history(panel: DataFrame, gone: DataFrame, calendar: DataFrame,
+                    settings: EngineSettings = EngineSettings()) -> DataFrame:
+    """Each listing's life under one type: weeks seen, disappearances, cuts, first and last price.
+
+    Weeks are aggregated by their calendar position (the order of the week labels)
+    so the per-listing aggregate keeps fixed-width buffers and runs as a hash
+    aggregate; the calendar, one row per week, maps positions back to labels.
+    """
     keys = ["listing_id", "listing_type"]
-    g = panel.groupBy(*keys).agg(
-        F.min(WEEK).alias("first_week"),
-        F.max(WEEK).alias("last_week"),
-        F.count(F.lit(1)).alias("weeks_observed"),
-        F.sum("is_price_cut").cast("long").alias("raw_cuts"),
-        F.sum("is_clean_price_cut").cast("long").alias("clean_cuts"),
-        F.min_by("price_value", WEEK).alias("first_price"),
-        F.max_by("price_value", WEEK).alias("last_price"),
-    )
-    d = gone.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gone"))
+    cal = broadcast_if_small(calendar.select(WEEK, "week_index"), settings.max_broadcast_rows)
+    indexed = panel.select(*keys, WEEK, "price_value", "is_price_cut", "is_clean_price_cut").join(cal, WEEK)
+    g = indexed.groupBy(*keys).agg(*[F.expr(e) for e in (
+        "min(week_index) AS _first", "max(week_index) AS _last", "count(1) AS weeks_observed",
+        "CAST(sum(is_price_cut) AS BIGINT) AS raw_cuts", "CAST(sum(is_clean_price_cut) AS BIGINT) AS clean_cuts",
+        "min_by(price_value, week_index) AS first_price", "max_by(price_value, week_index) AS last_price",
+    )])
+    labels = calendar.select(F.col("week_index").alias("_i"), F.col(WEEK).alias("_label"))
+    labels = broadcast_if_small(labels, settings.max_broadcast_rows)
+    g = g.join(labels.alias("f"), F.col("_first") == F.col("f._i")).select(
+        *g.columns, F.col("f._label").alias("first_week"))
+    g = g.join(labels.alias("l"), F.col("_last") == F.col("l._i")).select(
+        *g.columns, F.col("l._label").alias("last_week"))
+    d = gone.groupBy(*keys).agg(F.expr("count(1) AS _gone"))
     g = null_safe_join(g, d, keys, "left", null_safe=("listing_type",))
     return g.select(
         "listing_id", "listing_type", "first_week", "last_week", "weeks_observed",
