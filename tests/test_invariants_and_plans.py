@@ -110,3 +110,26 @@ def test_approximate_distinct_counts_within_five_percent(tables):
         for got, want in ((a.approx_distinct_projects, e.p), (a.approx_distinct_districts, e.d),
                           (a.approx_distinct_agents, e.a), (a.approx_distinct_agencies, e.g)):
             assert (got == 0) if want == 0 else abs(got - want) <= 0.05 * want
+
+
+def test_drilldown_matches_signals_over_the_trend_population(tables):
+    from collections import Counter
+
+    from listingpulse.operators import signals
+
+    trends = tables.top_project_trends
+    latest = tables.projects.agg(F.max("snapshot_week_id")).first()[0]
+    uid = (tables.projects.where(f"snapshot_week_id = '{latest}' AND listing_type = 'SALE' "
+                                 "AND property_segment = 'PRIVATE_NON_LANDED'")
+           .orderBy(F.col("active_listings").desc(), F.col("pressure_score").desc(), "project_uid")
+           .first().project_uid)
+    drill = signals.project_drilldown(trends, tables.districts, uid, "SALE", "PRIVATE_NON_LANDED").collect()
+    expected = signals.rank_signals(trends, signals.PROJECT).where(
+        f"project_uid = '{uid}' AND listing_type = 'SALE' AND property_segment = 'PRIVATE_NON_LANDED'").collect()
+    key = ("snapshot_week_id", "district_code", "district_text", "region_text", "project_name")
+    got = Counter((tuple(r[k] for k in key), r.pressure_rank, r.pressure_delta) for r in drill)
+    want = Counter((tuple(r[k] for k in key), r.pressure_rank, r.pressure_delta) for r in expected)
+    assert got == want and got
+    summaries = [r for r in drill if r.is_summary]
+    assert len(summaries) == 1 and summaries[0].snapshot_week_id == max(r.snapshot_week_id for r in drill)
+    assert all(r.reasons for r in drill)
