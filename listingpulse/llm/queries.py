@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingpulse.llm.decontamination import find_items
 from listingpulse.llm.exact_dedup import find_copies
 from listingpulse.llm.license_scan import scan_licenses
+from listingpulse.llm.near_dedup import find_near_duplicates
+from listingpulse.llm.pii import find_personal_data
+from listingpulse.llm.repeated_passages import find_repeated_passages
+from listingpulse.llm.source_mixing import mix_sources
 from listingpulse.llm.storage import fresh_folder, stored
 from listingpulse.llm.token_counts import count_tokens
+from listingpulse.llm.toxicity import score_texts, train
 from listingpulse.llm.warc import read_records, write_archive
 
 MOST_TOKENS = 1024
@@ -82,3 +87,45 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return full.unionByName(revisits).select(
         "page_id", F.col("full_size").alias("payload_bytes"), F.col("full_digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near duplicates, and which one of each component stays?"""
+    return find_near_duplicates(table(spark, folder, "documents"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of all documents, whose labels no classifier sees."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document toxic?"""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    classifier = train(docs, table(spark, folder, "labels").where(~held_out()))
+    return score_texts(docs, classifier).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents should training read, how often and in which order, so that small sources count more?"""
+    return mix_sources(table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where do documents hold personal data, by shape and by context?"""
+    found = find_personal_data(table(spark, folder, "documents"))
+    listed = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+    return found.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(shaped, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+        F.expr(f"sha2(cast({listed.format('shaped')} as binary), 256)").alias("base_sha256"),
+        F.expr(listed.format("array_sort(concat(shaped, learned))")).alias("spans"),
+        F.size("learned").cast("long").alias("n_learned"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which passages of 50 words or more do documents share?"""
+    return find_repeated_passages(table(spark, folder, "documents"))

@@ -11,7 +11,6 @@ repeated writes another bundle, and only the one in the index counts.
 
 from __future__ import annotations
 
-import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
