@@ -21,8 +21,11 @@ from pyspark.sql.types import StructType
 from listingpulse.llm.storage import fresh_folder, settled
 
 NO_ID = 2**63 - 1  # stands for a missing id while the smallest is sought
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State in RocksDB, without reserving disk space ahead for each of many small partitions.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def spaced(text: Column) -> Column:
@@ -36,13 +39,15 @@ def sha256(text: Column) -> Column:
 
 @contextmanager
 def _disk_state(spark: SparkSession):
-    """Streams started within keep their state in RocksDB."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    """Streams started within keep their state on disk; the session's settings come back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def digest_state(spark: SparkSession, arrivals: str, schema: StructType) -> DataFrame:
