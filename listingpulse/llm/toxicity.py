@@ -44,7 +44,8 @@ def features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and stems of the texts, and the text that each belongs to."""
     words, before, stems = hash_words(*text_bytes(text), TERM, STEMS)
     owner = np.repeat(np.arange(len(text)), np.diff(before))
-    return np.concatenate([words, *(s + np.uint64(n) for s, n in zip(stems, STEMS))]), np.tile(owner, 1 + len(STEMS))
+    found = np.concatenate([words, *(s + np.uint64(n) for s, n in zip(stems, STEMS))]).astype(np.uint32)
+    return found, np.tile(owner, 1 + len(STEMS))
 
 
 def fired_votes(text: pa.Array, voters: np.ndarray) -> np.ndarray:
@@ -58,19 +59,19 @@ def fired_votes(text: pa.Array, voters: np.ndarray) -> np.ndarray:
     return votes
 
 
-def suggested_voters(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
+def suggested_voters(found: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
     """Words and stems that occur in toxic documents far more often than chance allows.
 
     The limit rises with the number of candidates, so that rare words of a few toxic
-    documents do not pass. Repeated documents count once.
+    documents do not pass. ``found`` holds each document's distinct features, ``sizes`` their numbers.
     """
-    every = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-    names, which = np.unique(every, return_inverse=True)
-    weight = np.repeat(toxic, [len(s) for s in sets])
-    n, bad = np.bincount(which, minlength=len(names)), np.bincount(which, weight, minlength=len(names))
+    names, n = np.unique(found, return_counts=True)
+    of_toxic, counts = np.unique(found[np.repeat(toxic > 0, sizes)], return_counts=True)
+    bad = np.zeros(len(names))
+    bad[np.searchsorted(names, of_toxic)] = counts
     share = toxic.mean() if len(toxic) else 0.0
     if not 0 < share < 1:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint32)
     log = lambda a, b: np.where(a > 0, a * np.log(np.maximum(a, 1e-9) / b), 0)
     surprise = 2 * (log(bad, n * share) + log(n - bad, n * (1 - share)))
     good = np.flatnonzero((bad > 0.6 * n) & (surprise > 2 * np.log(max(len(names), 2))))
@@ -136,13 +137,17 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_vote
 
     rows = sample.mapInArrow(sets, "toxic int, found binary").distinct().toArrow()
     toxic = (rows["toxic"].to_numpy() > 0).astype(float)
-    found = [np.frombuffer(x.as_py(), np.uint64) for x in rows["found"]]
-    lexicon = hash_words(*text_bytes(pa.array([" ".join(LEXICON)])), TERM)[0]
-    voters = np.unique(np.concatenate([lexicon, suggested_voters(found, toxic, most_voters)]))
+    found, begins = text_bytes(rows["found"].combine_chunks())
+    found, sizes = found.view(np.uint32), np.diff(begins) // 4
     if not 0 < toxic.sum() < len(toxic):
         share = float(toxic.mean()) if len(toxic) else 0.0
-        return Classifier(np.empty(0, np.uint64), np.empty(0), 30.0 * (2 * share - 1))
-    votes = np.stack([np.isin(voters, x, assume_unique=True) for x in found]).astype(np.float32)
+        return Classifier(np.empty(0, np.uint32), np.empty(0), 30.0 * (2 * share - 1))
+    lexicon = hash_words(*text_bytes(pa.array([" ".join(LEXICON)])), TERM)[0].astype(np.uint32)
+    voters = np.unique(np.concatenate([lexicon, suggested_voters(found, sizes, toxic, most_voters)]))
+    at = np.minimum(np.searchsorted(voters, found), len(voters) - 1)
+    hit = np.flatnonzero(voters[at] == found)
+    votes = np.zeros((len(toxic), len(voters)), np.float32)
+    votes[np.searchsorted(begins // 4, hit, "right") - 1, at[hit]] = 1
     weights, intercept = linear_classifier(votes, label_model(votes, toxic))
     return Classifier(voters, weights, intercept)
 
