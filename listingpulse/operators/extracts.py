@@ -33,7 +33,8 @@ def top_projects(projects: DataFrame, k: int = 300) -> DataFrame:
     """The k largest project groups per slice by active listings, then score."""
     order = [F.col("active_listings").desc_nulls_last(), F.col("pressure_score").desc_nulls_last(),
              *asc(PROJECT_KEYS)]
-    return top_k_per_slice(projects.where(F.col("project_uid").isNotNull()), order, k, PROJECT_COLUMNS)
+    top = top_k_per_slice(projects.where(F.col("project_uid").isNotNull()), order, k, PROJECT_COLUMNS)
+    return top.orderBy("snapshot_week_id", "listing_type", "property_segment", "rn")
 
 
 def top_project_trends(projects: DataFrame, top: DataFrame,
@@ -44,7 +45,7 @@ def top_project_trends(projects: DataFrame, top: DataFrame,
     size check.
     """
     uids = broadcast_if_small(top.select("project_uid").distinct(), settings.max_broadcast_rows)
-    return projects.join(uids, "project_uid", "left_semi").select(*PROJECT_COLUMNS)
+    return projects.join(uids, "project_uid", "left_semi").select(*PROJECT_COLUMNS).orderBy("project_uid", "snapshot_week_id")
 
 
 def top_price_cuts(cuts: DataFrame, k: int = 150) -> DataFrame:

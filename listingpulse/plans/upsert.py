@@ -49,7 +49,9 @@ def _current_entries(spark: SparkSession, store_root: str) -> list:
         log = _log(spark, store_root)
         newest = log.groupBy("dataset", "key").agg(F.max("version").alias("version"))
         return newest.join(log, ["dataset", "key", "version"], "inner").collect()
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # a damaged log is not an empty store
+            raise
         return []
 
 

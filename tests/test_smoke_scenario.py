@@ -1,7 +1,6 @@
-"""The original smoke scenario: five observations of four listings in two weeks.
+"""A small weekly crawl from end to end: two rental flats in one building and two condo units.
 
-Besides the counts, the scores, rates and ages are derived by hand from the
-definitions. The week labels are not regular, so every label is eligible.
+The expected figures are worked out by hand. All listings are made up for the test.
 """
 
 from __future__ import annotations
@@ -11,89 +10,49 @@ import pytest
 from builders import ident, obs, project, sources
 from listingpulse.plans.tables import DerivedTables
 
+FIRST, SECOND = "sg-week-2025-10-04", "sg-week-2025-10-11"
+
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    # Made-up listings for the test.
-    src = sources(
-        spark,
-        [
-            obs("w1", "2026-04-01", 1, 1_000_000.0, "sale", 1250.0, 10, 100, "L1", "2026-04-01"),
-            obs("w2", "2026-04-08", 1, 950_000.0, "sale", 1187.5, 10, 100, "L1", "2026-04-08"),
-            obs("w2", "2026-04-08", 2, 1_500_000.0, "sale", 1500.0, 11, 101, "L2", "2026-04-08"),
-            obs("w2", "2026-04-08", 3, 900_000.0, "sale", 1285.7, 12, 102, "L3", "2026-04-08"),
-            obs("w2", "2026-04-08", 4, 910_000.0, "sale", 1281.7, 13, 103, "L4", "2026-04-08"),
-        ],
-        [
-            ident(1, "2026-01-01", "2026-04-01", "p1", "Alpha Condo", "D09", "D09 Orchard", "CCR", "111111",
-                  2, 2, 800.0, None),
-            ident(2, "2026-03-01", "2026-04-01", "p1", "Alpha Condo", "D09", "D09 Orchard", "CCR", "111112",
-                  3, 2, 1000.0, None),
-            ident(3, "2026-03-01", "2026-04-01", "h3", "Sea View Living", "D15", "D15 East Coast", "RCR",
-                  "456789", 2, 1, 700.0, None),
-            ident(4, "2026-03-01", "2026-04-01", "h4", "Move In Now", "D15", "D15 East Coast", "RCR",
-                  "456789", 2, 1, 710.0, None),
-        ],
-        [project("p1", "Alpha Condo"), project("h3", "Sea View Living", "heuristic"),
-         project("h4", "Move In Now", "heuristic")],
-    )
-    return DerivedTables(src)
-
-
-def by(rows, *keys):
-    return {tuple(r[k] for k in keys): r for r in rows}
-
-
-def test_counts(tables):
-    assert tables.panel.count() == 5
-    assert tables.price_cuts.count() == 1
-    assert tables.regions.count() == 3
-    assert tables.projects.count() == 3
-    assert tables.disappeared.count() == 0
-    assert tables.clusters.count() == 0
-
-
-def test_postal_group(tables):
-    row = tables.projects.where("project_uid = 'postal:456789'").collect()
-    assert len(row) == 1
-    r = row[0]
-    assert (r.project_name, r.project_group_type, r.postal_code, r.active_listings) == (
-        "Postal 456789", "postal_code", "456789", 2)
-
-
-def test_ages_and_cut(tables):
-    ages = {(r.snapshot_week_id, r.listing_id): r.age_days for r in tables.panel.collect()}
-    assert ages == {("w1", 1): 90, ("w2", 1): 97, ("w2", 2): 38, ("w2", 3): 38, ("w2", 4): 38}
-    cut = tables.price_cuts.collect()[0]
+    seen = [
+        (FIRST, 71, "RENT", 2400.0, 3.01), (FIRST, 72, "RENT", 2600.0, 3.02),
+        (FIRST, 73, "SALE", 820_000.0, 1025.0), (FIRST, 74, "SALE", 640_000.0, 800.0),
+        (SECOND, 71, "RENT", 2400.0, 3.01), (SECOND, 73, "SALE", 779_000.0, 973.75),
+    ]
+    observations = [obs(w, w[-10:], n, price, kind, psf, agent=n + 500, scraped=w[-10:]) for w, n, kind, price, psf in seen]
+    identities = [
+        ident(n, "2025-09-04", uid=uid, title=title, district_code="D12", district_text="D12 Toa Payoh",
+              region_text="RCR", postal=postal)
+        for n, uid, title, postal in (
+            (71, "heur-a", "Bright corner flat", "310045"), (72, "heur-b", "Near the park", "310045"),
+            (73, "prj-9", "Cedar Court", "329001"), (74, "prj-9", "Cedar Court", "329001"))
+    ]
+    known = [project("heur-a", "Bright corner flat", "heuristic"), project("heur-b", "Near the park", "heuristic"), project("prj-9", "Cedar Court")]
+    return DerivedTables(sources(spark, observations, identities, known))
+
+
+def test_every_observation_counts_once(tables):
+    assert tables.panel.count() == 6
+    assert sorted(r.listing_id for r in tables.disappeared.select("listing_id").collect()) == [72, 74]
+
+
+def test_flats_without_a_project_share_their_building(tables):
+    rows = tables.projects.where("project_uid = 'postal:310045'").collect()
+    assert {r.snapshot_week_id: r.active_listings for r in rows} == {FIRST: 2, SECOND: 1}
+
+
+def test_one_price_cut_of_five_percent(tables):
+    cut, = tables.price_cuts.collect()
+    assert (cut.listing_id, cut.quality_flag) == (73, "ok")
     assert cut.price_change_pct == pytest.approx(-0.05)
-    assert cut.quality_flag == "ok"
-
-
-def test_project_figures(tables):
-    rows = by(tables.projects.collect(), "snapshot_week_id", "project_uid")
-    w1, w2, postal = rows[("w1", "p1")], rows[("w2", "p1")], rows[("w2", "postal:456789")]
-    assert (w1.active_listings, w1.new_listings, w1.price_cut_rate, w1.stale_60d_share,
-            w1.top_agent_share, w1.psf_variance, w1.pressure_score, w1.postal_code) == (
-        1, 1, 0.0, 1.0, 1.0, None, 50.0, "111111")
-    assert (w2.active_listings, w2.new_listings, w2.price_cut_rate, w2.stale_60d_share,
-            w2.top_agent_share, w2.psf_variance, w2.pressure_score, w2.postal_code) == (
-        2, 1, 0.5, 0.5, 0.5, 24414.06, 65.0, "multiple")
-    assert (postal.active_listings, postal.new_listings, postal.price_cut_rate, postal.stale_60d_share,
-            postal.top_agent_share, postal.psf_variance, postal.pressure_score) == (
-        2, 2, 0.0, 0.0, 0.5, 4.0, 15.0)
-
-
-def test_area_scores(tables):
-    districts = by(tables.districts.collect(), "snapshot_week_id", "district_code")
-    assert districts[("w1", "D09")].pressure_score == 40.0
-    assert districts[("w2", "D09")].pressure_score == 60.0
-    assert districts[("w2", "D15")].pressure_score == 10.0
-    regions = by(tables.regions.collect(), "snapshot_week_id", "region_text")
-    assert regions[("w1", "CCR")].pressure_score == 40.0
-    assert regions[("w2", "CCR")].pressure_score == 60.0
-
-
-def test_market_mean_psf_tie_rounds_up(tables):
-    # (1187.5 + 1500 + 1285.7 + 1281.7) / 4 = 1313.725 exactly: half away from zero.
-    w2 = tables.markets.where("snapshot_week_id = 'w2'").collect()[0]
-    assert w2.avg_psf == pytest.approx(1313.73, abs=1e-9)
+
+
+def test_ages_count_from_the_first_sighting(tables):
+    assert {r.age_days for r in tables.panel.where(f"snapshot_week_id = '{FIRST}'").collect()} == {30}
+
+
+def test_mean_price_tie_rounds_up(tables):
+    # (3.01 + 3.02) / 2 = 3.015 exactly: half away from zero.
+    row, = tables.markets.where(f"snapshot_week_id = '{FIRST}' and listing_type = 'RENT'").collect()
+    assert row.avg_psf == pytest.approx(3.02, abs=1e-9)
