@@ -165,16 +165,6 @@ def _shared_key(spark: SparkSession, root: str) -> tuple:
     return (spark.sparkContext.applicationId, root.rstrip("/"), source_fingerprint(spark, root))
 
 
-def shared_tables_if_built(spark: SparkSession, root: str) -> DerivedTables | None:
-    """The session's derived tables of ``root`` if already materialised, else None."""
-    return _SHARED.get(_shared_key(spark, root))
-
-
-def share_tables(spark: SparkSession, root: str, tables: DerivedTables) -> None:
-    """Registers materialised tables of ``root`` for reuse by later jobs of the session."""
-    _SHARED[_shared_key(spark, root)] = tables
-
-
 def shared_tables(spark: SparkSession, root: str) -> DerivedTables:
     """The derived tables of ``root`` for this session, materialised once.
 
