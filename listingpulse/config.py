@@ -66,17 +66,17 @@ class ClusterRules:
 
 @dataclass(frozen=True)
 class ScoreWeights:
-    """Weights of the 0-100 pressure score; terms are added in this order."""
+    """Weights of the 0-100 pressure score, in whole points."""
 
-    active: float = 10.0
-    cut_rate: float = 35.0
-    stale: float = 30.0
-    top_agent: float = 10.0
-    duplicates: float = 15.0
+    active: int = 10
+    cut_rate: int = 35
+    stale: int = 30
+    top_agent: int = 10
+    duplicates: int = 15
 
 
 PROJECT_WEIGHTS = ScoreWeights()
-AREA_WEIGHTS = ScoreWeights(top_agent=0.0, duplicates=25.0)
+AREA_WEIGHTS = ScoreWeights(top_agent=0, duplicates=25)
 
 
 @dataclass(frozen=True)
@@ -131,13 +131,7 @@ class ExportLimits:
 class EngineSettings:
     """Execution knobs that do not change results.
 
-    ``max_broadcast_rows`` bounds every data-derived table that is broadcast;
-    bigger tables fall back to a shuffle join. ``value_scale`` is the number of
-    decimals of prices and psf, used to sum them exactly. Rollups with more than
-    ``window_rank_max_rows`` rows are ranked with a distributed sort instead of
-    one window task per slice.
+    ``value_scale`` is the number of decimals of prices and psf, used to sum them exactly.
     """
 
-    max_broadcast_rows: int = 2_000_000
     value_scale: int = 2
-    window_rank_max_rows: int = 5_000_000

@@ -113,17 +113,24 @@ def pct_change_half_up(price: str, prior: str, dp: int, scale: int = 2) -> Colum
     return F.expr(pct_change_half_up_sql(price, prior, dp, scale))
 
 
-def norm_term_sql(weight: float, value: str, maximum: str) -> str:
-    """``weight · value / maximum`` as an exact decimal, 0 when the maximum is 0.
+def weighted_sum_half_up_sql(terms: list[tuple[int, str, str]], dp: int) -> str:
+    """``sum(weight * value / maximum)`` rounded once, half away from zero.
 
-    Operand precisions are chosen so the quotient keeps 18 decimals.
+    Values and maxima are SQL snippets of whole numbers and weights whole
+    numbers. The terms are added over the product of all maxima, so nothing
+    rounds before the end. A term whose maximum is 0 counts 0.
     """
-    num = f"CAST(CAST({weight} AS DECIMAL(12,4)) * CAST(coalesce({value}, 0) AS DECIMAL(18,6)) AS DECIMAL(20,6))"
-    den = f"CAST({maximum} AS DECIMAL(18,6))"
-    return f"(CASE WHEN {den} > 0 THEN CAST({num} / {den} AS DECIMAL(30,12)) ELSE CAST(0 AS DECIMAL(30,12)) END)"
-
-
-def weighted_term_sql(weight: float, value: str) -> str:
-    """``weight · value`` as an exact decimal (the value is a rounded rate)."""
-    return (f"CAST(CAST({weight} AS DECIMAL(12,4)) * CAST(coalesce({value}, 0D) AS DECIMAL(20,6)) "
-            f"AS DECIMAL(30,12))")
+    tops = [f"CAST(greatest(coalesce({m}, 0), 1) AS DECIMAL(38,0))" for _, _, m in terms]
+    parts = []
+    for i, (weight, value, _) in enumerate(terms):
+        factors = [_int(weight), f"CAST(coalesce({value}, 0) AS DECIMAL(38,0))",
+                   *(top for j, top in enumerate(tops) if j != i)]
+        parts.append(f"({' * '.join(factors)})")
+    num = f"(({' + '.join(parts)}) * {_int(10**dp)})"
+    den = f"({' * '.join(tops)})"
+    return f"CAST({half_up_quotient_sql(num, den)} AS DOUBLE) / 1E{dp}"
+
+
+def rate_units_sql(rate: str, scale: int = 4) -> str:
+    """A rate that carries ``scale`` decimals, as a whole number of its last place."""
+    return f"CAST(CAST({rate} AS DECIMAL(20,{scale})) * {10**scale} AS DECIMAL(38,0))"

@@ -229,17 +229,17 @@ def search_projects(spark: SparkSession, source_dir: str, query: str = "") -> Da
 def project_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return signals.project_drilldown(t.top_project_trends, t.districts, featured_project(t.projects),
-                                     DEFAULT_TYPE, DEFAULT_SEGMENT, slice_bound=t.slice_bound)
+                                     DEFAULT_TYPE, DEFAULT_SEGMENT)
 
 
 def _project_signals(t: DerivedTables) -> DataFrame:
-    return signals.rank_signals(t.projects, signals.PROJECT, t.slice_bound)
+    return signals.rank_signals(t.projects, signals.PROJECT)
 
 
 def _watch_population(spark: SparkSession, source_dir: str) -> DataFrame:
     # At most k rows per slice: ranked with windows.
     t = _tables(spark, source_dir)
-    return signals.rank_signals(t.top_projects, signals.TOP_PROJECTS, t.slice_bound)
+    return signals.rank_signals(t.top_projects, signals.TOP_PROJECTS)
 
 
 def watch_new_stress(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Disappearances come from the same per-listing window the panel already uses
 (next observed week of the listing under its type) compared with the calendar's
-next week, so no self-join of the panel is needed. The calendar is one row per
-week and joins by broadcast after a size check.
+next week, so no self-join of the panel is needed.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from listingpulse.config import ClusterRules, CutRules, EngineSettings
 from listingpulse.functions.numeric import exact_sum_sql, mean_half_up_sql
 from listingpulse.operators.panel import WEEK, cut_quality_flag_sql
-from listingpulse.plans.staging import broadcast_if_small
 
 MARKET = ["listing_type", "property_segment"]
 SLICE = [WEEK] + MARKET
@@ -47,9 +45,7 @@ DISAPPEARED_COLUMNS = [
 ]
 
 
-def disappeared_listings(
-    panel: DataFrame, calendar: DataFrame, settings: EngineSettings = EngineSettings()
-) -> DataFrame:
+def disappeared_listings(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """Listings present in a week and absent, under the same type, in the next week.
 
     Dated to the week of absence with the last-seen attributes. A NULL type never
@@ -62,7 +58,6 @@ def disappeared_listings(
     cal = calendar.alias("c").join(
         calendar.alias("n"), F.col("c.next_snapshot_week_id") == F.col(f"n.{WEEK}"), "inner"
     ).selectExpr(f"c.{WEEK} AS _week", "c.next_snapshot_week_id AS _next_week", "n.snapshot_date AS _next_date")
-    cal = broadcast_if_small(cal, settings.max_broadcast_rows)
     gone = seen.join(cal, seen[WEEK] == cal["_week"], "inner").where(
         "listing_type IS NULL OR _next_seen IS NULL OR _next_seen <> _next_week")
     return gone.selectExpr(

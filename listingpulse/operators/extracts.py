@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingpulse.config import EngineSettings
 from listingpulse.operators.events import CLUSTER_COLUMNS, CLUSTER_GRAIN, PRICE_CUT_COLUMNS, SLICE
 from listingpulse.operators.rollups import AGENT_COLUMNS, AGENT_KEYS, PROJECT_COLUMNS, PROJECT_KEYS
-from listingpulse.plans.staging import broadcast_if_small
 
 
 def asc(cols: list[str]) -> list[Column]:
@@ -37,14 +35,9 @@ def top_projects(projects: DataFrame, k: int = 300) -> DataFrame:
     return top.orderBy("snapshot_week_id", "listing_type", "property_segment", "rn")
 
 
-def top_project_trends(projects: DataFrame, top: DataFrame,
-                       settings: EngineSettings = EngineSettings()) -> DataFrame:
-    """Every project row, any week or market, of a uid present in ``top``.
-
-    The uid set holds at most k uids per slice; it joins by broadcast after a
-    size check.
-    """
-    uids = broadcast_if_small(top.select("project_uid").distinct(), settings.max_broadcast_rows)
+def top_project_trends(projects: DataFrame, top: DataFrame) -> DataFrame:
+    """Every project row, any week or market, of a uid present in ``top``."""
+    uids = top.select("project_uid").distinct()
     return projects.join(uids, "project_uid", "left_semi").select(*PROJECT_COLUMNS).orderBy("project_uid", "snapshot_week_id")
 
 

@@ -16,7 +16,6 @@ from listingpulse.config import CutRules, EngineSettings, PanelRules
 from listingpulse.functions.dates import elapsed_days_sql
 from listingpulse.functions.text import blank_to_null_sql, label_or_default_sql, quote, trim_spaces_sql
 from listingpulse.operators.dedup import first_per_group, latest_per_key
-from listingpulse.plans.staging import broadcast_if_small
 
 WEEK = "snapshot_week_id"
 
@@ -259,7 +258,6 @@ def observations_with_identity_wide(
         F.col("project_uid_type").alias("lookup_type"),
         F.col("project_name").alias("lookup_name"),
     )
-    lookup = broadcast_if_small(lookup, settings.max_broadcast_rows)
     return joined.join(lookup, joined["project_uid"] == lookup["_lookup_uid"], "left").drop("_lookup_uid")
 
 

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingpulse.config import EngineSettings, ExportLimits
+from listingpulse.config import ExportLimits
 from listingpulse.functions.numeric import mean_half_up, pct_change_half_up, percent_half_up, ratio_half_up
 from listingpulse.operators.events import CLUSTER_GRAIN, SLICE
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import AGENT_KEYS, PROJECT_KEYS, null_safe_join
-from listingpulse.plans.staging import broadcast_if_small
 
 LIMITS = ExportLimits()
 
@@ -237,8 +236,7 @@ def dashboard_slice(districts: DataFrame, week: str | Column | None = None,
                            & matches("property_segment", segment))
 
 
-def listing_history(panel: DataFrame, gone: DataFrame, calendar: DataFrame,
-                    settings: EngineSettings = EngineSettings()) -> DataFrame:
+def listing_history(panel: DataFrame, gone: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each listing's life under one type: weeks seen, disappearances, cuts, first and last price.
 
     Weeks are aggregated by their calendar position (the order of the week labels)
@@ -246,7 +244,7 @@ def listing_history(panel: DataFrame, gone: DataFrame, calendar: DataFrame,
     aggregate; the calendar, one row per week, maps positions back to labels.
     """
     keys = ["listing_id", "listing_type"]
-    cal = broadcast_if_small(calendar.select(WEEK, "week_index"), settings.max_broadcast_rows)
+    cal = calendar.select(WEEK, "week_index")
     indexed = panel.select(*keys, WEEK, "price_value", "is_price_cut", "is_clean_price_cut").join(cal, WEEK)
     g = indexed.groupBy(*keys).agg(*[F.expr(e) for e in (
         "min(week_index) AS _first", "max(week_index) AS _last", "count(1) AS weeks_observed",
@@ -254,7 +252,6 @@ def listing_history(panel: DataFrame, gone: DataFrame, calendar: DataFrame,
         "min_by(price_value, week_index) AS first_price", "max_by(price_value, week_index) AS last_price",
     )])
     labels = calendar.select(F.col("week_index").alias("_i"), F.col(WEEK).alias("_label"))
-    labels = broadcast_if_small(labels, settings.max_broadcast_rows)
     g = g.join(labels.alias("f"), F.col("_first") == F.col("f._i")).select(
         *g.columns, F.col("f._label").alias("first_week"))
     g = g.join(labels.alias("l"), F.col("_last") == F.col("l._i")).select(

@@ -4,7 +4,7 @@ One builder serves every level: a hash aggregate with map-side partial
 aggregation (so a hot project or agency is pre-aggregated before the shuffle),
 exact decimal sums for means, exact integer ratios for rates, event counts
 pre-aggregated and joined on the level's keys, and the pressure score computed
-from per-slice maxima that are broadcast after a size check.
+from per-slice maxima. How each join runs is left to Spark, which knows the sizes.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from listingpulse.config import AREA_WEIGHTS, PROJECT_WEIGHTS, EngineSettings, PanelRules, ScoreWeights
 from listingpulse.functions.numeric import (
-    exact_sum_of_squares, exact_sum_sql, mean_half_up_sql, norm_term_sql, population_variance_half_up_sql,
-    ratio_half_up_sql, weighted_term_sql,
+    exact_sum_of_squares, exact_sum_sql, mean_half_up_sql, population_variance_half_up_sql, rate_units_sql,
+    ratio_half_up_sql, weighted_sum_half_up_sql,
 )
 from listingpulse.functions.text import quote
 from listingpulse.operators.events import SLICE
@@ -110,37 +110,35 @@ def _event_counts(
     return out.selectExpr(*keep, *[f"{e} AS {c}" for c, e in counts.items()])
 
 
-def pressure_score(
-    metrics: DataFrame, weights: ScoreWeights, settings: EngineSettings = EngineSettings(),
-    share_column: str | None = None, slice_bound: int | None = None,
-) -> DataFrame:
+def pressure_score(metrics: DataFrame, weights: ScoreWeights, share_column: str | None = None) -> DataFrame:
     """Adds the 0-100 ``pressure_score`` (2 dp) from rounded rates and slice maxima.
 
-    ``norm(x) = x / max(x)`` over the slice, 0 when that max is 0. The maxima
-    are one row per slice, taken by a partial aggregate of the rollup (whose
-    shuffle Spark reuses); they are broadcast when ``slice_bound`` (an upper
-    bound on the number of slices) is within the broadcast limit, else joined by
-    shuffle. No window gathers a whole slice in one task.
+    ``norm(x) = x / max(x)`` over the slice, 0 when that max is 0. The maxima are one row
+    per slice, taken by a partial aggregate and joined back, so no window gathers a whole
+    slice in one task. All terms are added exactly and rounded once.
     """
     maxima = metrics.groupBy(*SLICE).agg(
         F.expr("max(active_listings) AS _max_active"),
         F.expr("max(price_cut_rate) AS _max_rate"),
         F.expr("max(duplicate_candidate_listings) AS _max_dup"),
     )
-    if slice_bound is not None and slice_bound <= settings.max_broadcast_rows:
-        maxima = F.broadcast(maxima)
     scored = null_safe_join(metrics, maxima, SLICE, "inner", null_safe=("listing_type",))
-    total = " + ".join([
-        norm_term_sql(weights.active, "active_listings", "_max_active"),
-        norm_term_sql(weights.cut_rate, "price_cut_rate", "_max_rate"),
-        weighted_term_sql(weights.stale, "stale_60d_share"),
-        weighted_term_sql(weights.top_agent, share_column or "0D"),
-        norm_term_sql(weights.duplicates, "duplicate_candidate_listings", "_max_dup"),
-    ])
+    total = weighted_sum_half_up_sql([
+        (weights.active, "active_listings", "_max_active"),
+        (weights.cut_rate, rate_units_sql("price_cut_rate"), rate_units_sql("_max_rate")),
+        (weights.duplicates, "duplicate_candidate_listings", "_max_dup"),
+        (1, _share_points_sql(weights, share_column), "10000"),
+    ], 2)
     return scored.selectExpr(
-        *[c for c in scored.columns if not c.startswith("_max_")],
-        f"CAST(round(CAST({total} AS DECIMAL(30,12)), 2) AS DOUBLE) AS pressure_score",
-    )
+        *[c for c in scored.columns if not c.startswith("_max_")], f"{total} AS pressure_score")
+
+
+def _share_points_sql(weights: ScoreWeights, share_column: str | None) -> str:
+    """The terms that need no maximum, in ten-thousandths of a point."""
+    stale = f"{weights.stale} * {rate_units_sql('coalesce(stale_60d_share, 0D)')}"
+    if share_column is None:
+        return stale
+    return f"{stale} + {weights.top_agent} * {rate_units_sql(f'coalesce({share_column}, 0D)')}"
 
 
 # ---------------------------------------------------------------- level pieces
@@ -211,7 +209,6 @@ def _grouped(panel: DataFrame, keys: list[str], scale: int, extra: list[Column],
 def project_week_metrics(
     panel: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = PROJECT_WEIGHTS, settings: EngineSettings = EngineSettings(),
-    slice_bound: int | None = None,
 ) -> DataFrame:
     """Project groups per slice: inventory, lifecycle, concentration, duplicates, score."""
     s = settings.value_scale
@@ -236,8 +233,7 @@ def project_week_metrics(
         dup_keys=["snapshot_week_id", "listing_type", "property_segment", "project_uid"],
         with_cluster_count=True,
     )
-    return pressure_score(g, weights, settings, share_column="top_agent_share",
-                          slice_bound=slice_bound).select(*PROJECT_COLUMNS)
+    return pressure_score(g, weights, share_column="top_agent_share").select(*PROJECT_COLUMNS)
 
 
 DISTRICT_COLUMNS = [
@@ -250,7 +246,7 @@ DISTRICT_COLUMNS = [
 def district_week_metrics(
     panel: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
-    rules: PanelRules = PanelRules(), slice_bound: int | None = None,
+    rules: PanelRules = PanelRules(),
 ) -> DataFrame:
     """Districts per slice, with the greatest known region text as the district's region."""
     s = settings.value_scale
@@ -268,7 +264,7 @@ def district_week_metrics(
         dup_keys=["snapshot_week_id", "listing_type", "property_segment", "district_text"],
         with_cluster_count=False,
     )
-    return pressure_score(g, weights, settings, slice_bound=slice_bound).select(*DISTRICT_COLUMNS)
+    return pressure_score(g, weights).select(*DISTRICT_COLUMNS)
 
 
 REGION_COLUMNS = [
@@ -281,7 +277,6 @@ REGION_COLUMNS = [
 def region_week_metrics(
     panel: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
-    slice_bound: int | None = None,
 ) -> DataFrame:
     """Regions per slice; region texts differing in case stay different regions."""
     g = _grouped(panel.where("listing_type IS NOT NULL"), REGION_KEYS, settings.value_scale, [
@@ -292,7 +287,7 @@ def region_week_metrics(
     ], REGION_COLUMNS)
     g = _event_counts(g, gone, clusters, gone_keys=REGION_KEYS, gone_null_safe=(),
                       dup_keys=REGION_KEYS, with_cluster_count=False)
-    return pressure_score(g, weights, settings, slice_bound=slice_bound).select(*REGION_COLUMNS)
+    return pressure_score(g, weights).select(*REGION_COLUMNS)
 
 
 MARKET_COLUMNS = [

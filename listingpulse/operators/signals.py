@@ -10,26 +10,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingpulse.config import EngineSettings, ReasonRules, WatchRules
+from listingpulse.config import ReasonRules, WatchRules
 from listingpulse.functions.numeric import percent_half_up_sql
 from listingpulse.functions.text import format_count_sql, format_one_decimal_sql, is_blank_sql
 from listingpulse.operators.events import MARKET, SLICE
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import DISTRICT_KEYS, PROJECT_KEYS, REGION_KEYS, null_safe_join
-from listingpulse.plans.staging import broadcast_if_small, stage
+from listingpulse.plans.staging import stage
 
 
 @dataclass(frozen=True)
 class SignalLevel:
     """An entity level: its key, its grain (tie-break order) and its confidence rule (SQL).
 
-    ``distributed`` levels are ranked with a range-partitioned sort instead of a
-    window per slice when the rollup exceeds ``window_rank_max_rows`` rows, so no
-    task ranks a whole slice of a large rollup.
+    ``distributed`` levels hold many entities per slice: they are ranked with a
+    range-partitioned sort instead of a window, so no task ranks a whole slice.
     """
 
     name: str
@@ -72,7 +70,7 @@ def _zero(c: str) -> Column:
 
 
 def _positions_by_window(df: DataFrame, grain: str) -> DataFrame:
-    """``_pos``, ``_apos`` and ``_n`` with windows over each slice (small rollups)."""
+    """``_pos``, ``_apos`` and ``_n`` with windows over each slice (few entities)."""
     score, active = "coalesce(pressure_score, 0)", _ACTIVE
     return df.selectExpr(
         *df.columns,
@@ -82,9 +80,8 @@ def _positions_by_window(df: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def _positions_by_sort(df: DataFrame, level: SignalLevel, slice_bound: int | None,
-                       settings: EngineSettings) -> DataFrame:
-    """``_pos``, ``_apos`` and ``_n`` with one distributed sort (large rollups).
+def _positions_by_sort(df: DataFrame, level: SignalLevel) -> DataFrame:
+    """``_pos``, ``_apos`` and ``_n`` with one distributed sort (many entities).
 
     Rows are range-partitioned on (slice, score desc, active desc, grain) and
     sorted within partitions, so each partition holds a contiguous run of the
@@ -112,9 +109,6 @@ def _positions_by_sort(df: DataFrame, level: SignalLevel, slice_bound: int | Non
         f"coalesce(sum(_same) OVER (PARTITION BY {_SLICE_SQL} ORDER BY _score "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _below",
         f"sum(_same) OVER (PARTITION BY {_SLICE_SQL}) AS _n", "_same")
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if slice_bound is not None and slice_bound * max(partitions, 10_001) <= settings.max_broadcast_rows:
-        parts, scores = F.broadcast(parts), F.broadcast(scores)
     out = null_safe_join(numbered, parts, [*SLICE, "_part"], "inner", null_safe=("listing_type",))
     out = null_safe_join(out, scores, [*SLICE, "_score"], "inner", null_safe=("listing_type",))
     pos = "(_local - _first + _before + 1)"
@@ -122,8 +116,7 @@ def _positions_by_sort(df: DataFrame, level: SignalLevel, slice_bound: int | Non
                           f"_below + {pos} - (_n - _below - _same) - 1 AS _apos")
 
 
-def rank_signals(metrics: DataFrame, level: SignalLevel, slice_bound: int | None = None,
-                 settings: EngineSettings = EngineSettings()) -> DataFrame:
+def rank_signals(metrics: DataFrame, level: SignalLevel) -> DataFrame:
     """Adds rank, percentile, movement, confidence and direction to a rollup.
 
     Rank: 1-based position by score desc, active desc, grain asc. Percentile:
@@ -137,12 +130,8 @@ def rank_signals(metrics: DataFrame, level: SignalLevel, slice_bound: int | None
     score, active = "coalesce(pressure_score, 0)", _ACTIVE
     cols = metrics.columns
     keyed = metrics.selectExpr(*cols, f"{level.key} AS _key").where(f"NOT {is_blank_sql('_key')}")
-    large = False
     if level.distributed:
-        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-        large = keyed.count() > settings.window_rank_max_rows
-    if large:
-        positioned = _positions_by_sort(keyed, level, slice_bound, settings)
+        positioned = _positions_by_sort(keyed, level)
     else:
         positioned = _positions_by_window(keyed, grain)
     ranked = positioned.selectExpr(
@@ -229,7 +218,7 @@ def _district_order_key(prefix: str) -> Column:
 
 
 def project_district_gap(
-    project_signals: DataFrame, districts: DataFrame, settings: EngineSettings = EngineSettings()
+    project_signals: DataFrame, districts: DataFrame
 ) -> DataFrame:
     """Project score minus the score of its first matching district of the same slice.
 
@@ -253,8 +242,8 @@ def project_district_gap(
             *[F.col(c).alias(f"{prefix}{c}") for c in ("code", "text", "score", "active")],
         )
 
-    by_code = broadcast_if_small(best_by("code", "bc_"), settings.max_broadcast_rows)
-    by_text = broadcast_if_small(best_by("text", "bt_"), settings.max_broadcast_rows)
+    by_code = best_by("code", "bc_")
+    by_text = best_by("text", "bt_")
     p = project_signals
 
     def slice_eq(pre: str) -> list[Column]:
@@ -271,8 +260,7 @@ def project_district_gap(
 
 # ---------------------------------------------------------------- market views
 
-def market_pulse(markets: DataFrame, district_signals: DataFrame,
-                 settings: EngineSettings = EngineSettings()) -> DataFrame:
+def market_pulse(markets: DataFrame, district_signals: DataFrame) -> DataFrame:
     """Market inventory, cut rate and stale share with week-on-week changes, plus
     counts of rising (score Δ ≥ 5) and top-decile districts."""
     w = Window.partitionBy(*MARKET).orderBy(WEEK)
@@ -440,8 +428,7 @@ def watch_low_confidence(signals: DataFrame, rules: WatchRules = WatchRules()) -
 
 def project_drilldown(
     trends: DataFrame, districts: DataFrame, project_uid: Column | str, listing_type: str, segment: str,
-    reasons: ReasonRules = ReasonRules(), settings: EngineSettings = EngineSettings(),
-    slice_bound: int | None = None,
+    reasons: ReasonRules = ReasonRules(),
 ) -> DataFrame:
     """One project's weekly signals within a market, ranked among ``trends``.
 
@@ -450,8 +437,8 @@ def project_drilldown(
     ``is_summary`` marks the project's last week.
     """
     uid = F.lit(project_uid) if isinstance(project_uid, str) else project_uid
-    sig = rank_signals(trends, PROJECT, slice_bound, settings)
-    gap = project_district_gap(sig, districts, settings)
+    sig = rank_signals(trends, PROJECT)
+    gap = project_district_gap(sig, districts)
     sig = null_safe_join(sig, gap, PROJECT_KEYS, "left", null_safe=("listing_type", "project_name", "district_code"))
     one = sig.where((F.col("project_uid") == uid) & (F.col("listing_type") == listing_type)
                     & (F.col("property_segment") == segment))

@@ -1,4 +1,4 @@
-"""Materialising intermediate tables and size-checked broadcasts.
+"""Materialising intermediate tables.
 
 The panel feeds every derived table, and each rollup feeds several signals, so a
 job materialises them once instead of re-running their plans. When the session
@@ -14,7 +14,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _RUN_ID = uuid.uuid4().hex[:12]
 
@@ -41,15 +40,3 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     back = spark.read.schema(df.schema).parquet(path)
     # Partition columns come back last; restore the original column order.
     return back.select(*df.columns)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` when it holds at most ``max_rows`` rows.
-
-    The table is persisted and counted first, so the check costs one scan of a
-    small result. Larger tables are returned unhinted and join by shuffle.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

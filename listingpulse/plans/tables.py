@@ -20,6 +20,7 @@ from listingpulse.config import (
 from listingpulse.operators import events, extracts, panel, rollups
 from listingpulse.plans.staging import stage
 from listingpulse.sources.readers import Sources, read_sources
+from listingpulse.sources.schemas import SOURCES
 
 
 class DerivedTables:
@@ -80,16 +81,9 @@ class DerivedTables:
         # One row per week: persisted, not written.
         return events.week_calendar(self.panel).persist(StorageLevel.MEMORY_AND_DISK)
 
-    @cached_property
-    def slice_bound(self) -> int:
-        """Upper bound on (week, listing type, segment) slices, from two small aggregates."""
-        weeks = self.calendar.count()
-        types = self.panel.select("listing_type").distinct().count()
-        return weeks * types * (len(self.panel_rules.segments) + 1)
-
     @cached_property
     def disappeared(self) -> DataFrame:
-        return events.disappeared_listings(self.panel, self.calendar, self.settings)
+        return events.disappeared_listings(self.panel, self.calendar)
 
     @cached_property
     def price_cuts(self) -> DataFrame:
@@ -110,20 +104,18 @@ class DerivedTables:
     @cached_property
     def projects(self) -> DataFrame:
         return self._stage(rollups.project_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings,
-            self.slice_bound), "project_week_metrics", written_only=True)
+            self.panel, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
 
     @cached_property
     def districts(self) -> DataFrame:
         return self._stage(rollups.district_week_metrics(
             self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
-            self.panel_rules, self.slice_bound), "district_week_metrics", written_only=True)
+            self.panel_rules), "district_week_metrics", written_only=True)
 
     @cached_property
     def regions(self) -> DataFrame:
         return self._stage(rollups.region_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
-            self.slice_bound), "region_week_metrics", written_only=True)
+            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings), "region_week_metrics", written_only=True)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -143,22 +135,22 @@ class DerivedTables:
 
     @cached_property
     def top_project_trends(self) -> DataFrame:
-        return extracts.top_project_trends(self.projects, self.top_projects, self.settings)
+        return extracts.top_project_trends(self.projects, self.top_projects)
 
 
 _SHARED: dict[tuple, DerivedTables] = {}
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> tuple:
-    """Paths, sizes and modification times of the source files under ``root``.
+    """Number of source files under ``root`` and a hash over their paths, sizes and times.
 
     Listed with the ``binaryFile`` source, which reads no file content when only
-    metadata columns are selected.
+    metadata columns are selected; one row reaches the driver.
     """
-    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").load(root.rstrip("/"))
-            .select("path", "length", "modificationTime").collect())
-    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in rows))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(f"{root.rstrip('/')}/{{{','.join(SOURCES)}}}*"))
+    return tuple(files.selectExpr(
+        "count(1)", "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38,0)))").first())
 
 
 def _shared_key(spark: SparkSession, root: str) -> tuple:

@@ -98,10 +98,10 @@ def load_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     """
     rows = []
     for name, (_, required) in SOURCES.items():
-        df, present, missing = scan_source(spark, root, name, fmt)
+        _, present, missing = scan_source(spark, root, name, fmt)
         if required and (not present or missing):
             detail = "not found" if not present else "lacks " + ", ".join(missing)
             raise MissingSourceError(f"required source {name} {detail}")
-        count = df.count() if df is not None else 0
+        count = _try_read(spark, root, name, fmt).count() if present else 0
         rows.append((name, present, count, missing))
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)

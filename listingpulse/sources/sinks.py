@@ -16,7 +16,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,6 +27,14 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
+FOLDER_PREFIX = "folder_"
+
+
+def folder_label(value: Column) -> Column:
+    """Text of a partition folder; never empty, and never read as a number or date."""
+    return F.concat(F.lit("is "), value.cast("string"))
+
+
 class NoCommittedOutputError(LookupError):
     """No committed build or bundle exists under the output root."""
 
@@ -56,13 +64,14 @@ def default_output_root(spark: SparkSession) -> str:
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes one table as Parquet (optionally partitioned) and returns a reader of it."""
+    """Writes one table as Parquet (optionally partitioned) and returns a reader of it.
+
+    Folders are named by a marked copy of each partition column: a folder name cannot tell
+    an empty text from NULL, so the column itself stays in the files.
+    """
     path = f"{folder}/{name}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # Reading with the written schema keeps partition values typed as written.
+    labels = {f"{FOLDER_PREFIX}{c}": folder_label(F.col(c)) for c in partition_by or []}
+    df.withColumns(labels).write.mode("errorifexists").partitionBy(*labels).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -99,13 +108,18 @@ def write_schemas(spark: SparkSession, folder: str, tables: dict[str, DataFrame]
     spark.createDataFrame(rows, SCHEMA_LOG).coalesce(1).write.mode("errorifexists").json(f"{folder}/_schemas")
 
 
-def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of an output folder, with its recorded schema and column order."""
+def read_folder_table(spark: SparkSession, folder: str, name: str, week: str | None = None) -> DataFrame:
+    """One table of an output folder, with its recorded schema and column order, or one week of it."""
     row = spark.read.schema(SCHEMA_LOG).json(f"{folder}/_schemas").where(F.col("name") == name).first()
     if row is None:
         raise NoCommittedOutputError(f"no table {name} in {folder}")
     schema = StructType.fromJson(json.loads(row["schema_json"]))
-    return spark.read.schema(schema).parquet(f"{folder}/{name}").select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(f"{folder}/{name}")
+    if week is not None:
+        df = df.where(F.col("snapshot_week_id") == week)
+        if f"{FOLDER_PREFIX}snapshot_week_id" in df.columns:
+            df = df.where(F.col(f"{FOLDER_PREFIX}snapshot_week_id") == folder_label(F.lit(week)))
+    return df.select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, root: str, name: str, week: str | None = None) -> DataFrame:
@@ -114,10 +128,7 @@ def read_table(spark: SparkSession, root: str, name: str, week: str | None = Non
     Week-partitioned tables are pruned to that week's folder by the scan.
     """
     folder = current_output(spark, f"{root}/_builds")
-    df = read_folder_table(spark, folder, name)
-    if week is not None:
-        df = df.where(F.col("snapshot_week_id") == week)
-    return df
+    return read_folder_table(spark, folder, name, week)
 
 
 def write_json_section(df: DataFrame, folder: str, name: str) -> str:

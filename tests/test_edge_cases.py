@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from builders import frame, ident, obs, project, sources, write_sources
 from listingpulse.operators import events, panel, reports, signals
-from listingpulse.operators.rollups import DISTRICT_KEYS
+from listingpulse.config import AREA_WEIGHTS, PROJECT_WEIGHTS
+from listingpulse.operators.rollups import DISTRICT_KEYS, pressure_score
 from listingpulse.plans.tables import DerivedTables
+from listingpulse.sources.readers import load_report
 from listingpulse.sources.schemas import OBSERVATION_SCHEMA
+from listingpulse.sources.sinks import publish_table, read_published
 
 W1, W2, W3 = "sg-week-2026-04-04", "sg-week-2026-04-11", "sg-week-2026-04-18"
 D1, D2, D3 = "2026-04-04", "2026-04-11", "2026-04-18"
@@ -269,3 +272,33 @@ def test_district_signal_key_falls_back_to_text(spark):
     sig = signals.rank_signals(metrics_frame(spark, rows), signals.DISTRICT).select(*DISTRICT_KEYS, "pressure_rank")
     assert sig.count() == 2
     assert sig.where(F.col("district_code").isNull()).collect()[0].pressure_rank == 2
+
+
+@pytest.mark.parametrize("weights,active,rate,duplicates,share,expected", [
+    (AREA_WEIGHTS, 3, 0.0006, 3, None, 35.02),  # 10/3 + 70/3 + 25/3 + 0.015
+    (PROJECT_WEIGHTS, 2, 0.0005, 2, "share", 25.02),  # 20/9 + 175/9 + 30/9 + 0.015
+])
+def test_exact_ties_of_the_score_round_away_from_zero(spark, weights, active, rate, duplicates, share, expected):
+    top = 9
+    schema = ("snapshot_week_id string, listing_type string, property_segment string, active_listings bigint, "
+              "price_cut_rate double, stale_60d_share double, duplicate_candidate_listings bigint, share double")
+    rows = [(W1, "SALE", "HDB", active, rate, 0.0005, duplicates, 0.0),
+            (W1, "SALE", "HDB", top, 0.0009, 0.0, top, 0.0)]
+    scored = pressure_score(spark.createDataFrame(rows, schema), weights, share)
+    assert {r.active_listings: r.pressure_score for r in scored.collect()}[active] == expected
+
+
+def test_blank_week_labels_survive_week_folders(spark, scratch):
+    df = spark.createDataFrame([("", 1), (W1, 2), ("2025-10-04", 3)], "snapshot_week_id string, n int")
+    publish_table(df, f"{scratch}/blank", "example", ["snapshot_week_id"])
+    back = read_published(spark, f"{scratch}/blank", "example")
+    assert back.columns == df.columns
+    assert sorted(map(tuple, back.collect())) == [("", 1), ("2025-10-04", 3), (W1, 2)]
+
+
+def test_incomplete_lookup_reports_its_rows(spark, scratch):
+    folder = write_sources(sources(spark, [obs(W1, D1, 1, 10.0)], [ident(1)]), f"{scratch}/incomplete")
+    spark.range(3).selectExpr("CAST(id AS STRING) AS project_uid").write.parquet(f"{folder}/detail_project.parquet")
+    report = {r.source: r for r in load_report(spark, folder).collect()}["detail_project"]
+    assert (report.present, report.row_count) == (True, 3)
+    assert "project_name" in report.missing_columns

@@ -82,15 +82,15 @@ def test_dedup_and_history_share_one_exchange_by_listing(spark, data_root):
 
 
 def test_distributed_ranking_equals_window_ranking(tables):
-    from listingpulse.config import EngineSettings
+    from dataclasses import replace
+
     from listingpulse.operators import signals
 
     columns = ["snapshot_week_id", "listing_type", "property_segment", "project_uid", "project_name",
                "project_group_type", "district_code", "district_text", "region_text", "pressure_rank",
                "pressure_percentile", "prev_pressure_rank", "rank_move", "pressure_delta"]
-    by_window = signals.rank_signals(tables.projects, signals.PROJECT, tables.slice_bound).select(*columns)
-    by_sort = signals.rank_signals(tables.projects, signals.PROJECT, tables.slice_bound,
-                                   EngineSettings(window_rank_max_rows=0))
+    by_window = signals.rank_signals(tables.projects, replace(signals.PROJECT, distributed=False)).select(*columns)
+    by_sort = signals.rank_signals(tables.projects, signals.PROJECT)
     assert "_mid" not in by_sort.columns
     assert not diff_rows([tuple(r) for r in by_sort.select(*columns).collect()],
                          [tuple(r) for r in by_window.collect()])
