@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingpulse.config import ExportLimits, WatchRules
-from listingpulse.operators import audit, events, extracts, panel, reports, rollups, signals
+from listingpulse.operators import audit, events, extracts, lifetimes, panel, reports, rollups, signals
 from listingpulse.operators.panel import WEEK
 from listingpulse.plans import build
 from listingpulse.plans.tables import DerivedTables, shared_tables
-from listingpulse.sources.readers import load_report, read_sources
+from listingpulse.sources.readers import load_report, read_crawl_runs, read_sources
 from listingpulse.sources.sinks import default_output_root, new_build_id, publish_table, write_table
 from listingpulse.streaming import ingest
 
@@ -142,8 +142,28 @@ def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.listing_history(t.panel, t.disappeared, t.calendar)
 
 
+def listing_type_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return lifetimes.listing_type_switches(t.panel, t.calendar)
+
+
+def time_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return lifetimes.time_on_market(t.panel, t.calendar)
+
+
+def matched_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return lifetimes.matched_price_index(t.panel, t.calendar)
+
+
 # ---------------------------------------------------------------- rollups
 
+def agency_week_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return _publish(spark, rollups.agency_week_metrics(t.panel, t.staged_disappeared, t.markets), "agency_week_metrics")
+
+
 def project_top_agent_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.top_agent_share(_tables(spark, source_dir).panel)
 
@@ -204,6 +224,16 @@ def project_district_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return signals.project_district_gap(sig, t.districts)
 
 
+def project_district_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return signals.project_district_gap_audit(_project_signals(t), t.districts)
+
+
+def pressure_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return signals.pressure_leaderboard(t.regions, t.districts, t.projects)
+
+
 def market_pulse(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return signals.market_pulse(t.markets, signals.rank_signals(t.districts, signals.DISTRICT))
@@ -333,6 +363,12 @@ def agent_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.agent_report(_tables(spark, source_dir).agents)
 
 
+def market_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reports.market_report(t.projects, t.districts, t.price_cuts, t.clusters, t.agents,
+                                 (DEFAULT_TYPE, DEFAULT_SEGMENT), reports.latest_week_column(t.markets))
+
+
 def headline_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.headline_totals(_tables(spark, source_dir).districts)
 
@@ -376,6 +412,10 @@ def observation_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(dropped, folder, "observation_drop_audit")
 
 
+def crawl_run_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.crawl_run_coverage(read_crawl_runs(spark, source_dir), read_sources(spark, source_dir).observations)
+
+
 def stream_snapshot_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.stream_snapshot_ingest(spark, source_dir)
 

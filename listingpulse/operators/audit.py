@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingpulse.config import PanelRules
+from listingpulse.functions.dates import epoch_seconds_sql
 from listingpulse.operators.dedup import SALT_BUCKETS
 from listingpulse.operators.panel import WEEK, eligible_week_condition, observation_order
+from listingpulse.operators.rollups import null_safe_join
 
 AUDIT_COLUMNS = ["run_id", "snapshot_week_id", "snapshot_date", "listing_id", "listing_type",
                  "price_value", "scraped_at", "drop_reason"]
@@ -58,3 +60,27 @@ def observation_drop_audit(observations: DataFrame, identities: DataFrame,
         .when(F.col("_known_id").isNull(), F.lit("no_identity"))
     )
     return ranked.withColumn("drop_reason", reason).where(F.col("drop_reason").isNotNull()).select(*AUDIT_COLUMNS)
+
+
+def crawl_run_coverage(crawl_runs: DataFrame, observations: DataFrame) -> DataFrame:
+    """What every crawl run reported against the scrapes it left.
+
+    A run may send several reports, exact repeats counting once; runs without an id form one
+    run. Lost pages show as ``missing_rows``, so that they are not read as disappeared listings.
+    """
+    runs = crawl_runs.distinct().groupBy("run_id").agg(*[F.expr(e) for e in (
+        "count(1) AS reports", "count_if(finished_at IS NULL) AS unfinished_reports", "min(shard) AS shard",
+        f"min({WEEK}) AS {WEEK}", "min(started_at) AS started_at", "max(finished_at) AS finished_at",
+        "sum(rows_stored) AS reported_rows")])
+    spans = runs.selectExpr("run_id", f"{WEEK} AS _week", f"{epoch_seconds_sql('started_at')} AS _start",
+                            f"{epoch_seconds_sql('finished_at')} AS _end")
+    scrapes = observations.selectExpr("run_id", WEEK, f"{epoch_seconds_sql('scraped_at')} AS _at")
+    found = null_safe_join(scrapes, spans, ["run_id"], null_safe=("run_id",)).groupBy("run_id").agg(*[F.expr(e) for e in (
+        "count(1) AS found_rows", f"count_if(_week IS NOT NULL AND NOT ({WEEK} <=> _week)) AS other_week_rows",
+        "count_if(_at < _start OR _at > _end) AS outside_rows")]).withColumnRenamed("run_id", "_found_id")
+    both = runs.join(found, F.expr("run_id <=> _found_id"), "full")
+    return both.selectExpr(
+        "coalesce(run_id, _found_id) AS run_id", "shard", WEEK, "started_at", "finished_at",
+        "coalesce(reports, 0) AS reports", "coalesce(unfinished_reports, 0) AS unfinished_reports", "reported_rows",
+        "coalesce(found_rows, 0) AS found_rows", "reported_rows - coalesce(found_rows, 0) AS missing_rows",
+        "coalesce(other_week_rows, 0) AS other_week_rows", "coalesce(outside_rows, 0) AS outside_rows")

@@ -476,3 +476,86 @@ SEARCH_PROJECTS_SQL = _with(_PROJECT_SIGNALS + f"""
 SELECT project_uid, project_name, postal_code, district_text, region_text, pressure_score, pressure_rank
 FROM pj_signals
 WHERE snapshot_week_id = (SELECT max(snapshot_week_id) FROM project_week_metrics) AND {_DEFAULT_MARKET}""")
+
+AGENCY_WEEK_METRICS_SQL = _with("""
+, whole AS (SELECT snapshot_week_id, listing_type, property_segment, count(*) AS n FROM listing_week_panel GROUP BY ALL)
+, gone AS (SELECT snapshot_week_id, listing_type, property_segment, agency_id, count(*) AS n
+           FROM disappeared_listings GROUP BY ALL)
+, g AS (
+  SELECT snapshot_week_id, min(snapshot_date) AS snapshot_date, listing_type, property_segment, agency_id,
+    count(*) AS n, sum(is_new_this_week) AS fresh, sum(is_clean_price_cut) AS cuts, sum(is_stale_60d) AS stale,
+    CAST(sum(CAST(price_per_area_value AS DECIMAL(26,2))) * 100 AS HUGEINT) AS psf, count(price_per_area_value) AS psf_n,
+    count(DISTINCT agent_id) AS agents, count(DISTINCT project_uid) AS projects
+  FROM listing_week_panel WHERE agent_id IS NOT NULL AND agency_id IS NOT NULL
+  GROUP BY snapshot_week_id, listing_type, property_segment, agency_id)
+SELECT g.snapshot_week_id, g.snapshot_date, g.listing_type, g.property_segment, g.agency_id, g.n, g.fresh,
+  coalesce(gone.n, 0), g.cuts, (2 * g.cuts * 10000 + g.n) // (2 * g.n) / 10000.0,
+  (2 * g.stale * 10000 + g.n) // (2 * g.n) / 10000.0,
+  CASE WHEN psf_n > 0 THEN (2 * psf + psf_n) // (2 * psf_n) / 100.0 END, agents, projects,
+  (2 * g.n * 10000 + whole.n) // (2 * whole.n) / 10000.0
+FROM g JOIN whole ON g.snapshot_week_id = whole.snapshot_week_id AND g.property_segment = whole.property_segment
+  AND g.listing_type IS NOT DISTINCT FROM whole.listing_type
+LEFT JOIN gone ON g.snapshot_week_id = gone.snapshot_week_id AND g.property_segment = gone.property_segment
+  AND g.listing_type = gone.listing_type AND g.agency_id = gone.agency_id""")
+
+LISTING_TYPE_SWITCHES_SQL = _with("""
+, typed AS (SELECT * FROM listing_week_panel WHERE listing_type IS NOT NULL)
+SELECT b.listing_id, a.snapshot_week_id, b.snapshot_week_id, a.listing_type, b.listing_type, a.price_value,
+  b.price_value, lower(trim(a.listing_type)) = lower(trim(b.listing_type)),
+  (SELECT min(snapshot_week_id) FROM listing_week_panel WHERE snapshot_week_id > a.snapshot_week_id),
+  b.is_new_this_week = 1
+FROM typed b JOIN typed a ON a.listing_id = b.listing_id AND a.listing_type <> b.listing_type
+  AND a.snapshot_week_id = (SELECT max(snapshot_week_id) FROM typed p
+                            WHERE p.listing_id = b.listing_id AND p.snapshot_week_id < b.snapshot_week_id)""")
+
+TIME_ON_MARKET_SQL = _with("""
+, lives AS (
+  SELECT p.listing_type, p.property_segment, min(week_index) AS a, max(week_index) AS z
+  FROM listing_week_panel p JOIN week_calendar USING (snapshot_week_id)
+  WHERE p.listing_type IS NOT NULL GROUP BY listing_id, p.listing_type, p.property_segment HAVING min(week_index) > 1)
+, spans AS (SELECT listing_type, property_segment, z - a + 1 AS weeks,
+                   z < (SELECT max(week_index) FROM week_calendar) AS departed FROM lives)
+, days AS (SELECT listing_type, property_segment, unnest(range(1, most + 1)) AS d
+         FROM (SELECT listing_type, property_segment, max(weeks) AS most FROM spans GROUP BY ALL))
+, risk AS (
+  SELECT d.listing_type, d.property_segment, d, count(*) AS at_risk,
+    count(*) FILTER (weeks = d AND departed) AS departed, count(*) FILTER (weeks = d AND NOT departed) AS censored
+  FROM days d JOIN spans s ON d.listing_type = s.listing_type AND d.property_segment = s.property_segment AND weeks >= d
+  GROUP BY d.listing_type, d.property_segment, d)
+SELECT listing_type, property_segment, d, at_risk, departed, censored,
+  product(1 - departed / at_risk) OVER (PARTITION BY listing_type, property_segment ORDER BY d) FROM risk""")
+
+MATCHED_PRICE_INDEX_SQL = _with("""
+, markets AS (SELECT DISTINCT listing_type, property_segment FROM listing_week_panel WHERE listing_type IS NOT NULL)
+, matched AS (
+  SELECT snapshot_week_id, listing_type, property_segment, count(*) AS pairs,
+    count(*) FILTER (price_value < prior_price_value) AS cuts, count(*) FILTER (price_value > prior_price_value) AS rises,
+    exp(avg(ln(price_value / prior_price_value))) - 1 AS change
+  FROM listing_week_panel
+  WHERE price_value > 0 AND prior_price_value > 0 AND price_value < 8.5 * prior_price_value
+    AND prior_price_value < 8.5 * price_value AND listing_type IS NOT NULL GROUP BY ALL)
+SELECT w.snapshot_week_id, k.listing_type, k.property_segment, coalesce(pairs, 0), coalesce(cuts, 0), coalesce(rises, 0),
+  change, 100 * product(1 + coalesce(change, 0)) OVER (
+    PARTITION BY k.listing_type, k.property_segment ORDER BY w.snapshot_week_id)
+FROM week_calendar w CROSS JOIN markets k LEFT JOIN matched m ON m.snapshot_week_id = w.snapshot_week_id
+  AND m.listing_type = k.listing_type AND m.property_segment = k.property_segment""")
+
+# Also reads view crawl_run. Unreadable times become NULL and never count as outside a run.
+_SECONDS = ("CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9:]{{8}}|T[0-9:]{{8}}Z)?') "
+            "THEN try_cast(replace(replace({0}, 'T', ' '), 'Z', '') AS TIMESTAMP) END")
+CRAWL_RUN_COVERAGE_SQL = f"""
+WITH runs AS (
+  SELECT run_id, count(*) AS reports, count(*) FILTER (finished_at IS NULL) AS unfinished, min(shard) AS shard,
+    min(snapshot_week_id) AS week, min(started_at) AS started_at, max(finished_at) AS finished_at, sum(rows_stored) AS stored
+  FROM (SELECT DISTINCT * FROM crawl_run) GROUP BY run_id)
+, ids AS (SELECT run_id FROM runs UNION SELECT run_id FROM search_snapshot)
+, found AS (
+  SELECT s.run_id, count(*) AS n,
+    count(*) FILTER (r.week IS NOT NULL AND s.snapshot_week_id IS DISTINCT FROM r.week) AS other,
+    count(*) FILTER ({_SECONDS.format('s.scraped_at')} < {_SECONDS.format('r.started_at')}
+                     OR {_SECONDS.format('s.scraped_at')} > {_SECONDS.format('r.finished_at')}) AS outside
+  FROM search_snapshot s LEFT JOIN runs r ON s.run_id IS NOT DISTINCT FROM r.run_id GROUP BY s.run_id)
+SELECT i.run_id, shard, week, started_at, finished_at, coalesce(reports, 0), coalesce(unfinished, 0), stored,
+  coalesce(n, 0), stored - coalesce(n, 0), coalesce(other, 0), coalesce(outside, 0)
+FROM ids i LEFT JOIN runs r ON i.run_id IS NOT DISTINCT FROM r.run_id
+LEFT JOIN found f ON i.run_id IS NOT DISTINCT FROM f.run_id"""

@@ -34,6 +34,17 @@ def _week(df: DataFrame, week: str | Column | None) -> Column:
     return F.lit(week) if isinstance(week, str) else week
 
 
+Market = tuple[str, str]
+Ordered = tuple[DataFrame, list[Column]]
+
+
+def in_market(df: DataFrame, market: Market | None) -> DataFrame:
+    """Rows of one (listing type, property segment); blank labels pass, None keeps every row."""
+    for c, value in zip(("listing_type", "property_segment"), market or ()):
+        df = df.where(F.col(c).isNull() | (F.col(c) == "") | (F.col(c) == value))
+    return df
+
+
 def latest_week(df: DataFrame) -> str:
     """The greatest week id as a value; raises ``EmptyPanelError`` when there is none."""
     row = df.agg(F.max(WEEK).alias("w")).first()
@@ -65,14 +76,20 @@ def market_trend(markets: DataFrame) -> DataFrame:
     return masked.orderBy(*_asc(SLICE))
 
 
-def project_report(projects: DataFrame, week: str | Column | None = None,
-                   min_listings: int = LIMITS.report_min_listings,
-                   limit: int = LIMITS.project_report_rows) -> DataFrame:
-    """Largest project groups of a week across markets, with pressure and cut figures."""
+def _project_rows(projects: DataFrame, week: str | Column | None, market: Market | None, min_listings: int) -> Ordered:
     wk = _week(projects, week)
     rows = projects.where((F.col(WEEK) == wk) & (F.col("active_listings") >= min_listings))
     order = [F.col("active_listings").desc_nulls_last(), F.col("pressure_score").desc_nulls_last(),
              F.col("price_cut_listings").desc_nulls_last(), *_asc(PROJECT_KEYS)]
+    return in_market(rows, market), order
+
+
+def project_report(projects: DataFrame, week: str | Column | None = None,
+                   min_listings: int = LIMITS.report_min_listings,
+                   limit: int = LIMITS.project_report_rows,
+                   market: Market | None = None) -> DataFrame:
+    """Largest project groups of a week, with pressure and cut figures."""
+    rows, order = _project_rows(projects, week, market, min_listings)
     return rows.orderBy(*order).limit(limit).select(
         "listing_type", "property_segment", "project_uid", "project_name", "project_group_type",
         "postal_code", "district_code", "district_text", "region_text", "pressure_score",
@@ -85,12 +102,18 @@ def project_report(projects: DataFrame, week: str | Column | None = None,
     )
 
 
-def district_report(districts: DataFrame, week: str | Column | None = None) -> DataFrame:
-    """Every district row of a week across markets, by pressure."""
+def _district_rows(districts: DataFrame, week: str | Column | None, market: Market | None) -> Ordered:
     wk = _week(districts, week)
     order = [F.col("pressure_score").desc_nulls_last(), F.col("active_listings").desc_nulls_last(),
              *_asc(["listing_type", "property_segment", "district_code", "district_text"])]
-    return districts.where(F.col(WEEK) == wk).orderBy(*order).select(
+    return in_market(districts.where(F.col(WEEK) == wk), market), order
+
+
+def district_report(districts: DataFrame, week: str | Column | None = None,
+                    market: Market | None = None) -> DataFrame:
+    """Every district row of a week, by pressure."""
+    rows, order = _district_rows(districts, week, market)
+    return rows.orderBy(*order).select(
         "listing_type", "property_segment", "district_code", "district_text", "region_text",
         "pressure_score", "active_listings",
         percent_half_up("price_cut_rate", 1).alias("price_cut_rate_pct"),
@@ -100,13 +123,19 @@ def district_report(districts: DataFrame, week: str | Column | None = None) -> D
     )
 
 
-def price_cut_report(cuts: DataFrame, week: str | Column | None = None,
-                     limit: int = LIMITS.price_cut_report_rows) -> DataFrame:
-    """Deepest ``ok`` cuts of a week; percentages at 2 dp also drive the order."""
+def _price_cut_rows(cuts: DataFrame, week: str | Column | None, market: Market | None) -> Ordered:
     wk = _week(cuts, week)
     rows = cuts.where((F.col(WEEK) == wk) & (F.col("quality_flag") == "ok")).withColumn(
         "price_change_pct", pct_change_half_up("price_value", "prior_price_value", 2))
     order = [F.col("price_change_pct").asc_nulls_first(), *_asc(["listing_type", "listing_id"])]
+    return in_market(rows, market), order
+
+
+def price_cut_report(cuts: DataFrame, week: str | Column | None = None,
+                     limit: int = LIMITS.price_cut_report_rows,
+                     market: Market | None = None) -> DataFrame:
+    """Deepest ``ok`` cuts of a week; percentages at 2 dp also drive the order."""
+    rows, order = _price_cut_rows(cuts, week, market)
     return rows.orderBy(*order).limit(limit).select(
         "listing_id", "listing_type", "property_segment", "project_name", "district_text", "bedrooms",
         "floor_area_sqft", "prior_price_value", "price_value", "price_change_abs", "price_change_pct",
@@ -149,27 +178,39 @@ def project_cut_history(cuts: DataFrame, project_uid: str | Column,
     )
 
 
-def duplicate_report(clusters: DataFrame, week: str | Column | None = None,
-                     limit: int = LIMITS.duplicate_report_rows) -> DataFrame:
-    """Largest duplicate clusters of a week across markets."""
+def _cluster_rows(clusters: DataFrame, week: str | Column | None, market: Market | None) -> Ordered:
     wk = _week(clusters, week)
     order = [F.col("candidate_listing_count").desc_nulls_last(), F.col("project_name").asc_nulls_first(),
              *_asc(CLUSTER_GRAIN)]
-    return clusters.where(F.col(WEEK) == wk).orderBy(*order).limit(limit).select(
+    return in_market(clusters.where(F.col(WEEK) == wk), market), order
+
+
+def duplicate_report(clusters: DataFrame, week: str | Column | None = None,
+                     limit: int = LIMITS.duplicate_report_rows,
+                     market: Market | None = None) -> DataFrame:
+    """Largest duplicate clusters of a week."""
+    rows, order = _cluster_rows(clusters, week, market)
+    return rows.orderBy(*order).limit(limit).select(
         "listing_type", "property_segment", "project_uid", "project_name", "district_text", "bedrooms",
         "area_bucket_sqft", "price_bucket", "agent_id", "candidate_listing_count", "min_price_value",
         "max_price_value", "avg_psf", "listing_ids",
     )
 
 
-def agent_report(agents: DataFrame, week: str | Column | None = None,
-                 min_listings: int = LIMITS.report_min_listings,
-                 limit: int = LIMITS.agent_report_rows) -> DataFrame:
-    """Agents with most active listings per project group in a week."""
+def _agent_rows(agents: DataFrame, week: str | Column | None, market: Market | None, min_listings: int) -> Ordered:
     wk = _week(agents, week)
     rows = agents.where((F.col(WEEK) == wk) & (F.col("active_listings") >= min_listings))
     order = [F.col("active_listings").desc_nulls_last(), F.col("price_cut_listings").desc_nulls_last(),
              *_asc(AGENT_KEYS)]
+    return in_market(rows, market), order
+
+
+def agent_report(agents: DataFrame, week: str | Column | None = None,
+                 min_listings: int = LIMITS.report_min_listings,
+                 limit: int = LIMITS.agent_report_rows,
+                 market: Market | None = None) -> DataFrame:
+    """Agents with most active listings per project group in a week."""
+    rows, order = _agent_rows(agents, week, market, min_listings)
     return rows.orderBy(*order).limit(limit).select(
         "listing_type", "property_segment", "project_uid", "project_name", "project_group_type",
         "postal_code", "district_text", "agent_id", "agent_license", "agency_id", "active_listings",
@@ -177,6 +218,42 @@ def agent_report(agents: DataFrame, week: str | Column | None = None,
     )
 
 
+MARKET_REPORT_COLUMNS = {
+    "listing_type": "string", "property_segment": "string", "project_uid": "string", "project_name": "string",
+    "district_text": "string", "listing_id": "bigint", "agent_id": "bigint", "listings": "bigint",
+    "price_cut_listings": "bigint", "pressure_score": "double", "price_change_pct": "double", "avg_psf": "double",
+}
+
+
+def market_report(projects: DataFrame, districts: DataFrame, cuts: DataFrame, clusters: DataFrame,
+                  agents: DataFrame, market: Market, week: str | Column | None = None,
+                  limits: ExportLimits = LIMITS) -> DataFrame:
+    """The five weekly reports of one market in one table, each row with its place in its report.
+
+    The market is chosen before any row limit, so a report is full whenever the market has
+    enough rows. Rows are cut to the report before they are numbered.
+    """
+    wk = _week(projects, week)
+    least = limits.report_min_listings
+
+    def lines(report: str, ordered: Ordered, limit: int | None, listings: str = "active_listings") -> DataFrame:
+        rows, order = ordered
+        top = rows if limit is None else rows.orderBy(*order).limit(limit)
+        top = top.withColumns({"position": F.row_number().over(Window.orderBy(*order)), "listings": F.expr(listings)})
+        return top.selectExpr(f"'{report}' AS report", "position", *[
+            f"CAST({c if c in top.columns else 'NULL'} AS {kind}) AS {c}" for c, kind in MARKET_REPORT_COLUMNS.items()])
+
+    return (
+        lines("projects", _project_rows(projects, wk, market, least), limits.project_report_rows)
+        .unionByName(lines("districts", _district_rows(districts, wk, market), None))
+        .unionByName(lines("price_cuts", _price_cut_rows(cuts, wk, market), limits.price_cut_report_rows, "NULL"))
+        .unionByName(lines("duplicates", _cluster_rows(clusters, wk, market), limits.duplicate_report_rows,
+                           "candidate_listing_count"))
+        .unionByName(lines("agents", _agent_rows(agents, wk, market, least), limits.agent_report_rows))
+        .orderBy("report", "position")
+    )
+
+
 def headline_totals(districts: DataFrame) -> DataFrame:
     """Per week: totals over all district rows and the mean district score.
 
@@ -228,12 +305,7 @@ def dashboard_slice(districts: DataFrame, week: str | Column | None = None,
                     listing_type: str = "SALE", segment: str = "PRIVATE_NON_LANDED") -> DataFrame:
     """District rows of one week and market; blank market labels pass the filter."""
     wk = _week(districts, week)
-
-    def matches(c: str, value: str) -> Column:
-        return F.col(c).isNull() | (F.col(c) == "") | (F.col(c) == value)
-
-    return districts.where((F.col(WEEK) == wk) & matches("listing_type", listing_type)
-                           & matches("property_segment", segment))
+    return in_market(districts.where(F.col(WEEK) == wk), (listing_type, segment))
 
 
 def listing_history(panel: DataFrame, gone: DataFrame, calendar: DataFrame) -> DataFrame:

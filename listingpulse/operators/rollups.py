@@ -336,6 +336,34 @@ def agent_project_week_metrics(panel: DataFrame, settings: EngineSettings = Engi
     })
 
 
+AGENCY_KEYS = [*SLICE, "agency_id"]
+AGENCY_COLUMNS = [
+    "snapshot_week_id", "snapshot_date", "listing_type", "property_segment", "agency_id", "active_listings",
+    "new_listings", "disappeared_listings", "price_cut_listings", "price_cut_rate", "stale_60d_share",
+    "avg_psf", "distinct_agents", "distinct_projects", "slice_share",
+]
+
+
+def agency_week_metrics(panel: DataFrame, gone: DataFrame, markets: DataFrame,
+                        settings: EngineSettings = EngineSettings()) -> DataFrame:
+    """Agencies per slice: inventory, lifecycle, clean cuts and share of all the slice's listings.
+
+    ``markets`` is the market rollup, whose listings are the whole of each share. Listings
+    without an agent or an agency belong to that whole only.
+    """
+    g = _grouped(panel.where("agent_id IS NOT NULL AND agency_id IS NOT NULL"), AGENCY_KEYS, settings.value_scale, [
+        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
+        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
+    ], AGENCY_COLUMNS)
+    g = null_safe_join(g, gone.groupBy(*AGENCY_KEYS).agg(F.expr("count(1) AS _gone")), AGENCY_KEYS)
+    g = null_safe_join(g, markets.selectExpr(*SLICE, "active_listings AS _slice"), SLICE, "inner",
+                       null_safe=("listing_type",))
+    return finish(g, AGENCY_COLUMNS, {
+        "disappeared_listings": "coalesce(_gone, 0)",
+        "slice_share": ratio_half_up_sql("active_listings", "_slice", 4),
+    })
+
+
 def approx_slice_distinct_counts(panel: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct projects, districts, agents and agencies per slice.
 

@@ -217,10 +217,8 @@ def _district_order_key(prefix: str) -> Column:
     )
 
 
-def project_district_gap(
-    project_signals: DataFrame, districts: DataFrame
-) -> DataFrame:
-    """Project score minus the score of its first matching district of the same slice.
+def with_benchmark(project_signals: DataFrame, districts: DataFrame) -> DataFrame:
+    """Adds code and text of each project's benchmark district, and ``district_gap`` to its score.
 
     A district matches on code (NULL equals NULL) or on text; the first in order of
     score desc, active desc, code, text wins. The best district per (slice, code)
@@ -254,8 +252,61 @@ def project_district_gap(
     code_first = F.col("bt_score").isNull() | (
         F.col("bc_score").isNotNull() & (_district_order_key("bc_") <= _district_order_key("bt_"))
     )
-    district_score = F.when(code_first, F.col("bc_score")).otherwise(F.col("bt_score"))
-    return j.select(*PROJECT_KEYS, (_zero("pressure_score") - district_score).alias("district_gap"))
+
+    def picked(c: str) -> Column:
+        return F.when(code_first, F.col(f"bc_{c}")).otherwise(F.col(f"bt_{c}"))
+
+    return j.select(*p.columns, picked("code").alias("benchmark_code"), picked("text").alias("benchmark_text"),
+                    (_zero("pressure_score") - picked("score")).alias("district_gap"))
+
+
+def project_district_gap(project_signals: DataFrame, districts: DataFrame) -> DataFrame:
+    """Project score minus the score of its benchmark district (see ``with_benchmark``)."""
+    return with_benchmark(project_signals, districts).select(*PROJECT_KEYS, "district_gap")
+
+
+def project_district_gap_audit(project_signals: DataFrame, districts: DataFrame) -> DataFrame:
+    """Projects without a benchmark district, or with one of another code or text.
+
+    Such rows show that labels drifted apart between the project and district tables.
+    """
+    same_code, same_text = "benchmark_code <=> district_code", "benchmark_text <=> district_text"
+    drift = (f"CASE WHEN district_gap IS NULL THEN 'no_district' WHEN NOT ({same_text}) THEN 'other_text' "
+             f"WHEN NOT ({same_code}) THEN 'other_code' END AS drift")
+    return with_benchmark(project_signals, districts).selectExpr(
+        *PROJECT_KEYS, drift, "benchmark_code", "benchmark_text", "district_gap").where("drift IS NOT NULL")
+
+
+# ---------------------------------------------------------------- leaderboard
+
+LEADERBOARD_COLUMNS = {
+    "snapshot_week_id": "string", "listing_type": "string", "property_segment": "string",
+    "project_uid": "string", "project_name": "string", "project_group_type": "string",
+    "district_code": "string", "district_text": "string", "region_text": "string", "postal_code": "string",
+    "pressure_score": "double", "pressure_rank": "int", "pressure_percentile": "double", "rank_move": "int",
+    "pressure_delta": "double", "active_listings": "bigint", "active_delta": "bigint",
+    "price_cut_rate": "double", "stale_60d_share": "double", "duplicate_candidate_listings": "bigint",
+    "top_agent_share": "double", "distinct_districts": "bigint", "confidence": "string",
+    "direction": "string", "reasons": "string", "district_gap": "double",
+}
+
+
+def pressure_leaderboard(regions: DataFrame, districts: DataFrame, projects: DataFrame,
+                         rules: ReasonRules = ReasonRules()) -> DataFrame:
+    """Regions, districts and projects by pressure, with movement, confidence and reasons.
+
+    Projects also carry the gap to their district. Columns that a level lacks are NULL.
+    """
+    def lines(signals: DataFrame, level: SignalLevel) -> DataFrame:
+        told = signals.withColumn("reasons", F.expr(reason_text_sql(rules)))
+        return told.selectExpr(f"'{level.name}' AS level", *[
+            f"CAST({c if c in told.columns else 'NULL'} AS {kind}) AS {c}" for c, kind in LEADERBOARD_COLUMNS.items()])
+
+    board = lines(rank_signals(regions, REGION), REGION).unionByName(
+        lines(rank_signals(districts, DISTRICT), DISTRICT)).unionByName(
+        lines(with_benchmark(rank_signals(projects, PROJECT), districts), PROJECT))
+    return board.orderBy("level", *SLICE, F.col("pressure_score").desc(), F.col("active_listings").desc(),
+                         *[c for c in PROJECT_KEYS if c not in SLICE])
 
 
 # ---------------------------------------------------------------- market views
@@ -438,10 +489,9 @@ def project_drilldown(
     """
     uid = F.lit(project_uid) if isinstance(project_uid, str) else project_uid
     sig = rank_signals(trends, PROJECT)
-    gap = project_district_gap(sig, districts)
-    sig = null_safe_join(sig, gap, PROJECT_KEYS, "left", null_safe=("listing_type", "project_name", "district_code"))
     one = sig.where((F.col("project_uid") == uid) & (F.col("listing_type") == listing_type)
                     & (F.col("property_segment") == segment))
+    one = with_benchmark(one, districts)
     last = Window.partitionBy("project_uid").orderBy(
         F.col(WEEK).desc(), *[F.col(c).asc_nulls_first() for c in PROJECT_KEYS])
     return one.select(

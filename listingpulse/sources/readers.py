@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from listingpulse.sources.schemas import SOURCES
+from listingpulse.sources.schemas import CRAWL_RUN_SCHEMA, SOURCES
 
 
 class MissingSourceError(RuntimeError):
@@ -82,6 +82,14 @@ def read_sources(spark: SparkSession, root: str, fmt: str = "parquet") -> Source
     return Sources(frames["search_snapshot"], frames["listing_identity"], frames["detail_project"])
 
 
+def read_crawl_runs(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The crawler's own reports of its runs, which only the crawl checks need."""
+    raw = _try_read(spark, root, "crawl_run", fmt)
+    if raw is None:
+        raise MissingSourceError(f"crawl_run not found under {root}")
+    return _declared(raw, CRAWL_RUN_SCHEMA)
+
+
 LOAD_REPORT_SCHEMA = StructType([
     StructField("source", StringType(), False),
     StructField("present", BooleanType(), False),

@@ -53,6 +53,14 @@ PROJECT_SCHEMA = _schema(
     order=PROJECT_COLUMNS,
 )
 
+CRAWL_RUN_COLUMNS = ["report_id", "run_id", "snapshot_week_id", "shard", "started_at", "finished_at", "rows_stored"]
+CRAWL_RUN_SCHEMA = _schema(
+    longs=["report_id", "rows_stored"],
+    doubles=[],
+    strings=["run_id", "snapshot_week_id", "shard", "started_at", "finished_at"],
+    order=CRAWL_RUN_COLUMNS,
+)
+
 # Source name -> (declared schema, required?)
 SOURCES = {
     "search_snapshot": (OBSERVATION_SCHEMA, True),

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ("search_snapshot", "listing_identity", "detail_project")
+SOURCE_TABLES = ("search_snapshot", "listing_identity", "detail_project", "crawl_run")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -74,6 +74,11 @@ CASES = {
     "project_cut_history": R.PROJECT_CUT_HISTORY_SQL,
     "region_trend_grid": R.REGION_TREND_GRID_SQL,
     "search_projects": R.SEARCH_PROJECTS_SQL,
+    "agency_week_metrics": R.AGENCY_WEEK_METRICS_SQL,
+    "listing_type_switches": R.LISTING_TYPE_SWITCHES_SQL,
+    "time_on_market": R.TIME_ON_MARKET_SQL,
+    "matched_price_index": R.MATCHED_PRICE_INDEX_SQL,
+    "crawl_run_coverage": R.CRAWL_RUN_COVERAGE_SQL,
 }
 
 ORDERED = {
