@@ -45,7 +45,7 @@ def test_build_writes_and_commits_every_table(spark, small, out):
     week = read_table(spark, out, "week_calendar").agg(F.max("snapshot_week_id")).first()[0]
     one = read_table(spark, out, "listing_week_panel", week)
     assert one.select("snapshot_week_id").distinct().collect()[0][0] == week
-    assert "PartitionFilters: [isnotnull(snapshot_week_id" in one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(folder_snapshot_week_id" in one._jdf.queryExecution().executedPlan().toString()
 
 
 def test_rebuild_gives_same_tables_and_failed_build_keeps_previous(spark, small, out, scratch):
