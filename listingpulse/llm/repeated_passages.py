@@ -3,11 +3,13 @@
 A suffix array of all words would hold one suffix for each. Here only suffixes stay that begin at
 a minimiser: the place whose next few words have the smallest hash within a window. Where two
 texts agree for long enough they choose the same places, so every shared passage keeps a
-suffix. All suffixes are sorted across the cluster, neighbours are compared, and each match is
-extended to the right and to the left, for which a suffix carries the words on both sides.
+suffix. All suffixes are sorted across the cluster, and those that begin alike stand together. A few
+of them are compared each with each, and every match is extended to the right and to the left, for
+which a suffix carries the words on both sides.
 
-Equal suffixes may lie in several tasks, so a passage that very many documents share is no
-burden for any of them. Every suffix meets only its neighbours, never all others like it.
+Where many suffixes begin alike, or may go on in another task, comparing all pairs would cost too
+much. There each window of ``least_words`` words around a suffix is reduced to a hash, and windows
+whose hash occurs in two documents are shared. So no match is lost, however many documents have it.
 """
 
 from __future__ import annotations
@@ -22,15 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from listingpulse.llm.storage import stored
-from listingpulse.llm.words import SPACED, hash_words, shingles, text_bytes, text_groups
+from listingpulse.llm.words import SPACED, hash_words, mixed, powers, shingles, text_bytes, text_groups
 
 
 @dataclass(frozen=True)
 class Passages:
     """Passages of ``least_words`` or more are found; places are chosen by runs of ``seed_words``.
 
-    Each suffix is compared with so many ``neighbours`` on either side. One is enough for a passage
-    that is alike everywhere; more help where many versions of a text share different parts.
+    A suffix is compared with up to so many ``neighbours``; where more begin alike, hashes of windows
+    find the same passages. The number changes only what that costs.
     """
 
     least_words: int = 50
@@ -42,9 +44,9 @@ class Passages:
         return self.least_words - self.seed_words + 1
 
 
-MATCH_SCHEMA = "doc_id long, begin long, end long, other_id long, suffix binary"
+MATCH_SCHEMA = "doc_id long, begin long, end long, other_id long, window long, low boolean"
 _SEED = 4  # 16-bit numbers in front of a suffix: the hash of its first words
-_OVERLAP = 64
+_REACH = 2  # 16-bit numbers behind it: how far before it the first and the last of its windows begin
 
 
 def _over_window(x: np.ndarray, width: int, choose) -> np.ndarray:
@@ -62,21 +64,38 @@ def minimisers(seeds: np.ndarray, window: int) -> np.ndarray:
     least = _over_window(seeds, window, np.minimum)
     edge = np.zeros(window - 1, np.uint64)
     chosen = seeds == _over_window(np.concatenate([edge, least, edge]), window, np.maximum)
-    # One word over and over would choose every place; one in each window does.
+    # One word over and over would choose every place; both ends and one in each window do.
     new = np.concatenate([[True], seeds[1:] != seeds[:-1]])
     since = np.arange(len(seeds)) - np.maximum.accumulate(np.where(new, np.arange(len(seeds)), 0))
-    return np.flatnonzero(chosen & (since % window == 0))
+    return np.flatnonzero(chosen & ((since % window == 0) | np.concatenate([new[1:], [True]])))
+
+
+def reach(at: np.ndarray, seeds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far before each chosen place the first and the last window begin that have their least seed there.
+
+    Every window belongs to one place; a place without any has a first below its last.
+    """
+    first, last = at - window + 1, at.copy()
+    for step in range(1, min(window, len(at))):
+        a, b = at[:-step], at[step:]
+        near, earlier = b - a < window, seeds[:-step] <= seeds[step:]
+        if not near.any():
+            break
+        first[step:] = np.where(near & earlier, np.maximum(first[step:], a + 1), first[step:])
+        last[:-step] = np.where(near & ~earlier, np.minimum(last[:-step], b - window), last[:-step])
+    return at - first, at - last
 
 
 def suffixes(text: pa.Array, how: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and content of each sparse suffix. The content is a row of 16-bit numbers:
-    seed, the words from there on, and the words before it, nearest first; 0 stands for none."""
+    seed, the words from there on, the words before it, nearest first, and its reach; 0 stands for no word."""
     words, before, _ = hash_words(*text_bytes(text), SPACED)
     seeds, _ = shingles(words, np.array([0, len(words)]), how.seed_words)
     at = minimisers(seeds, how.window) if len(words) >= how.seed_words else np.empty(0, np.int64)
+    first, last = reach(at, seeds[at], how.window)
     owner = np.searchsorted(before, at, "right") - 1
     fits = at + how.seed_words <= before[owner + 1]
-    at, owner = at[fits], owner[fits]
+    at, owner, own = at[fits], owner[fits], np.stack([first, last], axis=1)[fits].astype(np.uint16)
     short = np.concatenate([words >> np.uint64(48), [np.uint64(0)]]).astype(np.uint16)
     short[:-1] = np.maximum(short[:-1], 1)
 
@@ -86,26 +105,26 @@ def suffixes(text: pa.Array, how: Passages) -> tuple[np.ndarray, np.ndarray, np.
 
     after = around(at[:, None] + np.arange(how.least_words))
     ahead = around(at[:, None] - 1 - np.arange(how.window))
-    return owner, at - before[owner], np.hstack([seeds[at].view(np.uint16).reshape(-1, _SEED), after, ahead])
+    return owner, at - before[owner], np.hstack([seeds[at].view(np.uint16).reshape(-1, _SEED), after, ahead, own])
 
 
 def shared(a: np.ndarray, b: np.ndarray, how: Passages) -> tuple[np.ndarray, np.ndarray]:
     """How many words two suffixes with the same seed (rows of a and b) share to the left and to the right."""
     same = (a == b) & (a != 0)
     run = lambda x: np.where(x.all(axis=1), x.shape[1], x.argmin(axis=1))
-    right, left = run(same[:, _SEED : _SEED + how.least_words]), run(same[:, _SEED + how.least_words :])
+    right, left = run(same[:, _SEED : _SEED + how.least_words]), run(same[:, _SEED + how.least_words : -_REACH])
     return left, right
 
 
-def compare(ids: np.ndarray, places: np.ndarray, rows: np.ndarray, first: int, how: Passages) -> list[np.ndarray]:
-    """Matches of sorted suffixes with their neighbours in other documents; pairs before ``first`` are known.
+def compare(ids: np.ndarray, places: np.ndarray, rows: np.ndarray, how: Passages) -> list[np.ndarray]:
+    """Matches of sorted suffixes with those in other documents that begin alike: doc_id, begin, end, other_id.
 
     All matches of a suffix hold its place, so together they are one stretch.
     """
+    seeds = np.ascontiguousarray(rows[:, :_SEED]).view(np.uint64).ravel()
     begin, end, other = places.copy(), places.copy(), np.full(len(ids), np.iinfo(np.int64).max)
     for step in range(1, min(how.neighbours, len(ids) - 1) + 1):
-        b = np.arange(max(first, step), len(ids))
-        b = b[(ids[b] != ids[b - step]) & (rows[b, :_SEED] == rows[b - step, :_SEED]).all(axis=1)]
+        b = np.flatnonzero((seeds[step:] == seeds[:-step]) & (ids[step:] != ids[:-step])) + step
         left, right = shared(rows[b], rows[b - step], how)
         long = left + right >= how.least_words
         b, left, right = b[long], left[long], right[long]
@@ -116,9 +135,32 @@ def compare(ids: np.ndarray, places: np.ndarray, rows: np.ndarray, first: int, h
     return [ids[found], begin[found], end[found], other[found]]
 
 
+def windows(ids: np.ndarray, places: np.ndarray, rows: np.ndarray, how: Passages) -> list[np.ndarray]:
+    """All windows that belong to suffixes: doc_id, begin, hash, and whether the id is one of the two smallest here."""
+    right, left = rows[:, _SEED : _SEED + how.least_words], rows[:, _SEED + how.least_words : -_REACH]
+    words = np.hstack([left[:, how.window - 2 :: -1], right])
+    up, down = powers(words.shape[1] + 1)
+    sums = np.zeros((len(ids), words.shape[1] + 1), np.uint64)
+    np.cumsum(mixed(words.astype(np.uint64)) * up[:-1], axis=1, out=sums[:, 1:])
+    hashes = mixed((sums[:, how.least_words :] - sums[:, : how.window]) * down[: how.window])
+    back = np.arange(how.window)[::-1]  # how far before its suffix each window begins
+    first, last = rows[:, -2:-1].astype(np.int64), rows[:, -1:].astype(np.int64)
+    whole = ((left != 0).sum(axis=1)[:, None] >= back) & ((right != 0).sum(axis=1)[:, None] >= how.least_words - back)
+    row, column = np.nonzero(whole & (back <= first) & (back >= last))
+    ids, begin, hashes = ids[row], places[row] - back[column], hashes[row, column]
+    order = np.lexsort((ids, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    other = new.copy()
+    other[1:] |= ids[order[1:]] != ids[order[:-1]]
+    rank = np.cumsum(other)
+    low = np.zeros(len(order), bool)
+    low[order] = other & (rank - np.maximum.accumulate(np.where(new, rank, 0)) < 2)
+    return [ids, begin, hashes.view(np.int64), low]
+
+
 def matches(docs: DataFrame, how: Passages) -> DataFrame:
-    """All matches of neighbours: doc_id, begin, end, other_id."""
-    spark = docs.sparkSession
+    """Stretches that cover all words of shared passages: doc_id, begin, end, other_id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,36 +170,48 @@ def matches(docs: DataFrame, how: Passages) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first).take(pa.array(owner)), pa.array(at), content.cast(pa.binary())], names=["doc_id", "place", "suffix"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, places, rows, content = np.empty(0, np.int64), np.empty(0, np.int64), None, []
-        edge = lambda i: pa.RecordBatch.from_arrays([pa.array([ids[i]]), pa.array([places[i]]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([rows[i].tobytes()], pa.binary())], names=["doc_id", "begin", "end", "other_id", "suffix"])
+        names = ["doc_id", "begin", "end", "other_id", "window", "low"]
+
+        def hashed(*part: np.ndarray) -> pa.RecordBatch:
+            ids, begin, hashes, low = map(pa.array, windows(*part, how))
+            return pa.RecordBatch.from_arrays([ids, begin, pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.int64()), hashes, low], names=names)
+
+        rest, crowded = None, None
         for batch in batches:
             if not len(batch):
                 continue
-            content = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(len(batch), -1)
-            begun, old = rows is not None, len(ids[-_OVERLAP:])
-            ids = np.concatenate([ids[-_OVERLAP:], batch.column(0).to_numpy()])
-            places = np.concatenate([places[-_OVERLAP:], batch.column(1).to_numpy()])
-            rows = np.concatenate([rows[-_OVERLAP:], content]) if begun else content
-            if not begun:
-                yield edge(0)
-            found = compare(ids, places, rows, old, how)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.nulls(len(found[0]), pa.binary())], names=["doc_id", "begin", "end", "other_id", "suffix"])
-        if rows is not None:
-            yield edge(-1)
+            part = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(len(batch), -1)]
+            part = part if rest is None else [np.concatenate(x) for x in zip(rest, part)]
+            seeds = np.ascontiguousarray(part[2][:, :_SEED]).view(np.uint64).ravel()
+            begins = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]]))
+            sizes = np.diff(np.append(begins, len(seeds)))
+            crowded = seeds[0] if crowded is None else crowded  # the first ones may have begun in another task
+            many = (sizes > how.neighbours + 1) | (seeds[begins] == crowded)
+            crowded = seeds[-1] if many[-1] else crowded
+            waits = np.arange(len(seeds)) >= (len(seeds) if many[-1] else begins[-1])
+            many = np.repeat(many, sizes)
+            rest = [x[waits] for x in part]
+            found = compare(*[x[~many & ~waits] for x in part], how)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.nulls(len(found[0]), pa.int64()), pa.nulls(len(found[0]), pa.bool_())], names=names)
+            if many.any():
+                yield hashed(*[x[many] for x in part])
+        if rest is not None and len(rest[0]):
+            yield hashed(*rest)  # the last ones may go on in another task
 
     order = ["suffix", "place", "doc_id"]
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.mapInArrow(cut, "doc_id long, place long, suffix binary").repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(ordered.mapInArrow(joined, MATCH_SCHEMA), "suffix-matches")
 
-    # Neighbours in different tasks: the first and the last suffix of each task, two for each.
-    edges = sorted((bytes(r.suffix), r.begin, r.doc_id) for r in found.where("suffix is not null").collect())
-    found = found.where("suffix is null").drop("suffix")
-    if not edges:
-        return found
-    rows = np.frombuffer(b"".join(e[0] for e in edges), np.uint16).reshape(len(edges), -1)
-    more = compare(np.array([e[2] for e in edges]), np.array([e[1] for e in edges]), rows, 0, how)
-    return found.unionByName(spark.createDataFrame(list(zip(*[x.tolist() for x in more])), "doc_id long, begin long, end long, other_id long"))
+    # Each task names its two smallest ids of a window, so the smallest two of all are among them.
+    holders = found.where("low").groupBy("window").agg(F.slice(F.sort_array(F.collect_set("doc_id")), 1, 2).alias("ids")).where("size(ids) > 1")
+    # Stored, so that the join can deal the many places of one window over several tasks.
+    holders = stored(holders.select("window", F.col("ids")[0].alias("least"), F.col("ids")[1].alias("next")), "shared-windows")
+    common = found.where("window is not null").select("doc_id", "begin", "window").join(holders, "window").select(
+        "doc_id", "begin", (F.col("begin") + how.least_words).alias("end"),
+        F.when(F.col("least") == F.col("doc_id"), F.col("next")).otherwise(F.col("least")).alias("other_id"),
+    )
+    return found.where("window is null").select("doc_id", "begin", "end", "other_id").unionByName(common)
 
 
 def find_repeated_passages(docs: DataFrame, how: Passages = Passages()) -> DataFrame:
@@ -165,7 +219,8 @@ def find_repeated_passages(docs: DataFrame, how: Passages = Passages()) -> DataF
 
     Words stand between white space, with A-Z as a-z; ``begin`` and ``end`` count them from 0, the
     end exclusive. Each row is a stretch of words covered by matches of at least
-    ``least_words`` words; ``other_id`` is the smallest id met that has a part of it. A document
+    ``least_words`` words; ``other_id`` is the smallest id of another
+    document that has such a match with it. A document
     that repeats only itself has no row, and neither have null, empty and short texts or rows
     without an id. Ids are expected once each; rows with equal ids count as one document.
     """

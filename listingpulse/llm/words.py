@@ -60,6 +60,11 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base of polynomial hashes, and of its inverse."""
+    return _Powers.of(n)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each begins; null counts as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -92,6 +92,39 @@ def test_shared_passages(docs, empty):
     assert find_repeated_passages(empty).count() == 0
 
 
+def repeated_words(texts: list[str], least: int = 50) -> dict[tuple[int, int], int]:
+    """Each word (text, place) within a window that another text has too, and the smallest id of those."""
+    places = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - least + 1):
+            places.setdefault(tuple(words[at : at + least]), []).append((i, at))
+    found = {}
+    for spots in places.values():
+        for i, at in spots:
+            others = [j for j, _ in spots if j != i]
+            for k in range(at, at + least) if others else ():
+                found[i, k] = min([found.get((i, k), others[0]), *others])
+    return found
+
+
+def test_shared_passages_among_many_that_begin_alike(spark):
+    passage = prose(1, 60)
+    texts = [" ".join(f"{prose(100 + i, 5)} {passage}" for i in range(100)), f"{prose(7, 20)} {passage}"]
+    words = prose(8, 150).split()
+    for i in range(120):  # versions of one text, each with a few other words
+        version = words[:]
+        for k in random.Random(i).sample(range(150), 3):
+            version[k] = f"new{i % 40}x{k}"
+        texts.append(" ".join(version))
+    texts += [f"{prose(9, 9)} {'so ' * n}{prose(10, 40)}" for n in (12, 15, 70, 130)]
+    expected = repeated_words(texts)
+    rows = find_repeated_passages(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, k) for r in rows for k in range(r.begin, r.end)} == set(expected)
+    for r in rows:
+        assert r.other_id == min(expected[r.doc_id, k] for k in range(r.begin, r.end))
+
+
 def near_components(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():
