@@ -8,9 +8,10 @@
 3. Within a group, full sets decide. The components of the confirmed links are the result.
 
 Groups are compared in tasks of bounded size. A larger group is dealt over several tasks, which
-share some of its members as pivots: these tie together what lies in different tasks. Members
-that are still apart from the group's main component then go to all of its tasks, so that no
-link is lost to the division.
+share some of its members as pivots: these tie together what lies in different tasks. What is
+still apart in such a group is joined on the rarest shingles of each set, of which two documents
+that are alike enough have one in common. So no link within a group is lost to its division, and a
+template that all of its members share brings none of them together.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ class NearDuplicates:
     pivots: int = 64
 
 
+_SLOTS = 1 << 16  # counters for how often shingles are used
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key string, signature binary, bands array<long>"
 
 
@@ -92,16 +94,16 @@ def sketch(docs: DataFrame, how: NearDuplicates) -> DataFrame:
     return docs.mapInArrow(sketched, SKETCH_SCHEMA)
 
 
-def dealt(rows: DataFrame, group: str, how: NearDuplicates, everywhere: str | None = None) -> DataFrame:
+def dealt(rows: DataFrame, group: str, how: NearDuplicates) -> DataFrame:
     """Rows of groups with two or more members, sorted so that those to be compared stand together.
 
     Adds ``task``. Groups of more than ``most_in_task`` rows get several tasks, and about
-    ``pivots`` of their rows go to all of these, or those that the condition ``everywhere`` names.
+    ``pivots`` of their rows go to all of these.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / how.most_in_task).cast("int")
     own = F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    is_pivot = F.expr(everywhere) if everywhere else F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < how.pivots
+    is_pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < how.pivots
     to = F.when((parts > 1) & is_pivot, F.sequence(F.lit(0), parts - 1)).otherwise(own)
     return (
         rows.join(sizes, group).withColumn("part", F.explode(to))
@@ -173,10 +175,10 @@ def candidate_links(members: DataFrame, how: NearDuplicates) -> DataFrame:
     return rows.mapInArrow(compared, "a long, b long")
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, how: NearDuplicates, everywhere: str | None = None) -> DataFrame:
+def confirmed_links(docs: DataFrame, groups: DataFrame, how: NearDuplicates) -> DataFrame:
     """Links (a, b) that hold together those of a group (node, component) whose full sets are alike enough."""
 
-    tasks = dealt(groups.withColumnRenamed("node", "doc_id"), "component", how, everywhere)
+    tasks = dealt(groups.withColumnRenamed("node", "doc_id"), "component", how)
     rows = docs.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +202,80 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, how: NearDuplicates, eve
     return rows.mapInArrow(compared, "a long, b long")
 
 
+def rare_shingles(texts: DataFrame, how: NearDuplicates) -> DataFrame:
+    """The rarest shingles of each of ``texts`` (component, own, doc_id, text), with their place and the set's size.
+
+    Any order that is the same for all sets is right. This one goes by how often a slot of shingles
+    is used, so that what many texts share comes last.
+    """
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_SLOTS, np.int64)
+        for batch in batches:
+            for first, last in text_groups(batch.column(0), 2 << 20):
+                sets, _ = shingle_sets(batch.column(0).slice(first, last - first), how.width)
+                counts += np.bincount((sets % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    uses = np.zeros(_SLOTS, np.int64)
+    table = texts.select("text").mapInArrow(used, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    uses[table["slot"].to_numpy()] = table["n"].to_numpy()
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in text_groups(batch.column(3), 2 << 20):
+                sets, offsets = shingle_sets(batch.column(3).slice(first, last - first), how.width)
+                sizes = np.diff(offsets)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((sets, uses[(sets % np.uint64(_SLOTS)).astype(np.int64)], owner))
+                place = np.arange(len(sets)) - offsets[owner]
+                rare = 100 * place <= (100 - how.percent) * sizes[owner]
+                rows = pa.array(owner[rare] + first)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(i).take(rows) for i in range(3)), pa.array(sizes[owner[rare]]), pa.array(place[rare]), pa.array(sets[order][rare].view(np.int64))],
+                    names=["component", "own", "doc_id", "size", "place", "shingle"],
+                )
+
+    return texts.select("component", "own", "doc_id", "text").mapInArrow(chosen, "component long, own long, doc_id long, size long, place long, shingle long")
+
+
+def possible_pairs(texts: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Pairs (a, b) of one component but different ``own`` that may be alike enough; all that are, are among them.
+
+    The first shingle that two sets have in common, in the order of :func:`rare_shingles`, has all
+    the others behind it in both, so its places bound how many these are.
+    """
+    rare = stored(rare_shingles(texts, how), "rare-shingles")
+    keys = ["component", "shingle"]
+    met = rare.groupBy(*keys).agg(F.min("own").alias("least"), F.max("own").alias("most"), F.count("*").alias("n")).where("least <> most")
+    # A shingle of many sets gets several parts: the smaller set of a pair is in one, the larger in all.
+    rare = settled(rare.join(met.select(*keys, F.ceil(F.col("n") / how.most_in_task).alias("parts")), keys))
+    small = rare.where(f"{100 + how.percent} * place <= {100 - how.percent} * size").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    large = rare.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return small.alias("x").join(large.alias("y"), [*keys, "part"]).where(
+        "x.own <> y.own and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id)"
+        f" and {100 + how.percent} * least(x.size - x.place, y.size - y.place) >= {how.percent} * (x.size + y.size)"
+    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
+def links_between(docs: DataFrame, found: DataFrame, how: NearDuplicates) -> DataFrame:
+    """All links (a, b) within groups between documents of different ``own``: found has doc_id, component, own."""
+    pairs = possible_pairs(docs.join(found, "doc_id"), how)
+    text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (x, begin_x), (y, begin_y) = (shingle_sets(batch.column(i), how.width) for i in (2, 3))
+            common = np.array([
+                len(np.intersect1d(x[begin_x[i] : begin_x[i + 1]], y[begin_y[i] : begin_y[i + 1]], assume_unique=True)) for i in range(len(batch))
+            ], np.int64)
+            alike = 100 * common >= how.percent * (np.diff(begin_x) + np.diff(begin_y) - common)
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
+
+    return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
+
+
 def confirmed_components(docs: DataFrame, groups: DataFrame, how: NearDuplicates) -> DataFrame:
     """Components (node, component) of all confirmed links within groups (node, component)."""
     links = settled(confirmed_links(docs, groups, how))
@@ -208,10 +284,10 @@ def confirmed_components(docs: DataFrame, groups: DataFrame, how: NearDuplicates
     if large.isEmpty():
         return components
     found = groups.join(large, "component").join(components.withColumnRenamed("component", "own"), "node", "left")
-    found = settled(found.withColumn("own", F.coalesce("own", "node")))
-    main = found.groupBy("component", "own").count().groupBy("component").agg(F.max_by("own", "count").alias("main"))
-    more = confirmed_links(docs, found.join(main, "component"), how, everywhere="own <> main")
-    return connected_components(links.unionByName(more))
+    found = found.select(F.col("node").alias("doc_id"), "component", F.coalesce("own", "node").alias("own"))
+    apart = found.groupBy("component").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least <> most")
+    found = settled(found.join(apart.select("component"), "component"))
+    return components if found.isEmpty() else connected_components(links.unionByName(links_between(docs, found, how)))
 
 
 def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:

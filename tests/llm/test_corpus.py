@@ -12,7 +12,7 @@ import pytest
 from listingpulse.llm.decontamination import find_items, without_benchmark
 from listingpulse.llm.exact_dedup import find_copies, without_copies
 from listingpulse.llm.license_scan import scan_licenses
-from listingpulse.llm.near_dedup import NearDuplicates, find_near_duplicates
+from listingpulse.llm.near_dedup import NearDuplicates, find_near_duplicates, possible_pairs
 from listingpulse.llm.pii import find_personal_data
 from listingpulse.llm.repeated_passages import find_repeated_passages
 from listingpulse.llm.source_mixing import Mixture, mix_sources
@@ -155,6 +155,18 @@ def test_near_duplicates_even_if_groups_are_divided(spark, empty):
     assert find_near_duplicates(empty).count() == 0
 
 
+def test_pages_of_one_template_are_not_all_compared(spark):
+    template = prose(1, 160)
+    rows = {i: f"{template} {prose(50 + i, 40)}" for i in range(200)}  # two pages are about two thirds alike
+    rows |= {200 + i: f"{rows[i]} more{i}" for i in range(0, 200, 20)}
+    how = NearDuplicates(most_in_task=16, pivots=2)
+    texts = spark.createDataFrame([(0, i, i, t) for i, t in rows.items()], "component long, own long, doc_id long, text string")
+    pairs = {tuple(sorted(r)) for r in possible_pairs(texts, how).collect()}
+    assert {(i, 200 + i) for i in range(0, 200, 20)} <= pairs and len(pairs) < 100
+    found = find_near_duplicates(texts.select("doc_id", "text"), how)
+    assert {i: r.component_id for i, r in by_id(found).items()} == {i: i % 200 for i in rows}
+
+
 def test_mixture_reads_all_and_keeps_to_the_limit(spark, empty):
     docs = spark.createDataFrame([(i, prose(i, 20), None if i < 10 else "big" if i < 800 else "small") for i in range(900)], SHAPE)
     rows = mix_sources(docs, Mixture(most_passes=3, block_tokens=500)).collect()
