@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from listingpulse.llm.decontamination import find_items
 from listingpulse.llm.exact_dedup import find_copies
+from listingpulse.llm.hard_negatives import mine_hard_negatives
 from listingpulse.llm.license_scan import scan_licenses
 from listingpulse.llm.near_dedup import find_near_duplicates
+from listingpulse.llm.nearest import find_neighbours
 from listingpulse.llm.pii import find_personal_data
 from listingpulse.llm.repeated_passages import find_repeated_passages
 from listingpulse.llm.source_mixing import mix_sources
 from listingpulse.llm.storage import fresh_folder, stored
 from listingpulse.llm.token_counts import count_tokens
 from listingpulse.llm.toxicity import score_texts, train
+from listingpulse.llm.vectors import usable
 from listingpulse.llm.warc import read_records, write_archive
+from listingpulse.llm.whitening import fit_whitening, identity_error, whiten
 
 MOST_TOKENS = 1024
 
@@ -129,3 +133,45 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which passages of 50 words or more do documents share?"""
     return find_repeated_passages(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each embedding lie along the 32 strongest uncorrelated directions, and how far from the mean?
+
+    Entries are taken as whole 64ths, so that sums and distances from the mean are exact.
+    """
+    rows = usable(table(spark, folder, "embeddings"), "embedding")
+    rows = rows.select("vec_id", F.expr("transform(embedding, c -> cast(floor(64 * cast(c as double)) as long) + 1000000)").alias("vector"))
+    fitted = fit_whitening(rows, 32)
+    sums = F.lit(fitted.sums.tolist()).cast("array<long>")
+    apart = F.zip_with("vector", sums, lambda x, s: F.lit(fitted.n).cast("long") * x - s)
+    shares = F.lit((fitted.variances / (fitted.total or 1.0)).tolist()).cast("array<double>")
+    error = identity_error(rows, fitted)
+    return (
+        whiten(rows, fitted)
+        .select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+            "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of other labels are hard to tell from an anchor's own kind?
+
+    Every hundredth row is an anchor. Every seventh has its label moved on by one, as label noise
+    that mining has to stand.
+    """
+    rows = usable(table(spark, folder, "embeddings").where("label is not null"), "embedding").select(
+        "vec_id", F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)").alias("label"),
+        F.expr("transform(embedding, x -> cast(floor(256 * cast(x as double)) as long))").alias("vector"),
+    )
+    return mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten embeddings lie nearest to every hundredth one?"""
+    rows = usable(table(spark, folder, "embeddings"), "embedding").where("exists(embedding, x -> x <> 0)").select("vec_id", F.col("embedding").alias("vector"))
+    found = find_neighbours(rows, rows.where("vec_id % 100 = 0"))
+    return found.select("query_id", "rank", "vec_id", F.col("distance").alias("score"))
