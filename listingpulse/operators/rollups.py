@@ -1,15 +1,17 @@
 """Rollups of the panel to project, district, region, market and agent grain.
 
-One builder serves every level: a hash aggregate with map-side partial
-aggregation (so a hot project or agency is pre-aggregated before the shuffle),
-exact decimal sums for means, exact integer ratios for rates, event counts
-pre-aggregated and joined on the level's keys, and the pressure score computed
-from per-slice maxima. How each join runs is left to Spark, which knows the sizes.
+One pass over the panel adds up listings at the finest grain (``listing_totals``), and every
+level carries these sums upwards. A second pass notes which agents and agencies
+list in each district, as bitmaps over their numbers (``id_bitmaps``), which merge to those of
+regions and markets. Both passes combine before the shuffle, so a hot project or agency
+costs no more than others. Means come from exact decimal sums and rates from
+integer ratios, event counts are joined on the level's keys, and the pressure score is
+computed from per-slice maxima. How each join runs is left to Spark, which knows the sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingpulse.config import AREA_WEIGHTS, PROJECT_WEIGHTS, EngineSettings, PanelRules, ScoreWeights
@@ -52,19 +54,55 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 # ---------------------------------------------------------------- shared aggregates
 
-def inventory_aggs(scale: int) -> list[Column]:
-    """Aggregates every level shares (finished by ``inventory_columns``)."""
-    return [F.expr(e) for e in (
+#: The finest grain of sums. Dates and postal codes are part of it, so that sums need no text in
+#: their buffers; the groups' first dates and postal labels are taken from the much fewer totals.
+TOTALS_KEYS = [*PROJECT_KEYS, "snapshot_date", "postal_code"]
+
+
+def listing_totals(panel: DataFrame, keys: list[str] = TOTALS_KEYS, settings: EngineSettings = EngineSettings()) -> DataFrame:
+    """Counts and exact sums of listings by ``keys``; larger groups add them up again."""
+    s = settings.value_scale
+    return panel.groupBy(*keys).agg(*[F.expr(e) for e in (
         "count(1) AS active_listings",
         "CAST(sum(is_new_this_week) AS BIGINT) AS new_listings",
         "CAST(sum(is_clean_price_cut) AS BIGINT) AS price_cut_listings",
         "CAST(sum(is_stale_60d) AS BIGINT) AS _stale60",
         "CAST(sum(is_stale_90d) AS BIGINT) AS _stale90",
-        f"{exact_sum_sql('price_value', scale)} AS _price_sum",
+        f"{exact_sum_sql('price_value', s)} AS _price_sum",
         "count(price_value) AS _price_n",
-        f"{exact_sum_sql('price_per_area_value', scale)} AS _psf_sum",
+        f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum",
         "count(price_per_area_value) AS _psf_n",
-    )]
+    )], exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"))
+
+
+COUNTS = ["active_listings", "new_listings", "price_cut_listings"]
+HELPERS = ["_stale60", "_stale90", "_price_sum", "_price_n", "_psf_sum", "_psf_n", "_psf_sq"]
+
+#: The grain of the bitmaps: the districts of each region, which all larger areas are made of.
+AREA_KEYS = [*DISTRICT_KEYS, "region_text"]
+
+
+def id_bitmaps(panel: DataFrame) -> DataFrame:
+    """Which agents and agencies have listings in each area, as bitmaps over their numbers.
+
+    A bitmap covers 32,768 consecutive numbers; numbers further apart have rows of their own.
+    """
+    positions = panel.selectExpr(
+        *AREA_KEYS, "bitmap_bucket_number(agent_id) AS agent_bucket", "bitmap_bit_position(agent_id) AS _agent",
+        "bitmap_bucket_number(agency_id) AS agency_bucket", "bitmap_bit_position(agency_id) AS _agency")
+    return positions.groupBy(*AREA_KEYS, "agent_bucket", "agency_bucket").agg(
+        F.expr("bitmap_construct_agg(_agent) AS agent_bits"), F.expr("bitmap_construct_agg(_agency) AS agency_bits"))
+
+
+def distinct_ids(bitmaps: DataFrame, keys: list[str], kind: str, name: str) -> DataFrame:
+    """Number of different agents or agencies per group, from the merged bitmaps of its areas."""
+    merged = bitmaps.groupBy(*keys, f"{kind}_bucket").agg(F.expr(f"bitmap_count(bitmap_or_agg({kind}_bits)) AS _n"))
+    return merged.groupBy(*keys).agg(F.expr(f"sum(_n) AS {name}"))
+
+
+def distinct_values(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """Number of different non-NULL values of one column per group, in two hash aggregates."""
+    return rows.select(*keys, column).distinct().groupBy(*keys).agg(F.expr(f"count({column}) AS {name}"))
 
 
 def inventory_columns(scale: int) -> dict[str, str]:
@@ -143,18 +181,25 @@ def _share_points_sql(weights: ScoreWeights, share_column: str | None) -> str:
 
 # ---------------------------------------------------------------- level pieces
 
-def top_agent_share(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFrame:
-    """Largest single-agent row count over all rows of the group, 4 dp.
+def agent_concentration(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFrame:
+    """``distinct_agents`` and ``top_agent_share``: the largest agent's part of all the group's rows, 4 dp.
 
-    Two partial aggregates: rows per (group, agent), then max and total per group.
-    NULL agents count only in the denominator; 0 when the group has no agent.
+    Two partial aggregates: rows per (group, agent), then counts, max and total per group.
+    NULL agents count only in the denominator; the share is 0 when the group has no agent.
     """
     per_agent = panel.groupBy(*keys, "agent_id").agg(F.expr("count(1) AS _n"))
     per_group = per_agent.groupBy(*keys).agg(
+        F.expr("count(agent_id) AS distinct_agents"),
         F.expr("max(CASE WHEN agent_id IS NOT NULL THEN _n END) AS _top"),
         F.expr("sum(_n) AS _total"),
     )
-    return per_group.selectExpr(*keys, f"{ratio_half_up_sql('coalesce(_top, 0)', '_total', 4)} AS top_agent_share")
+    share = ratio_half_up_sql("coalesce(_top, 0)", "_total", 4)
+    return per_group.selectExpr(*keys, "distinct_agents", f"{share} AS top_agent_share")
+
+
+def top_agent_share(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFrame:
+    """The agent concentration of each group, without the number of agents."""
+    return agent_concentration(panel, keys).drop("distinct_agents")
 
 
 def psf_variance(panel: DataFrame, keys: list[str] = PROJECT_KEYS,
@@ -188,43 +233,43 @@ def text_labels(panel: DataFrame, keys: list[str], columns: tuple, aggs: tuple)
     return panel.select(*keys, *columns).distinct().groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
-def _grouped(panel: DataFrame, keys: list[str], scale: int, extra: list[Column], columns: list[str],
+def _grouped(totals: DataFrame, keys: list[str], scale: int, columns: list[str], distinct: tuple = (),
              more: dict[str, str] | None = None, text_columns: tuple = (), text_aggs: tuple = ()) -> DataFrame:
-    """Inventory aggregates plus ``extra`` per group, finished into ``columns``.
+    """Totals added up per group and finished into ``columns``, with the ``distinct`` counts joined.
 
     Text-valued labels (the first snapshot date and the ``text_aggs``) come from
-    ``text_labels`` and are joined back, so the aggregate over the panel keeps
-    fixed-width buffers and runs as a hash aggregate.
+    ``text_labels`` and are joined back, so the sums run as a hash aggregate.
     """
-    g = panel.groupBy(*keys).agg(*inventory_aggs(scale), *extra)
-    labels = text_labels(panel, keys, ("snapshot_date", *text_columns),
+    g = totals.groupBy(*keys).agg(*[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS])
+    labels = text_labels(totals, keys, ("snapshot_date", *text_columns),
                          ("min(snapshot_date) AS snapshot_date", *text_aggs))
-    g = null_safe_join(g, labels, keys, "inner", null_safe=tuple(keys))
+    for part in (labels, *distinct):
+        g = null_safe_join(g, part, keys, "inner", null_safe=tuple(keys))
     exprs = {**inventory_columns(scale), **(more or {})}
-    helpers = ["_stale60", "_stale90", "_price_sum", "_price_n", "_psf_sum", "_psf_n"]
-    keep = [c for c in g.columns if c not in exprs and c not in helpers]
-    return g.selectExpr(*keep, *[f"{e} AS {c}" for c, e in exprs.items() if c in columns or c.startswith("_")])
+    keep = [c for c in g.columns if c not in exprs and c not in HELPERS]
+    return g.selectExpr(*keep, *[f"{e} AS {c}" for c, e in exprs.items() if c in columns])
 
 
 def project_week_metrics(
-    panel: DataFrame, gone: DataFrame, clusters: DataFrame,
+    panel: DataFrame, totals: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = PROJECT_WEIGHTS, settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
-    """Project groups per slice: inventory, lifecycle, concentration, duplicates, score."""
+    """Project groups per slice: inventory, lifecycle, concentration, duplicates, score.
+
+    Most groups are small, so their agents and agencies are counted from the panel's
+    (group, id) pairs; a bitmap for each would be larger than the listings.
+    """
     s = settings.value_scale
     rows = panel.where("listing_type IS NOT NULL")
-    g = _grouped(rows, PROJECT_KEYS, s, [
-        exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"),
-        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
-        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
-    ], PROJECT_COLUMNS, {
-        "postal_code": POSTAL_LABEL,
-        "psf_variance": population_variance_half_up_sql("_psf_sum", "_psf_sq", "_psf_n", s, 2),
-    }, text_columns=("postal_code",),
-        text_aggs=("min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi"))
-    g = g.drop("_postal_lo", "_postal_hi", "_psf_sq")
-    g = null_safe_join(g, top_agent_share(rows), PROJECT_KEYS, "left",
-                       null_safe=("project_name", "district_code"))
+    g = _grouped(
+        totals.where("listing_type IS NOT NULL"), PROJECT_KEYS, s, PROJECT_COLUMNS,
+        distinct=(agent_concentration(rows), distinct_values(rows, PROJECT_KEYS, "agency_id", "distinct_agencies")),
+        more={
+            "postal_code": POSTAL_LABEL,
+            "psf_variance": population_variance_half_up_sql("_psf_sum", "_psf_sq", "_psf_n", s, 2),
+        },
+        text_columns=("postal_code",), text_aggs=("min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi"),
+    ).drop("_postal_lo", "_postal_hi")
     g = _event_counts(
         g, gone, clusters,
         gone_keys=["snapshot_week_id", "listing_type", "property_segment", "project_uid",
@@ -244,18 +289,18 @@ DISTRICT_COLUMNS = [
 
 
 def district_week_metrics(
-    panel: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, ids: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
     rules: PanelRules = PanelRules(),
 ) -> DataFrame:
     """Districts per slice, with the greatest known region text as the district's region."""
-    s = settings.value_scale
     unknown = quote(rules.unknown_region)
-    g = _grouped(panel.where("listing_type IS NOT NULL"), DISTRICT_KEYS, s, [
-        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
-        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
-        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
-    ], DISTRICT_COLUMNS, text_columns=("region_text",), text_aggs=(
+    rows, known = totals.where("listing_type IS NOT NULL"), ids.where("listing_type IS NOT NULL")
+    g = _grouped(rows, DISTRICT_KEYS, settings.value_scale, DISTRICT_COLUMNS, distinct=(
+        distinct_values(rows, DISTRICT_KEYS, "project_uid", "distinct_projects"),
+        distinct_ids(known, DISTRICT_KEYS, "agent", "distinct_agents"),
+        distinct_ids(known, DISTRICT_KEYS, "agency", "distinct_agencies"),
+    ), text_columns=("region_text",), text_aggs=(
         f"coalesce(max(CASE WHEN region_text <> {unknown} THEN region_text END), {unknown}) AS region_text",))
     g = _event_counts(
         g, gone, clusters,
@@ -267,6 +312,16 @@ def district_week_metrics(
     return pressure_score(g, weights).select(*DISTRICT_COLUMNS)
 
 
+def _area_counts(totals: DataFrame, ids: DataFrame, keys: list[str]) -> tuple[DataFrame, ...]:
+    """Distinct districts, projects, agents and agencies of regions or markets."""
+    return (
+        distinct_values(totals, keys, "district_text", "distinct_districts"),
+        distinct_values(totals, keys, "project_uid", "distinct_projects"),
+        distinct_ids(ids, keys, "agent", "distinct_agents"),
+        distinct_ids(ids, keys, "agency", "distinct_agencies"),
+    )
+
+
 REGION_COLUMNS = [
     "snapshot_week_id", "snapshot_date", "listing_type", "property_segment", "region_text",
     *CORE, "distinct_districts", "distinct_projects", "distinct_agents", "distinct_agencies",
@@ -275,16 +330,12 @@ REGION_COLUMNS = [
 
 
 def region_week_metrics(
-    panel: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, ids: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
     """Regions per slice; region texts differing in case stay different regions."""
-    g = _grouped(panel.where("listing_type IS NOT NULL"), REGION_KEYS, settings.value_scale, [
-        F.expr("count(DISTINCT district_text) AS distinct_districts"),
-        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
-        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
-        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
-    ], REGION_COLUMNS)
+    rows, known = totals.where("listing_type IS NOT NULL"), ids.where("listing_type IS NOT NULL")
+    g = _grouped(rows, REGION_KEYS, settings.value_scale, REGION_COLUMNS, distinct=_area_counts(rows, known, REGION_KEYS))
     g = _event_counts(g, gone, clusters, gone_keys=REGION_KEYS, gone_null_safe=(),
                       dup_keys=REGION_KEYS, with_cluster_count=False)
     return pressure_score(g, weights).select(*REGION_COLUMNS)
@@ -298,16 +349,11 @@ MARKET_COLUMNS = [
 
 
 def market_week_metrics(
-    panel: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, ids: DataFrame, gone: DataFrame, clusters: DataFrame,
     settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
     """Each slice per week, NULL listing type included (its event counts stay 0); no score."""
-    g = _grouped(panel, MARKET_KEYS, settings.value_scale, [
-        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
-        F.expr("count(DISTINCT district_text) AS distinct_districts"),
-        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
-        F.expr("count(DISTINCT agency_id) AS distinct_agencies"),
-    ], MARKET_COLUMNS)
+    g = _grouped(totals, MARKET_KEYS, settings.value_scale, MARKET_COLUMNS, distinct=_area_counts(totals, ids, MARKET_KEYS))
     g = _event_counts(g, gone, clusters, gone_keys=MARKET_KEYS, gone_null_safe=(),
                       dup_keys=MARKET_KEYS, with_cluster_count=True)
     return g.select(*MARKET_COLUMNS)
@@ -351,10 +397,12 @@ def agency_week_metrics(panel: DataFrame, gone: DataFrame, markets: DataFrame,
     ``markets`` is the market rollup, whose listings are the whole of each share. Listings
     without an agent or an agency belong to that whole only.
     """
-    g = _grouped(panel.where("agent_id IS NOT NULL AND agency_id IS NOT NULL"), AGENCY_KEYS, settings.value_scale, [
-        F.expr("count(DISTINCT agent_id) AS distinct_agents"),
-        F.expr("count(DISTINCT project_uid) AS distinct_projects"),
-    ], AGENCY_COLUMNS)
+    rows = panel.where("agent_id IS NOT NULL AND agency_id IS NOT NULL")
+    totals = listing_totals(rows, [*AGENCY_KEYS, "snapshot_date"], settings)
+    g = _grouped(totals, AGENCY_KEYS, settings.value_scale, AGENCY_COLUMNS, distinct=(
+        distinct_values(rows, AGENCY_KEYS, "agent_id", "distinct_agents"),
+        distinct_values(rows, AGENCY_KEYS, "project_uid", "distinct_projects"),
+    ))
     g = null_safe_join(g, gone.groupBy(*AGENCY_KEYS).agg(F.expr("count(1) AS _gone")), AGENCY_KEYS)
     g = null_safe_join(g, markets.selectExpr(*SLICE, "active_listings AS _slice"), SLICE, "inner",
                        null_safe=("listing_type",))

@@ -101,26 +101,38 @@ class DerivedTables:
     def staged_clusters(self) -> DataFrame:
         return self._stage(self.clusters, "duplicate_clusters", written_only=True)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Sums of the panel that all rollups are made from."""
+        totals = rollups.listing_totals(self.panel, settings=self.settings)
+        return stage(totals, "listing_totals") if self.materialize else totals
+
+    @cached_property
+    def id_bitmaps(self) -> DataFrame:
+        """Agents and agencies of each area, for the areas' distinct counts."""
+        bitmaps = rollups.id_bitmaps(self.panel)
+        return stage(bitmaps, "id_bitmaps") if self.materialize else bitmaps
+
     @cached_property
     def projects(self) -> DataFrame:
         return self._stage(rollups.project_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
+            self.panel, self.totals, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
 
     @cached_property
     def districts(self) -> DataFrame:
         return self._stage(rollups.district_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
+            self.totals, self.id_bitmaps, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
             self.panel_rules), "district_week_metrics", written_only=True)
 
     @cached_property
     def regions(self) -> DataFrame:
         return self._stage(rollups.region_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings), "region_week_metrics", written_only=True)
+            self.totals, self.id_bitmaps, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings), "region_week_metrics", written_only=True)
 
     @cached_property
     def markets(self) -> DataFrame:
         return self._stage(rollups.market_week_metrics(
-            self.panel, self.staged_disappeared, self.staged_clusters, self.settings),
+            self.totals, self.id_bitmaps, self.staged_disappeared, self.staged_clusters, self.settings),
             "market_week_metrics", written_only=True)
 
     @cached_property
