@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from listingpulse.config import PanelRules
 from listingpulse.functions.dates import epoch_seconds_sql
-from listingpulse.operators.dedup import SALT_BUCKETS
 from listingpulse.operators.panel import WEEK, eligible_week_condition, observation_order
 from listingpulse.operators.rollups import null_safe_join
 
+#: Parts that the rows without a complete key are dealt into.
+SALT_BUCKETS = 64
+
 AUDIT_COLUMNS = ["run_id", "snapshot_week_id", "snapshot_date", "listing_id", "listing_type",
                  "price_value", "scraped_at", "drop_reason"]
 
@@ -51,8 +53,11 @@ def observation_drop_audit(observations: DataFrame, identities: DataFrame,
         "_kept", F.lit(False))
     ranked = flag_first_per_key(candidates, [WEEK, "listing_id"], observation_order(), "_kept").unionByName(others)
     known = identities.where(F.col("listing_id").isNotNull()).select(
-        F.col("listing_id").alias("_known_id")).distinct()
-    ranked = ranked.join(known, ranked["listing_id"] == known["_known_id"], "left")
+        F.col("listing_id").alias("_known_id")).distinct().withColumn("_part", F.lit(0))
+    # Rows without an id match nothing; the second key keeps them from meeting in one task.
+    part = F.expr(f"if(listing_id IS NULL, 1 + pmod(xxhash64(run_id, scraped_at, price_value), {SALT_BUCKETS}), 0)")
+    ranked = ranked.withColumn("_spread", part.cast("int")).join(
+        known, F.expr("listing_id = _known_id AND _spread = _part"), "left")
     reason = (
         F.when(~F.col("_eligible"), F.lit("ineligible_week"))
         .when(F.col("price_value").isNull(), F.lit("null_price"))

@@ -1,36 +1,20 @@
-"""Keeping the latest row per key, safely under skew.
+"""Keeping the first row per key, combined before the shuffle.
 
-Rows whose key is complete form small groups (a listing is scraped a few times a
-week) and are ranked with one window. Rows with a NULL key part all share one
-group, which can be huge; they are ranked in two steps: first within salted
-sub-groups, then among the sub-group winners, so no single task sees the whole
-group.
+Spark turns the filter on ``row_number`` into a group limit: every task first keeps one
+row of each key that it has read, and only those rows travel. So a key that holds a large
+part of all rows, such as rows without an id, costs no more than others.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT_BUCKETS = 64
-
 
 def first_per_group(df: DataFrame, keys: list[Column], order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys`` (NULLs grouping together): the first by ``order``.
 
     ``order`` must end in a total order over the payload for deterministic output.
     """
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    full = first_per_group(df.where(complete), [F.col(k) for k in keys], order)
-    partial = df.where(~complete)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALT_BUCKETS))
-    local = first_per_group(partial.withColumn("_salt", salt), [F.col(k) for k in keys] + [F.col("_salt")], order)
-    merged = first_per_group(local.drop("_salt"), [F.col(k) for k in keys], order)
-    return full.unionByName(merged)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -118,8 +118,8 @@ def duplicate_clusters(
 
     Same project, bedrooms and agent (NULL agents form one group), with area and
     price in the same bucket. Member attributes come from the smallest listing id.
-    One aggregate: members are gathered as (id, attributes) structs, sorted once,
-    and both the id list and the first member are read from that array.
+    Only the ids are gathered; the first member is a minimum, which tasks combine
+    before the shuffle.
     """
     base = panel.where(
         "project_uid IS NOT NULL AND bedrooms IS NOT NULL AND floor_area_sqft IS NOT NULL "
@@ -138,11 +138,12 @@ def duplicate_clusters(
         F.expr("max(price_value) AS max_price_value"),
         F.expr(f"{exact_sum_sql('price_per_area_value', settings.value_scale)} AS _psf_sum"),
         F.expr("count(price_per_area_value) AS _psf_n"),
-        F.expr("sort_array(collect_list(_member)) AS _members"),
+        F.expr("min(_member) AS _first"),
+        F.expr("sort_array(collect_list(_member.listing_id)) AS _ids"),
     ).where(f"candidate_listing_count >= {rules.min_size}")
-    first = {c: f"_members[0].{c} AS {c}" for c in (
+    first = {c: f"_first.{c} AS {c}" for c in (
         "snapshot_date", "project_name", "project_group_type", "postal_code", "district_text",
         "region_text", "agency_id")}
     first["avg_psf"] = f"{mean_half_up_sql('_psf_sum', '_psf_n', settings.value_scale, 2)} AS avg_psf"
-    first["listing_ids"] = "array_join(transform(_members, m -> CAST(m.listing_id AS STRING)), ',') AS listing_ids"
+    first["listing_ids"] = "array_join(_ids, ',') AS listing_ids"
     return grouped.selectExpr(*[first.get(c, c) for c in CLUSTER_COLUMNS])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listingpulse.config import CutRules, EngineSettings, PanelRules
 from listingpulse.functions.dates import elapsed_days_sql
 from listingpulse.functions.text import blank_to_null_sql, label_or_default_sql, quote, trim_spaces_sql
-from listingpulse.operators.dedup import first_per_group, latest_per_key
+from listingpulse.operators.dedup import first_per_group
 
 WEEK = "snapshot_week_id"
 
@@ -111,12 +111,12 @@ def priced_eligible(observations: DataFrame, rules: PanelRules = PanelRules(),
 def latest_observation(observations: DataFrame, rules: PanelRules = PanelRules()) -> DataFrame:
     """One row per (week, listing_id), NULL ids grouping together: the latest priced scrape."""
     kept = priced_eligible(observations, rules).select(*OBSERVATION_OUTPUT)
-    return latest_per_key(kept, [WEEK, "listing_id"], observation_order())
+    return first_per_group(kept, [F.col(WEEK), F.col("listing_id")], observation_order())
 
 
 def latest_identity(identities: DataFrame) -> DataFrame:
     """One row per listing_id (NULL ids grouping together): the latest description."""
-    return latest_per_key(identities.select(*IDENTITY_OUTPUT), ["listing_id"], identity_order())
+    return first_per_group(identities.select(*IDENTITY_OUTPUT), [F.col("listing_id")], identity_order())
 
 
 def project_lookup(identities: DataFrame, projects: DataFrame | None = None) -> DataFrame:

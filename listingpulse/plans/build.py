@@ -14,13 +14,14 @@ from __future__ import annotations
 import datetime as dt
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from listingpulse.config import ExportLimits
 from listingpulse.operators import extracts
 from listingpulse.operators.panel import WEEK
+from listingpulse.plans.staging import stage
 from listingpulse.plans.tables import DerivedTables
 from listingpulse.sources.readers import read_sources
 from listingpulse.sources.sinks import (
@@ -120,12 +121,15 @@ MANIFEST_SECTIONS = {
 
 
 def bundle_sections(tables: dict[str, DataFrame], limits: ExportLimits = ExportLimits()) -> dict[str, DataFrame]:
-    """The dashboard sections, each in its published order."""
+    """The dashboard sections, each in its published order.
+
+    The top projects serve two sections and are computed once.
+    """
     panel = tables["listing_week_panel"]
     by_score = [F.col(WEEK).asc(), F.col("pressure_score").desc_nulls_last(),
                 F.col("active_listings").desc_nulls_last()]
     projects = tables["project_week_metrics"]
-    top = extracts.top_projects(projects, limits.top_projects)
+    top = stage(extracts.top_projects(projects, limits.top_projects), "top_projects")
     slice_rn = [F.col(WEEK).asc(), F.col("listing_type").asc_nulls_first(),
                 F.col("property_segment").asc_nulls_first(), F.col("rn").asc()]
     return {
@@ -150,29 +154,34 @@ def bundle_sections(tables: dict[str, DataFrame], limits: ExportLimits = ExportL
     }
 
 
+SECTION_COUNTS = "section string, row_count long"
+
+
 def export_bundle(
     spark: SparkSession, tables: dict[str, DataFrame], output_root: str,
     limits: ExportLimits = ExportLimits(), clock: Callable[[], dt.datetime] = _utc_now,
 ) -> DataFrame:
-    """Writes every section and the manifest, commits the bundle, returns rows per section.
+    """Writes every section and the manifest, commits the bundle, returns rows per section."""
+    folder = _export(spark, tables, output_root, limits, clock)
+    return spark.read.schema(SECTION_COUNTS).parquet(f"{folder}/_section_counts")
 
-    Counts are read back from the written files, so they are the rows published.
-    """
+
+def _export(spark, tables, output_root, limits, clock) -> str:
+    """Writes and commits a bundle; returns its folder. Rows are counted while they are written."""
     root = output_root.rstrip("/")
     now = clock()
     bundle_id = new_build_id(now)
     folder = f"{root}/bundles/{bundle_id}"
-    counts = None
+    written = []
     for name, df in bundle_sections(tables, limits).items():
-        path = write_json_section(df, folder, name)
-        n = spark.read.schema(df.schema).json(path).agg(F.count(F.lit(1)).alias("row_count"))
-        part = n.select(F.lit(name).alias("section"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    counts = write_table(counts.coalesce(1), folder, "_section_counts")
+        rows = Observation()
+        write_json_section(df.observe(rows, F.count(F.lit(1)).alias("n")), folder, name)
+        written.append((name, rows.get.get("n", 0)))
+    counts = write_table(spark.createDataFrame(written, SECTION_COUNTS).coalesce(1), folder, "_section_counts")
     manifest = export_manifest(counts, tables["listing_week_panel"])
     write_json_section(manifest.coalesce(1), folder, "manifest")
     commit(spark, f"{root}/_bundles", bundle_id, utc_text(now), folder)
-    return counts
+    return folder
 
 
 def read_manifest(spark: SparkSession, bundle_folder: str) -> DataFrame:
@@ -206,5 +215,4 @@ def refresh_and_export(
     """
     root = (output_root or default_output_root(spark)).rstrip("/")
     folder, _ = _build(spark, source_dir, root, "parquet", clock)
-    export_bundle(spark, tables_in(spark, folder), root, limits, clock)
-    return read_manifest(spark, current_bundle(spark, root))
+    return read_manifest(spark, _export(spark, tables_in(spark, folder), root, limits, clock))

@@ -1,42 +1,24 @@
 """Materialising intermediate tables.
 
 The panel feeds every derived table, and each rollup feeds several signals, so a
-job materialises them once instead of re-running their plans. When the session
-names a shared folder in ``spark.checkpoint.dir``, a stage is written there as
-Parquet and read back: the lineage is cut, a lost executor costs nothing, and the
-re-read gets column pruning and filter pushdown. Without that setting the stage
-is persisted (memory and disk) and recomputed from lineage on loss.
+job materialises them once instead of re-running their plans. A stage is written as
+Parquet to the session's shared folder and read back: the lineage is cut, a lost
+executor costs nothing, and the re-read gets column pruning and filter pushdown.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-_RUN_ID = uuid.uuid4().hex[:12]
-
+from listingpulse.sources.sinks import shared_folder
 
-def shared_folder(spark) -> str | None:
-    """The cluster's shared checkpoint folder, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value.rstrip("/") if value else None
+_RUN_ID = uuid.uuid4().hex[:12]
 
 
-def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialises ``df`` once and returns a DataFrame reading the result."""
-    spark = df.sparkSession
-    folder = shared_folder(spark)
-    if folder is None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        df.count()
-        return df
-    path = f"{folder}/listingpulse-stages/{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    back = spark.read.schema(df.schema).parquet(path)
-    # Partition columns come back last; restore the original column order.
-    return back.select(*df.columns)
+    path = f"{shared_folder(df.sparkSession)}/listingpulse-stages/{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from listingpulse.config import (
@@ -78,8 +77,8 @@ class DerivedTables:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        # One row per week: persisted, not written.
-        return events.week_calendar(self.panel).persist(StorageLevel.MEMORY_AND_DISK)
+        calendar = events.week_calendar(self.panel)
+        return stage(calendar, "week_calendar") if self.materialize else calendar
 
     @cached_property
     def disappeared(self) -> DataFrame:

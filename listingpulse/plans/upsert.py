@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from listingpulse.operators.dedup import latest_per_key
+from listingpulse.operators.dedup import first_per_group
 from listingpulse.operators.panel import OBSERVATION_OUTPUT, PANEL_COLUMNS, WEEK, listing_week_panel, observation_order
 from listingpulse.plans.staging import stage
 from listingpulse.sources.sinks import new_build_id
@@ -116,8 +116,8 @@ def upsert_panel(
         F.col(WEEK).isNotNull() & F.col("listing_id").isNotNull() & F.col("price_value").isNotNull())
     touched = [r[WEEK] for r in fresh.select(WEEK).distinct().collect()]
     scrapes = _read_versions(spark, entries, "scrapes", obs_schema)
-    merged = latest_per_key(
-        scrapes.where(F.col(WEEK).isin(touched)).unionByName(fresh), [WEEK, "listing_id"], observation_order())
+    merged = first_per_group(
+        scrapes.where(F.col(WEEK).isin(touched)).unionByName(fresh), [F.col(WEEK), F.col("listing_id")], observation_order())
     scrape_path = f"{root}/scrapes/v={version}"
     if touched:
         merged.write.mode("errorifexists").partitionBy(WEEK).parquet(scrape_path)

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -48,19 +50,26 @@ def utc_text(now: dt.datetime) -> str:
     return now.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def default_output_root(spark: SparkSession) -> str:
-    """Where jobs write when no output root is given.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which driver and executors share.
 
-    ``spark.listingpulse.output.root`` if set, else a folder under the cluster's shared
-    ``spark.checkpoint.dir``, else under the SQL warehouse directory.
+    A session on a single machine that names none gets a temporary one. On a cluster that would
+    leave each machine with its own part of the files, so there a missing setting is an error.
     """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
+        folder = "file://" + tempfile.mkdtemp(prefix="listingpulse-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
+
+
+def default_output_root(spark: SparkSession) -> str:
+    """Where jobs write when no output root is given: ``spark.listingpulse.output.root``, else the shared folder."""
     explicit = spark.conf.get("spark.listingpulse.output.root", None)
-    if explicit:
-        return explicit.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared:
-        return shared.rstrip("/") + "/listingpulse-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/listingpulse"
+    return explicit.rstrip("/") if explicit else f"{shared_folder(spark)}/listingpulse-output"
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +28,22 @@ SOURCE = "search_snapshot"
 def observation_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Observation files under ``source_dir`` as a stream, read with the declared schema.
 
-    Accepts either a folder ``<source_dir>/search_snapshot.parquet/`` of files
-    or a single file of that name directly under ``source_dir``.
+    Like the batch jobs, it accepts ``search_snapshot.parquet``, a file or a folder of files, or a
+    folder ``search_snapshot``.
     """
     root = source_dir.rstrip("/")
-    single = spark.read.parquet(f"{root}/{SOURCE}.parquet").inputFiles()
     reader = spark.readStream.schema(OBSERVATION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if len(single) == 1 and single[0].rstrip("/").endswith(f"{SOURCE}.parquet"):
-        return reader.option("pathGlobFilter", f"{SOURCE}.parquet").parquet(root)
-    return reader.parquet(f"{root}/{SOURCE}.parquet")
+    for name in (f"{SOURCE}.parquet", SOURCE):
+        try:
+            files = spark.read.parquet(f"{root}/{name}").inputFiles()
+        except AnalysisException:
+            continue
+        if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}"):  # a stream reads folders only
+            return reader.option("pathGlobFilter", name).parquet(root)
+        return reader.parquet(f"{root}/{name}")
+    raise FileNotFoundError(f"no {SOURCE} under {root}")
 
 
 def _versioned_sink(table: str):
@@ -53,9 +59,23 @@ def current_versions(spark: SparkSession, table: str, keys: list[str]) -> DataFr
     return rows.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v", "batch_id")
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+#: Every key keeps its entry for good, so the state lies on the executors' disks instead of in their memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     if query.exception() is not None:
         raise query.exception()
 
@@ -75,7 +95,7 @@ def ingest_latest_observations(
     latest = rows.groupBy(WEEK, "listing_id").agg(F.max(ranked).alias("_best"))
     out = latest.select(WEEK, "listing_id", *[F.col(f"_best._v_{c}").alias(c) for c in payload])
     writer = out.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{state_root}/table"))
-    _run(writer, f"{state_root}/checkpoint")
+    _run(stream.sparkSession, writer, f"{state_root}/checkpoint")
 
 
 def latest_observation_table(spark: SparkSession, state_root: str) -> DataFrame:
@@ -93,7 +113,7 @@ def ingest_week_listing_counts(stream: DataFrame, state_root: str, rules: PanelR
         F.max(F.col("price_value").isNotNull()).alias("priced"),
     )
     writer = per_listing.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{state_root}/table"))
-    _run(writer, f"{state_root}/checkpoint")
+    _run(stream.sparkSession, writer, f"{state_root}/checkpoint")
 
 
 def week_listing_counts_table(spark: SparkSession, state_root: str) -> DataFrame:
