@@ -24,7 +24,8 @@ from listingpulse.llm.words import TERM, hash_words, text_bytes, text_groups
 
 WINDOW = 10
 SEGMENT_BYTES = 16 << 20
-INDEX_SCHEMA = "doc_ids binary, begins binary, sizes binary, terms binary, offsets binary, places binary"
+INDEX_SCHEMA = "doc_ids array<long>, begins binary, sizes binary, terms binary, offsets binary, places binary"
+INDEX_PARTS = [f.split()[0] for f in INDEX_SCHEMA.split(", ")][1:]
 MATCH_SCHEMA = "doc_id long, n_words long, n_hit long, n_near long, items array<string>"
 
 
@@ -72,10 +73,11 @@ def build_index(docs: DataFrame, terms: np.ndarray, gap: int, doc_id: str = "doc
                 counts = np.bincount(term, minlength=len(wanted))
                 own = np.flatnonzero(counts)
                 columns = (
-                    np.array(rows.column(0).to_numpy(zero_copy_only=False), np.int64), begins.astype(np.int64), sizes.astype(np.int64),
+                    begins.astype(np.int64), sizes.astype(np.int64),
                     wanted[own], np.concatenate([[0], np.cumsum(counts[own])]).astype(np.int64), place[order].astype(np.int32 if begins[-1] + sizes[-1] < 2**31 else np.int64),
                 )
-                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=[f.split()[0] for f in INDEX_SCHEMA.split(", ")])
+                ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array([c.tobytes()], pa.binary()) for c in columns)], names=[f.split()[0] for f in INDEX_SCHEMA.split(", ")])
 
     return docs.selectExpr(f"cast(`{doc_id}` as long) as doc_id", f"`{text}` as text").mapInArrow(segments, INDEX_SCHEMA)
 
@@ -134,7 +136,7 @@ def find_items(
         windows, owners, names = query.value
         lengths, first_owner = (windows != 0).sum(axis=1), np.searchsorted(owners[:, 0], np.arange(len(windows) + 1))
         for batch in batches:
-            for row in batch.to_pylist():
+            for i, row in enumerate(batch.select(INDEX_PARTS).to_pylist()):
                 read = lambda name, kind=np.int64: np.frombuffer(row[name], kind)
                 begins, sizes, terms, offsets = read("begins"), read("sizes"), read("terms", np.uint64), read("offsets")
                 places = read("places", np.int32 if len(row["places"]) == 4 * offsets[-1] else np.int64)
@@ -151,7 +153,7 @@ def find_items(
                 for _, starts in search(windows, terms, offsets, places, slack) if slack else ():
                     near += np.bincount(np.clip(np.searchsorted(begins, starts, "right") - 1, 0, None), minlength=len(begins))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(read("doc_ids")), pa.array(sizes), pa.array(hits[begins + sizes] - hits[begins]), pa.array(near), pa.array([sorted(x) for x in found], pa.list_(pa.string()))],
+                    [batch.column("doc_ids")[i].values, pa.array(sizes), pa.array(hits[begins + sizes] - hits[begins]), pa.array(near), pa.array([sorted(x) for x in found], pa.list_(pa.string()))],
                     names=["doc_id", "n_words", "n_hit", "n_near", "items"],
                 )
 

@@ -1,11 +1,13 @@
 """Finds personal data in whole texts, and learns from it where more identifiers stand.
 
-Addresses, card and phone numbers have shapes that a pattern and a check can confirm. These are
-the seeds. The word before a seed is a lexical pattern; where many seeds stand behind a word, other
-things with digits that stand there are likely identifiers too. Patterns and instances form
-a graph, and their scores are found in turns: a pattern is as good as its instances, and an
-instance as likely as its patterns together make it. Patterns with enough confidence and
-enough different seeds then mark the identifiers that no shape describes.
+Addresses, card and phone numbers have shapes that a pattern and a check can confirm, and so have
+long hexadecimal keys. These are the seeds. The last three words and signs before a seed are a
+lexical pattern; where many different seeds stand behind one pattern, other things with digits
+that stand there are likely identifiers too. Patterns and instances form a graph, and their scores
+are found in turns: a pattern is as good as its instances, and an instance as likely as
+the other patterns around it make it, so no pattern proves itself. Likely instances count as
+seeds in the next turn and may open new patterns. Patterns with enough confidence and enough
+different seeds then mark the identifiers that no shape describes.
 
 Everything runs as column expressions, joins and aggregations; texts never leave their rows.
 """
@@ -51,6 +53,10 @@ KINDS = (
 )
 #: Anything else that may identify: a run of letters and digits with at least this many digits.
 LIKELY = Kind("id", rf"(?<![{_WORD}])[A-Za-z_-]*+[0-9][{_WORD}]*+", "length(d) >= 6")
+#: Of these, the ones that are seeds: keys in hexadecimal. They are reported only where their context is sure.
+KEY = "value rlike '^[0-9A-Fa-f]{32,}$' and value rlike '[A-Fa-f]'"
+#: Up to three words or signs at the end of what stands before a match, and the white space within.
+CONTEXT = r"(?:(?:[\p{L}\p{N}_]++|[^\p{L}\p{N}_\s])\s*+){1,3}$"
 
 
 @dataclass(frozen=True)
@@ -66,11 +72,12 @@ SPAN = "struct<start:int,order:int,end:int,kind:string,value:string,context:stri
 def spans_of(text: str, kind: Kind, order: int) -> str:
     """SQL for all places of a kind in a text column, left to right without overlap.
 
-    The text between matches gives their offsets, in code points, and the word before each.
+    The text between matches gives their offsets, in code points, and the context before each.
     """
     pattern = kind.pattern.replace("\\", "\\\\")
     found, between = f"regexp_extract_all({text}, '{pattern}', 0)", f"split({text}, '{pattern}', -1)"
-    context = "lower(regexp_extract(right(g, 24), '([^\\\\s]*)\\\\s*$', 1))"
+    before = CONTEXT.replace("\\", "\\\\")
+    context = f"lower(regexp_replace(regexp_extract(right(g, 40), '{before}', 0), '\\\\s+', ' '))"
     step = (
         "(s, m) -> named_struct('at', s.at + char_length(m.g) + char_length(m.v), 'spans', array_append(s.spans, "
         f"named_struct('start', s.at + char_length(m.g), 'order', {order}, 'end', s.at + char_length(m.g) + char_length(m.v),"
@@ -85,21 +92,23 @@ def spans_of(text: str, kind: Kind, order: int) -> str:
 
 
 def pattern_confidence(edges: DataFrame, how: Bootstrap) -> DataFrame:
-    """Scores the words before identifiers: context, confidence, n_seeds.
+    """Scores the contexts of identifiers: context, confidence, n_seeds.
 
-    ``edges``: context, value, is_seed, each pair once. An instance that is no seed starts with
-    nothing, and gains as the patterns around it prove right.
+    ``edges``: context, value, is_seed, each pair once. An instance that is no seed is scored for a
+    pattern by its other patterns alone. ``n_seeds`` counts seeds and instances that became likely.
     """
     edges = settled(edges)
     scores = edges.withColumn("score", F.col("is_seed").cast("double"))
     for turn in range(how.turns):
         patterns = settled(scores.groupBy("context").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count_if("is_seed").alias("n_seeds")
+            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count_if(F.col("score") >= how.least_confidence).alias("n_seeds")
         ))
         if turn + 1 < how.turns:
-            wrong = F.sum(F.log(1 - F.least(F.col("confidence"), F.lit(0.99))))
-            likely = edges.where("not is_seed").join(patterns, "context").groupBy("value").agg((1 - F.exp(wrong)).alias("likely"))
-            scores = edges.join(likely, "value", "left").withColumn("score", F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("likely", F.lit(0.0))))
+            enough = F.when(F.col("n_seeds") >= how.least_seeds, F.least("confidence", F.lit(0.99))).otherwise(0.0)
+            votes = edges.where("not is_seed").join(patterns.select("context", F.log(1 - enough).alias("doubt")), "context")
+            doubts = votes.groupBy("value").agg(F.sum("doubt").alias("doubts"))
+            judged = votes.join(doubts, "value").select("context", "value", "is_seed", (1 - F.exp(F.col("doubts") - F.col("doubt"))).alias("score"))
+            scores = edges.where("is_seed").withColumn("score", F.lit(1.0)).unionByName(judged)
     return patterns
 
 
@@ -109,21 +118,21 @@ def find_personal_data(docs: DataFrame, how: Bootstrap = Bootstrap()) -> DataFra
     A span is struct(start, order, end, kind, value, context): offsets count code points from 0 and
     the end is exclusive. ``shaped`` holds all base kinds; spans of different kinds may overlap.
     ``learned`` holds identifiers found by context that overlap none of these. Null and
-    empty texts have none. Ids are expected once; of repeated ids, each row gets the learned
-    spans of all.
+    empty texts have none. Missing and repeated ids are fine: every row is answered for itself.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     shaped = ", ".join(spans_of("text", kind, i) for i, kind in enumerate(KINDS))
     found = text.select("doc_id", F.expr(f"array_sort(concat({shaped}))").alias("shaped"), F.expr(spans_of("text", LIKELY, len(KINDS))).alias("likely"))
     free = "filter(likely, l -> not exists(shaped, s -> s.start < l.end and l.start < s.end))"
-    found = stored(found.withColumn("likely", F.expr(free)), "personal-data")
+    found = stored(found.withColumn("likely", F.expr(free)).withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
-    each = found.select("doc_id", F.explode(F.concat("shaped", "likely")).alias("s")).select("doc_id", "s").where("s.context <> ''")
-    edges = each.groupBy(F.col("s.context").alias("context"), F.col("s.value").alias("value")).agg(F.min("s.order").alias("order"))
-    patterns = pattern_confidence(edges.select("context", "value", (F.col("order") < len(KINDS)).alias("is_seed")), how)
+    each = found.select(F.explode(F.concat("shaped", "likely")).alias("s")).select("s.context", "s.value", "s.order").where("context <> ''")
+    edges = each.groupBy("context", "value").agg(F.min("order").alias("order"))
+    patterns = pattern_confidence(edges.select("context", "value", F.expr(f"order < {len(KINDS)} or {KEY}").alias("is_seed")), how)
     sure = patterns.where((F.col("confidence") >= how.least_confidence) & (F.col("n_seeds") >= how.least_seeds)).select("context")
     learned = (
-        found.select("doc_id", F.explode("likely").alias("s")).withColumn("context", F.col("s.context")).join(sure, "context", "left_semi")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("s")).alias("learned"))  # of one document
+        found.select("row", F.explode("likely").alias("s")).withColumn("context", F.col("s.context")).join(sure, "context", "left_semi")
+        .groupBy("row").agg(F.sort_array(F.collect_set("s")).alias("learned"))  # of one text
     )
-    return found.select("doc_id", "shaped").join(learned, "doc_id", "left").withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{SPAN}>")))
+    return found.select("row", "doc_id", "shaped").join(learned, "row", "left").select(
+        "doc_id", "shaped", F.coalesce("learned", F.array().cast(f"array<{SPAN}>")).alias("learned"))

@@ -127,6 +127,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(f"sha2(cast({listed.format('shaped')} as binary), 256)").alias("base_sha256"),
         F.expr(listed.format("array_sort(concat(shaped, learned))")).alias("spans"),
         F.size("learned").cast("long").alias("n_learned"),
+        (F.size("shaped") + F.size("learned")).cast("long").alias("n_spans"),
     )
 
 

@@ -108,7 +108,8 @@ def mix_sources(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
         .select("key", "block", "size", "weight", "passes", "whole", "left")
     )
     within = Window.partitionBy("key", "block").orderBy(F.xxhash64("doc_id", F.lit(how.seed + 1)), "doc_id")
-    read = placed.join(blocks, ["key", "block"]).withColumn("upto", F.sum("n_tokens").over(within))
+    read = placed.join(blocks, ["key", "block"]).repartition("key", "block")  # not by source alone, as the joins may leave it
+    read = read.withColumn("upto", F.sum("n_tokens").over(within))
     times = F.col("whole") + F.when(F.col("upto") <= F.col("left") + 1e-6, 1).otherwise(0)
     turn = F.pmod(F.xxhash64("key", "block", "pass", F.lit(how.seed)), F.lit(1 << 30)) / (1 << 30)
     return (

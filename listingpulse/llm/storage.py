@@ -1,28 +1,23 @@
 """Where intermediate results of corpus jobs live.
 
-Everything goes to the folder that the session names in ``spark.checkpoint.dir``,
-which all executors share, so a lost executor never takes results with it. Only
-when the session names none is a local temporary folder set, for a single machine.
+Everything goes to the session's shared folder, so a lost executor never takes results with it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingpulse.sources import sinks
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a local one if there is none."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = "file://" + tempfile.mkdtemp(prefix="corpus-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    """The session's shared folder, also for checkpoints from now on unless it has another for them."""
+    folder = sinks.shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

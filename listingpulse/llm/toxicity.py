@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from listingpulse.llm.storage import settled, stored
 from listingpulse.llm.words import TERM, hash_words, text_bytes, text_groups
 
 #: Common English insults and words of contempt.
@@ -59,23 +60,32 @@ def fired_votes(text: pa.Array, voters: np.ndarray) -> np.ndarray:
     return votes
 
 
-def suggested_voters(found: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
-    """Words and stems that occur in toxic documents far more often than chance allows.
+def suggested_voters(sample: DataFrame, toxic: int, n: int, most: int) -> np.ndarray:
+    """Words and stems that occur in toxic documents far more often than chance allows, at most ``most``.
 
-    The limit rises with the number of candidates, so that rare words of a few toxic
-    documents do not pass. ``found`` holds each document's distinct features, ``sizes`` their numbers.
+    ``sample`` has ``toxic`` of its ``n`` documents labelled so. The limit rises with the number of
+    candidates, so that rare words of a few toxic documents do not pass. Tasks count for each
+    feature the documents and the toxic ones; only chosen features reach the driver.
     """
-    names, n = np.unique(found, return_counts=True)
-    of_toxic, counts = np.unique(found[np.repeat(toxic > 0, sizes)], return_counts=True)
-    bad = np.zeros(len(names))
-    bad[np.searchsorted(names, of_toxic)] = counts
-    share = toxic.mean() if len(toxic) else 0.0
-    if not 0 < share < 1:
-        return np.empty(0, np.uint32)
-    log = lambda a, b: np.where(a > 0, a * np.log(np.maximum(a, 1e-9) / b), 0)
-    surprise = 2 * (log(bad, n * share) + log(n - bad, n * (1 - share)))
-    good = np.flatnonzero((bad > 0.6 * n) & (surprise > 2 * np.log(max(len(names), 2))))
-    return names[good[np.argsort(-surprise[good], kind="stable")][:most]]
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in text_groups(batch.column(1), 4 << 20):
+                bad = batch.column(0).slice(first, last - first).to_numpy() > 0
+                found, owner = features(batch.column(1).slice(first, last - first))
+                each = np.unique(found.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64))
+                names, at, counts = np.unique(each >> np.uint64(32), return_index=True, return_counts=True)
+                of_toxic = np.add.reduceat(bad[(each & np.uint64(0xFFFFFFFF)).astype(np.int64)].astype(np.int64), at) if len(at) else at
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (names, counts, of_toxic)], names=["feature", "n", "bad"])
+
+    counted = sample.mapInArrow(tallies, "feature long, n long, bad long").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    counted = settled(counted)
+    share = toxic / n
+    part = lambda a, b: f"if({a} > 0, ({a}) * ln(({a}) / ({b})), 0D)"
+    surprise = f"2 * ({part('bad', f'n * {share!r}D')} + {part('n - bad', f'n * {1 - share!r}D')})"
+    limit = 2 * np.log(max(counted.count(), 2))
+    chosen = counted.where("bad > 0.6 * n").withColumn("surprise", F.expr(surprise)).where(F.col("surprise") > float(limit))
+    return np.array([r["feature"] for r in chosen.orderBy(F.desc("surprise"), "feature").limit(most).collect()], np.uint32)
 
 
 def label_model(votes: np.ndarray, toxic: np.ndarray, trust: float = 0.95, rounds: int = 25) -> np.ndarray:
@@ -117,37 +127,33 @@ def linear_classifier(votes: np.ndarray, belief: np.ndarray, ridge: float = 0.00
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_voters: int = 300) -> Classifier:
     """Fits the classifier on about ``most_rows`` labelled documents at most, chosen by a hash of doc_id.
 
-    ``docs``: doc_id, text; ``labels``: doc_id, toxic (1, 0 or null, which counts as missing). Without
-    both kinds of labels every text gets the same score: about 1 if all labels are toxic, else about 0.
+    ``docs``: doc_id, text; ``labels``: doc_id, toxic (1, 0 or null, which counts as missing). A text that
+    is repeated with the same label counts once. Without both kinds of labels every text gets the same
+    score: about 1 if all labels are toxic, else about 0. The driver gets one bit for each document and voter.
     """
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     n = labels.count()
     if n > most_rows:
         labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < most_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("toxic", "text")  # bounded by most_rows
+    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")  # bounded by most_rows
+    sample = stored(sample.select(F.expr("int(toxic > 0)").alias("toxic"), "text").distinct(), "labelled-texts")
+    n, bad = sample.agg(F.count("*"), F.sum("toxic")).first()
+    if not 0 < (bad or 0) < n:
+        return Classifier(np.empty(0, np.uint32), np.empty(0), 30.0 if n and bad == n else -30.0)
+    lexicon = hash_words(*text_bytes(pa.array([" ".join(LEXICON)])), TERM)[0].astype(np.uint32)
+    voters = np.unique(np.concatenate([lexicon, suggested_voters(sample, bad, n, most_voters)]))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_groups(batch.column(1), 4 << 20):
-                found, owner = features(batch.column(1).slice(first, last - first))
-                order = np.argsort(owner, kind="stable")
-                ends = np.searchsorted(owner[order], np.arange(last - first + 1))
-                lists = [np.unique(found[order[a:b]]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first).cast(pa.int32()), pa.array(lists, pa.binary())], names=["toxic", "found"])
-
-    rows = sample.mapInArrow(sets, "toxic int, found binary").distinct().toArrow()
-    toxic = (rows["toxic"].to_numpy() > 0).astype(float)
-    found, begins = text_bytes(rows["found"].combine_chunks())
-    found, sizes = found.view(np.uint32), np.diff(begins) // 4
-    if not 0 < toxic.sum() < len(toxic):
-        share = float(toxic.mean()) if len(toxic) else 0.0
-        return Classifier(np.empty(0, np.uint32), np.empty(0), 30.0 * (2 * share - 1))
-    lexicon = hash_words(*text_bytes(pa.array([" ".join(LEXICON)])), TERM)[0].astype(np.uint32)
-    voters = np.unique(np.concatenate([lexicon, suggested_voters(found, sizes, toxic, most_voters)]))
-    at = np.minimum(np.searchsorted(voters, found), len(voters) - 1)
-    hit = np.flatnonzero(voters[at] == found)
-    votes = np.zeros((len(toxic), len(voters)), np.float32)
-    votes[np.searchsorted(begins // 4, hit, "right") - 1, at[hit]] = 1
+                rows = batch.slice(first, last - first)
+                votes = np.packbits(fired_votes(rows.column(1), voters) > 0, axis=1)
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([v.tobytes() for v in votes], pa.binary())], names=["toxic", "votes"])
+
+    rows = sample.mapInArrow(cast, "toxic int, votes binary").toArrow()
+    toxic = rows["toxic"].to_numpy().astype(float)
+    packed = text_bytes(rows["votes"].combine_chunks())[0].reshape(len(toxic), -1)
+    votes = np.unpackbits(packed, axis=1, count=len(voters)).astype(np.float32)
     weights, intercept = linear_classifier(votes, label_model(votes, toxic))
     return Classifier(voters, weights, intercept)
 
