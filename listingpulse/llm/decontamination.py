@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from listingpulse.llm.rows import without_rows
 from listingpulse.llm.storage import stored
 from listingpulse.llm.words import TERM, hash_words, text_bytes, text_groups
 
@@ -163,7 +164,6 @@ def find_items(
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of any test item, with their columns as they are.
 
-    Rows are matched by ``doc_id``; a null id is kept, since nothing can be said of it.
+    Every row is judged by its own text, also if its id is missing or repeated.
     """
-    hit = find_items(docs, items, slack=0).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return without_rows(docs, lambda texts: find_items(texts, items, slack=0).where("n_hit > 0"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listingpulse.llm.rows import without_rows
 from listingpulse.llm.storage import fresh_folder, settled
 
 NO_ID = 2**63 - 1  # stands for a missing id while the smallest is sought
@@ -112,6 +113,8 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, any more) that stay, with their columns as they are."""
-    dropped = find_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` (doc_id, text, any more) for each text, with its columns as they are.
+
+    Missing and repeated ids are fine; see :func:`rows.with_row_ids` for which row stays.
+    """
+    return without_rows(docs, lambda texts: find_copies(texts).where("not kept"))

@@ -7,11 +7,11 @@
    groups of candidates.
 3. Within a group, full sets decide. The components of the confirmed links are the result.
 
-Groups are compared in tasks of bounded size. A larger group is dealt over several tasks, which
-share some of its members as pivots: these tie together what lies in different tasks. What is
-still apart in such a group is joined on the rarest shingles of each set, of which two documents
-that are alike enough have one in common. So no link within a group is lost to its division, and a
-template that all of its members share brings none of them together.
+Buckets and groups are compared in tasks of bounded size. A larger one is dealt over several tasks,
+which share some of its members as pivots: these tie together what lies in different tasks. What
+is still apart among the documents of divided buckets and groups is joined on the rarest shingles
+of each set, of which two documents that are alike enough have one in common. So no link is lost to
+a division, and a template that all members share brings none of them together.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingpulse.llm.components import connected_components
+from listingpulse.llm.rows import without_rows
 from listingpulse.llm.storage import settled, stored
 from listingpulse.llm.words import SPACED, hash_words, mixed, shingles, text_bytes, text_groups
 
@@ -83,7 +84,7 @@ def sketch(docs: DataFrame, how: NearDuplicates) -> DataFrame:
                 for i in range(how.rows):
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, :, i])
                 names, marks, lists = ([None] * len(sizes) for _ in range(3))
-                bytes_of = mixed(minima.reshape(len(full), -1)).astype(np.uint8)
+                bytes_of = mixed(minima.reshape(len(full), how.bands * how.rows)).astype(np.uint8)
                 for j, i in enumerate(full.tolist()):
                     names[i], marks[i], lists[i] = f"{sizes[i]:x}-{keys[0][j]:016x}{keys[1][j]:016x}", bytes_of[j].tobytes(), bands[j].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -94,13 +95,17 @@ def sketch(docs: DataFrame, how: NearDuplicates) -> DataFrame:
     return docs.mapInArrow(sketched, SKETCH_SCHEMA)
 
 
-def dealt(rows: DataFrame, group: str, how: NearDuplicates) -> DataFrame:
-    """Rows of groups with two or more members, sorted so that those to be compared stand together.
+def shared(rows: DataFrame, group: str) -> DataFrame:
+    """Groups with two or more members, and how many."""
+    return settled(rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"))
+
+
+def dealt(rows: DataFrame, sizes: DataFrame, group: str, how: NearDuplicates) -> DataFrame:
+    """Rows of the groups in ``sizes`` (see :func:`shared`), with the task that compares them.
 
     Adds ``task``. Groups of more than ``most_in_task`` rows get several tasks, and about
     ``pivots`` of their rows go to all of these.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / how.most_in_task).cast("int")
     own = F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
     is_pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < how.pivots
@@ -116,6 +121,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
+        if "text" in table.column_names:  # many long texts do not fit a column with short offsets
+            at = table.column_names.index("text")
+            table = table.set_column(at, "text", table["text"].cast(pa.large_string()))
         rest = table if rest is None else pa.concat_tables([rest, table])
         tasks = rest["task"].to_numpy()
         begins = np.flatnonzero(np.concatenate([[True], tasks[1:] != tasks[:-1]])) if len(tasks) else np.zeros(1, np.int64)
@@ -149,13 +157,17 @@ def _links(ids: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], names=["a", "b"])
 
 
-def candidate_links(members: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Links (a, b) that hold together what has like signatures within a bucket.
+def buckets(members: DataFrame) -> DataFrame:
+    """The documents (doc_id) of each bucket."""
+    return members.select("doc_id", F.explode("bands").alias("bucket"))
+
+
+def candidate_links(members: DataFrame, sizes: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Links (a, b) that hold together what has like signatures within a bucket of ``sizes``.
 
     ``members``: doc_id, signature, bands.
     """
-    rows = members.select("doc_id", F.explode("bands").alias("bucket"))
-    rows = dealt(rows, "bucket", how).join(members.select("doc_id", "signature"), "doc_id")
+    rows = dealt(buckets(members), sizes, "bucket", how).join(members.select("doc_id", "signature"), "doc_id")
     rows = rows.select("task", "doc_id", "signature").repartition("task").sortWithinPartitions("task")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,10 +187,10 @@ def candidate_links(members: DataFrame, how: NearDuplicates) -> DataFrame:
     return rows.mapInArrow(compared, "a long, b long")
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, how: NearDuplicates) -> DataFrame:
+def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame, how: NearDuplicates) -> DataFrame:
     """Links (a, b) that hold together those of a group (node, component) whose full sets are alike enough."""
 
-    tasks = dealt(groups.withColumnRenamed("node", "doc_id"), "component", how)
+    tasks = dealt(groups.withColumnRenamed("node", "doc_id"), sizes, "component", how)
     rows = docs.join(tasks, "doc_id").select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +215,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, how: NearDuplicates) ->
 
 
 def rare_shingles(texts: DataFrame, how: NearDuplicates) -> DataFrame:
-    """The rarest shingles of each of ``texts`` (component, own, doc_id, text), with their place and the set's size.
+    """The rarest shingles of each of ``texts`` (own, doc_id, text), with their place and the set's size.
 
     Any order that is the same for all sets is right. This one goes by how often a slot of shingles
     is used, so that what many texts share comes last.
@@ -224,8 +236,8 @@ def rare_shingles(texts: DataFrame, how: NearDuplicates) -> DataFrame:
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in text_groups(batch.column(3), 2 << 20):
-                sets, offsets = shingle_sets(batch.column(3).slice(first, last - first), how.width)
+            for first, last in text_groups(batch.column(2), 2 << 20):
+                sets, offsets = shingle_sets(batch.column(2).slice(first, last - first), how.width)
                 sizes = np.diff(offsets)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 order = np.lexsort((sets, uses[(sets % np.uint64(_SLOTS)).astype(np.int64)], owner))
@@ -233,34 +245,33 @@ def rare_shingles(texts: DataFrame, how: NearDuplicates) -> DataFrame:
                 rare = 100 * place <= (100 - how.percent) * sizes[owner]
                 rows = pa.array(owner[rare] + first)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).take(rows) for i in range(3)), pa.array(sizes[owner[rare]]), pa.array(place[rare]), pa.array(sets[order][rare].view(np.int64))],
-                    names=["component", "own", "doc_id", "size", "place", "shingle"],
+                    [*(batch.column(i).take(rows) for i in range(2)), pa.array(sizes[owner[rare]]), pa.array(place[rare]), pa.array(sets[order][rare].view(np.int64))],
+                    names=["own", "doc_id", "size", "place", "shingle"],
                 )
 
-    return texts.select("component", "own", "doc_id", "text").mapInArrow(chosen, "component long, own long, doc_id long, size long, place long, shingle long")
+    return texts.select("own", "doc_id", "text").mapInArrow(chosen, "own long, doc_id long, size long, place long, shingle long")
 
 
 def possible_pairs(texts: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Pairs (a, b) of one component but different ``own`` that may be alike enough; all that are, are among them.
+    """Pairs (a, b) of different ``own`` that may be alike enough; all that are, are among them.
 
     The first shingle that two sets have in common, in the order of :func:`rare_shingles`, has all
     the others behind it in both, so its places bound how many these are.
     """
     rare = stored(rare_shingles(texts, how), "rare-shingles")
-    keys = ["component", "shingle"]
-    met = rare.groupBy(*keys).agg(F.min("own").alias("least"), F.max("own").alias("most"), F.count("*").alias("n")).where("least <> most")
+    met = rare.groupBy("shingle").agg(F.min("own").alias("least"), F.max("own").alias("most"), F.count("*").alias("n")).where("least <> most")
     # A shingle of many sets gets several parts: the smaller set of a pair is in one, the larger in all.
-    rare = settled(rare.join(met.select(*keys, F.ceil(F.col("n") / how.most_in_task).alias("parts")), keys))
+    rare = settled(rare.join(met.select("shingle", F.ceil(F.col("n") / how.most_in_task).alias("parts")), "shingle"))
     small = rare.where(f"{100 + how.percent} * place <= {100 - how.percent} * size").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
     large = rare.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return small.alias("x").join(large.alias("y"), [*keys, "part"]).where(
+    return small.alias("x").join(large.alias("y"), ["shingle", "part"]).where(
         "x.own <> y.own and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id)"
         f" and {100 + how.percent} * least(x.size - x.place, y.size - y.place) >= {how.percent} * (x.size + y.size)"
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def links_between(docs: DataFrame, found: DataFrame, how: NearDuplicates) -> DataFrame:
-    """All links (a, b) within groups between documents of different ``own``: found has doc_id, component, own."""
+    """All links (a, b) between documents of different ``own``: found has doc_id, own."""
     pairs = possible_pairs(docs.join(found, "doc_id"), how)
     text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
@@ -276,18 +287,20 @@ def links_between(docs: DataFrame, found: DataFrame, how: NearDuplicates) -> Dat
     return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
 
 
-def confirmed_components(docs: DataFrame, groups: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Components (node, component) of all confirmed links within groups (node, component)."""
-    links = settled(confirmed_links(docs, groups, how))
+def confirmed_components(docs: DataFrame, groups: DataFrame, crowded: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Components (node, component) of all confirmed links within groups (node, component).
+
+    ``crowded`` has the documents (doc_id) of divided buckets, whose groups may lack links.
+    """
+    sizes = shared(groups, "component")
+    links = settled(confirmed_links(docs, groups, sizes, how))
     components = connected_components(links)
-    large = settled(groups.groupBy("component").count().where(F.col("count") > how.most_in_task).select("component"))
-    if large.isEmpty():
-        return components
-    found = groups.join(large, "component").join(components.withColumnRenamed("component", "own"), "node", "left")
-    found = found.select(F.col("node").alias("doc_id"), "component", F.coalesce("own", "node").alias("own"))
-    apart = found.groupBy("component").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least <> most")
-    found = settled(found.join(apart.select("component"), "component"))
-    return components if found.isEmpty() else connected_components(links.unionByName(links_between(docs, found, how)))
+    large = sizes.where(F.col("n") > how.most_in_task).select("component")
+    divided = groups.join(large, "component", "left_semi").select(F.col("node").alias("doc_id")).unionByName(crowded).distinct()
+    found = settled(divided.join(components.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left").select(
+        "doc_id", F.coalesce("own", "doc_id").alias("own")))
+    least, most = found.agg(F.min("own"), F.max("own")).first()
+    return components if least == most else connected_components(links.unionByName(links_between(docs, found, how)))
 
 
 def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -301,20 +314,24 @@ def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(sketch(docs, how), "sketches")
-    classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    classes = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     first = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", "bands")
-    groups = connected_components(candidate_links(first, how))
-    components = confirmed_components(docs, groups, how)
+    sizes = shared(buckets(first), "bucket")
+    groups = connected_components(candidate_links(first, sizes, how))
+    crowded = buckets(first).join(sizes.where(F.col("n") > how.most_in_task), "bucket", "left_semi").select("doc_id")
+    components = confirmed_components(docs, groups, crowded, how)
     component = settled(classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id")
     ))
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sketches.join(component, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
+        "doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each component of near duplicates, with its columns as they are."""
-    dropped = find_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each component of near duplicates, with its columns as they are.
+
+    Missing and repeated ids are fine; see :func:`rows.with_row_ids` for which row stays.
+    """
+    return without_rows(docs, lambda texts: find_near_duplicates(texts).where("not kept"))

@@ -12,7 +12,7 @@ import pytest
 from listingpulse.llm.decontamination import find_items, without_benchmark
 from listingpulse.llm.exact_dedup import find_copies, without_copies
 from listingpulse.llm.license_scan import scan_licenses
-from listingpulse.llm.near_dedup import NearDuplicates, find_near_duplicates, possible_pairs
+from listingpulse.llm.near_dedup import NearDuplicates, find_near_duplicates, possible_pairs, without_near_duplicates
 from listingpulse.llm.pii import find_personal_data
 from listingpulse.llm.repeated_passages import find_repeated_passages
 from listingpulse.llm.source_mixing import Mixture, mix_sources
@@ -160,7 +160,7 @@ def test_pages_of_one_template_are_not_all_compared(spark):
     rows = {i: f"{template} {prose(50 + i, 40)}" for i in range(200)}  # two pages are about two thirds alike
     rows |= {200 + i: f"{rows[i]} more{i}" for i in range(0, 200, 20)}
     how = NearDuplicates(most_in_task=16, pivots=2)
-    texts = spark.createDataFrame([(0, i, i, t) for i, t in rows.items()], "component long, own long, doc_id long, text string")
+    texts = spark.createDataFrame([(i, i, t) for i, t in rows.items()], "own long, doc_id long, text string")
     pairs = {tuple(sorted(r)) for r in possible_pairs(texts, how).collect()}
     assert {(i, 200 + i) for i in range(0, 200, 20)} <= pairs and len(pairs) < 100
     found = find_near_duplicates(texts.select("doc_id", "text"), how)
@@ -211,3 +211,50 @@ def test_archives_give_back_what_went_in(spark):
     rows = {r.page_id: r for r in read_records(write_archive(pages, folder), folder).collect()}
     assert {i: r.refers_to for i, r in rows.items()} == {1: 2, 2: None, 3: None, 4: None, 5: None, 6: None, 7: None}
     assert all(bytes(rows[i].payload) == (t or "").encode() for i, t in html.items() if i != 1)
+
+
+def test_learned_identifiers_follow_sure_contexts(spark):
+    # Keys, numbers and names are made up for the test.
+    key = lambda i: "".join(random.Random(i).choices("0123456789abcdef", k=40))
+    rows = [f'{prose(i, 9)} token = "{key(i)}" {prose(i + 99, 9)}' for i in range(12)]
+    rows += [f'{prose(70, 5)} TOKEN =\n"user-20417733" {prose(71, 5)}']  # no shape, but a sure context
+    rows += [f"{prose(200 + i, 9)} the {random.Random(i).randrange(10**15, 10**16)} {prose(300 + i, 9)}" for i in range(60)]
+    rows += [f"{prose(500 + i, 6)} the +1 (212) 555-01{i:02d} {prose(i, 4)}" for i in range(12)]
+    rows += [f"{prose(600, 5)} commit {key(99)} {prose(601, 5)}"]
+    docs = spark.createDataFrame([(None if i < 2 else 7 if i < 4 else i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = find_personal_data(docs).where("size(learned) > 0").collect()
+    assert sorted(s.value for r in found for s in r.learned) == sorted([*map(key, range(12)), "user-20417733"])
+    assert all(rows_text[s.start : s.end] == s.value for r in found if r.doc_id is not None and r.doc_id > 7 for s in r.learned for rows_text in [rows[r.doc_id]])
+    assert all(len(r.learned) == 1 for r in found)
+
+
+def test_stages_with_missing_repeated_and_large_ids(spark):
+    item = prose(40, 12)
+    big = 2**53 + 1
+    rows = [
+        (None, "same text", 1), (None, "same text", 2), (5, "same  text", 3), (5, "other", 4), (5, "other", 5), (0, prose(41, 30), 6),
+        (None, f"{prose(42, 9)} {item}", 7), (big, prose(43, 30), 8), (big - 1, f"{item} {prose(44, 9)}", 9), (9, None, 10), (10, "", 11), (None, None, 12),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id int")  # a column name that the stages use, too
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = lambda df: sorted(r.row_id for r in df.collect())
+    assert left(without_benchmark(docs, items)) == [1, 2, 3, 4, 5, 6, 8, 10, 11, 12]
+    assert [r.n_hit for r in find_items(docs, items).where(f"doc_id = {big - 1}").collect()] == [12]
+    for stage in (without_copies, without_near_duplicates):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        texts = Counter(" ".join((r.text or "").split()) for r in kept.collect())
+        assert set(texts) == {" ".join((t or "").split()) for _, t, _ in rows}
+        assert all(n == 1 for t, n in texts.items() if t)
+    alone = find_near_duplicates(docs).where("doc_id is null").collect()
+    assert len(alone) == 4 and all(r.kept and r.component_id is None for r in alone)
+
+
+def test_large_buckets_lose_no_links(spark):
+    """All texts share a bucket, which is divided; pairs within it are found in any case."""
+    shared_part = prose(1, 400)
+    rows = {i: f"{shared_part} {prose(50 + i, 150)}" for i in range(18)}
+    rows |= {100 + i: f"{rows[i]} tail{i}" for i in range(18)}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    how = NearDuplicates(bands=40, rows=1, least_agreement=0.999, most_in_task=4, pivots=1)  # signatures never help
+    assert {i: r.component_id for i, r in by_id(find_near_duplicates(docs, how)).items()} == near_components(rows)
