@@ -2,6 +2,10 @@
 
 Each stage gets what the one before kept, as a table written and read again, so a failed
 stage can be repeated alone. ``sf_dir`` holds the side tables: labels and benchmark.
+
+Null and empty texts are clean; one of them stays as the copy of all others. Rows without an id, or with one
+that others have too, are judged by their own text. Very long texts are read whole, further
+columns are kept, and empty tables give empty results.
 """
 
 from __future__ import annotations
