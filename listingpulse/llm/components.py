@@ -15,7 +15,7 @@ from listingpulse.llm.storage import settled
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
-    """One step over links (a, b), a > b."""
+    """One step over links (a, b), a > b. Repeated links change nothing; the small star removes them."""
     if large:
         sides = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
@@ -23,7 +23,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     least = sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
     near = sides.join(least, "a")
     if large:
-        return near.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        return near.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     moved = near.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return moved.unionByName(least.select("a", F.col("root").alias("b"))).distinct()
 

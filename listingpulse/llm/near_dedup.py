@@ -300,7 +300,14 @@ def confirmed_components(docs: DataFrame, groups: DataFrame, crowded: DataFrame,
     found = settled(divided.join(components.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left").select(
         "doc_id", F.coalesce("own", "doc_id").alias("own")))
     least, most = found.agg(F.min("own"), F.max("own")).first()
-    return components if least == most else connected_components(links.unionByName(links_between(docs, found, how)))
+    if least == most:
+        return components
+    of = lambda name: found.select(F.col("doc_id").alias(name), F.col("own").alias(f"own_{name}"))
+    more = links_between(docs, found, how).join(of("a"), "a").join(of("b"), "b").select(F.col("own_a").alias("a"), F.col("own_b").alias("b"))
+    joined = connected_components(more)  # of whole components, so usually few
+    nodes = components.unionByName(joined.select("node", F.col("node").alias("component"))).distinct()
+    root = joined.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return nodes.join(root, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
 
 
 def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:

@@ -35,4 +35,4 @@ def without_rows(docs: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> D
     """
     rows = with_row_ids(docs)
     gone = chosen(rows.select(F.col("row_id").alias("doc_id"), F.col("doc.text").alias("text")))
-    return rows.join(gone.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select("doc.*")
+    return rows.join(gone.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select("doc.*")
