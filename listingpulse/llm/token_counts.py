@@ -7,10 +7,10 @@ number of tokens, as if the text ended there. States and transitions are made wh
 met and then kept in one table for the life of a Python worker.
 
 Texts are cut into chunks, and all chunks of a batch are read in step, one numpy
-operation for each byte position. A chunk's state map has two parts: its body begins where
-any tokenizer begins a new piece, so it is read at once; its head depends on the state in
-which the chunk before ends, so heads are read once that is known. The counts of a text
-are the sum over its chunks.
+operation for each byte position. A chunk's body begins where any tokenizer begins a new
+piece, so its tokens and last state are the same whatever came before. Its head is a map from
+states to states and tokens, worked out for the states that can occur. The maps of a text's
+chunks are composed by a prefix scan.
 """
 
 from __future__ import annotations
@@ -249,6 +249,29 @@ class Transducer:
         back = np.argsort(order)
         return states[back], counts[back]
 
+    def heads(self, data: np.ndarray, first: np.ndarray, body: np.ndarray, last: np.ndarray, opening: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Tokens of each chunk before its body, given the states in which bodies end.
+
+        A chunk's map sends a state at its beginning to the state at its end and the tokens
+        between. All chunks work out theirs at once, for the state that the chunk before is likely to end in.
+        Maps that fit together compose, and the scan over a text is their running sum.
+        Where two don't fit, the later chunk works out its map for the state that is needed.
+        """
+        whole = np.flatnonzero((body == last) & ~opening)  # no new piece surely begins here
+        end[whole], _ = self.run(data, first[whole], last[whole], np.zeros(len(whole), np.int64))
+        entry, tokens = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64)
+        now = np.flatnonzero(~opening)
+        entry[now] = end[now - 1]
+        text, turn = np.cumsum(opening), 0
+        while len(now):
+            after, tokens[now] = self.run(data, first[now], body[now], entry[now])
+            end[now] = np.where(body[now] == last[now], after, end[now])
+            now = np.flatnonzero(~opening & (entry != np.roll(end, 1)))
+            if turn:  # what follows a misfit is a guess again, so only the first one of a text is sure to help
+                now = now[np.unique(text[now], return_index=True)[1]]
+            entry[now], turn = end[now - 1], turn + 1
+        return tokens
+
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of each text."""
         if len(self.states) > MOST_STATES:
@@ -274,17 +297,8 @@ class Transducer:
         opening = first == begins[owner]
         body = np.where(opening, first, np.minimum(body, last))
 
-        state, tokens = self.run(data, body, last, np.zeros(len(first), np.int64))
-        known = body < last
-        heads = np.flatnonzero(~opening)
-        while len(heads):
-            ready = known[heads - 1]
-            now = heads[ready]
-            end, more = self.run(data, first[now], body[now], state[now - 1])
-            tokens[now] += more
-            state[now] = np.where(known[now], state[now], end)
-            known[now] = True
-            heads = heads[~ready]
+        end, tokens = self.run(data, body, last, np.zeros(len(first), np.int64))
+        tokens += self.heads(data, first, body, last, opening, end)
         total = np.zeros(len(offsets) - 1, np.int64)
         np.add.at(total, np.searchsorted(offsets, first, "right") - 1, tokens)
         np.add.at(total, np.searchsorted(offsets, special[:, 0], "right") - 1, 1)

@@ -124,10 +124,11 @@ def write_archive(pages: DataFrame, folder: str, least_revisit: int = LEAST_REVI
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    original = rows.where(F.octet_length("payload") >= least_revisit).groupBy("digest").agg(
-        F.max("page_id").alias("original"), F.count("*").alias("n")
-    ).where("n > 1").drop("n")
-    rows = rows.join(original, "digest", "left").select("page_id", "url", "payload", "digest", F.expr("nullif(original, page_id)").alias("refers_to"))
+    # Payloads never meet by digest: only ids do, and each page then looks up its own.
+    digests = stored(rows.where(F.octet_length("payload") >= least_revisit).select("page_id", "digest"), "page-digests")
+    original = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    revisits = digests.join(original, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    rows = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "digest", "refers_to")
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None

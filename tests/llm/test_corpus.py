@@ -186,6 +186,38 @@ def test_benchmark_windows(spark, docs, texts, empty):
     assert find_items(empty, items).count() == 0 and by_id(find_items(docs, items.limit(0)))[9].n_hit == 0
 
 
+def benchmark_hits(text: str | None, items: dict[str, str], window: int = 10) -> tuple[int, int, list[str]]:
+    """Words, words inside item windows, and the items found, by comparing every place with every window."""
+    terms = lambda t: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
+    words, hit, names = terms(text), set(), set()
+    for name, item in items.items():
+        own = terms(item)
+        for at in range(max(len(own) - window + 1, min(len(own), 1))):
+            part = own[at : at + window]
+            for i in range(len(words) - len(part) + 1):
+                if words[i : i + len(part)] == part:
+                    hit |= set(range(i, i + len(part)))
+                    names.add(name)
+    return len(words), len(hit), sorted(names)
+
+
+def test_benchmark_windows_equal_a_plain_search_in_one_pass_or_many(spark):
+    pieces = [prose(i, 14) for i in range(12)]
+    items = {str(i): f"{prose(100 + i, 5)} {pieces[i]}, {pieces[(i + 1) % 12].upper()}" for i in range(12)}
+    items |= {"20": "Ünïque wörd", "21": items["3"], "22": "?!", "23": pieces[5]}
+    rows = [(i, f"{prose(200 + i, 7)} {pieces[i % 12]} {pieces[(i + i % 3) % 12]} {'ünïque; Wörd' if i % 5 == 0 else ''}") for i in range(40)]
+    rows += [(40, None), (41, ""), (None, pieces[0]), (7, "a repeated id"), (42, f"{prose(300, 60_000)} {pieces[2]}"), (43, pieces[1][:-3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([*items.items(), (None, pieces[0]), ("24", None)], "item_id string, text string")
+    expected = sorted(((i is None, i or 0, *benchmark_hits(t, items)) for i, t in rows))
+    near = []
+    for most in (1 << 19, 60):
+        found = find_items(docs, tests, most_windows=most).collect()
+        assert sorted((r.doc_id is None, r.doc_id or 0, r.n_words, r.n_hit, r.items) for r in found) == expected
+        near.append(sorted((r.doc_id or -1, r.n_near) for r in found))
+    assert near[0] == near[1]
+
+
 def test_personal_data(docs, texts, empty):
     found = by_id(find_personal_data(docs))[15].shaped
     assert [(s.kind, texts[15][s.start : s.end]) for s in found] == [("email", "a.b@c.de"), ("phone", "+1 (212) 555-0199"), ("card", "4111 1111 1111 1111")]
