@@ -147,6 +147,11 @@ def listing_type_switches(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifetimes.listing_type_switches(t.panel, t.calendar)
 
 
+def relisted_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return lifetimes.relisted_units(t.panel, panel.latest_observation(t.sources.observations), t.calendar)
+
+
 def time_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return lifetimes.time_on_market(t.panel, t.calendar)

@@ -1,14 +1,18 @@
-"""What happens to listings over weeks: type switches, time on the market and like-for-like prices."""
+"""What happens to listings over weeks: type switches, relistings, time on the market and like-for-like prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingpulse.functions.dates import SECONDS_PER_DAY, epoch_seconds_sql
 from listingpulse.operators.events import MARKET
 from listingpulse.operators.panel import WEEK
 from listingpulse.operators.rollups import null_safe_join
 
+#: Listings with the same values are taken for the same unit.
+UNIT = [*MARKET, "project_uid", "bedrooms", "floor_area_sqft"]
+
 
 def listing_type_switches(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """Listings whose type differs from that of their previous observed week.
@@ -84,3 +88,49 @@ def matched_price_index(panel: DataFrame, calendar: DataFrame, widest_ratio: flo
         WEEK, *MARKET, "pairs", "cuts", "rises", "week_change",
         (100 * F.product(1 + F.coalesce("week_change", F.lit(0.0))).over(so_far)).alias("price_index"),
     )
+
+
+def relisted_units(panel: DataFrame, observations: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Units withdrawn and listed again under a new number, with the age and price that this hides.
+
+    A listing's predecessor is the listing of the same unit that ended last before it began; of
+    several, the one with the greatest id. ``original_listing_id`` is the first of the chain of
+    predecessors, and ``true_age_days`` counts from its start. Units are told apart by
+    :data:`UNIT` alone, so the pairs are candidates and no proof. ``observations`` are the
+    panel's own, which know when a listing was scraped.
+
+    Only one listing for each unit and last week can be a predecessor, so a unit's chains are
+    followed within one array that has at most one entry a week, however many listings it has.
+    """
+    listings = (
+        panel.where("listing_type IS NOT NULL AND bedrooms IS NOT NULL AND floor_area_sqft > 0")
+        .join(observations.select(WEEK, "listing_id", "scraped_at"), [WEEK, "listing_id"])
+        .join(calendar.select(WEEK, "week_index"), WEEK)
+        .selectExpr("listing_id", *UNIT, "week_index", "price_value", "age_days",
+                    f"{epoch_seconds_sql('coalesce(first_seen_at, scraped_at)')} AS _start",
+                    f"{epoch_seconds_sql('coalesce(snapshot_date, scraped_at)')} AS _end")
+        .groupBy("listing_id", *UNIT).agg(
+            F.min("week_index").alias("_first"), F.max("week_index").alias("_last"),
+            F.min_by("price_value", "week_index").alias("first_price"),
+            F.max_by("price_value", "week_index").alias("_last_price"),
+            F.max_by("age_days", "week_index").alias("age_days"),
+            F.min_by("_start", "week_index").alias("_start"), F.max_by("_end", "week_index").alias("_end"))
+    )
+    ended = listings.groupBy(*UNIT, "_last").agg(
+        F.max(F.struct("listing_id", "_first", "_last_price", "_start")).alias("_e"))
+    # Entries in order of their last week; each takes over the original of the latest one before it.
+    entry = "struct<last: int, id: bigint, price: double, original: bigint, links: int, start: bigint>"
+    chains = ended.groupBy(*UNIT).agg(F.array_sort(F.collect_list(F.struct("_last", "_e"))).alias("_ended")).selectExpr(*UNIT, f"""
+        aggregate(_ended, CAST(array() AS array<{entry}>), (done, x) -> concat(done, transform(
+            array(try_element_at(filter(done, d -> d.last < x._e._first), -1)),
+            p -> named_struct(
+                'last', x._last, 'id', x._e.listing_id, 'price', x._e._last_price,
+                'original', coalesce(p.original, x._e.listing_id), 'links', coalesce(p.links + 1, 0),
+                'start', IF(p IS NULL, x._e._start, p.start))))) AS _chain""")
+    linked = listings.join(chains, UNIT).withColumn(
+        "_p", F.expr("try_element_at(filter(_chain, d -> d.last < _first), -1)")).where("_p IS NOT NULL")
+    return linked.join(calendar.selectExpr("week_index AS _first", f"{WEEK} AS first_week"), "_first").selectExpr(
+        "listing_id", "listing_type", "first_week", "_p.id AS predecessor_listing_id",
+        "_p.original AS original_listing_id", "_p.links + 1 AS relistings",
+        "_p.price AS predecessor_last_price", "first_price", "age_days",
+        f"(_end - _p.start) div {SECONDS_PER_DAY} AS true_age_days")

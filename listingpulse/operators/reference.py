@@ -508,6 +508,33 @@ FROM typed b JOIN typed a ON a.listing_id = b.listing_id AND a.listing_type <> b
   AND a.snapshot_week_id = (SELECT max(snapshot_week_id) FROM typed p
                             WHERE p.listing_id = b.listing_id AND p.snapshot_week_id < b.snapshot_week_id)""")
 
+RELISTED_UNITS_SQL = _with("""
+, spans AS (
+  SELECT listing_id, listing_type, property_segment, project_uid, bedrooms, floor_area_sqft,
+    min(snapshot_week_id) AS a, max(snapshot_week_id) AS z
+  FROM listing_week_panel
+  WHERE listing_type IS NOT NULL AND bedrooms IS NOT NULL AND floor_area_sqft > 0 GROUP BY ALL)
+, links AS (
+  SELECT s.listing_id, s.listing_type, s.a, s.z, p.listing_id AS earlier, p.z AS earlier_z
+  FROM spans s JOIN spans p USING (listing_type, property_segment, project_uid, bedrooms, floor_area_sqft)
+  WHERE p.z < s.a
+  QUALIFY row_number() OVER (PARTITION BY s.listing_id, s.listing_type ORDER BY p.z DESC, p.listing_id DESC) = 1)
+, chains AS (
+  WITH RECURSIVE steps AS (
+    SELECT listing_id, listing_type, earlier AS node, 1 AS n FROM links
+    UNION ALL
+    SELECT s.listing_id, s.listing_type, l.earlier, n + 1
+    FROM steps s JOIN links l ON l.listing_id = s.node AND l.listing_type = s.listing_type)
+  SELECT listing_id, listing_type, arg_max(node, n) AS original, max(n) AS relistings FROM steps GROUP BY ALL)
+SELECT l.listing_id, l.listing_type, l.a, l.earlier, c.original, c.relistings, e.price_value, f.price_value,
+  z.age_days, CAST(trunc((z.end_s - o.start_s) / 86400) AS BIGINT)
+FROM links l JOIN chains c USING (listing_id, listing_type)
+JOIN spans s ON s.listing_id = c.original AND s.listing_type = l.listing_type
+JOIN rules e ON e.listing_id = l.earlier AND e.snapshot_week_id = l.earlier_z
+JOIN rules f ON f.listing_id = l.listing_id AND f.snapshot_week_id = l.a
+JOIN rules z ON z.listing_id = l.listing_id AND z.snapshot_week_id = l.z
+JOIN rules o ON o.listing_id = c.original AND o.snapshot_week_id = s.a""")
+
 TIME_ON_MARKET_SQL = _with("""
 , lives AS (
   SELECT p.listing_type, p.property_segment, min(week_index) AS a, max(week_index) AS z

@@ -76,6 +76,7 @@ CASES = {
     "search_projects": R.SEARCH_PROJECTS_SQL,
     "agency_week_metrics": R.AGENCY_WEEK_METRICS_SQL,
     "listing_type_switches": R.LISTING_TYPE_SWITCHES_SQL,
+    "relisted_units": R.RELISTED_UNITS_SQL,
     "time_on_market": R.TIME_ON_MARKET_SQL,
     "matched_price_index": R.MATCHED_PRICE_INDEX_SQL,
     "crawl_run_coverage": R.CRAWL_RUN_COVERAGE_SQL,
