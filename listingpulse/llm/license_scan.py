@@ -2,78 +2,93 @@
 
 Licence names and statements are templates. An index keeps, for each template, the
 places of its rarest words, where rarity is the number of documents of the corpus that
-use a word. In a text, only these words are looked up. Each hit proposes where the
-template would begin; places on which enough of the rare words agree are aligned with
-the whole template, and count only if the template's key phrase stands there.
+use a word. In a text, only these words are looked up. Each hit proposes where a
+template would begin; places on which enough of its rare words agree are aligned with
+the whole template, and count only if the template's key phrases stand there.
 
 All of it runs as column expressions on the rows where they are: the corpus is read
-twice and nothing but the word counts is shuffled.
+twice and nothing but the word counts is shuffled. The index is a constant that these
+expressions read, so they stay the same for a few templates or for thousands.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingpulse.llm.words import terms
+from listingpulse.llm.words import TERM_BREAKS, terms
 
 
 @dataclass(frozen=True)
 class Template:
-    """``key`` must stand at its place word by word; the rest may differ in part."""
+    """Words in [brackets] are key phrases, which must stand at their places; the rest may differ in part."""
 
     label: str
     text: str
-    key: str
     is_name: bool = False
 
+    @cached_property
+    def _words(self) -> list[tuple[str, bool]]:
+        parts = re.split(r"[\[\]]", self.text)
+        return [(w, i % 2 == 1) for i, part in enumerate(parts) for w in re.split(TERM_BREAKS, part.lower()) if w]
+
     @property
     def words(self) -> list[str]:
-        return self.text.split()
+        return [w for w, _ in self._words]
 
     @property
-    def key_at(self) -> int:
-        n = len(self.key.split())
-        return next(i for i in range(len(self.words)) if self.words[i : i + n] == self.key.split())
-
-
-def _name(label: str, phrase: str) -> Template:
-    return Template(label, phrase, phrase, is_name=True)
+    def key(self) -> list[int]:
+        """Places of the key phrases' words."""
+        return [i for i, (_, is_key) in enumerate(self._words) if is_key]
 
 
 NAMES = (
-    _name("gpl", "gnu general public license"),
-    _name("apache", "apache license"),
-    _name("cc-by", "cc by"),
-    _name("mit", "mit license"),
+    Template("gpl", "[gnu general public license]", is_name=True),
+    Template("apache", "[apache license]", is_name=True),
+    Template("cc-by", "[cc by]", is_name=True),
+    Template("mit", "[mit license]", is_name=True),
 )
 
-#: Usual short notices, as words.
-STATEMENTS = (
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    Template("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
-    Template("agpl", "licensed under the gnu affero general public license", "affero general public license"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
-    Template("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    Template("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    Template("cc-by-nd", "licensed under cc by nd", "cc by nd"),
-    Template("cc0", "released under cc0 1 0 universal", "cc0 1 0 universal"),
-)
 
-RARE_WORDS = 3
+def read_templates(text: str) -> tuple[Template, ...]:
+    """Templates from lines "label: text"; empty lines and those that begin with # are left out."""
+    lines = [line for line in text.splitlines() if line.strip() and not line.startswith("#")]
+    return tuple(Template(*(part.strip() for part in line.split(":", 1))) for line in lines)
+
+
+STATEMENTS = read_templates(Path(__file__).with_name("licenses.txt").read_text(encoding="utf-8"))
+
+RARE_WORDS = 5
 LEAST_COVER = 0.6
 NAME_SCORE = 0.5
+COLUMNS = ("license_words", "license_names", "license_statements", "license_score")
+
+TEMPLATE_SHAPE = (
+    "array<struct<label:string,is_name:boolean,words:array<string>,weights:array<double>,rare:array<int>,need:int,key:array<int>>>"
+)
+# A proposal is one number: the template times 2^40, plus 2^32, plus the word where it would begin (which may be below 0).
+_TEMPLATE, _ZERO = 40, 1 << 32
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _text_list(values: list[str]) -> str:
-    return ", ".join("'" + v.replace("'", "\\'") + "'" for v in values)
+    return ", ".join(map(_quoted, values))
+
+
+def _constant(value: list, shape: str) -> str:
+    """SQL for a nested value, which Spark reads once while it plans."""
+    return f"from_json({_quoted(json.dumps(value))}, '{shape}')"
 
 
 def document_frequencies(words: DataFrame, vocabulary: list[str]) -> tuple[dict[str, int], int]:
@@ -90,25 +105,19 @@ def rare_places(template: Template, idf: dict[str, float]) -> list[int]:
     return sorted(order[: 1 if template.is_name else RARE_WORDS])
 
 
-def _found(template: Template, idf: dict[str, float]) -> str:
-    """SQL for the places of a template: array of struct(start, cover), each start once."""
-    words, places = template.words, rare_places(template, idf)
-    proposals = " or ".join(f"h.w = '{words[i]}'" for i in places)
-    if len(places) == 1:
-        starts = f"transform(filter(hits, h -> {proposals}), h -> h.i - {places[0]})"
-    else:
-        each = ", ".join(f"transform(filter(hits, h -> h.w = '{words[i]}'), h -> h.i - {i})" for i in places)
-        starts = f"array_distinct(concat({each}))"
-    agreeing = " + ".join(f"int(get(words, s + {i}) <=> '{words[i]}')" for i in places)
-    key = template.key.split()
-    verified = " and ".join(f"get(words, s + {template.key_at + i}) <=> '{w}'" for i, w in enumerate(key))
-    total = sum(idf[w] for w in words)
-    cover = " + ".join(f"if(get(words, s + {i}) <=> '{w}', {idf[w] / total!r}D, 0D)" for i, w in enumerate(words))
-    need = len(places) // 2 + 1
-    return (
-        f"filter(transform(filter({starts}, s -> {agreeing} >= {need} and {verified}),"
-        f" s -> struct(s + {template.key_at} as start, {cover} as cover)), p -> p.cover >= {LEAST_COVER}D)"
-    )
+def index(templates: tuple[Template, ...], idf: dict[str, float]) -> tuple[list[dict], dict[str, list[int]]]:
+    """The templates as :data:`TEMPLATE_SHAPE`, and each rare word's postings: proposals of a hit on word 0."""
+    entries, postings = [], defaultdict(list)
+    for number, template in enumerate(templates):
+        words, rare = template.words, rare_places(template, idf)
+        total = sum(idf[w] for w in words)
+        entries.append({
+            "label": template.label, "is_name": template.is_name, "words": words, "weights": [idf[w] / total for w in words],
+            "rare": rare, "need": len(rare) // 2 + 1, "key": template.key,
+        })
+        for place in rare:
+            postings[words[place]].append((number << _TEMPLATE) + _ZERO - place)
+    return entries, dict(postings)
 
 
 def scan_licenses(
@@ -122,37 +131,44 @@ def scan_licenses(
     - ``license_words``: number of words
     - ``license_names``: every place of a name, array of struct(label, start), starts counted in words from 0
     - ``license_statements``: aligned statements, array of struct(label, start, cover); the start is
-      that of the key phrase, cover the share of the template's words there, weighted by rarity
+      that of the first key phrase, cover the share of the template's words there, weighted by rarity
     - ``license_score``: the best cover; 0.5 for a bare name, 0 without any
 
-    Null and empty texts have no words and no places. Columns of the same names are replaced.
+    Null and empty texts have no words and no places. Repeated rows are scanned each by itself.
+    Columns with one of these four names are replaced, all others stay.
     """
     templates = (*names, *statements)
     vocabulary = sorted({w for t in templates for w in t.words})
     counts, n = document_frequencies(docs.select(terms(F.col(text)).alias("words")), vocabulary)
     idf = {w: math.log((n + 1) / (counts.get(w, 0) + 1)) + 0.01 for w in vocabulary}
-    looked_up = sorted({t.words[i] for t in templates for i in rare_places(t, idf)})
-
-    def places(group: tuple[Template, ...], fields: str) -> Column:
-        each = [f"transform({_found(t, idf)}, p -> struct('{t.label}' as label, {fields}))" for t in group]
-        return F.expr(f"if(size(hits) = 0, null, concat({', '.join(each)}))")
+    entries, postings = index(templates, idf)
 
-    rare = _text_list(looked_up)
+    looked_up = _text_list(list(postings))
     hits = (
-        f"if(exists(words, w -> w in ({rare})),"
-        f" transform(filter(sequence(0, size(words) - 1), i -> words[i] in ({rare})), i -> struct(i, words[i] as w)),"
-        " array())"
+        f"if(exists(words, w -> w in ({looked_up})),"
+        f" filter(sequence(0, size(words) - 1), i -> words[i] in ({looked_up})), cast(array() as array<int>))"
     )
-    none = {"names": "array<struct<label:string,start:int>>", "statements": "array<struct<label:string,start:int,cover:double>>"}
-    kept = [c for c in docs.columns if not c.lower().startswith("license_")]
+    of_word = f"{_constant(list(postings.values()), 'array<array<bigint>>')}[array_position(array({looked_up}), words[i]) - 1]"
+    proposals = f"array_distinct(flatten(transform(hits, i -> transform({of_word}, p -> p + i))))"
+    placed = (
+        f"transform({proposals}, p -> struct({_constant(entries, TEMPLATE_SHAPE)}[cast(shiftright(p, {_TEMPLATE}) as int)] as t,"
+        f" cast(p % {1 << _TEMPLATE} - {_ZERO} as int) as at))"
+    )
+    stands = "get(words, p.at + i) <=> p.t.words[i]"
+    agreed = f"filter({placed}, p -> size(filter(p.t.rare, i -> {stands})) >= p.t.need and forall(p.t.key, i -> {stands}))"
+    cover = f"aggregate(sequence(0, size(p.t.words) - 1), 0D, (sum, i) -> sum + if({stands}, p.t.weights[i], 0D))"
+    found = f"transform({agreed}, p -> struct(p.t.label as label, p.at + p.t.key[0] as start, {cover} as cover, p.t.is_name as is_name))"
+    nothing = "cast(array() as array<struct<label:string,start:int,cover:double,is_name:boolean>>)"
+
+    kept = [c for c in docs.columns if c.lower() not in COLUMNS]
     return (
         docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), terms(F.col(text)).alias("words"))
         .withColumn("hits", F.expr(hits))
+        .select("row", F.size("words").cast("long").alias("license_words"), F.expr(f"if(size(hits) = 0, {nothing}, {found})").alias("found"))
         .select(
-            "row",
-            F.size("words").cast("long").alias("license_words"),
-            F.coalesce(places(names, "p.start as start"), F.array().cast(none["names"])).alias("license_names"),
-            F.coalesce(places(statements, "p.start as start, p.cover as cover"), F.array().cast(none["statements"])).alias("license_statements"),
+            "row", "license_words",
+            F.expr("transform(filter(found, p -> p.is_name), p -> struct(p.label, p.start))").alias("license_names"),
+            F.expr(f"transform(filter(found, p -> not p.is_name and p.cover >= {LEAST_COVER}D), p -> struct(p.label, p.start, p.cover))").alias("license_statements"),
         )
         .withColumn(
             "license_score",
@@ -161,5 +177,5 @@ def scan_licenses(
                 f" if(size(license_names) > 0, {NAME_SCORE}D, 0D)))"
             ),
         )
-        .select("row.*", "license_words", "license_names", "license_statements", "license_score")
+        .select("row.*", *COLUMNS)
     )
