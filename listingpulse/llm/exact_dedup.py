@@ -7,11 +7,13 @@ executors' disks, with its changes in the shared checkpoint folder, so it may ou
 and survives lost executors. Copies are summed up before they reach their entry's task.
 
 An equal digest is only a hit. Rows with hits are then compared with the kept row byte by
-byte; a row that differs is grouped by its full text instead.
+byte; a row that differs is grouped by its full text instead. Texts that stayed in an earlier
+delivery are read back through their locators for this, so only files with hits are opened.
 """
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,15 +53,15 @@ def _disk_state(spark: SparkSession):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def digest_state(spark: SparkSession, arrivals: str, schema: StructType) -> DataFrame:
-    """Streams all rows (digest, doc_id) of a folder through the state; returns its entries.
+def digest_state(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Streams all rows that are new in ``folder``/texts through the folder's state; returns the entries they change.
 
-    Columns: digest, keep_id, locator (file of the kept row), n_rows.
+    Columns: digest, delivery and keep_id (of the kept row), locator (file of the kept row), n_rows.
     """
-    changes, progress = fresh_folder(spark, "digest-changes"), fresh_folder(spark, "digest-progress")
+    changes = fresh_folder(spark, "digest-changes")
     entries = (
-        spark.readStream.schema(schema).parquet(arrivals)
-        .select("digest", F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("_metadata.file_name").alias("locator")).alias("row"))
+        spark.readStream.schema(schema).parquet(f"{folder}/texts/*")
+        .select("digest", F.struct("delivery", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("_metadata.file_name").alias("locator")).alias("row"))
         .groupBy("digest").agg(F.min("row").alias("keep"), F.count("*").alias("n_rows"))
     )
 
@@ -68,53 +70,81 @@ def digest_state(spark: SparkSession, arrivals: str, schema: StructType) -> Data
 
     with _disk_state(spark):
         query = (
-            entries.writeStream.outputMode("update").option("checkpointLocation", progress)
+            entries.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state")
             .trigger(availableNow=True).foreachBatch(write).start()
         )
         query.awaitTermination()
     if not query.recentProgress or query.lastProgress["batchId"] < 0:
         changes = None
-    shape = "digest string, keep struct<doc_id:long,locator:string>, n_rows long, batch long"
+    shape = "digest string, keep struct<delivery:int,doc_id:long,locator:string>, n_rows long, batch long"
     log = spark.read.schema(shape).parquet(changes) if changes else spark.createDataFrame([], shape)
     newest = log.groupBy("digest").agg(F.max(F.struct("batch", "keep", "n_rows")).alias("s"))
-    return newest.select("digest", F.col("s.keep.doc_id").alias("keep_id"), F.col("s.keep.locator").alias("locator"), F.col("s.n_rows").alias("n_rows"))
+    return newest.select(
+        "digest", F.col("s.keep.delivery").alias("delivery"), F.col("s.keep.doc_id").alias("keep_id"),
+        F.col("s.keep.locator").alias("locator"), F.col("s.n_rows").alias("n_rows"),
+    )
+
+
+def located_texts(entries: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """The kept texts (digest, text) of ``entries``, from the files that their locators name."""
+    spark = entries.sparkSession
+    files = entries.select("delivery", "locator").distinct().collect()  # names of files, not of rows
+    if not files:
+        return spark.createDataFrame([], "digest string, text string")
+    stored = spark.read.schema(schema).parquet(*[f"{folder}/texts/{f.delivery}-*/{f.locator}" for f in files])
+    return stored.select("digest", "text", F.col("_metadata.file_name").alias("locator")).join(entries, ["digest", "locator"], "left_semi").select("digest", "text")
 
 
-def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest=sha256) -> DataFrame:
+def find_copies(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest=sha256, seen: str | None = None, delivery: int = 0
+) -> DataFrame:
     """For each row: doc_id, keep_id (smallest id of the same text), group_size, kept, text_sha256.
 
     Texts are the same if they are equal after each run of white space became one space; null
     counts as empty. Ids are whole numbers. A row without an id is kept only if all rows of its
     text lack one; ``keep_id`` is then null. ``digest`` maps a text column to its key in the
     state; every function gives the same result, but a weak one takes longer.
+
+    ``seen`` names a shared folder that remembers all texts between calls. Each call then passes
+    the next ``delivery``, by rising numbers, and no row stays whose text came in an earlier one;
+    ``keep_id`` is that one's id. A delivery that failed is passed again with its number: the same
+    rows stay, though ``group_size`` may count those of the failed attempt, too.
     """
     spark = docs.sparkSession
-    arrivals = fresh_folder(spark, "texts")
+    folder = seen.rstrip("/") if seen else fresh_folder(spark, "digests")
+    arrivals = f"{folder}/texts/{delivery}-{uuid.uuid4().hex}"
     content = docs.select(F.col(doc_id).cast("long").alias("doc_id"), spaced(F.col(text)).alias("text"))
-    content = content.select(digest(F.col("text")).alias("digest"), "doc_id", sha256(F.col("text")).alias("text_sha256"), "text")
+    content = content.select(
+        digest(F.col("text")).alias("digest"), F.lit(delivery).cast("int").alias("delivery"), "doc_id", sha256(F.col("text")).alias("text_sha256"), "text"
+    )
     content.write.parquet(arrivals)
     rows = spark.read.schema(content.schema).parquet(arrivals)
-    entries = settled(digest_state(spark, arrivals, content.schema))
+    entries = settled(digest_state(spark, folder, content.schema))
 
     # Hits are checked against full texts, which are summed up where they lie before they meet.
-    hits = rows.join(entries.where("n_rows > 1").select("digest"), "digest", "left_semi")
-    texts = hits.groupBy("digest", "text").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("keep_id"), F.count("*").alias("n_rows"))
-    differing = settled(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    hits = entries.where("n_rows > 1")
+    texts = rows.join(hits.select("digest"), "digest", "left_semi").select("digest", "text")
+    if seen:
+        texts = texts.unionByName(located_texts(hits.where(F.col("delivery") < delivery), folder, content.schema))
+    differing = settled(texts.distinct().groupBy("digest").count().where("count > 1").select("digest"))
     found = rows.select("digest", "doc_id", "text_sha256").join(entries.drop("locator"), "digest")
     if not differing.isEmpty():
-        alike = texts.join(differing, "digest", "left_semi")
-        apart = rows.join(alike, ["digest", "text"]).select(found.columns)
+        every = spark.read.schema(content.schema).parquet(f"{folder}/texts/*").join(differing, "digest", "left_semi")
+        first = F.min(F.struct("delivery", F.coalesce("doc_id", F.lit(NO_ID)).alias("keep_id")))
+        alike = every.groupBy("digest", "text").agg(first.alias("first"), F.count("*").alias("n_rows")).select("digest", "text", "first.*", "n_rows")
+        apart = rows.drop("delivery").join(alike, ["digest", "text"]).select(found.columns)
         found = found.join(differing, "digest", "left_anti").unionByName(apart)
     keep = F.nullif("keep_id", F.lit(NO_ID))
     return found.select(
         "doc_id", keep.alias("keep_id"), F.col("n_rows").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256",
+        (F.col("doc_id").eqNullSafe(keep) & (F.col("delivery") == delivery)).alias("kept"), "text_sha256",
     )
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, seen: str | None = None, delivery: int = 0) -> DataFrame:
     """One row of ``docs`` (doc_id, text, any more) for each text, with its columns as they are.
 
-    Missing and repeated ids are fine; see :func:`rows.with_row_ids` for which row stays.
+    Missing and repeated ids are fine; see :func:`rows.with_row_ids` for which row stays. With
+    ``seen``, texts of earlier deliveries do not come back; see :func:`find_copies`.
     """
-    return without_rows(docs, lambda texts: find_copies(texts).where("not kept"))
+    return without_rows(docs, lambda texts: find_copies(texts, seen=seen, delivery=delivery).where("not kept"))
