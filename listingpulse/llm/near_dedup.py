@@ -40,7 +40,9 @@ class NearDuplicates:
     rows: int = 4
     #: Signatures must agree in this share of minima; 4 standard deviations below the similarity asked for.
     least_agreement: float = 0.6
+    #: A task compares no more documents than this, and no more shingles unless one document has them.
     most_in_task: int = 2048
+    most_shingles: int = 1 << 23
     pivots: int = 64
 
 
@@ -95,24 +97,29 @@ def sketch(docs: DataFrame, how: NearDuplicates) -> DataFrame:
     return docs.mapInArrow(sketched, SKETCH_SCHEMA)
 
 
-def shared(rows: DataFrame, group: str) -> DataFrame:
-    """Groups with two or more members, and how many."""
-    return settled(rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"))
+def shared(rows: DataFrame, group: str, how: NearDuplicates, load: str = "0") -> DataFrame:
+    """Groups with two or more members: how many (n), and how many tasks compare them (parts).
+
+    ``load`` is the number of shingles that a member brings into its task.
+    """
+    parts = F.greatest(F.ceil(F.col("n") / how.most_in_task), F.ceil(F.col("load") / how.most_shingles)).cast("int")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(F.expr(load)).alias("load")).where("n > 1")
+    return settled(sizes.select(group, "n", F.least(parts, F.col("n")).cast("int").alias("parts")))
 
 
 def dealt(rows: DataFrame, sizes: DataFrame, group: str, how: NearDuplicates) -> DataFrame:
     """Rows of the groups in ``sizes`` (see :func:`shared`), with the task that compares them.
 
-    Adds ``task``. Groups of more than ``most_in_task`` rows get several tasks, and about
-    ``pivots`` of their rows go to all of these.
+    Adds ``task``. Groups that are too large for one task get several, and about ``pivots`` of
+    their rows go to all of these, though no more than a quarter of what a task has of its own.
     """
-    parts = F.ceil(F.col("n") / how.most_in_task).cast("int")
+    parts = F.col("parts")
     own = F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    is_pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < how.pivots
+    is_pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < F.least(F.lit(how.pivots), F.floor(F.col("n") / parts / 4))
     to = F.when((parts > 1) & is_pivot, F.sequence(F.lit(0), parts - 1)).otherwise(own)
     return (
         rows.join(sizes, group).withColumn("part", F.explode(to))
-        .withColumn("task", F.xxhash64(group, "part")).drop("n", "part", group)
+        .withColumn("task", F.xxhash64(group, "part")).drop("n", "parts", "part", group)
     )
 
 
@@ -288,14 +295,15 @@ def links_between(docs: DataFrame, found: DataFrame, how: NearDuplicates) -> Dat
 
 
 def confirmed_components(docs: DataFrame, groups: DataFrame, crowded: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Components (node, component) of all confirmed links within groups (node, component).
+    """Components (node, component) of all confirmed links within groups (node, component, n_shingles).
 
     ``crowded`` has the documents (doc_id) of divided buckets, whose groups may lack links.
     """
-    sizes = shared(groups, "component")
+    sizes = shared(groups, "component", how, "n_shingles")
+    groups = groups.drop("n_shingles")
     links = settled(confirmed_links(docs, groups, sizes, how))
     components = connected_components(links)
-    large = sizes.where(F.col("n") > how.most_in_task).select("component")
+    large = sizes.where("parts > 1").select("component")
     divided = groups.join(large, "component", "left_semi").select(F.col("node").alias("doc_id")).unionByName(crowded).distinct()
     found = settled(divided.join(components.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id", "left").select(
         "doc_id", F.coalesce("own", "doc_id").alias("own")))
@@ -323,9 +331,10 @@ def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()
     sketches = stored(sketch(docs, how), "sketches")
     classes = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     first = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", "bands")
-    sizes = shared(buckets(first), "bucket")
+    sizes = shared(buckets(first), "bucket", how)
     groups = connected_components(candidate_links(first, sizes, how))
-    crowded = buckets(first).join(sizes.where(F.col("n") > how.most_in_task), "bucket", "left_semi").select("doc_id")
+    groups = groups.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    crowded = buckets(first).join(sizes.where("parts > 1"), "bucket", "left_semi").select("doc_id")
     components = confirmed_components(docs, groups, crowded, how)
     component = settled(classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id")

@@ -290,3 +290,12 @@ def test_large_buckets_lose_no_links(spark):
     docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     how = NearDuplicates(bands=40, rows=1, least_agreement=0.999, most_in_task=4, pivots=1)  # signatures never help
     assert {i: r.component_id for i, r in by_id(find_near_duplicates(docs, how)).items()} == near_components(rows)
+
+
+def test_near_duplicates_of_long_texts_share_no_task(spark):
+    long = [prose(i, 3000) for i in range(3)]
+    rows = {10 * k + i: f"{text} tail{i}" for k, text in enumerate(long) for i in range(6)} | {90: prose(9, 3000)}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    for most in (2000, 7000):  # less than one text, and two of them
+        found = find_near_duplicates(docs, NearDuplicates(most_shingles=most))
+        assert {i: r.component_id for i, r in by_id(found).items()} == {i: i // 10 * 10 for i in rows}
