@@ -19,7 +19,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def read_templates(text: str) -> tuple[Template, ...]:
     return tuple(Template(*(part.strip() for part in line.split(":", 1))) for line in lines)
 
 
-STATEMENTS = read_templates(Path(__file__).with_name("licenses.txt").read_text(encoding="utf-8"))
+STATEMENTS = read_templates((files("listingpulse.llm") / "licenses.txt").read_text(encoding="utf-8"))
 
 RARE_WORDS = 5
 LEAST_COVER = 0.6
