@@ -24,6 +24,7 @@ from listingpulse.llm.rows import without_rows
 from listingpulse.llm.storage import fresh_folder, settled
 
 NO_ID = 2**63 - 1  # stands for a missing id while the smallest is sought
+SHARED_BY = 16  # tasks that read the copies of one text
 #: State in RocksDB, without reserving disk space ahead for each of many small partitions.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -123,7 +124,10 @@ def find_copies(
 
     # Hits are checked against full texts, which are summed up where they lie before they meet.
     hits = entries.where("n_rows > 1")
-    texts = rows.join(hits.select("digest"), "digest", "left_semi").select("digest", "text")
+    # Copies of one text may be a large part of all rows, so several tasks share them.
+    parts = hits.select("digest", F.explode(F.sequence(F.lit(0), F.lit(SHARED_BY - 1))).alias("part"))
+    dealt = rows.select("digest", "text", F.pmod(F.xxhash64("doc_id"), F.lit(SHARED_BY)).cast("int").alias("part"))
+    texts = dealt.join(parts, ["digest", "part"], "left_semi").select("digest", "text")
     if seen:
         texts = texts.unionByName(located_texts(hits.where(F.col("delivery") < delivery), folder, content.schema))
     differing = settled(texts.distinct().groupBy("digest").count().where("count > 1").select("digest"))
