@@ -30,7 +30,6 @@ def epoch_seconds_sql(text: str) -> str:
             f"CAST(unix_date({day}) AS BIGINT) * {SECONDS_PER_DAY} + CAST({clock} AS BIGINT) END)")
 
 
-def elapsed_days_sql(start_text: str, end_text: str) -> str:
-    """Whole days from start to end, truncated toward zero; may be negative."""
-    return (f"CAST((({epoch_seconds_sql(end_text)}) - ({epoch_seconds_sql(start_text)})) "
-            f"div {SECONDS_PER_DAY} AS BIGINT)")
+def whole_days_sql(start_seconds: str, end_seconds: str) -> str:
+    """Whole days between two times in seconds, truncated toward zero; may be negative."""
+    return f"CAST((({end_seconds}) - ({start_seconds})) div {SECONDS_PER_DAY} AS BIGINT)"

@@ -3,8 +3,9 @@
 Plan shape: observations are filtered (eligible week, priced, known listing) at
 the scan, hash-partitioned once by ``listing_id``, and then the per-week dedup
 window, the per-listing history window (prior price, first week) and the join to
-identities all reuse that one partitioning. The project lookup joins by
-broadcast when its size allows, else by shuffle.
+identities all reuse that one partitioning. The project lookup and all columns that
+stay the same from week to week are joined and derived once per listing, before
+listings meet their observations.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingpulse.config import CutRules, EngineSettings, PanelRules
-from listingpulse.functions.dates import elapsed_days_sql
+from listingpulse.functions.dates import epoch_seconds_sql, whole_days_sql
 from listingpulse.functions.text import blank_to_null_sql, label_or_default_sql, quote, trim_spaces_sql
 from listingpulse.operators.dedup import first_per_group
 
@@ -226,18 +227,13 @@ def _history(obs: DataFrame) -> DataFrame:
     )
 
 
-def observations_with_identity_wide(
-    observations: DataFrame,
-    identities: DataFrame,
-    projects: DataFrame | None,
-    rules: PanelRules = PanelRules(),
-    settings: EngineSettings = EngineSettings(),
-    labels: DataFrame | None = None,
+def observations_with_history(
+    observations: DataFrame, rules: PanelRules = PanelRules(), labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Kept observations with history, joined to the latest identity and the lookup.
+    """Kept observations of known listings, with ``prior_*`` prices and ``_seen_rank``.
 
-    Internal wide form: observation columns, identity columns, the lookup's type
-    and name (``lookup_type``, ``lookup_name``), ``prior_*`` and ``_seen_rank``.
+    Dates are parsed here and in ``listing_attributes``, so that no single generated method
+    grows past the size that the JVM still compiles.
     """
     obs = (
         priced_eligible(observations, rules, labels)
@@ -245,20 +241,29 @@ def observations_with_identity_wide(
         .where(F.col("listing_id").isNotNull())
         .repartition("listing_id")
     )
-    obs = first_per_group(obs, [F.col(WEEK), F.col("listing_id")], observation_order())
-    obs = _history(obs)
+    # By listing first: numbers sort faster than week labels, and the history needs that order, too.
+    latest = first_per_group(obs, [F.col("listing_id"), F.col(WEEK)], observation_order())
+    return _history(latest.selectExpr(
+        "*", f"{epoch_seconds_sql('coalesce(snapshot_date, scraped_at)')} AS _seen_second",
+        f"{epoch_seconds_sql('scraped_at')} AS _scraped_second"))
+
+
+def described_listings(identities: DataFrame, projects: DataFrame | None) -> DataFrame:
+    """The latest identity of every listing with the lookup's type and name (``lookup_type``, ``lookup_name``).
+
+    The lookup is joined here, to one row per listing, and not to each of its weekly observations.
+    """
     ident = first_per_group(
         identities.select(*IDENTITY_OUTPUT).where(F.col("listing_id").isNotNull()),
         [F.col("listing_id")],
         identity_order(),
     )
-    joined = obs.join(ident, "listing_id", "inner")
     lookup = project_lookup(identities, projects).select(
         F.col("project_uid").alias("_lookup_uid"),
         F.col("project_uid_type").alias("lookup_type"),
         F.col("project_name").alias("lookup_name"),
     )
-    return joined.join(lookup, joined["project_uid"] == lookup["_lookup_uid"], "left").drop("_lookup_uid")
+    return ident.join(lookup, ident["project_uid"] == lookup["_lookup_uid"], "left").drop("_lookup_uid")
 
 
 def observations_with_identity(
@@ -266,7 +271,7 @@ def observations_with_identity(
     rules: PanelRules = PanelRules(), settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
     """Kept observations that have an identity, with project uid, postal, title and lookup."""
-    wide = observations_with_identity_wide(observations, identities, projects, rules, settings)
+    wide = observations_with_history(observations, rules).join(described_listings(identities, projects), "listing_id")
     return wide.select(
         WEEK, "snapshot_date", "listing_id", "listing_type", "project_uid", "postal_code",
         "title", F.col("lookup_type").alias("project_uid_type"),
@@ -274,34 +279,36 @@ def observations_with_identity(
     )
 
 
-def panel_from_wide(
-    wide: DataFrame, panel_rules: PanelRules = PanelRules(), cut: CutRules = CutRules()
-) -> DataFrame:
-    """Derives every panel column from the wide join, in two projections."""
-    stale_60, stale_90 = panel_rules.stale_days
-    project = resolved_project_sql(panel_rules)
-    age = elapsed_days_sql("coalesce(first_seen_at, scraped_at)", "coalesce(snapshot_date, scraped_at)")
-    base = wide.selectExpr(
-        WEEK, "snapshot_date", "listing_id", "listing_type",
-        "latest_property_type_code AS property_type_code",
+def listing_attributes(described: DataFrame, rules: PanelRules = PanelRules()) -> DataFrame:
+    """The panel columns that are the same in every week of a listing, derived once per listing."""
+    return described.selectExpr(
+        "listing_id", "latest_property_type_code AS property_type_code",
         "latest_property_type_text AS property_type_text",
-        f"{property_segment_sql('latest_property_type_code', panel_rules)} AS property_segment",
-        *[f"{expr} AS {name}" for name, expr in project.items()],
+        f"{property_segment_sql('latest_property_type_code', rules)} AS property_segment",
+        *[f"{expr} AS {name}" for name, expr in resolved_project_sql(rules).items()],
         f"{blank_to_null_sql('postal_code')} AS postal_code",
         "full_address", "district_code",
-        f"{label_or_default_sql('district_text', panel_rules.unknown_district)} AS district_text",
+        f"{label_or_default_sql('district_text', rules.unknown_district)} AS district_text",
         "region_code",
-        f"{label_or_default_sql('region_text', panel_rules.unknown_region)} AS region_text",
-        "bedrooms", "bathrooms", "floor_area_sqft", "price_value", "price_per_area_value",
-        "agent_id", "agency_id", "agent_license", "first_seen_at", "last_seen_at",
-        f"{age} AS age_days", "prior_price_value", "prior_price_per_area_value",
-        "price_value - prior_price_value AS price_change_abs",
-        "CASE WHEN prior_price_value > 0 THEN (price_value - prior_price_value) / prior_price_value END"
-        " AS price_change_pct",
-        "CAST(CASE WHEN prior_price_value IS NOT NULL AND price_value < prior_price_value THEN 1 ELSE 0 END"
-        " AS INT) AS is_price_cut",
-        "_seen_rank",
+        f"{label_or_default_sql('region_text', rules.unknown_region)} AS region_text",
+        "bedrooms", "bathrooms", "floor_area_sqft", "first_seen_at", "last_seen_at",
+        f"{epoch_seconds_sql('first_seen_at')} AS _first_second",
     )
+
+
+def with_weekly_columns(
+    rows: DataFrame, panel_rules: PanelRules = PanelRules(), cut: CutRules = CutRules()
+) -> DataFrame:
+    """Derives age, price changes and flags of observations joined to their ``listing_attributes``."""
+    stale_60, stale_90 = panel_rules.stale_days
+    derived = {
+        "age_days": whole_days_sql("CASE WHEN first_seen_at IS NULL THEN _scraped_second ELSE _first_second END", "_seen_second"),
+        "price_change_abs": "price_value - prior_price_value",
+        "price_change_pct": "CASE WHEN prior_price_value > 0 THEN (price_value - prior_price_value) / prior_price_value END",
+        "is_price_cut": "CAST(CASE WHEN prior_price_value IS NOT NULL AND price_value < prior_price_value THEN 1 ELSE 0 END"
+                        " AS INT)",
+    }
+    base = rows.selectExpr(*rows.columns, *[f"{expr} AS {name}" for name, expr in derived.items()])
     flags = {
         "is_clean_price_cut": clean_cut_flag_sql(cut),
         "is_new_this_week": "CAST(CASE WHEN _seen_rank = 1 THEN 1 ELSE 0 END AS INT)",
@@ -325,5 +332,6 @@ def listing_week_panel(
     ``labels`` (a ``snapshot_week_id`` column) decides week eligibility when the
     observations are already reduced, as in the incremental upsert.
     """
-    wide = observations_with_identity_wide(observations, identities, projects, panel_rules, settings, labels)
-    return panel_from_wide(wide, panel_rules, cut)
+    listings = listing_attributes(described_listings(identities, projects), panel_rules)
+    return with_weekly_columns(
+        observations_with_history(observations, panel_rules, labels).join(listings, "listing_id"), panel_rules, cut)

@@ -21,6 +21,7 @@ from listingpulse.functions.numeric import (
 )
 from listingpulse.functions.text import quote
 from listingpulse.operators.events import SLICE
+from listingpulse.plans.staging import stage
 
 PROJECT_KEYS = [
     "snapshot_week_id", "listing_type", "property_segment", "project_uid", "project_name",
@@ -181,6 +182,12 @@ def _share_points_sql(weights: ScoreWeights, share_column: str | None) -> str:
 
 # ---------------------------------------------------------------- level pieces
 
+#: Aggregates over a group's agents, each with its number of rows ``_n``, and the share they give.
+CONCENTRATION = (
+    "count(agent_id) AS distinct_agents", "max(CASE WHEN agent_id IS NOT NULL THEN _n END) AS _top", "sum(_n) AS _total")
+TOP_SHARE = ratio_half_up_sql("coalesce(_top, 0)", "_total", 4)
+
+
 def agent_concentration(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFrame:
     """``distinct_agents`` and ``top_agent_share``: the largest agent's part of all the group's rows, 4 dp.
 
@@ -188,13 +195,8 @@ def agent_concentration(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> Dat
     NULL agents count only in the denominator; the share is 0 when the group has no agent.
     """
     per_agent = panel.groupBy(*keys, "agent_id").agg(F.expr("count(1) AS _n"))
-    per_group = per_agent.groupBy(*keys).agg(
-        F.expr("count(agent_id) AS distinct_agents"),
-        F.expr("max(CASE WHEN agent_id IS NOT NULL THEN _n END) AS _top"),
-        F.expr("sum(_n) AS _total"),
-    )
-    share = ratio_half_up_sql("coalesce(_top, 0)", "_total", 4)
-    return per_group.selectExpr(*keys, "distinct_agents", f"{share} AS top_agent_share")
+    per_group = per_agent.groupBy(*keys).agg(*[F.expr(e) for e in CONCENTRATION])
+    return per_group.selectExpr(*keys, "distinct_agents", f"{TOP_SHARE} AS top_agent_share")
 
 
 def top_agent_share(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFrame:
@@ -238,16 +240,18 @@ def _grouped(totals: DataFrame, keys: list[str], scale: int, columns: list[str],
     """Totals added up per group and finished into ``columns``, with the ``distinct`` counts joined.
 
     Text-valued labels (the first snapshot date and the ``text_aggs``) come from
-    ``text_labels`` and are joined back, so the sums run as a hash aggregate.
+    ``text_labels`` and are joined back, so the sums run as a hash aggregate. Rates and
+    means are finished before the joins: less travels, and each generated method stays
+    small enough for the JVM to compile.
     """
-    g = totals.groupBy(*keys).agg(*[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS])
+    exprs = {**inventory_columns(scale), **(more or {})}
+    sums = totals.groupBy(*keys).agg(*[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS])
+    g = sums.selectExpr(*keys, *COUNTS, *[f"{e} AS {c}" for c, e in exprs.items() if c in columns])
     labels = text_labels(totals, keys, ("snapshot_date", *text_columns),
                          ("min(snapshot_date) AS snapshot_date", *text_aggs))
     for part in (labels, *distinct):
         g = null_safe_join(g, part, keys, "inner", null_safe=tuple(keys))
-    exprs = {**inventory_columns(scale), **(more or {})}
-    keep = [c for c in g.columns if c not in exprs and c not in HELPERS]
-    return g.selectExpr(*keep, *[f"{e} AS {c}" for c, e in exprs.items() if c in columns])
+    return g
 
 
 def project_week_metrics(
@@ -257,19 +261,30 @@ def project_week_metrics(
     """Project groups per slice: inventory, lifecycle, concentration, duplicates, score.
 
     Most groups are small, so their agents and agencies are counted from the panel's
-    (group, id) pairs; a bitmap for each would be larger than the listings.
+    (group, id) pairs; a bitmap for each would be larger than the listings. Totals and pairs
+    are stacked and meet in one aggregate: there are nearly as many groups as listings,
+    and joining one table of groups per figure would move and sort them all again each time.
     """
     s = settings.value_scale
     rows = panel.where("listing_type IS NOT NULL")
-    g = _grouped(
-        totals.where("listing_type IS NOT NULL"), PROJECT_KEYS, s, PROJECT_COLUMNS,
-        distinct=(agent_concentration(rows), distinct_values(rows, PROJECT_KEYS, "agency_id", "distinct_agencies")),
-        more={
-            "postal_code": POSTAL_LABEL,
-            "psf_variance": population_variance_half_up_sql("_psf_sum", "_psf_sq", "_psf_n", s, 2),
-        },
-        text_columns=("postal_code",), text_aggs=("min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi"),
-    ).drop("_postal_lo", "_postal_hi")
+    stacked = (
+        totals.where("listing_type IS NOT NULL")
+        .unionByName(rows.groupBy(*PROJECT_KEYS, "agent_id").agg(F.expr("count(1) AS _n")), allowMissingColumns=True)
+        .unionByName(rows.select(*PROJECT_KEYS, "agency_id").distinct(), allowMissingColumns=True)
+    )
+    g = stacked.groupBy(*PROJECT_KEYS).agg(
+        *[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS],
+        *[F.expr(e) for e in (
+            "min(snapshot_date) AS snapshot_date", "min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi",
+            *CONCENTRATION, "count(agency_id) AS distinct_agencies")])
+    g = finish(g, [*PROJECT_KEYS, "snapshot_date", "postal_code", *COUNTS, "price_cut_rate", "stale_60d_share",
+                   "stale_90d_share", "avg_price", "avg_psf", "psf_variance", "distinct_agents", "distinct_agencies",
+                   "top_agent_share"], {
+        **inventory_columns(s),
+        "postal_code": POSTAL_LABEL,
+        "psf_variance": population_variance_half_up_sql("_psf_sum", "_psf_sq", "_psf_n", s, 2),
+        "top_agent_share": TOP_SHARE,
+    })
     g = _event_counts(
         g, gone, clusters,
         gone_keys=["snapshot_week_id", "listing_type", "property_segment", "project_uid",
@@ -278,6 +293,8 @@ def project_week_metrics(
         dup_keys=["snapshot_week_id", "listing_type", "property_segment", "project_uid"],
         with_cluster_count=True,
     )
+    # The score reads the groups twice, for the maxima and for each row, so they are computed once.
+    g = stage(g, "project_inventory")
     return pressure_score(g, weights, share_column="top_agent_share").select(*PROJECT_COLUMNS)
 
 
@@ -364,7 +381,11 @@ AGENT_COLUMNS = [*AGENT_KEYS[:1], "snapshot_date", *AGENT_KEYS[1:], "active_list
 
 
 def agent_project_week_metrics(panel: DataFrame, settings: EngineSettings = EngineSettings()) -> DataFrame:
-    """Per agent and project group per slice: listings, clean cuts, mean psf, stale share."""
+    """Per agent and project group per slice: listings, clean cuts, mean psf, stale share.
+
+    Groups are nearly as many as listings, so the first date is taken in the same aggregate;
+    joining it would move and sort all groups again.
+    """
     s = settings.value_scale
     rows = panel.where("agent_id IS NOT NULL")
     g = rows.groupBy(*AGENT_KEYS).agg(*[F.expr(e) for e in (
@@ -373,9 +394,8 @@ def agent_project_week_metrics(panel: DataFrame, settings: EngineSettings = Engi
         f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum",
         "count(price_per_area_value) AS _psf_n",
         "CAST(sum(is_stale_60d) AS BIGINT) AS _stale60",
+        "min(snapshot_date) AS snapshot_date",
     )])
-    dates = text_labels(rows, AGENT_KEYS, ("snapshot_date",), ("min(snapshot_date) AS snapshot_date",))
-    g = null_safe_join(g, dates, AGENT_KEYS, "inner", null_safe=tuple(AGENT_KEYS))
     return finish(g, AGENT_COLUMNS, {
         "avg_psf": mean_half_up_sql("_psf_sum", "_psf_n", s, 2),
         "stale_60d_share": ratio_half_up_sql("_stale60", "active_listings", 4),
