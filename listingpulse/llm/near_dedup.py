@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from listingpulse.llm.components import connected_components
 from listingpulse.llm.rows import without_rows
 from listingpulse.llm.storage import settled, stored
-from listingpulse.llm.words import SPACED, hash_words, mixed, shingles, text_bytes, text_groups
+from listingpulse.llm.words import GROUP_BYTES, SPACED, hash_words, mixed, shingles, text_bytes, text_groups
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def sketch(docs: DataFrame, how: NearDuplicates) -> DataFrame:
         random = np.random.default_rng(5)
         factors = random.integers(0, 2**63, (2, how.bands * how.rows), np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            for first, last in text_groups(batch.column(1), 2 << 20):
+            for first, last in text_groups(batch.column(1), GROUP_BYTES):
                 sets, offsets = shingle_sets(batch.column(1).slice(first, last - first), how.width)
                 sizes = np.diff(offsets)
                 full = np.flatnonzero(sizes)
@@ -231,7 +231,7 @@ def rare_shingles(texts: DataFrame, how: NearDuplicates) -> DataFrame:
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            for first, last in text_groups(batch.column(0), 2 << 20):
+            for first, last in text_groups(batch.column(0), GROUP_BYTES):
                 sets, _ = shingle_sets(batch.column(0).slice(first, last - first), how.width)
                 counts += np.bincount((sets % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
         slots = np.flatnonzero(counts)
@@ -243,7 +243,7 @@ def rare_shingles(texts: DataFrame, how: NearDuplicates) -> DataFrame:
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in text_groups(batch.column(2), 2 << 20):
+            for first, last in text_groups(batch.column(2), GROUP_BYTES):
                 sets, offsets = shingle_sets(batch.column(2).slice(first, last - first), how.width)
                 sizes = np.diff(offsets)
                 owner = np.repeat(np.arange(len(sizes)), sizes)

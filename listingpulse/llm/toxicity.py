@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from listingpulse.llm.storage import settled, stored
-from listingpulse.llm.words import TERM, hash_words, text_bytes, text_groups
+from listingpulse.llm.words import GROUP_BYTES, TERM, hash_words, text_bytes, text_groups
 
 #: Common English insults and words of contempt.
 LEXICON = ("idiot", "idiots", "stupid", "moron", "loser", "losers", "worthless", "pathetic", "disgusting", "trash", "scum", "clown", "imbecile", "filth", "vermin")
@@ -70,7 +70,7 @@ def suggested_voters(sample: DataFrame, toxic: int, n: int, most: int) -> np.nda
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in text_groups(batch.column(1), 4 << 20):
+            for first, last in text_groups(batch.column(1), GROUP_BYTES):
                 bad = batch.column(0).slice(first, last - first).to_numpy() > 0
                 found, owner = features(batch.column(1).slice(first, last - first))
                 each = np.unique(found.astype(np.uint64) << np.uint64(32) | owner.astype(np.uint64))
@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_vote
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in text_groups(batch.column(1), 4 << 20):
+            for first, last in text_groups(batch.column(1), GROUP_BYTES):
                 rows = batch.slice(first, last - first)
                 votes = np.packbits(fired_votes(rows.column(1), voters) > 0, axis=1)
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([v.tobytes() for v in votes], pa.binary())], names=["toxic", "votes"])
@@ -168,7 +168,7 @@ def score_texts(docs: DataFrame, classifier: Classifier, text: str = "text") ->
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for first, last in text_groups(batch.column(at), 4 << 20):
+            for first, last in text_groups(batch.column(at), GROUP_BYTES):
                 rows = batch.slice(first, last - first)
                 scores = model.score(fired_votes(rows.column(at), model.voters))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], names=names)
