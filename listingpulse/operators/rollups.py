@@ -1,10 +1,10 @@
 """Rollups of the panel to project, district, region, market and agent grain.
 
-One pass over the panel adds up listings at the finest grain (``listing_totals``), and every
+One pass over the panel adds up listings per project group (``project_totals``), and every
 level carries these sums upwards. A second pass notes which agents and agencies
 list in each district, as bitmaps over their numbers (``id_bitmaps``), which merge to those of
-regions and markets. Both passes combine before the shuffle, so a hot project or agency
-costs no more than others. Means come from exact decimal sums and rates from
+regions and markets. The first moves each listing once, by week and project; the second
+combines before the shuffle. Means come from exact decimal sums and rates from
 integer ratios, event counts are joined on the level's keys, and the pressure score is
 computed from per-slice maxima. How each join runs is left to Spark, which knows the sizes.
 """
@@ -21,6 +21,7 @@ from listingpulse.functions.numeric import (
 )
 from listingpulse.functions.text import quote
 from listingpulse.operators.events import SLICE
+from listingpulse.operators.grouping import GROUP, dealt_by_project
 from listingpulse.plans.staging import stage
 
 PROJECT_KEYS = [
@@ -55,13 +56,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 # ---------------------------------------------------------------- shared aggregates
 
-#: The finest grain of sums. Dates and postal codes are part of it, so that sums need no text in
-#: their buffers; the groups' first dates and postal labels are taken from the much fewer totals.
-TOTALS_KEYS = [*PROJECT_KEYS, "snapshot_date", "postal_code"]
-
-
-def listing_totals(panel: DataFrame, keys: list[str] = TOTALS_KEYS, settings: EngineSettings = EngineSettings()) -> DataFrame:
-    """Counts and exact sums of listings by ``keys``; larger groups add them up again."""
+def listing_totals(panel: DataFrame, keys: list[str] = PROJECT_KEYS, settings: EngineSettings = EngineSettings(),
+                   more: tuple = ()) -> DataFrame:
+    """Counts and exact sums of listings by ``keys``, and ``more`` aggregates; larger groups add them up again."""
     s = settings.value_scale
     return panel.groupBy(*keys).agg(*[F.expr(e) for e in (
         "count(1) AS active_listings",
@@ -73,12 +70,37 @@ def listing_totals(panel: DataFrame, keys: list[str] = TOTALS_KEYS, settings: En
         "count(price_value) AS _price_n",
         f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum",
         "count(price_per_area_value) AS _psf_n",
-    )], exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"))
+    )], exact_sum_of_squares("price_per_area_value", s).alias("_psf_sq"), *[F.expr(e) for e in more])
 
 
 COUNTS = ["active_listings", "new_listings", "price_cut_listings"]
 HELPERS = ["_stale60", "_stale90", "_price_sum", "_price_n", "_psf_sum", "_psf_n", "_psf_sq"]
 
+#: Aggregates over a group's agents, each with its number of rows ``_n``, and the share they give.
+CONCENTRATION = (
+    "count(agent_id) AS distinct_agents", "max(CASE WHEN agent_id IS NOT NULL THEN _n END) AS _top", "sum(_n) AS _total")
+TOP_SHARE = ratio_half_up_sql("coalesce(_top, 0)", "_total", 4)
+
+
+def project_totals(panel: DataFrame, settings: EngineSettings = EngineSettings()) -> DataFrame:
+    """Sums, first date, postal codes, agents and agencies of each project group per slice.
+
+    Listings are added up per agent and then per group, both where the group's rows lie. The
+    first row of each agency in a group is marked, so adding up the marks counts agencies.
+    """
+    group = [GROUP, *PROJECT_KEYS]
+    marked = dealt_by_project(panel, PROJECT_KEYS).selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {', '.join(group)}, agency_id ORDER BY agency_id) AS _nth")
+    per_agent = listing_totals(marked, [*group, "agent_id"], settings, more=(
+        "count(1) AS _n", "count_if(_nth = 1 AND agency_id IS NOT NULL) AS _agencies", "min(snapshot_date) AS _first_date",
+        "min(postal_code) AS _lo", "max(postal_code) AS _hi"))
+    return per_agent.groupBy(*group).agg(
+        *[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS],
+        *[F.expr(e) for e in (
+            "min(_first_date) AS snapshot_date", "min(_lo) AS _postal_lo", "max(_hi) AS _postal_hi",
+            *CONCENTRATION, "sum(_agencies) AS distinct_agencies")]).drop(GROUP)
+
+
 #: The grain of the bitmaps: the districts of each region, which all larger areas are made of.
 AREA_KEYS = [*DISTRICT_KEYS, "region_text"]
 
@@ -182,12 +204,6 @@ def _share_points_sql(weights: ScoreWeights, share_column: str | None) -> str:
 
 # ---------------------------------------------------------------- level pieces
 
-#: Aggregates over a group's agents, each with its number of rows ``_n``, and the share they give.
-CONCENTRATION = (
-    "count(agent_id) AS distinct_agents", "max(CASE WHEN agent_id IS NOT NULL THEN _n END) AS _top", "sum(_n) AS _total")
-TOP_SHARE = ratio_half_up_sql("coalesce(_top, 0)", "_total", 4)
-
-
 def agent_concentration(panel: DataFrame, keys: list[str] = PROJECT_KEYS) -> DataFrame:
     """``distinct_agents`` and ``top_agent_share``: the largest agent's part of all the group's rows, 4 dp.
 
@@ -255,29 +271,12 @@ def _grouped(totals: DataFrame, keys: list[str], scale: int, columns: list[str],
 
 
 def project_week_metrics(
-    panel: DataFrame, totals: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = PROJECT_WEIGHTS, settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
-    """Project groups per slice: inventory, lifecycle, concentration, duplicates, score.
-
-    Most groups are small, so their agents and agencies are counted from the panel's
-    (group, id) pairs; a bitmap for each would be larger than the listings. Totals and pairs
-    are stacked and meet in one aggregate: there are nearly as many groups as listings,
-    and joining one table of groups per figure would move and sort them all again each time.
-    """
+    """Project groups per slice: inventory, lifecycle, concentration, duplicates, score."""
     s = settings.value_scale
-    rows = panel.where("listing_type IS NOT NULL")
-    stacked = (
-        totals.where("listing_type IS NOT NULL")
-        .unionByName(rows.groupBy(*PROJECT_KEYS, "agent_id").agg(F.expr("count(1) AS _n")), allowMissingColumns=True)
-        .unionByName(rows.select(*PROJECT_KEYS, "agency_id").distinct(), allowMissingColumns=True)
-    )
-    g = stacked.groupBy(*PROJECT_KEYS).agg(
-        *[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS],
-        *[F.expr(e) for e in (
-            "min(snapshot_date) AS snapshot_date", "min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi",
-            *CONCENTRATION, "count(agency_id) AS distinct_agencies")])
-    g = finish(g, [*PROJECT_KEYS, "snapshot_date", "postal_code", *COUNTS, "price_cut_rate", "stale_60d_share",
+    g = finish(totals.where("listing_type IS NOT NULL"), [*PROJECT_KEYS, "snapshot_date", "postal_code", *COUNTS, "price_cut_rate", "stale_60d_share",
                    "stale_90d_share", "avg_price", "avg_psf", "psf_variance", "distinct_agents", "distinct_agencies",
                    "top_agent_share"], {
         **inventory_columns(s),

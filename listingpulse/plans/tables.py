@@ -103,8 +103,8 @@ class DerivedTables:
     @cached_property
     def totals(self) -> DataFrame:
         """Sums of the panel that all rollups are made from."""
-        totals = rollups.listing_totals(self.panel, settings=self.settings)
-        return stage(totals, "listing_totals") if self.materialize else totals
+        totals = rollups.project_totals(self.panel, self.settings)
+        return stage(totals, "project_totals") if self.materialize else totals
 
     @cached_property
     def id_bitmaps(self) -> DataFrame:
@@ -115,7 +115,7 @@ class DerivedTables:
     @cached_property
     def projects(self) -> DataFrame:
         return self._stage(rollups.project_week_metrics(
-            self.panel, self.totals, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
+            self.totals, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
 
     @cached_property
     def districts(self) -> DataFrame:

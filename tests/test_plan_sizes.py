@@ -5,7 +5,7 @@ from __future__ import annotations
 import builders as b
 
 from listingpulse.operators import panel
-from listingpulse.operators.rollups import PROJECT_KEYS, agent_project_week_metrics
+from listingpulse.operators.rollups import PROJECT_KEYS, agent_project_week_metrics, project_totals
 from listingpulse.plans.tables import DerivedTables
 
 
@@ -33,3 +33,15 @@ def test_project_groups_meet_in_one_aggregate(spark):
         ("2026-04-04", 4, 2, 1, 0.5, "123456"), ("2026-04-11", 4, 2, 1, 0.5, "123456")]
     assert "Join " not in plan(agent_project_week_metrics(tables.panel))
     assert plan(tables.projects).count("Join ") == 1  # the slice maxima
+
+
+def executed(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_listings_travel_once_for_all_groups_of_a_project(spark):
+    tables = DerivedTables(made_up_sources(spark))
+    for df in (project_totals(tables.panel),):
+        text = executed(df)
+        assert text.count("Exchange hashpartitioning") == 1
+        assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]  # plans print from the last step to the first
