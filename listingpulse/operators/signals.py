@@ -124,7 +124,7 @@ def rank_signals(metrics: DataFrame, level: SignalLevel) -> DataFrame:
     key with several rows in a week takes its largest position on all of them.
     The previous row is the key's last row (in rank order) in its latest earlier
     week of the same market. Windows run per slice or per entity over the rollup,
-    never over listings.
+    never over listings. Positioned rows are dealt by entity once, which serves all its windows.
     """
     grain = ", ".join(f"{c} ASC NULLS FIRST" for c in level.grain)
     score, active = "coalesce(pressure_score, 0)", _ACTIVE
@@ -134,24 +134,21 @@ def rank_signals(metrics: DataFrame, level: SignalLevel) -> DataFrame:
         positioned = _positions_by_sort(keyed, level)
     else:
         positioned = _positions_by_window(keyed, grain)
-    ranked = positioned.selectExpr(
+    entity = "listing_type, property_segment, _key"
+    ranked = positioned.repartition(*MARKET, "_key").selectExpr(
         *cols, "_key", "_pos",
-        f"CAST(max(_pos) OVER (PARTITION BY {_SLICE_SQL}, _key) AS INT) AS pressure_rank",
-        f"max(_apos) OVER (PARTITION BY {_SLICE_SQL}, _key) / greatest(1, _n - 1) AS pressure_percentile",
+        f"CAST(max(_pos) OVER (PARTITION BY {entity}, {WEEK}) AS INT) AS pressure_rank",
+        f"max(_apos) OVER (PARTITION BY {entity}, {WEEK}) / greatest(1, _n - 1) AS pressure_percentile",
+        f"dense_rank() OVER (PARTITION BY {entity} ORDER BY {WEEK}) AS _nth",
     )
-    history = "OVER (PARTITION BY listing_type, property_segment, _key ORDER BY snapshot_week_id)"
-    prev = ranked.selectExpr(
-        *SLICE, "_key", "pressure_rank", f"{score} AS _s", f"{active} AS _a",
-        "coalesce(price_cut_rate, 0) AS _r", "coalesce(stale_60d_share, 0) AS _t",
-        "coalesce(duplicate_candidate_listings, 0) AS _d",
-        f"row_number() OVER (PARTITION BY {_SLICE_SQL}, _key ORDER BY _pos DESC) AS _last",
-    ).where("_last = 1").selectExpr(
-        *SLICE, "_key",
-        f"lag(pressure_rank) {history} AS prev_pressure_rank", f"lag(_s) {history} AS _prev_score",
-        f"lag(_a) {history} AS _prev_active", f"lag(_r) {history} AS _prev_rate",
-        f"lag(_t) {history} AS _prev_stale", f"lag(_d) {history} AS _prev_dup",
-    )
-    joined = null_safe_join(ranked, prev, [*SLICE, "_key"], "inner", null_safe=("listing_type",))
+    # The greatest of (week, position) among earlier weeks is the previous row.
+    line = (f"struct(_nth, _pos, pressure_rank, {score} AS score, {active} AS active, coalesce(price_cut_rate, 0) AS rate, "
+            "coalesce(stale_60d_share, 0) AS stale, coalesce(duplicate_candidate_listings, 0) AS dup)")
+    previous = ranked.selectExpr(
+        "*", f"max({line}) OVER (PARTITION BY {entity} ORDER BY _nth RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev")
+    joined = previous.selectExpr(
+        *ranked.columns, "_prev.pressure_rank AS prev_pressure_rank", "_prev.score AS _prev_score", "_prev.active AS _prev_active",
+        "_prev.rate AS _prev_rate", "_prev.stale AS _prev_stale", "_prev.dup AS _prev_dup")
     seen = "prev_pressure_rank IS NOT NULL"
     delta = f"CASE WHEN {seen} THEN {score} - _prev_score END"
     return joined.selectExpr(

@@ -6,6 +6,8 @@ import builders as b
 
 from listingpulse.operators import panel
 from listingpulse.operators.rollups import PROJECT_KEYS, agent_project_week_metrics, project_totals
+from listingpulse.operators.signals import DISTRICT, rank_signals
+from listingpulse.plans.staging import stage
 from listingpulse.plans.tables import DerivedTables
 
 
@@ -45,3 +47,9 @@ def test_listings_travel_once_for_all_groups_of_a_project(spark):
         text = executed(df)
         assert text.count("Exchange hashpartitioning") == 1
         assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]  # plans print from the last step to the first
+
+
+def test_signals_find_previous_weeks_without_a_join(spark):
+    ranked = rank_signals(stage(DerivedTables(made_up_sources(spark)).districts, "districts"), DISTRICT)
+    assert "Join " not in plan(ranked)
+    assert executed(ranked).count("Exchange hashpartitioning") == 2  # by slice for the ranks, then by entity
