@@ -20,5 +20,5 @@ _RUN_ID = uuid.uuid4().hex[:12]
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Materialises ``df`` once and returns a DataFrame reading the result."""
     path = f"{shared_folder(df.sparkSession)}/listingpulse-stages/{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -81,14 +81,25 @@ def stored_panel(spark: SparkSession, store_root: str, schema: StructType) -> Da
     return _read_versions(spark, _current_entries(spark, store_root), "panel", schema).select(*PANEL_COLUMNS)
 
 
+def _week_digests(panel: DataFrame) -> DataFrame:
+    """Per week, its number of rows and two sums of 64-bit row hashes, 128 bits in all.
+
+    A hash passes over NULLs, so the columns that are NULL are hashed as well.
+    """
+    nulls = ", ".join(f"{c} IS NULL" for c in PANEL_COLUMNS)
+    columns = ", ".join(PANEL_COLUMNS)
+    return panel.groupBy(WEEK).agg(F.struct(F.count(F.lit(1)), *[
+        F.expr(f"sum(CAST(xxhash64({salt}, {nulls}, {columns}) AS DECIMAL(38,0)))") for salt in (1, 2)]).alias("digest"))
+
+
 def _changed_weeks(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Weeks with any row added, removed or different (NULL-safe on every column)."""
-    keys = [WEEK, "listing_id"]
-    a = new.select(*[F.col(c).alias(f"n_{c}") for c in PANEL_COLUMNS])
-    b = old.select(*[F.col(c).alias(f"o_{c}") for c in PANEL_COLUMNS])
-    j = a.join(b, [a[f"n_{k}"] == b[f"o_{k}"] for k in keys], "full_outer")
-    same = reduce(lambda x, y: x & y, [F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}")) for c in PANEL_COLUMNS])
-    return j.where(~same).select(F.coalesce(F.col(f"n_{WEEK}"), F.col(f"o_{WEEK}")).alias(WEEK)).distinct()
+    """Weeks with any row added, removed or different.
+
+    Weeks are compared by digest, which each task adds up where it reads the rows, so no panel row travels.
+    """
+    was = _week_digests(old).select(F.col(WEEK).alias("_week"), F.col("digest").alias("_was"))
+    both = _week_digests(new).join(was, F.col(WEEK) == F.col("_week"), "full_outer")
+    return both.where("NOT (digest <=> _was)").select(F.coalesce(WEEK, "_week").alias(WEEK))
 
 
 def upsert_panel(
@@ -124,7 +135,8 @@ def upsert_panel(
         log_rows += [(version, "scrapes", w, scrape_path, None) for w in touched]
     current = [e for e in entries if e["dataset"] == "scrapes" and e["key"] not in touched]
     current += [{"dataset": "scrapes", "key": w, "path": scrape_path} for w in touched]
-    all_scrapes = _read_versions(spark, current, "scrapes", obs_schema)
+    # Stored scrapes are one per week and listing already: the run only served to choose among several.
+    all_scrapes = _read_versions(spark, current, "scrapes", obs_schema).withColumn("run_id", F.lit(None).cast("string"))
 
     # Panel: re-derive, then rewrite only the weeks that differ from the stored panel.
     panel = stage(listing_week_panel(all_scrapes, identities, projects, labels=labels), "upsert_panel")

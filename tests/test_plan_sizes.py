@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import builders as b
+from pyspark.sql import functions as F
 
 from listingpulse.operators import panel
 from listingpulse.operators.rollups import PROJECT_KEYS, agent_project_week_metrics, project_totals
 from listingpulse.operators.signals import DISTRICT, rank_signals
 from listingpulse.plans.staging import stage
 from listingpulse.plans.tables import DerivedTables
+from listingpulse.plans.upsert import _changed_weeks
 
 
 def made_up_sources(spark):
@@ -53,3 +55,22 @@ def test_signals_find_previous_weeks_without_a_join(spark):
     ranked = rank_signals(stage(DerivedTables(made_up_sources(spark)).districts, "districts"), DISTRICT)
     assert "Join " not in plan(ranked)
     assert executed(ranked).count("Exchange hashpartitioning") == 2  # by slice for the ranks, then by entity
+
+
+def test_changed_weeks_are_found_without_moving_the_panel(spark):
+    panel_rows = DerivedTables(made_up_sources(spark)).panel
+    first, second = "2026-04-04", "2026-04-11"
+
+    def changed(new):
+        return sorted(r.snapshot_week_id for r in _changed_weeks(new, panel_rows).collect())
+
+    assert "SortMergeJoin [listing_id" not in executed(_changed_weeks(panel_rows, panel_rows))
+    assert changed(panel_rows) == []
+    assert changed(panel_rows.where(f"snapshot_week_id = '{first}'")) == [second]
+    assert changed(panel_rows.where(f"snapshot_week_id = '{first}' OR listing_id > 0")) == [second]
+    # A value that moves to the next column leaves the same values in the row.
+    moved = panel_rows.withColumns({
+        "district_code": F.expr(f"CASE WHEN snapshot_week_id = '{first}' THEN 'x' END"), "full_address": F.lit(None).cast("string")})
+    back = panel_rows.withColumns({
+        "full_address": F.expr(f"CASE WHEN snapshot_week_id = '{first}' THEN 'x' END"), "district_code": F.lit(None).cast("string")})
+    assert [r.snapshot_week_id for r in _changed_weeks(moved, back).collect()] == [first]
