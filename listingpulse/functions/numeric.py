@@ -28,9 +28,12 @@ def half_up_quotient_sql(num: str, den: str) -> str:
 
 
 def ratio_half_up_sql(num: str, den: str, dp: int) -> str:
-    """Exact ``num / den`` of two counts rounded to ``dp`` decimals; NULL when den is 0."""
-    n = f"(CAST({num} AS DECIMAL(38,0)) * {_int(10**dp)})"
-    d = f"CAST({den} AS DECIMAL(38,0))"
+    """Exact ``num / den`` of two counts rounded to ``dp`` decimals; NULL when den is 0.
+
+    Counts stay far below the range of a long, whose arithmetic is much faster than that of decimals.
+    """
+    n = f"(CAST({num} AS BIGINT) * {10**dp}L)"
+    d = f"CAST({den} AS BIGINT)"
     return f"(CASE WHEN {d} > 0 THEN CAST({half_up_quotient_sql(n, d)} AS DOUBLE) / 1E{dp} END)"
 
 
