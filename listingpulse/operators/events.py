@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from listingpulse.config import ClusterRules, CutRules, EngineSettings
 from listingpulse.functions.numeric import exact_sum_sql, mean_half_up_sql
+from listingpulse.operators.grouping import GROUP, dealt_by_project
 from listingpulse.operators.panel import WEEK, cut_quality_flag_sql
 
 MARKET = ["listing_type", "property_segment"]
@@ -106,6 +107,11 @@ CLUSTER_COLUMNS = [
 ]
 
 
+#: What a cluster shows of its first member, which has the smallest listing id.
+_MEMBER = ["listing_id", "snapshot_date", "project_name", "project_group_type", "postal_code", "district_text",
+           "region_text", "agency_id"]
+
+
 def _bucket_sql(value: str, step: int) -> str:
     """Nearest multiple of ``step``, halves rounded away from zero."""
     return f"CAST(round({value} / {float(step)}D, 0) * {step} AS BIGINT)"
@@ -118,8 +124,7 @@ def duplicate_clusters(
 
     Same project, bedrooms and agent (NULL agents form one group), with area and
     price in the same bucket. Member attributes come from the smallest listing id.
-    Only the ids are gathered; the first member is a minimum, which tasks combine
-    before the shuffle.
+    Listings that are alone in their group, nearly all of them, are dropped before anything is gathered.
     """
     base = panel.where(
         "project_uid IS NOT NULL AND bedrooms IS NOT NULL AND floor_area_sqft IS NOT NULL "
@@ -128,19 +133,20 @@ def duplicate_clusters(
         WEEK, "listing_type", "property_segment", "project_uid", "bedrooms", "agent_id",
         f"{_bucket_sql('floor_area_sqft', rules.area_step)} AS area_bucket_sqft",
         f"{_bucket_sql('price_value', rules.price_step)} AS price_bucket",
-        "price_value", "price_per_area_value",
-        "struct(listing_id, snapshot_date, project_name, project_group_type, postal_code, district_text, "
-        "region_text, agency_id) AS _member",
+        "price_value", "price_per_area_value", *_MEMBER,
     )
-    grouped = base.groupBy(*CLUSTER_GRAIN).agg(
+    alike = dealt_by_project(base, CLUSTER_GRAIN).selectExpr(
+        "*", f"count(1) OVER (PARTITION BY {GROUP}, {', '.join(CLUSTER_GRAIN)}) AS _size",
+    ).where(f"_size >= {rules.min_size}").selectExpr("*", f"struct({', '.join(_MEMBER)}) AS _member")
+    grouped = alike.groupBy(*CLUSTER_GRAIN).agg(
         F.expr("count(1) AS candidate_listing_count"),
         F.expr("min(price_value) AS min_price_value"),
         F.expr("max(price_value) AS max_price_value"),
         F.expr(f"{exact_sum_sql('price_per_area_value', settings.value_scale)} AS _psf_sum"),
         F.expr("count(price_per_area_value) AS _psf_n"),
         F.expr("min(_member) AS _first"),
-        F.expr("sort_array(collect_list(_member.listing_id)) AS _ids"),
-    ).where(f"candidate_listing_count >= {rules.min_size}")
+        F.expr("sort_array(collect_list(listing_id)) AS _ids"),
+    )
     first = {c: f"_first.{c} AS {c}" for c in (
         "snapshot_date", "project_name", "project_group_type", "postal_code", "district_text",
         "region_text", "agency_id")}
