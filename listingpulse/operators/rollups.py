@@ -386,8 +386,8 @@ def agent_project_week_metrics(panel: DataFrame, settings: EngineSettings = Engi
     joining it would move and sort all groups again.
     """
     s = settings.value_scale
-    rows = panel.where("agent_id IS NOT NULL")
-    g = rows.groupBy(*AGENT_KEYS).agg(*[F.expr(e) for e in (
+    rows = dealt_by_project(panel.where("agent_id IS NOT NULL"), AGENT_KEYS)
+    g = rows.groupBy(GROUP, *AGENT_KEYS).agg(*[F.expr(e) for e in (
         "count(1) AS active_listings",
         "CAST(sum(is_clean_price_cut) AS BIGINT) AS price_cut_listings",
         f"{exact_sum_sql('price_per_area_value', s)} AS _psf_sum",

@@ -46,7 +46,7 @@ def executed(df) -> str:
 
 def test_listings_travel_once_for_all_groups_of_a_project(spark):
     tables = DerivedTables(made_up_sources(spark))
-    for df in (project_totals(tables.panel), duplicate_clusters(tables.panel)):
+    for df in (project_totals(tables.panel), duplicate_clusters(tables.panel), agent_project_week_metrics(tables.panel)):
         text = executed(df)
         assert text.count("Exchange hashpartitioning") == 1
         assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]  # plans print from the last step to the first
