@@ -1,10 +1,10 @@
 """Rollups of the panel to project, district, region, market and agent grain.
 
-One pass over the panel adds up listings per project group (``project_totals``), and every
-level carries these sums upwards. A second pass notes which agents and agencies
-list in each district, as bitmaps over their numbers (``id_bitmaps``), which merge to those of
-regions and markets. The first moves each listing once, by week and project; the second
-combines before the shuffle. Means come from exact decimal sums and rates from
+Projects are added up where their listings lie (``project_totals``), which moves each listing
+once, by week and project. Districts, regions and markets are few, so their listings are added
+up before the shuffle (``area_totals``) and every level starts from these small sums. Their
+agents and agencies come as bitmaps over numbers (``id_bitmaps``) and their projects as marks
+(``project_marks``), which both add up from level to level. Means come from exact decimal sums and rates from
 integer ratios, event counts are joined on the level's keys, and the pressure score is
 computed from per-slice maxima. How each join runs is left to Spark, which knows the sizes.
 """
@@ -101,10 +101,41 @@ def project_totals(panel: DataFrame, settings: EngineSettings = EngineSettings()
             *CONCENTRATION, "sum(_agencies) AS distinct_agencies")]).drop(GROUP)
 
 
-#: The grain of the bitmaps: the districts of each region, which all larger areas are made of.
+#: The districts of each region, which all larger areas are made of.
 AREA_KEYS = [*DISTRICT_KEYS, "region_text"]
 
 
+def area_totals(panel: DataFrame, settings: EngineSettings = EngineSettings()) -> DataFrame:
+    """Sums of each area's listings by date: a small table, whatever the number of listings."""
+    return listing_totals(panel, [*AREA_KEYS, "snapshot_date"], settings)
+
+
+#: The mark of a project's first row in each district, region and market of a week, by the level's keys.
+PROJECT_MARKS = {tuple(DISTRICT_KEYS): "_in_district", tuple(REGION_KEYS): "_in_region", tuple(MARKET_KEYS): "_in_market"}
+
+
+def project_marks(panel: DataFrame) -> DataFrame:
+    """How many projects each area adds to its district, region and market.
+
+    A project may have listings in several areas, so its first row in each district, region and
+    market is marked. Adding up the marks of a level counts its projects, without a distinct count for each.
+    """
+    project = f"{GROUP}, {', '.join(MARKET_KEYS)}, project_uid"
+    rows = dealt_by_project(panel.where("project_uid IS NOT NULL").select(*AREA_KEYS, "project_uid"), [*MARKET_KEYS, "project_uid"])
+    # The first two share one sort.
+    marked = rows.selectExpr(
+        *AREA_KEYS,
+        f"row_number() OVER (PARTITION BY {project} ORDER BY region_text, district_code) AS _in_market",
+        f"row_number() OVER (PARTITION BY {project}, region_text ORDER BY district_code) AS _in_region",
+        f"row_number() OVER (PARTITION BY {project}, district_text, district_code ORDER BY region_text) AS _in_district")
+    return marked.groupBy(*AREA_KEYS).agg(*[F.expr(f"count_if({m} = 1) AS {m}") for m in PROJECT_MARKS.values()])
+
+
+def distinct_projects(marks: DataFrame, keys: list[str]) -> DataFrame:
+    """Number of different projects per district, region or market."""
+    return marks.groupBy(*keys).agg(F.expr(f"sum({PROJECT_MARKS[tuple(keys)]}) AS distinct_projects"))
+
+
 def id_bitmaps(panel: DataFrame) -> DataFrame:
     """Which agents and agencies have listings in each area, as bitmaps over their numbers.
 
@@ -305,15 +336,15 @@ DISTRICT_COLUMNS = [
 
 
 def district_week_metrics(
-    totals: DataFrame, ids: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, ids: DataFrame, marks: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
     rules: PanelRules = PanelRules(),
 ) -> DataFrame:
     """Districts per slice, with the greatest known region text as the district's region."""
     unknown = quote(rules.unknown_region)
-    rows, known = totals.where("listing_type IS NOT NULL"), ids.where("listing_type IS NOT NULL")
+    rows, known, marked = (part.where("listing_type IS NOT NULL") for part in (totals, ids, marks))
     g = _grouped(rows, DISTRICT_KEYS, settings.value_scale, DISTRICT_COLUMNS, distinct=(
-        distinct_values(rows, DISTRICT_KEYS, "project_uid", "distinct_projects"),
+        distinct_projects(marked, DISTRICT_KEYS),
         distinct_ids(known, DISTRICT_KEYS, "agent", "distinct_agents"),
         distinct_ids(known, DISTRICT_KEYS, "agency", "distinct_agencies"),
     ), text_columns=("region_text",), text_aggs=(
@@ -328,11 +359,11 @@ def district_week_metrics(
     return pressure_score(g, weights).select(*DISTRICT_COLUMNS)
 
 
-def _area_counts(totals: DataFrame, ids: DataFrame, keys: list[str]) -> tuple[DataFrame, ...]:
+def _area_counts(totals: DataFrame, ids: DataFrame, marks: DataFrame, keys: list[str]) -> tuple[DataFrame, ...]:
     """Distinct districts, projects, agents and agencies of regions or markets."""
     return (
         distinct_values(totals, keys, "district_text", "distinct_districts"),
-        distinct_values(totals, keys, "project_uid", "distinct_projects"),
+        distinct_projects(marks, keys),
         distinct_ids(ids, keys, "agent", "distinct_agents"),
         distinct_ids(ids, keys, "agency", "distinct_agencies"),
     )
@@ -346,12 +377,12 @@ REGION_COLUMNS = [
 
 
 def region_week_metrics(
-    totals: DataFrame, ids: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, ids: DataFrame, marks: DataFrame, gone: DataFrame, clusters: DataFrame,
     weights: ScoreWeights = AREA_WEIGHTS, settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
     """Regions per slice; region texts differing in case stay different regions."""
-    rows, known = totals.where("listing_type IS NOT NULL"), ids.where("listing_type IS NOT NULL")
-    g = _grouped(rows, REGION_KEYS, settings.value_scale, REGION_COLUMNS, distinct=_area_counts(rows, known, REGION_KEYS))
+    rows, known, marked = (part.where("listing_type IS NOT NULL") for part in (totals, ids, marks))
+    g = _grouped(rows, REGION_KEYS, settings.value_scale, REGION_COLUMNS, distinct=_area_counts(rows, known, marked, REGION_KEYS))
     g = _event_counts(g, gone, clusters, gone_keys=REGION_KEYS, gone_null_safe=(),
                       dup_keys=REGION_KEYS, with_cluster_count=False)
     return pressure_score(g, weights).select(*REGION_COLUMNS)
@@ -365,11 +396,11 @@ MARKET_COLUMNS = [
 
 
 def market_week_metrics(
-    totals: DataFrame, ids: DataFrame, gone: DataFrame, clusters: DataFrame,
+    totals: DataFrame, ids: DataFrame, marks: DataFrame, gone: DataFrame, clusters: DataFrame,
     settings: EngineSettings = EngineSettings(),
 ) -> DataFrame:
     """Each slice per week, NULL listing type included (its event counts stay 0); no score."""
-    g = _grouped(totals, MARKET_KEYS, settings.value_scale, MARKET_COLUMNS, distinct=_area_counts(totals, ids, MARKET_KEYS))
+    g = _grouped(totals, MARKET_KEYS, settings.value_scale, MARKET_COLUMNS, distinct=_area_counts(totals, ids, marks, MARKET_KEYS))
     g = _event_counts(g, gone, clusters, gone_keys=MARKET_KEYS, gone_null_safe=(),
                       dup_keys=MARKET_KEYS, with_cluster_count=True)
     return g.select(*MARKET_COLUMNS)

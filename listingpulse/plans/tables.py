@@ -101,10 +101,16 @@ class DerivedTables:
         return self._stage(self.clusters, "duplicate_clusters", written_only=True)
 
     @cached_property
-    def totals(self) -> DataFrame:
-        """Sums of the panel that all rollups are made from."""
-        totals = rollups.project_totals(self.panel, self.settings)
-        return stage(totals, "project_totals") if self.materialize else totals
+    def area_totals(self) -> DataFrame:
+        """Sums of each area's listings, which districts, regions and markets are made from."""
+        totals = rollups.area_totals(self.panel, self.settings)
+        return stage(totals, "area_totals") if self.materialize else totals
+
+    @cached_property
+    def project_marks(self) -> DataFrame:
+        """Projects that each area adds to the areas' distinct counts."""
+        marks = rollups.project_marks(self.panel)
+        return stage(marks, "project_marks") if self.materialize else marks
 
     @cached_property
     def id_bitmaps(self) -> DataFrame:
@@ -115,23 +121,23 @@ class DerivedTables:
     @cached_property
     def projects(self) -> DataFrame:
         return self._stage(rollups.project_week_metrics(
-            self.totals, self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
+            rollups.project_totals(self.panel, self.settings), self.staged_disappeared, self.staged_clusters, PROJECT_WEIGHTS, self.settings), "project_week_metrics", written_only=True)
 
     @cached_property
     def districts(self) -> DataFrame:
         return self._stage(rollups.district_week_metrics(
-            self.totals, self.id_bitmaps, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
+            self.area_totals, self.id_bitmaps, self.project_marks, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings,
             self.panel_rules), "district_week_metrics", written_only=True)
 
     @cached_property
     def regions(self) -> DataFrame:
         return self._stage(rollups.region_week_metrics(
-            self.totals, self.id_bitmaps, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings), "region_week_metrics", written_only=True)
+            self.area_totals, self.id_bitmaps, self.project_marks, self.staged_disappeared, self.staged_clusters, AREA_WEIGHTS, self.settings), "region_week_metrics", written_only=True)
 
     @cached_property
     def markets(self) -> DataFrame:
         return self._stage(rollups.market_week_metrics(
-            self.totals, self.id_bitmaps, self.staged_disappeared, self.staged_clusters, self.settings),
+            self.area_totals, self.id_bitmaps, self.project_marks, self.staged_disappeared, self.staged_clusters, self.settings),
             "market_week_metrics", written_only=True)
 
     @cached_property

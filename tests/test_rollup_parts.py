@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from builders import frame, ident, obs, sources
 from listingpulse.operators import panel as panel_ops
 from listingpulse.operators import rollups, signals
+from listingpulse.plans import tables as derived
+from listingpulse.plans.staging import stage
 from listingpulse.plans.tables import DerivedTables
 from listingpulse.sources.readers import read_sources
 from listingpulse.sources.schemas import OBSERVATION_SCHEMA
@@ -47,6 +49,37 @@ def test_rollups_add_up_one_pass_over_the_panel(spark, data_root):
         assert panel_only not in plan_text(level)
 
 
+def test_projects_of_areas_are_counted_once_per_level(spark):
+    # Made-up listings: project a lies in two districts and regions, b twice in one, and d has no listing type.
+    rows = [
+        ("w", "SALE", "HDB", "D01", "One", "North", "a"), ("w", "SALE", "HDB", "D01", "One", "South", "a"),
+        ("w", "SALE", "HDB", None, "Two", "South", "a"), ("w", "SALE", "HDB", "D01", "One", "North", "b"),
+        ("w", "SALE", "HDB", "D01", "One", "North", "b"), ("w", "RENT", "HDB", "D01", "One", "North", "b"),
+        ("w", None, "HDB", "D01", "One", "North", "d"), ("w", "SALE", "HDB", "D01", "One", "North", None),
+    ]
+    names = ("snapshot_week_id string, listing_type string, property_segment string, district_code string, "
+             "district_text string, region_text string, project_uid string")
+    panel = spark.createDataFrame(rows, names)
+    marks = rollups.project_marks(panel)
+    for keys in (rollups.DISTRICT_KEYS, rollups.REGION_KEYS, rollups.MARKET_KEYS):
+        counted = rollups.distinct_projects(marks, keys).collect()
+        assert sorted(map(str, counted)) == sorted(map(str, rollups.distinct_values(panel, keys, "project_uid", "distinct_projects").collect()))
+
+
+def test_areas_are_made_without_the_rows_of_projects(spark, data_root, monkeypatch):
+    kept = {}
+
+    def noted(df, name):
+        kept[name] = df.columns
+        return stage(df, name)
+
+    monkeypatch.setattr(derived, "stage", noted)
+    tables = derived.DerivedTables(read_sources(spark, f"{data_root}/sf0.001"))
+    for level in (tables.districts, tables.regions, tables.markets):
+        assert level.columns
+    assert [name for name, columns in kept.items() if "project_uid" in columns] == ["listing_week_panel"]
+
+
 def test_latest_rows_are_chosen_before_the_shuffle(spark, data_root):
     source = read_sources(spark, f"{data_root}/sf0.001")
     plan = plan_text(panel_ops.latest_identity(source.identities))
