@@ -85,20 +85,18 @@ TOP_SHARE = ratio_half_up_sql("coalesce(_top, 0)", "_total", 4)
 def project_totals(panel: DataFrame, settings: EngineSettings = EngineSettings()) -> DataFrame:
     """Sums, first date, postal codes, agents and agencies of each project group per slice.
 
-    Listings are added up per agent and then per group, both where the group's rows lie. The
-    first row of each agency in a group is marked, so adding up the marks counts agencies.
+    Listings are numbered within each agent and each agency of a group, where the group's rows
+    lie. The first ones count agents and agencies, and the largest number of an agent is its listings,
+    so one aggregate makes everything.
     """
-    group = [GROUP, *PROJECT_KEYS]
-    marked = dealt_by_project(panel, PROJECT_KEYS).selectExpr(
-        "*", f"row_number() OVER (PARTITION BY {', '.join(group)}, agency_id ORDER BY agency_id) AS _nth")
-    per_agent = listing_totals(marked, [*group, "agent_id"], settings, more=(
-        "count(1) AS _n", "count_if(_nth = 1 AND agency_id IS NOT NULL) AS _agencies", "min(snapshot_date) AS _first_date",
-        "min(postal_code) AS _lo", "max(postal_code) AS _hi"))
-    return per_agent.groupBy(*group).agg(
-        *[F.expr(f"sum({c}) AS {c}") for c in COUNTS + HELPERS],
-        *[F.expr(e) for e in (
-            "min(_first_date) AS snapshot_date", "min(_lo) AS _postal_lo", "max(_hi) AS _postal_hi",
-            *CONCENTRATION, "sum(_agencies) AS distinct_agencies")]).drop(GROUP)
+    group = ", ".join([GROUP, *PROJECT_KEYS])
+    numbered = dealt_by_project(panel, PROJECT_KEYS).selectExpr("*", *[
+        f"row_number() OVER (PARTITION BY {group}, {c}_id ORDER BY {c}_id) AS _{c}_nth" for c in ("agency", "agent")])
+    return listing_totals(numbered, [GROUP, *PROJECT_KEYS], settings, more=(
+        "min(snapshot_date) AS snapshot_date", "min(postal_code) AS _postal_lo", "max(postal_code) AS _postal_hi",
+        "count_if(_agent_nth = 1 AND agent_id IS NOT NULL) AS distinct_agents",
+        "max(CASE WHEN agent_id IS NOT NULL THEN _agent_nth END) AS _top", "count(1) AS _total",
+        "count_if(_agency_nth = 1 AND agency_id IS NOT NULL) AS distinct_agencies")).drop(GROUP)
 
 
 #: The districts of each region, which all larger areas are made of.

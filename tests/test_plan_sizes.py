@@ -52,6 +52,10 @@ def test_listings_travel_once_for_all_groups_of_a_project(spark):
         assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]  # plans print from the last step to the first
 
 
+def test_project_groups_are_added_up_once(spark):
+    assert plan(project_totals(DerivedTables(made_up_sources(spark)).panel)).count("Aggregate ") == 1
+
+
 def test_signals_find_previous_weeks_without_a_join(spark):
     ranked = rank_signals(stage(DerivedTables(made_up_sources(spark)).districts, "districts"), DISTRICT)
     assert "Join " not in plan(ranked)
