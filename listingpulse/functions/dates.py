@@ -19,7 +19,7 @@ SECONDS_PER_DAY = 86400
 def epoch_seconds_sql(text: str) -> str:
     """UTC seconds since 1970-01-01 of an ISO date text, NULL when unparseable."""
     t = f"({text})"
-    day = f"try_to_date(substring({t}, 1, 10), 'yyyy-MM-dd')"
+    day = f"try_cast(substring({t}, 1, 10) AS DATE)"
     hh = f"CAST(substring({t}, 12, 2) AS INT)"
     mm = f"CAST(substring({t}, 15, 2) AS INT)"
     ss = f"CAST(substring({t}, 18, 2) AS INT)"

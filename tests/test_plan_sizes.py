@@ -56,6 +56,12 @@ def test_project_groups_are_added_up_once(spark):
     assert plan(project_totals(DerivedTables(made_up_sources(spark)).panel)).count("Aggregate ") == 1
 
 
+def test_dates_are_read_without_a_pattern(spark):
+    """Formatters that follow a pattern cost more than the rest of a date's arithmetic."""
+    src = made_up_sources(spark)
+    assert "gettimestamp" not in plan(panel.listing_week_panel(src.observations, src.identities, src.projects))
+
+
 def test_signals_find_previous_weeks_without_a_join(spark):
     ranked = rank_signals(stage(DerivedTables(made_up_sources(spark)).districts, "districts"), DISTRICT)
     assert "Join " not in plan(ranked)
