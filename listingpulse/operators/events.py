@@ -2,7 +2,8 @@
 
 Disappearances come from the same per-listing window the panel already uses
 (next observed week of the listing under its type) compared with the calendar's
-next week, so no self-join of the panel is needed.
+next week, so no self-join of the panel is needed, and no second window over it
+when the panel still has that week.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from listingpulse.config import ClusterRules, CutRules, EngineSettings
 from listingpulse.functions.numeric import exact_sum_sql, mean_half_up_sql
 from listingpulse.operators.grouping import GROUP, dealt_by_project
-from listingpulse.operators.panel import WEEK, cut_quality_flag_sql
+from listingpulse.operators.panel import NEXT_SEEN, WEEK, cut_quality_flag_sql
+from listingpulse.plans.staging import stage
 
 MARKET = ["listing_type", "property_segment"]
 SLICE = [WEEK] + MARKET
@@ -50,12 +52,12 @@ def disappeared_listings(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """Listings present in a week and absent, under the same type, in the next week.
 
     Dated to the week of absence with the last-seen attributes. A NULL type never
-    matches, so such a row disappears whenever a next week exists.
+    matches, so such a row disappears whenever a next week exists. A panel with the column
+    ``NEXT_SEEN`` is only filtered; for others the next week is found first.
     """
-    seen = panel.selectExpr(
-        *[c for c in _DISAPPEARED_SOURCE],
-        f"lead({WEEK}) OVER (PARTITION BY listing_id, listing_type ORDER BY {WEEK}) AS _next_seen",
-    )
+    next_seen = NEXT_SEEN if NEXT_SEEN in panel.columns else (
+        f"lead({WEEK}) OVER (PARTITION BY listing_id, listing_type ORDER BY {WEEK})")
+    seen = panel.selectExpr(*_DISAPPEARED_SOURCE, f"{next_seen} AS _next_seen")
     cal = calendar.alias("c").join(
         calendar.alias("n"), F.col("c.next_snapshot_week_id") == F.col(f"n.{WEEK}"), "inner"
     ).selectExpr(f"c.{WEEK} AS _week", "c.next_snapshot_week_id AS _next_week", "n.snapshot_date AS _next_date")
@@ -124,7 +126,8 @@ def duplicate_clusters(
 
     Same project, bedrooms and agent (NULL agents form one group), with area and
     price in the same bucket. Member attributes come from the smallest listing id.
-    Listings that are alone in their group, nearly all of them, are dropped before anything is gathered.
+    Listings that are alone in their group, nearly all of them, are dropped before they travel:
+    a first pass moves only hashes of the groups, and keeps those that occur often enough.
     """
     base = panel.where(
         "project_uid IS NOT NULL AND bedrooms IS NOT NULL AND floor_area_sqft IS NOT NULL "
@@ -134,7 +137,9 @@ def duplicate_clusters(
         f"{_bucket_sql('floor_area_sqft', rules.area_step)} AS area_bucket_sqft",
         f"{_bucket_sql('price_value', rules.price_step)} AS price_bucket",
         "price_value", "price_per_area_value", *_MEMBER,
-    )
+    ).withColumn("_hash", F.expr(f"xxhash64({', '.join(CLUSTER_GRAIN)})"))
+    often = base.groupBy("_hash").agg(F.expr("count(1) AS _n")).where(f"_n >= {rules.min_size}").select("_hash")
+    base = base.join(stage(often, "repeated_groups"), "_hash", "left_semi").drop("_hash")
     alike = dealt_by_project(base, CLUSTER_GRAIN).selectExpr(
         "*", f"count(1) OVER (PARTITION BY {GROUP}, {', '.join(CLUSTER_GRAIN)}) AS _size",
     ).where(f"_size >= {rules.min_size}").selectExpr("*", f"struct({', '.join(_MEMBER)}) AS _member")

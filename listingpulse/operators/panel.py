@@ -45,6 +45,9 @@ PANEL_COLUMNS = [
     "is_stale_60d", "is_stale_90d",
 ]
 
+#: The next week in which a listing is seen under its type: not part of the panel, but known while it is built.
+NEXT_SEEN = "next_seen_week_id"
+
 # Latest scrape first: greatest coalesce(scraped_at, snapshot_date), then greatest
 # run_id (both as text, NULL lowest). The remaining fields, also greatest first,
 # make the order total; it is the order of ``observation_rank_fields()`` compared
@@ -218,12 +221,13 @@ def cut_quality_flag_sql(rules: CutRules = CutRules()) -> str:
 # ---------------------------------------------------------------- panel
 
 def _history(obs: DataFrame) -> DataFrame:
-    """Adds prior prices and first-week rank per (listing_id, listing_type)."""
+    """Adds prior prices, first-week rank and the next week per (listing_id, listing_type)."""
     w = Window.partitionBy("listing_id", "listing_type").orderBy(WEEK)
     return (
         obs.withColumn("prior_price_value", F.lag("price_value").over(w))
         .withColumn("prior_price_per_area_value", F.lag("price_per_area_value").over(w))
         .withColumn("_seen_rank", F.row_number().over(w))
+        .withColumn(NEXT_SEEN, F.lead(WEEK).over(w))
     )
 
 
@@ -297,9 +301,12 @@ def listing_attributes(described: DataFrame, rules: PanelRules = PanelRules()) -
 
 
 def with_weekly_columns(
-    rows: DataFrame, panel_rules: PanelRules = PanelRules(), cut: CutRules = CutRules()
+    rows: DataFrame, panel_rules: PanelRules = PanelRules(), cut: CutRules = CutRules(), more: tuple = ()
 ) -> DataFrame:
-    """Derives age, price changes and flags of observations joined to their ``listing_attributes``."""
+    """Derives age, price changes and flags of observations joined to their ``listing_attributes``.
+
+    ``more`` names columns of ``rows`` to keep besides the panel's.
+    """
     stale_60, stale_90 = panel_rules.stale_days
     derived = {
         "age_days": whole_days_sql("CASE WHEN first_seen_at IS NULL THEN _scraped_second ELSE _first_second END", "_seen_second"),
@@ -315,7 +322,7 @@ def with_weekly_columns(
         "is_stale_60d": f"CAST(CASE WHEN age_days >= {stale_60} THEN 1 ELSE 0 END AS INT)",
         "is_stale_90d": f"CAST(CASE WHEN age_days >= {stale_90} THEN 1 ELSE 0 END AS INT)",
     }
-    return base.selectExpr(*[flags.get(c, c) + (f" AS {c}" if c in flags else "") for c in PANEL_COLUMNS])
+    return base.selectExpr(*[flags.get(c, c) + (f" AS {c}" if c in flags else "") for c in [*PANEL_COLUMNS, *more]])
 
 
 def listing_week_panel(
@@ -326,12 +333,13 @@ def listing_week_panel(
     cut: CutRules = CutRules(),
     settings: EngineSettings = EngineSettings(),
     labels: DataFrame | None = None,
+    more: tuple = (),
 ) -> DataFrame:
-    """The listing-by-week panel: one row per (week, listing_id), 36 columns.
+    """The listing-by-week panel: one row per (week, listing_id), 36 columns and ``more``, such as ``NEXT_SEEN``.
 
     ``labels`` (a ``snapshot_week_id`` column) decides week eligibility when the
     observations are already reduced, as in the incremental upsert.
     """
     listings = listing_attributes(described_listings(identities, projects), panel_rules)
     return with_weekly_columns(
-        observations_with_history(observations, panel_rules, labels).join(listings, "listing_id"), panel_rules, cut)
+        observations_with_history(observations, panel_rules, labels).join(listings, "listing_id"), panel_rules, cut, more)

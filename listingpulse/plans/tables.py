@@ -67,11 +67,16 @@ class DerivedTables:
 
     @cached_property
     def panel(self) -> DataFrame:
+        return self._panel_and_next.select(*panel.PANEL_COLUMNS) if self._given_panel is None else self._given_panel
+
+    @cached_property
+    def _panel_and_next(self) -> DataFrame:
+        """The panel with each listing's next week, which the disappearances are read from."""
         if self._given_panel is not None:
             return self._given_panel
         built = panel.listing_week_panel(
             self.sources.observations, self.sources.identities, self.sources.projects,
-            self.panel_rules, self.cut_rules, self.settings,
+            self.panel_rules, self.cut_rules, self.settings, more=(panel.NEXT_SEEN,),
         )
         return self._stage(built, "listing_week_panel")
 
@@ -82,7 +87,7 @@ class DerivedTables:
 
     @cached_property
     def disappeared(self) -> DataFrame:
-        return events.disappeared_listings(self.panel, self.calendar)
+        return events.disappeared_listings(self._panel_and_next, self.calendar)
 
     @cached_property
     def price_cuts(self) -> DataFrame:

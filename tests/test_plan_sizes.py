@@ -6,7 +6,7 @@ import builders as b
 from pyspark.sql import functions as F
 
 from listingpulse.operators import panel
-from listingpulse.operators.events import duplicate_clusters
+from listingpulse.operators.events import disappeared_listings, duplicate_clusters
 from listingpulse.operators.rollups import PROJECT_KEYS, agent_project_week_metrics, project_totals
 from listingpulse.operators.signals import DISTRICT, rank_signals
 from listingpulse.plans.staging import stage
@@ -52,6 +52,27 @@ def test_listings_travel_once_for_all_groups_of_a_project(spark):
         assert "Aggregate" not in text[text.index("Exchange hashpartitioning"):]  # plans print from the last step to the first
 
 
+def test_disappearances_are_filtered_from_the_panel(spark):
+    """The panel's own window finds the next week, so the listings are not moved and sorted for it again."""
+    weeks = {1: "012", 2: "02", 3: "0", 4: "12"}
+    rows = [b.obs(f"2026-04-{4 + 7 * int(w):02}", f"2026-04-{4 + 7 * int(w):02}", i, 100.0, ltype=None if i == 1 else "SALE")
+            for i, seen in weeks.items() for w in seen]
+    tables = DerivedTables(b.sources(spark, rows, [b.ident(i) for i in weeks]))
+    assert "Window" not in plan(tables.disappeared)
+    found = sorted((r.listing_id, r.snapshot_week_id) for r in tables.disappeared.collect())
+    assert found == [(1, "2026-04-11"), (1, "2026-04-18"), (2, "2026-04-11"), (3, "2026-04-11")]
+    assert sorted(disappeared_listings(tables.panel, tables.calendar).collect()) == sorted(tables.disappeared.collect())
+
+
+def test_listings_without_a_duplicate_do_not_travel(spark):
+    src = made_up_sources(spark)  # prices differ by less than a bucket, and listings share two agents
+    alone = src.observations.withColumn("agent_id", F.expr("CASE WHEN listing_id < 2 THEN 7 ELSE listing_id END"))
+    clusters = duplicate_clusters(panel.listing_week_panel(alone, src.identities, src.projects))
+    text = executed(clusters)
+    assert "LeftSemi" in text[text.index("Exchange hashpartitioning"):]  # below the exchange, so before it
+    assert sorted((r.snapshot_week_id, r.listing_ids) for r in clusters.collect()) == [("2026-04-04", "0,1"), ("2026-04-11", "0,1")]
+
+
 def test_project_groups_are_added_up_once(spark):
     assert plan(project_totals(DerivedTables(made_up_sources(spark)).panel)).count("Aggregate ") == 1
 
