@@ -4,7 +4,8 @@
 derived from it into a new build folder (week-partitioned where the table has a
 week), writes the one-row build metadata, and commits the build. Each table is
 written once and later tables are computed from the written copies, so the
-writes double as the job's materialisation. ``export_bundle`` writes one JSON
+writes double as the job's materialisation. The panel's files also hold the next week in
+which a listing is seen; it is not in the recorded schema, so readers get the panel alone. ``export_bundle`` writes one JSON
 Lines dataset per dashboard section from a committed build and commits the
 bundle the same way.
 """
